@@ -1,0 +1,107 @@
+"""Jobs that run on Spark's own state store and watermark: moving statistics and removing copies.
+
+The watermark moves only between batches, so nothing in the backlog that a job starts with is late.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetgauge.config import DEFAULT_RULES
+from fleetgauge.functions.clock import DAY, bucket_start
+from fleetgauge.operators.samples import SERIES
+from fleetgauge.operators.windows import TOTALS, merged_totals, totals_of, with_average
+from fleetgauge.schemas import RECORD_COLUMNS
+from fleetgauge.streaming.ledger import Ledger
+from fleetgauge.streaming.runner import Batch, Job
+
+_SERIES_WINDOW = (
+    "host string, metric_name string, window_start timestamp, shift bigint, "
+    "sample_count bigint, sum_value double, min_value double, max_value double"
+)
+
+
+class SeriesWindows:
+    """Totals per host, metric and window. Windows tumble unless they start more often than they last.
+
+    Each batch writes the windows that it changed. A window is closed and forgotten once the
+    stream is ``grace_seconds`` past its end.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: Job,
+        window_seconds: int = DEFAULT_RULES.window_seconds,
+        step_seconds: int | None = None,
+        grace_seconds: int = DEFAULT_RULES.grace_seconds,
+    ):
+        self.job = job
+        self.window_seconds = window_seconds
+        self.step_seconds = step_seconds or window_seconds
+        self.grace_seconds = grace_seconds
+        self.ledger = Ledger(spark, job.folder("ledger"))
+
+    def start(self, samples: DataFrame, time: str = "sample_time") -> StreamingQuery:
+        def step_of(instant: Column | str) -> Column:
+            return F.unix_micros(bucket_start(instant, self.step_seconds))
+
+        timed = samples.withColumns({"event_time": _after_epoch(time), "shift": step_of(time) - step_of(_after_epoch(time))})
+        window = F.window("event_time", f"{self.window_seconds} seconds", f"{self.step_seconds} seconds")
+        totals = (
+            timed.withWatermark("event_time", f"{self.grace_seconds} seconds")
+            .groupBy(*SERIES, "shift", window)
+            .agg(*totals_of())
+        )
+        start = F.timestamp_micros(F.unix_micros("window.start") + F.col("shift")).alias("window_start")
+        return self.job.for_each_batch(totals.select(*SERIES, start, "shift", *TOTALS), self._write, mode="update")
+
+    def windows(self) -> DataFrame:
+        """The latest version of every window so far, which is the one with the greatest count."""
+        key = [*SERIES, "window_start"]
+        updates = self.ledger.read(_SERIES_WINDOW, "updates").repartition(*key)
+        latest = [F.max_by(name, updates["sample_count"]).alias(name) for name in TOTALS]
+        # A window has several shifts only if it reaches back before 1970.
+        return with_average(updates.groupBy(*key, "shift").agg(*latest).groupBy(*key).agg(*merged_totals()))
+
+    def _write(self, batch: Batch) -> None:
+        if self.ledger.has(batch):
+            # Spark saves a batch's state only if all of its rows are read, also on a replay.
+            batch.rows.write.format("noop").mode("append").save()
+            return
+        with self.ledger.writing(batch) as entry:
+            entry.write(batch.rows, updates=F.lit(True))
+
+
+def remove_copies(records: DataFrame, job: Job, path: str, memory_seconds: int | None = DAY) -> StreamingQuery:
+    """Append one of each set of records with equal key, time and payload to the log in ``path``.
+
+    State holds a SHA-256 digest per record, not its payload. Records more than ``memory_seconds``
+    older than the newest of an earlier batch can't be told from copies, and are dropped as such.
+    With ``None`` every record is remembered for good.
+    """
+    content = F.to_json(F.struct("record_key", F.unix_micros("record_time").alias("time"), "payload"))
+    marked = records.withColumns({"digest": F.unhex(F.sha2(content, 256)), "event_time": _after_epoch("record_time")})
+    thinned = marked.mapInArrow(_first_of_each_digest, marked.schema)
+    if memory_seconds is not None:
+        thinned = thinned.withWatermark("event_time", f"{memory_seconds} seconds")
+    originals = thinned.dropDuplicates(["digest", "event_time"]).select(*RECORD_COLUMNS)
+    return job.start(records.sparkSession, originals.writeStream.format("parquet").option("path", path))
+
+
+def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle, as Spark's streaming operator would send them all to one task."""
+    for batch in batches:
+        codes = batch["digest"].dictionary_encode().indices.to_numpy()
+        yield batch.take(np.unique(codes, return_index=True)[1])
+
+
+def _after_epoch(time: str) -> Column:
+    """Spark's first watermark is the epoch, so earlier times are moved up to keep them from being late."""
+    return F.greatest(F.col(time), F.timestamp_seconds(F.lit(1)))
