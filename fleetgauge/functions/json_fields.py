@@ -1,29 +1,26 @@
 """Reading fields from strict JSON while keeping their JSON type.
 
-On its own, ``from_json`` can't tell ``12`` from ``"12"`` or ``null`` from a missing field, and it
-respells numbers. Here each field is read as a *token* that shows its type:
-
-==================  ======================
-string              ``|content``
-number or keyword   ``as written|``
-object or array     its JSON text
-missing             null
-==================  ======================
-
-A payload in the compact layout that well-behaved senders use is cut into tokens by one pattern
-match. Only the others pay for the full JSON parser.
+A payload in the compact layout that well-behaved senders use is cut up by one pattern match, in
+generated code. All other payloads go to ``from_json``. That can't tell ``12`` from ``"12"`` or
+``null`` from a missing field, and it respells numbers, so each scalar is first turned into a string
+that shows its type: ``"|content"`` for a string and ``"as written|"`` for the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import string
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-TEXT = r'[^"\\\x00-\x1f]*+'
+# What a compact payload may hold in a field. Listing the characters one by one, not as ranges,
+# lets the JVM look them up in a table.
+TEXT = rf"[{string.ascii_letters}{string.digits}_ .,:/=\-]*"
+WHOLE_NUMBER = r"-?(?:0|[1-9]\d*)"
+NUMBER = rf"{WHOLE_NUMBER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # Everything up to the next field with a scalar value, then that value as a string or a literal.
@@ -36,33 +33,41 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 @dataclass(frozen=True)
 class JsonField:
-    """Views of one field's token."""
+    """One field of a message, seen as each JSON type that it may have.
 
-    token: Column
+    ``string`` is the content of a string. ``literal`` is a number, ``true``, ``false`` or ``null`` as
+    it was written. ``is_nested`` is true for an object or array. A missing field is none of these.
+    """
 
-    @property
-    def string(self) -> Column:
-        """The content of a string; null for any other type."""
-        return F.when(self.token.startswith("|"), F.substr(self.token, F.lit(2)))
+    string: Column
+    literal: Column
+    is_nested: Column
 
     @property
-    def literal(self) -> Column:
-        """A number, ``true``, ``false`` or ``null`` as it was written; null for any other type."""
-        return F.when(~self.token.startswith("|") & self.token.endswith("|"), F.substring_index(self.token, "|", 1))
+    def text(self) -> Column:
+        return F.coalesce(self.string, self.literal)
 
     @property
     def is_null(self) -> Column:
-        """Whether the field is missing or JSON ``null``."""
-        return self.token.isNull() | (self.token == "null|")
+        return self.literal.eqNullSafe("null")
 
-    @property
-    def is_nested(self) -> Column:
-        return self.token.isNotNull() & (self.token.startswith("{") | self.token.startswith("["))
+
+@dataclass(frozen=True)
+class JsonMessage:
+    """A parsed payload.
+
+    It ``starts_with_object`` whatever follows that object; otherwise all its fields are missing. It
+    ``is_one_value`` if it's JSON of any type with nothing after it.
+    """
+
+    fields: Mapping[str, JsonField]
+    starts_with_object: Column
+    is_one_value: Column
 
 
 @dataclass(frozen=True)
 class JsonLayout:
-    """The fields of a message, each ``TEXT`` or ``NUMBER``, in the order that senders use.
+    """A message's fields in the order that senders use, each with the pattern of its usual values.
 
     ``usual_tail`` is a pattern for further fields that senders often append.
     """
@@ -70,52 +75,74 @@ class JsonLayout:
     fields: Mapping[str, str]
     usual_tail: str = ""
 
-    def parse(self, records: DataFrame) -> DataFrame:
-        """Parse ``payload``, adding the working columns that the other methods read."""
-        cut = records.withColumn("_compact", self._cut_compact())
-        return cut.withColumn("_tokens", F.when(self._is_compact, F.col("_compact")).otherwise(self._parse_any()))
 
-    def field(self, name: str) -> JsonField:
-        return JsonField(F.col("_tokens")[list(self.fields).index(name)])
+class PayloadReader:
+    """Parses the column ``payload``, and adds the fields of the struct that ``interpret`` builds.
 
-    @property
-    def starts_with_object(self) -> Column:
-        """Whether the payload starts with a complete object, whatever follows it."""
-        return F.col("_tokens").isNotNull()
-
-    @property
-    def is_one_value(self) -> Column:
-        """Whether the payload is one JSON value of any type, with nothing after it."""
-
-        def parses_between(before: str, after: str) -> Column:
-            wrapped = F.concat(F.lit(before), "payload", F.lit(after))
-            return F.from_json(wrapped, "unused string, _bad string", _STRICT)["_bad"].isNull()
-
-        # Only a single value is valid both as the content of a field and as that of an array.
-        is_value = parses_between('{"v":', "}") & parses_between('{"v":[', "]}")
-        return F.col("payload").isNotNull() & (self._is_compact | is_value)
+    Its expressions are large, so they are built once and reused, for instance by every batch of a
+    stream.
+    """
 
-    @property
-    def _is_compact(self) -> Column:
-        return F.get("_compact", len(self.fields)).eqNullSafe("}")
-
-    def _cut_compact(self) -> Column:
-        """The tokens of a compact payload and its closing brace. Other payloads lack the brace."""
-        members, tokens = [], []
-        for group, (name, kind) in enumerate(self.fields.items(), start=1):
-            members.append(f'"{name}":"({TEXT})"' if kind == TEXT else f'"{name}":({NUMBER})')
-            tokens.append(f"|${group}" if kind == TEXT else f"${group}|")
-        pattern = r"\A(?:\{" + ",".join(members) + rf"(?:{self.usual_tail})?(\}})\z|(?s:.++))"
-        replacement = '"'.join([*tokens, f"${len(tokens) + 1}"])
-        return F.split(F.regexp_replace("payload", pattern, replacement), '"')
-
-    def _parse_any(self) -> Column:
-        """The tokens of any payload that starts with an object, else null."""
-        with_tokens = F.regexp_replace("payload", _NEXT_SCALAR, '$1"$3|$2"')
-        schema = ", ".join(f"`{name}` string" for name in [*self.fields, "_bad"])
-
-        def tokens(parsed: Column) -> Column:
-            is_object = parsed.isNotNull() & parsed["_bad"].isNull()
-            return F.when(is_object, F.array(*[parsed[name] for name in self.fields]))
-
-        return F.transform(F.array(F.from_json(with_tokens, schema, _STRICT)), tokens)[0]
+    def __init__(self, layout: JsonLayout, interpret: Callable[[JsonMessage], Column]):
+        self.layout = layout
+        self.interpret = interpret
+
+    def __call__(self, records: DataFrame) -> DataFrame:
+        is_compact = F.get("_parts", len(self.layout.fields)).eqNullSafe("}")
+        sorted_out = records.withColumn("_parts", self._parts).select(
+            *records.columns,
+            F.when(is_compact, self._from_parts).alias("_compact"),
+            F.when(~is_compact, F.col("payload")).alias("_other"),
+        )
+        # Catalyst would copy a plain projection, and so the parsing, into every filter on its result.
+        return sorted_out.select(*records.columns, F.inline(F.coalesce("_compact", self._from_parser)))
+
+    @cached_property
+    def _parts(self) -> Column:
+        """The values of a compact payload and its closing brace. Other payloads give no brace."""
+        members = [
+            f'"{name}":"({pattern})"' if pattern == TEXT else f'"{name}":({pattern})'
+            for name, pattern in self.layout.fields.items()
+        ]
+        compact = r"\{" + ",".join(members) + rf"(?:{self.layout.usual_tail})?(\}})\z"
+        groups = '"'.join(f"${group}" for group in range(1, len(members) + 2))
+        return F.split(F.regexp_replace("payload", rf"\A(?:{compact}|(?s:.+))", groups), '"')
+
+    @cached_property
+    def _from_parts(self) -> Column:
+        parts, nothing, no, yes = F.col("_parts"), F.lit(None).cast("string"), F.lit(False), F.lit(True)
+        fields = {
+            name: JsonField(parts[place], nothing, no) if pattern == TEXT else JsonField(nothing, parts[place], no)
+            for place, (name, pattern) in enumerate(self.layout.fields.items())
+        }
+        return F.array(self.interpret(JsonMessage(fields, starts_with_object=yes, is_one_value=yes)))
+
+    @cached_property
+    def _from_parser(self) -> Column:
+        def interpret_marked(marked: Column) -> Column:
+            is_object = marked.isNotNull() & marked["_bad"].isNull()
+            fields = {name: _marked_field(F.when(is_object, marked[name])) for name in self.layout.fields}
+            return self.interpret(JsonMessage(fields, is_object, _is_one_value(F.col("_other"))))
+
+        schema = ", ".join(f"`{name}` string" for name in [*self.layout.fields, "_bad"])
+        parsed = F.from_json(F.regexp_replace("_other", _NEXT_SCALAR, '$1"$3|$2"'), schema, _STRICT)
+        return F.transform(F.array(parsed), interpret_marked)
+
+
+def _marked_field(text: Column) -> JsonField:
+    is_string, is_literal = text.startswith("|"), text.endswith("|")
+    return JsonField(
+        string=F.when(is_string, F.substr(text, F.lit(2))),
+        literal=F.when(is_literal & ~is_string, F.substring_index(text, "|", 1)),
+        is_nested=(is_string | is_literal).eqNullSafe(False),
+    )
+
+
+def _is_one_value(text: Column) -> Column:
+    """Only a single value is valid both as the content of a field and as that of an array."""
+
+    def parses_between(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(before), text, F.lit(after))
+        return F.from_json(wrapped, "unused string, _bad string", _STRICT)["_bad"].isNull()
+
+    return text.isNotNull() & parses_between('{"v":', "}") & parses_between('{"v":[', "]}")

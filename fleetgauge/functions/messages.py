@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.json_fields import NUMBER, TEXT, JsonLayout
+from fleetgauge.functions.json_fields import NUMBER, TEXT, WHOLE_NUMBER, JsonLayout
 from fleetgauge.functions.numbers import fixed_text
 
 ALERT_TYPE = "THRESHOLD_BREACH"
 
 # The fields of each message, in the order in which they are sent.
 SAMPLE_LAYOUT = JsonLayout(
-    {"host": TEXT, "metric_name": TEXT, "value": NUMBER, "timestamp": NUMBER}, usual_tail=',"valid":true'
+    {"host": TEXT, "metric_name": TEXT, "value": NUMBER, "timestamp": WHOLE_NUMBER}, usual_tail=',"valid":true'
 )
 SUMMARY_LAYOUT = JsonLayout(
-    {"host": TEXT, "metric": TEXT, "avg": NUMBER, "min": NUMBER, "max": NUMBER, "count": NUMBER, "status": TEXT}
+    {"host": TEXT, "metric": TEXT, "avg": NUMBER, "min": NUMBER, "max": NUMBER, "count": WHOLE_NUMBER, "status": TEXT}
 )
 ALERT_LAYOUT = JsonLayout(
     {"type": TEXT, "host": TEXT, "metric": TEXT, "avg": NUMBER, "threshold": NUMBER, "severity": TEXT}

@@ -45,6 +45,7 @@ def decimal_text_to_long(text: Column) -> Column:
     """Decimal text cut toward zero without losing digits, or null if it doesn't fit 64 bits."""
     size = F.abs(text.try_cast("double"))
     return F.coalesce(
+        text.try_cast("long"),
         F.when(~(text.contains("e") | text.contains("E")), F.substring_index(text, ".", 1).try_cast("long")),
         # Testing the size first keeps absurd exponents away from the decimal parser.
         F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("long")),
@@ -70,11 +71,21 @@ def fixed_text(value: Column, places: int) -> Column:
 
 
 def _without_exponent(value: Column) -> Column:
-    # The JVM prints some large doubles with more digits than they need, so shorter forms go first.
-    size = F.abs(value)
-    forms = [F.format_string(f"%.{digits - 1}e", size) for digits in range(_SAFE_DIGITS, _SAFE_DIGITS + 3)]
-    shortest = F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms])
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.transform(F.array(shortest), _spell_out)[0])
+    """The JVM prints some large doubles with more digits than they need, so try shorter forms first."""
+
+    def unsigned(size: Column) -> Column:
+        def first_exact(forms: list[Column]) -> Column:
+            return F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms])
+
+        # The formatter is inexact for large integers, but those can be rounded as they are.
+        whole = size.try_cast("long").cast("decimal(20,0)")
+        integer = first_exact([F.round(whole, -zeros).cast("string") for zeros in range(4, -1, -1)])
+        scientific = first_exact([F.format_string(f"%.{_SAFE_DIGITS - 1 + extra}e", size) for extra in range(3)])
+        spelled_out = F.transform(F.array(scientific), _spell_out)[0]
+        return F.when((size >= 2.0**53) & (size < 2.0**63), F.concat(integer, F.lit(".0"))).otherwise(spelled_out)
+
+    # Inside a lambda, this rarely used branch adds nothing to the generated code.
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.transform(F.array(F.abs(value)), unsigned)[0])
 
 
 def _spell_out(scientific: Column) -> Column:

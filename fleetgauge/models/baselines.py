@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from fleetgauge.config import CPU, MEMORY
 from fleetgauge.functions.clock import MINUTE, bucket_start, utc_hour_of_day
 from fleetgauge.functions.numbers import TOLERANCE, clamp
-from fleetgauge.operators.percentiles import exact_percentiles
+from fleetgauge.operators.ordered import Total
+from fleetgauge.operators.percentiles import hot_percentiles, percentile_of
 from fleetgauge.operators.skew import HotGroups, find_hot_groups, join_per_group
 from fleetgauge.sources.workspace import checkpointed
 
@@ -91,14 +92,28 @@ def fit_hourly_baselines(loads: DataFrame, min_points: int = 5) -> DataFrame:
     """The median load and its robust spread, at least 1, per host and UTC hour of the day."""
     keys = ["host", "hour_of_day"]
     history = loads.select("host", utc_hour_of_day("point_time").alias("hour_of_day"), "avg_value")
-    medians = exact_percentiles(history, keys, "avg_value", {"expected_value": 50})
-    medians = checkpointed(medians.where(F.col("sample_count") >= min_points).drop("sample_count"))
-    deviations = join_per_group(history, medians, keys).withColumn(
-        "deviation", F.abs(F.col("avg_value") - F.col("expected_value"))
-    )
-    return exact_percentiles(deviations, [*keys, "expected_value"], "deviation", {"deviation": 50}).select(
-        *keys, "expected_value", F.greatest(MAD_TO_DEVIATION * F.col("deviation"), F.lit(1.0)).alias("spread")
-    )
+
+    def of_small_groups(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("avg_value")).alias("loads"))
+        deviations = F.sort_array(F.transform("loads", lambda load: F.abs(load - F.col("expected_value"))))
+        return groups.withColumn("expected_value", percentile_of(F.col("loads"), 50)).select(
+            *keys, F.size("loads").alias("sample_count"), "expected_value", percentile_of(deviations, 50).alias("mad")
+        )
+
+    def of_hot_groups(rows: DataFrame, hot: HotGroups) -> DataFrame:
+        medians = checkpointed(hot_percentiles(rows, hot, "avg_value", {"expected_value": 50}).drop("sample_count"))
+        deviation = F.abs(F.col("avg_value") - F.col("expected_value"))
+        deviations = hot.look_up(rows, medians, "inner").withColumn("deviation", deviation)
+        return hot_percentiles(deviations, hot, "deviation", {"mad": 50}, {"expected_value": Total.min("expected_value")})
+
+    hot = find_hot_groups(history, keys)
+    if hot is None:
+        fitted = of_small_groups(history)
+    else:
+        hot_rows, other_rows = hot.split(history)
+        fitted = of_small_groups(other_rows).unionByName(of_hot_groups(hot_rows, hot))
+    spread = F.greatest(MAD_TO_DEVIATION * F.col("mad"), F.lit(1.0))
+    return fitted.where(F.col("sample_count") >= min_points).select(*keys, "expected_value", spread.alias("spread"))
 
 
 def score_against_hours(loads: DataFrame, baselines: DataFrame, limit: float = 3.5) -> DataFrame:

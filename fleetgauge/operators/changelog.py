@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import TimeRange, bucket_start, cut_to_millis
-from fleetgauge.operators.ordered import Total, with_running_totals
+from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
 from fleetgauge.operators.panels import CURRENT_SECONDS, RECENT_SECONDS
 from fleetgauge.operators.windows import WINDOW_KEY, with_verdict
 from fleetgauge.schemas import POSITION
@@ -30,17 +30,23 @@ def window_totals() -> dict[str, Total]:
     }
 
 
-def running_updates(
-    accepted: DataFrame, rules: Rules = DEFAULT_RULES, per_partition: bool = False, start: DataFrame | None = None
-) -> DataFrame:
-    """The totals and verdict of its window after each record, by partition and then offset.
+def running_updates(accepted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The totals and verdict of its window after each record, by partition and then offset."""
+    block = ["record_partition", "block"]
+    blocks = in_blocks(accepted.drop("stream_time").withColumn("block", offset_block()), [*WINDOW_KEY, *block])
+    return _judged(with_running_totals(blocks, WINDOW_KEY, block, ["record_offset"], window_totals()), rules)
 
-    With ``per_partition``, a key in two partitions has two sets of totals. ``start`` holds the
-    totals that earlier batches reached.
+
+def running_updates_per_partition(accepted: DataFrame, rules: Rules, start: DataFrame | None = None) -> DataFrame:
+    """Like ``running_updates``, but a key in two partitions has two sets of totals.
+
+    They continue from those in ``start``. ``accepted`` is read twice.
     """
-    keys, block = list(WINDOW_KEY), ["offset_block"]
-    (keys if per_partition else block).insert(0, "record_partition")
-    totals = with_running_totals(accepted, keys, block, ["record_offset"], window_totals(), start)
+    keys, blocks = [*WINDOW_KEY, "record_partition"], accepted.withColumn("block", offset_block())
+    return _judged(with_running_totals(blocks, keys, ["block"], ["record_offset"], window_totals(), start), rules)
+
+
+def _judged(totals: DataFrame, rules: Rules) -> DataFrame:
     return with_verdict(totals, rules).withColumn("metric", F.col("first.metric_name"))
 
 

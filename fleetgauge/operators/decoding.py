@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import MEASUREMENT
 from fleetgauge.functions.clock import cut_to_millis
-from fleetgauge.functions.json_fields import JsonField
+from fleetgauge.functions.json_fields import JsonField, JsonMessage, PayloadReader
 from fleetgauge.functions.messages import ALERT_LAYOUT, ALERT_TYPE, SAMPLE_LAYOUT, SUMMARY_LAYOUT
 from fleetgauge.functions.numbers import DECIMAL, INTEGER, decimal_text_to_long, finite_or_null, is_finite
 from fleetgauge.functions.text import if_matches, is_blank, strip
-from fleetgauge.operators.shaping import compute_once
 from fleetgauge.schemas import POINT_COLUMNS, POSITION, RECORD_COLUMNS
 
 MALFORMED = "malformed"
 
+_FIGURES = ("avg", "min", "max")
+
 
 def decode_samples(records: DataFrame) -> DataFrame:
     """Add the sample in each raw record, and the ``reason`` why it can't be aggregated, if any.
@@ -23,26 +24,10 @@ def decode_samples(records: DataFrame) -> DataFrame:
     Unknown fields and text after the object are ignored, and numbers may come as strings. The
     sample's columns mean nothing where the reason is ``malformed``.
     """
-    host, name, value, stamp = map(SAMPLE_LAYOUT.field, ("host", "metric_name", "value", "timestamp"))
-    value_text = F.coalesce(value.literal, if_matches(strip(value.string), f"{DECIMAL}|NaN|-?Infinity"))
-    quoted_stamp = if_matches(strip(stamp.string), INTEGER).try_cast("long")
-    decoded = compute_once(
-        SAMPLE_LAYOUT.parse(records),
-        records.columns,
-        [
-            F.when(~host.is_null, _scalar_text(host)).alias("host"),
-            F.when(~name.is_null, _scalar_text(name)).alias("metric_name"),
-            value_text.try_cast("double").alias("metric_value"),
-            F.coalesce(decimal_text_to_long(stamp.literal), quoted_stamp).alias("payload_ts"),
-            (SAMPLE_LAYOUT.starts_with_object & ~host.is_nested & ~name.is_nested).alias("_is_readable"),
-            _is_given(value).alias("_gives_value"),
-            _is_given(stamp).alias("_gives_time"),
-        ],
-    )
     is_malformed = (
-        ~F.col("_is_readable")
-        | (F.col("_gives_value") & F.col("metric_value").isNull())
-        | (F.col("_gives_time") & F.col("payload_ts").isNull())
+        ~F.col("is_readable")
+        | (F.col("gives_value") & F.col("metric_value").isNull())
+        | (F.col("gives_time") & F.col("payload_ts").isNull())
     )
     reason = (
         F.when(is_malformed, MALFORMED)
@@ -53,7 +38,7 @@ def decode_samples(records: DataFrame) -> DataFrame:
         .when(F.col("record_key").isNull(), "null_key")
         .when(F.col("record_time").isNull(), "missing_time")
     )
-    return decoded.withColumn("reason", reason).drop("_is_readable", "_gives_value", "_gives_time")
+    return _read_sample(records).withColumn("reason", reason).drop("is_readable", "gives_value", "gives_time")
 
 
 def good_records(decoded: DataFrame) -> DataFrame:
@@ -78,30 +63,16 @@ def decode_points(records: DataFrame) -> DataFrame:
     """Add the point for each summary record, or the ``reason`` why it gives none.
 
     Missing tags become empty and unusable numbers 0. The point takes the record's time, not the
-    time of storing, so that a replay writes the same point.
+    time of storing, so that a replay writes the same point. Only records with a reason keep their
+    payload.
     """
-
-    def tag(name: str) -> Column:
-        return F.coalesce(_scalar_text(SUMMARY_LAYOUT.field(name)), F.lit("")).alias(name)
-
-    def number_text(name: str) -> Column:
-        field = SUMMARY_LAYOUT.field(name)
-        literal = F.when(field.literal == "true", "1").when(~field.literal.isin("false", "null"), field.literal)
-        return F.coalesce(literal, if_matches(strip(field.string), DECIMAL), F.lit("0")).alias(f"_{name}")
-
-    is_json = SUMMARY_LAYOUT.starts_with_object | SUMMARY_LAYOUT.is_one_value
-    reason = F.when(~is_json, F.when(is_blank("payload"), "empty_payload").otherwise("not_json")).alias("reason")
-    numbers = [number_text(name) for name in ("avg", "min", "max", "count")]
-    texts = compute_once(SUMMARY_LAYOUT.parse(records), records.columns, [tag("host"), tag("status"), reason, *numbers])
-    return texts.select(
-        *records.columns,
-        F.lit(MEASUREMENT).alias("measurement"),
-        "host",
-        "status",
-        cut_to_millis("record_time").alias("point_time"),
-        *[finite_or_null(F.col(f"_{name}").try_cast("double")).alias(f"{name}_value") for name in ("avg", "min", "max")],
-        decimal_text_to_long(F.col("_count")).alias("sample_count"),
-        "reason",
+    return _read_point(records).withColumns(
+        {
+            "measurement": F.lit(MEASUREMENT),
+            "point_time": cut_to_millis("record_time"),
+            "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+            **{f"{name}_value": finite_or_null(F.col(f"{name}_value")) for name in _FIGURES},
+        }
     )
 
 
@@ -112,34 +83,64 @@ def good_points(decoded: DataFrame) -> DataFrame:
 
 def decode_alerts(records: DataFrame) -> DataFrame:
     """The keyed records that are one JSON object of the alert type with a finite number ``avg``."""
-    is_alert = (ALERT_LAYOUT.field("type").string == ALERT_TYPE) & ALERT_LAYOUT.is_one_value
-    decoded = compute_once(
-        ALERT_LAYOUT.parse(records.where(F.col("record_key").isNotNull())),
-        [*POSITION, "record_key", "record_time"],
-        [
-            F.when(is_alert, ALERT_LAYOUT.field("avg").literal.try_cast("double")).alias("avg_value"),
-            ALERT_LAYOUT.field("severity").string.alias("severity"),
-        ],
+    alerts = _read_alert(records.where(F.col("record_key").isNotNull())).where(is_finite("avg_value"))
+    return alerts.select(
+        *POSITION, F.col("record_key").alias("host"), F.col("record_time").alias("alert_time"), "avg_value", "severity"
     )
-    return decoded.where(is_finite("avg_value")).withColumnsRenamed({"record_key": "host", "record_time": "alert_time"})
 
 
 def summaries_with_status(records: DataFrame, status: str) -> DataFrame:
     """The host and time of the keyed records that are one JSON object with exactly this status."""
-    has_status = (SUMMARY_LAYOUT.field("status").string == status) & SUMMARY_LAYOUT.is_one_value
-    decoded = compute_once(
-        SUMMARY_LAYOUT.parse(records.where(F.col("record_key").isNotNull())),
-        ["record_key", "record_time"],
-        [has_status.alias("_has_status")],
+    summaries = _read_status(records.where(F.col("record_key").isNotNull())).where(F.col("status") == status)
+    return summaries.select(F.col("record_key").alias("host"), F.col("record_time").alias("summary_time"))
+
+
+def _sample(message: JsonMessage) -> Column:
+    def has_content(field: JsonField) -> Column:
+        return (field.literal.isNotNull() & ~field.is_null) | field.is_nested | (strip(field.string) != "")
+
+    host, name, value, stamp = (message.fields[key] for key in ("host", "metric_name", "value", "timestamp"))
+    quoted_value = if_matches(strip(value.string), f"{DECIMAL}|NaN|-?Infinity")
+    quoted_stamp = if_matches(strip(stamp.string), INTEGER)
+    return F.struct(
+        F.when(~host.is_null, host.text).alias("host"),
+        F.when(~name.is_null, name.text).alias("metric_name"),
+        F.coalesce(value.literal, quoted_value).try_cast("double").alias("metric_value"),
+        F.coalesce(decimal_text_to_long(stamp.literal), quoted_stamp.try_cast("long")).alias("payload_ts"),
+        (message.starts_with_object & ~host.is_nested & ~name.is_nested).alias("is_readable"),
+        has_content(value).alias("gives_value"),
+        has_content(stamp).alias("gives_time"),
     )
-    return decoded.where("_has_status").select(
-        F.col("record_key").alias("host"), F.col("record_time").alias("summary_time")
+
+
+def _point(message: JsonMessage) -> Column:
+    def number_text(name: str) -> Column:
+        field = message.fields[name]
+        literal = F.when(field.literal == "true", "1").when(~field.literal.isin("false", "null"), field.literal)
+        return F.coalesce(literal, if_matches(strip(field.string), DECIMAL), F.lit("0"))
+
+    is_json = message.starts_with_object | message.is_one_value
+    return F.struct(
+        *[F.coalesce(message.fields[tag].text, F.lit("")).alias(tag) for tag in ("host", "status")],
+        *[number_text(name).try_cast("double").alias(f"{name}_value") for name in _FIGURES],
+        decimal_text_to_long(number_text("count")).alias("sample_count"),
+        F.when(~is_json, F.when(is_blank("payload"), "empty_payload").otherwise("not_json")).alias("reason"),
+    )
+
+
+def _alert(message: JsonMessage) -> Column:
+    is_alert = (message.fields["type"].string == ALERT_TYPE) & message.is_one_value
+    return F.struct(
+        F.when(is_alert, message.fields["avg"].literal.try_cast("double")).alias("avg_value"),
+        message.fields["severity"].string.alias("severity"),
     )
 
 
-def _scalar_text(field: JsonField) -> Column:
-    return F.coalesce(field.string, field.literal)
+def _status(message: JsonMessage) -> Column:
+    return F.struct(F.when(message.is_one_value, message.fields["status"].string).alias("status"))
 
 
-def _is_given(field: JsonField) -> Column:
-    return ~(field.is_null | strip(field.string).eqNullSafe(""))
+_read_sample = PayloadReader(SAMPLE_LAYOUT, _sample)
+_read_point = PayloadReader(SUMMARY_LAYOUT, _point)
+_read_alert = PayloadReader(ALERT_LAYOUT, _alert)
+_read_status = PayloadReader(SUMMARY_LAYOUT, _status)

@@ -10,38 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import bucket_start, plus_seconds
 from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
-from fleetgauge.operators.skew import join_per_group
+from fleetgauge.operators.skew import find_hot_groups, join_per_group
 from fleetgauge.operators.windows import WINDOW_KEY
 from fleetgauge.schemas import POSITION
 
+AGGREGATED_COLUMNS = (*POSITION, "record_time", "host", "metric_name", "metric_value")
 
-def with_stream_time(
-    records: DataFrame, rules: Rules, clocks: DataFrame | None = None, time: Column | str = "record_time"
-) -> DataFrame:
-    """Add each record's ``stream_time``, ``window_start`` and ``offset_block``.
-
-    ``clocks`` holds the stream times that earlier batches reached. Records for which ``time`` is
-    null don't move the clock.
-    """
-    blocks = in_blocks(records.withColumn("offset_block", offset_block()), ["record_partition", "offset_block"])
-    timed = with_running_totals(
-        blocks, ["record_partition"], ["offset_block"], ["record_offset"], {"stream_time": Total.max(time)}, clocks
-    )
-    return timed.withColumn("window_start", bucket_start("record_time", rules.window_seconds))
 
+def with_stream_time(records: DataFrame, rules: Rules, time: Column | str = "record_time") -> DataFrame:
+    """Add each record's ``stream_time`` and ``window_start``, reading ``records`` only once.
 
-def advance_clocks(good: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
-    """Each partition's ``stream_time`` once ``good`` has been read."""
-    times = good.select("record_partition", F.col("record_time").alias("stream_time"))
-    if clocks is not None:
-        times = times.unionByName(clocks)
-    return times.groupBy("record_partition").agg(F.max("stream_time").alias("stream_time"))
+    Records for which ``time`` is null don't move the clock.
+    """
+    blocks = in_blocks(records.withColumn("block", offset_block()), ["record_partition", "block"])
+    clock = {"stream_time": Total.max(time)}
+    timed = with_running_totals(blocks, ["record_partition"], ["block"], ["record_offset"], clock)
+    return timed.drop("block").withColumn("window_start", bucket_start("record_time", rules.window_seconds))
 
 
 def is_closed(rules: Rules, grace_seconds: int | None = None) -> Column:
@@ -50,10 +40,62 @@ def is_closed(rules: Rules, grace_seconds: int | None = None) -> Column:
     return F.col("stream_time") >= plus_seconds("window_start", rules.window_seconds + grace)
 
 
-def accepted_records(good: DataFrame, rules: Rules = DEFAULT_RULES, clocks: DataFrame | None = None) -> DataFrame:
-    """The good records that came before their window closed."""
-    needed = good.select(*POSITION, "record_time", "host", "metric_name", "metric_value")
-    return with_stream_time(needed, rules, clocks).where(~is_closed(rules))
+def accepted_records(good: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The good records that came before their window closed, with their ``stream_time``."""
+    return with_stream_time(good.select(*AGGREGATED_COLUMNS), rules).where(~is_closed(rules))
+
+
+def window_closings(good: DataFrame, rules: Rules, clocks: DataFrame | None = None) -> DataFrame:
+    """The grace rule as a small table, with a row for each partition and window that has records.
+
+    Those from ``closing_offset`` on are late. ``records`` counts them all, and ``newest`` is their
+    greatest time. ``clocks`` holds the ``stream_time`` that each partition had reached before.
+    """
+
+    def open_from(time: str) -> Column:
+        return bucket_start(plus_seconds(time, -rules.grace_seconds), rules.window_seconds).alias("open_from")
+
+    window_start = bucket_start("record_time", rules.window_seconds).alias("window_start")
+    steps = good.groupBy("record_partition", window_start, open_from("record_time")).agg(
+        F.min("record_offset").alias("offset"), F.count("*").alias("records"), F.max("record_time").alias("newest")
+    )
+    if clocks is not None:
+        before_all = clocks.select("record_partition", open_from("stream_time"), F.lit(-(2**63)).alias("offset"))
+        steps = steps.unionByName(before_all, allowMissingColumns=True)
+
+    # Each step asks about its own window, and closes all that start before its ``open_from``. In
+    # falling order of time, a window has thus met every step that closes it.
+    roles = F.array(
+        F.struct(F.col("window_start").alias("time"), F.lit(False).alias("closes")),
+        F.struct(F.col("open_from").alias("time"), F.lit(True).alias("closes")),
+    )
+    later = Window.partitionBy("record_partition").orderBy(F.desc("time"), "closes")
+    closing = F.min(F.when(F.col("closes"), F.col("offset"))).over(later.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        steps.select("*", F.inline(roles))
+        .withColumn("closing_offset", closing)
+        .where(~F.col("closes") & F.col("window_start").isNotNull())
+        .groupBy("record_partition", "window_start", "closing_offset")
+        .agg(F.sum("records").alias("records"), F.max("newest").alias("newest"))
+    )
+
+
+def accepted_by(closings: DataFrame, good: DataFrame, rules: Rules) -> DataFrame:
+    """The accepted records, without sorting them. This suits records that are cheap to read twice."""
+    keys = ["record_partition", "window_start"]
+    records = good.withColumn("window_start", bucket_start("record_time", rules.window_seconds))
+    limits = closings.select(*keys, "closing_offset")
+    hot = find_hot_groups(closings, keys, weight="records")
+    judged = hot.join(records, limits) if hot else records.join(limits, keys)
+    return judged.where(F.coalesce(F.col("record_offset") < F.col("closing_offset"), F.lit(True))).drop("closing_offset")
+
+
+def clocks_after(closings: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
+    """Each partition's ``stream_time`` once the records behind ``closings`` have been read."""
+    times = closings.select("record_partition", F.col("newest").alias("stream_time"))
+    if clocks is not None:
+        times = times.unionByName(clocks)
+    return times.groupBy("record_partition").agg(F.max("stream_time").alias("stream_time"))
 
 
 def split_at(records: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:

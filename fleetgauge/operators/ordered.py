@@ -72,8 +72,8 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each total over the key's rows up to and including the current one.
 
-    Rows are ordered by ``block``, then ``order``, and should come from ``in_blocks``, as they are
-    read twice. ``start`` holds totals to continue from, at most one row per key.
+    Rows are ordered by ``block``, then ``order``. They are read twice, so they should be cached or
+    come from ``in_blocks``. ``start`` holds totals to continue from, at most one row per key.
     """
     so_far = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = rows.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import floor_div
 from fleetgauge.operators.ordered import Total
 from fleetgauge.operators.skew import HotGroups, find_hot_groups
 
-# ``percentile_approx`` is off by at most 1 / accuracy in rank. Brackets allow three times that.
-_SKETCH_ACCURACY = 20_000
-_BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
+# ``percentile_approx`` is off by at most 1 / accuracy in rank. Brackets allow twice that.
+_SKETCH_ACCURACY = 10_000
+_BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
 
 
 def exact_percentiles(
@@ -24,46 +25,61 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key: ``sample_count``, n; the value at rank ``percent * n / 100``, rounded up; ``totals``.
 
-    Equal values are counted before the shuffle, and a hot group is first narrowed down to the few
-    values that can be the answer. Keys and values must not be null.
+    Groups are counted first. One that is known to be small is sorted as an array, and a hot one is
+    narrowed down by ``hot_percentiles``. Keys and values must not be null.
     """
     totals = totals or {}
+
+    def of_small_groups(small: DataFrame) -> DataFrame:
+        groups = small.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_sorted"), *_aggregates(totals))
+        picked = [percentile_of(F.col("_sorted"), percent).alias(name) for name, percent in percents.items()]
+        return groups.select(*keys, F.size("_sorted").cast("long").alias("sample_count"), *picked, *totals)
+
     hot = find_hot_groups(rows, keys)
-    ranked = rows.withColumn("_value", F.col(value))
-    if hot is not None:
-        ranked = _narrowed(ranked, hot, sorted(percents.values()))
+    if hot is None:
+        return of_small_groups(rows)
+    hot_rows, other_rows = hot.split(rows)
+    return of_small_groups(other_rows).unionByName(hot_percentiles(hot_rows, hot, value, percents, totals))
 
-    histogram = ranked.groupBy(*keys, "_value").agg(
-        F.count("*").alias("_copies"), *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
-    )
-    ascending = Window.partitionBy(*keys).orderBy("_value")
-    counted = histogram.withColumns(
-        {
-            "_rank": F.sum("_copies").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "_size": F.sum("_copies").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    return counted.groupBy(*keys).agg(
-        F.sum("_copies").alias("sample_count"),
-        *[
-            F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col("_value"))).alias(name)
-            for name, percent in percents.items()
-        ],
-        *[total.aggregate(name).alias(name) for name, total in totals.items()],
-    )
+
+def percentile_of(ascending: Column, percent: int) -> Column:
+    """The element of a sorted array at rank ``percent * size / 100``, rounded up."""
+    return ascending[floor_div(F.size(ascending) * percent - 1, 100)]
 
 
-def _narrowed(rows: DataFrame, hot: HotGroups, percents: Sequence[int]) -> DataFrame:
-    """Move each value of a hot group that can't be an answer to the edge of a bracket around one.
+def hot_percentiles(
+    rows: DataFrame, hot: HotGroups, value: str, percents: Mapping[str, int], totals: Mapping[str, Total] | None = None
+) -> DataFrame:
+    """``exact_percentiles`` for the rows of hot groups.
 
-    No value passes another and those inside a bracket stay, so every wanted rank keeps its exact
-    value, while fewer than one in a thousand distinct values per percentile remain to be sorted.
+    A sketch gives a narrow bracket around each answer, and every value outside the brackets is
+    moved to the edge of one. No value passes another and those inside stay, so each wanted rank
+    keeps its exact value. Equal values are then counted before the shuffle, which leaves fewer than
+    one row in a thousand to sort for each percentile.
     """
-    shares = [
-        min(max(percent / 100 + side * _BRACKET_MARGIN, 0.0), 1.0) for percent in percents for side in (-1, 1)
+    totals = totals or {}
+    ends = [percent / 100 + side * _BRACKET_MARGIN for percent in sorted(percents.values()) for side in (-1, 1)]
+    sketch = F.percentile_approx(value, [min(max(end, 0.0), 1.0) for end in ends], _SKETCH_ACCURACY)
+    brackets = rows.groupBy(*hot.keys).agg(sketch.alias("_edges"))
+    edges = F.col("_edges")
+    moves = [F.when(F.col(value) <= edges[low + 1], F.greatest(value, edges[low])) for low in range(0, len(ends), 2)]
+    histogram = (
+        hot.look_up(rows, brackets, "inner")
+        .groupBy(*hot.keys, F.coalesce(*moves, edges[len(ends) - 1]).alias("_value"))
+        .agg(F.count("*").alias("_copies"), *_aggregates(totals))
+    )
+
+    ascending = Window.partitionBy(*hot.keys).orderBy("_value")
+    rank = F.sum("_copies").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
+    size = F.sum("_copies").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    picked = [
+        F.min(F.when(F.col("_rank") * 100 >= F.col("_size") * percent, F.col("_value"))).alias(name)
+        for name, percent in percents.items()
     ]
-    hot_rows, _ = hot.split(rows)
-    brackets = hot_rows.groupBy(*hot.keys).agg(F.percentile_approx("_value", shares, _SKETCH_ACCURACY).alias("_edges"))
-    value, edges = F.col("_value"), F.col("_edges")
-    moved = [F.when(value <= edges[low + 1], F.greatest(value, edges[low])) for low in range(0, len(shares), 2)]
-    return hot.look_up(rows, brackets).withColumn("_value", F.coalesce(*moved, edges[len(shares) - 1], value))
+    merged = [total.aggregate(name).alias(name) for name, total in totals.items()]
+    groups = histogram.withColumns({"_rank": rank, "_size": size}).groupBy(*hot.keys)
+    return groups.agg(F.sum("_copies").alias("sample_count"), *picked, *merged)
+
+
+def _aggregates(totals: Mapping[str, Total]) -> list[Column]:
+    return [total.aggregate(total.value).alias(name) for name, total in totals.items()]

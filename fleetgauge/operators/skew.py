@@ -30,7 +30,14 @@ class HotGroups:
         """Join ``rows`` to a table that has at most one row per hot group, and no others."""
         if self.are_few:
             return rows.join(F.broadcast(table), list(self.keys), how)
-        return _salted_join(rows, table, self.keys, how, F.lit(SALTS))
+        return _salted_join(_with_salt(rows), table, self.keys, how, F.lit(SALTS))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to a table of any size with one row per key. Only hot keys are salted."""
+        # The salt is drawn before flagging, which may itself move rows to other partitions.
+        flagged = self.flag(_with_salt(rows).withColumnRenamed("_salt", "_drawn")).withColumnRenamed("_drawn", "_salt")
+        salts = F.when(F.col("_is_hot"), SALTS).otherwise(1)
+        return _salted_join(flagged, self.flag(table), [*self.keys, "_is_hot"], how, salts).drop("_is_hot")
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``_is_hot`` to ``rows``."""
@@ -42,9 +49,13 @@ class HotGroups:
         return self.look_up(rows, self.groups, "inner"), others
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    """Count the rows of each non-null key now, and return the hot groups if there are any."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > HOT_ROWS).select(*keys)
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotGroups | None:
+    """Count the rows of each non-null key now, and return the hot groups if there are any.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    hot = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > HOT_ROWS).select(*keys)
     head = hot.limit(BROADCAST_GROUPS + 1).toArrow()
     if head.num_rows == 0:
         return None
@@ -56,13 +67,15 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 def join_per_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, spreading hot keys over many tasks."""
     hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(table, list(keys), how)
-    return _salted_join(hot.flag(rows), hot.flag(table), keys, how, F.when(F.col("_is_hot"), SALTS).otherwise(1))
+    return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
+
+
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """Unlike a random salt, the number of a row's input split is the same when a task is retried."""
+    return rows.withColumn("_salt", F.spark_partition_id())
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
-    # Unlike a random salt, the number of a row's input split is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_is_hot")
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_is_hot")
+    spread = rows.withColumn("_salt", F.col("_salt") % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

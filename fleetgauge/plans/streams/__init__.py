@@ -11,10 +11,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.config import CPU, DEFAULT_RULES, Rules
+from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import MINUTE, bucket_start
-from fleetgauge.functions.levels import NORMAL
-from fleetgauge.operators.decoding import decode_alerts, decode_samples, good_records, summaries_with_status
+from fleetgauge.operators.decoding import decode_samples, good_records
 from fleetgauge.operators.lateness import split_at
 from fleetgauge.operators.samples import timed_samples
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY
@@ -164,7 +163,7 @@ def stream_sustained_alerts(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
     """Fire after three breaching CPU minutes in a row, and resolve once the load is back to OK."""
-    samples = timed_samples(stream_table(spark, data_dir, "metric_samples"), CPU)
+    samples = stream_table(spark, data_dir, "metric_samples")
     return _watch(monitors.SustainedAlerts(spark, _job(spark, output), rules=rules), samples)
 
 
@@ -177,29 +176,24 @@ def stream_silent_hosts(
 
 def stream_alert_incidents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fold repeated alerts into incidents per host, noting when each turned critical."""
-    return _watch(monitors.Incidents(spark, _job(spark, output)), _alerts(spark, data_dir))
+    return _watch(monitors.Incidents(spark, _job(spark, output)), stream_table(spark, data_dir, "metric_alerts"))
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass on at most one notification per host every two minutes, and count the alerts held back."""
-    return _watch(monitors.Throttle(spark, _job(spark, output)), _alerts(spark, data_dir))
+    return _watch(monitors.Throttle(spark, _job(spark, output)), stream_table(spark, data_dir, "metric_alerts"))
 
 
 def stream_alert_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match each alert with its host's next normal summary, to measure the time to recover."""
-    normal = summaries_with_status(stream_table(spark, data_dir, "analyzed_metrics"), NORMAL)
-    events = monitors.Recoveries.events(_alerts(spark, data_dir), normal)
-    return _watch(monitors.Recoveries(spark, _job(spark, output)), events)
+    logs = [stream_table(spark, data_dir, name) for name in ("metric_alerts", "analyzed_metrics")]
+    return _watch(monitors.Recoveries(spark, _job(spark, output)), monitors.Recoveries.both(*logs))
 
 
 def _job(spark: SparkSession, output: str | None) -> Job:
     return Job(output or new_folder(spark, "stream"))
 
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_alerts(stream_table(spark, data_dir, "metric_alerts"))
-
-
 def _analyse(spark: SparkSession, data_dir: str, job: Job, rules: Rules, store: PointStore | None = None) -> Analysis:
     summaries, alerts = FolderLog(spark, job.folder("summaries")), FolderLog(spark, job.folder("alerts"))
     analysis = Analysis(spark, job, summaries, alerts, store, rules)

@@ -13,13 +13,15 @@ from fleetgauge.sources.dated_table import DatedTable
 from fleetgauge.sources.folders import read_parquet
 
 STORED_POINT = f"{schemas.POINT}, write_order array<bigint>"
+# With a write every five seconds, this is once an hour.
+COMMITS_PER_COMPACTION = 720
 
 
 class PointStore(DatedTable):
     """One point per measurement, tag set and time: the one with the greatest ``write_order``.
 
     A stream only appends, so a write costs as much as its batch and not as much as the table.
-    Points written more than once are settled on reading, until ``compact`` settles them for good.
+    Points written more than once are settled on reading, and now and then for good by ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = STORED_POINT):
@@ -37,6 +39,8 @@ class PointStore(DatedTable):
         """Store points that carry a ``write_order``. A repeated or empty batch writes nothing."""
         if not points.isEmpty():
             self.add(latest_points(points.select(*schemas.POINT_COLUMNS, "write_order")), label)
+            if self._root.next_commit(label).number % COMMITS_PER_COMPACTION == 0:
+                self.compact()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows. Only dates that took several writes pay for a shuffle."""
@@ -50,8 +54,8 @@ class PointStore(DatedTable):
     def points(self, dates: Collection[date] | None = None) -> DataFrame:
         return self.read(dates).select(*schemas.POINT_COLUMNS)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite each date that is spread over at least ``min_folders`` writes as one folder."""
-        dates = [day for day, folders in self.folders().items() if len(folders) >= min_folders]
+    def compact(self) -> None:
+        """Rewrite each date that is spread over several writes as one folder."""
+        dates = [day for day, folders in self.folders().items() if len(folders) > 1]
         if dates:
             self.replace(self.read(dates), "compaction", dates)

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge import schemas
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import MICROS, MINUTE
-from fleetgauge.operators.changelog import running_updates
-from fleetgauge.operators.decoding import decode_samples, good_records, rejected_records
-from fleetgauge.operators.lateness import accepted_records, advance_clocks, is_closed
+from fleetgauge.operators.changelog import running_updates_per_partition
+from fleetgauge.operators.decoding import decode_samples, rejected_records
+from fleetgauge.operators.lateness import AGGREGATED_COLUMNS, accepted_by, clocks_after, is_closed, window_closings
 from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY, alerts_for, merged_totals, record_windows, with_verdict
-from fleetgauge.sources.workspace import cached
+from fleetgauge.sources.workspace import cached, run_together
 from fleetgauge.streaming.ledger import Entry, Ledger
 from fleetgauge.streaming.runner import Batch, Job
 
@@ -41,7 +41,8 @@ class GraceJob(ABC):
         self.spark = spark
         self.job = job
         self.rules = rules
-        self.ledger = Ledger(spark, job.folder("ledger"), state_tables=("clocks", "open"))
+        layout = f"windows of {rules.window_seconds} seconds with {rules.grace_seconds} of grace"
+        self.ledger = Ledger(spark, job.folder("ledger"), ("closings", "clocks", "open"), layout)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         return self.job.for_each_batch(records, self.process)
@@ -51,12 +52,23 @@ class GraceJob(ABC):
             return
         previous = self.ledger.entry_before(batch)
         clocks = previous and previous.read("clocks")
-        decoded = decode_samples(use_idle_cores(batch.rows, *schemas.POSITION))
-        lean = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        with cached(lean), self.ledger.writing(batch) as entry:
-            entry.write(advance_clocks(good_records(lean), clocks), clocks=F.lit(True))
-            entry.write(rejected_records(lean), quarantine=F.lit(True))
-            self._fold(accepted_records(good_records(lean), self.rules, clocks), previous, entry)
+        is_good = F.col("reason").isNull()
+        # Only rejected records need their payload, which keeps the cache small.
+        decoded = (
+            decode_samples(use_idle_cores(batch.rows, *schemas.POSITION))
+            .withColumn("payload", F.when(~is_good, F.col("payload")))
+            .drop("host", "payload_ts")
+        )
+        with cached(decoded), self.ledger.writing(batch) as entry:
+            good = decoded.where(is_good).withColumnRenamed("record_key", "host").select(*AGGREGATED_COLUMNS)
+            closings = entry.save("closings", window_closings(good, self.rules, clocks))
+            accepted, _, _ = run_together(
+                decoded.sparkSession,
+                lambda: accepted_by(closings, good, self.rules),
+                lambda: entry.save("clocks", clocks_after(closings, clocks)),
+                lambda: entry.save("quarantine", rejected_records(decoded)),
+            )
+            self._fold(accepted, previous, entry)
 
     def quarantine(self) -> DataFrame:
         """Every record that couldn't be aggregated, with its payload and ``reason``."""
@@ -124,7 +136,7 @@ class WindowTotals(GraceJob):
         reached = F.greatest(F.min(clock), F.max(clock) - self.MAX_LAG_SECONDS * MICROS, F.lit(horizon))
         entry.horizon = entry.read("clocks").agg(reached).first()[0]
         totals = self._add_up(accepted, earlier, ["host"])
-        entry.write(totals, updates=F.col("is_changed"), open=closes_at > F.lit(entry.horizon))
+        entry.route(totals, updates=F.col("is_changed"), open=closes_at > F.lit(entry.horizon))
 
 
 class ClosedWindows(GraceJob):
@@ -135,7 +147,7 @@ class ClosedWindows(GraceJob):
 
     def _fold(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> None:
         totals = self._add_up_per_partition(accepted, previous, entry)
-        entry.write(totals, closed=is_closed(self.rules), open=~is_closed(self.rules))
+        entry.route(totals, closed=is_closed(self.rules), open=~is_closed(self.rules))
 
 
 class RunningAlerts(GraceJob):
@@ -145,10 +157,11 @@ class RunningAlerts(GraceJob):
         return self.ledger.read(_RUNNING_ALERT, "alerts")
 
     def _fold(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        updates = running_updates(accepted, self.rules, per_partition=True, start=previous and previous.read("open"))
+        updates = running_updates_per_partition(accepted, self.rules, previous and previous.read("open"))
         columns = [*schemas.POSITION, *WINDOW_KEY, "metric", "sample_count", "avg_value", "severity"]
-        entry.write(alerts_for(updates, self.rules).select(*columns), alerts=F.lit(True))
-        entry.write(self._add_up_per_partition(accepted, previous, entry), open=~is_closed(self.rules))
+        entry.save("alerts", alerts_for(updates, self.rules).select(*columns))
+        still_open = accepted.join(entry.read("clocks"), "record_partition").where(~is_closed(self.rules))
+        entry.save("open", self._add_up_per_partition(still_open, previous, entry).where(~is_closed(self.rules)))
 
 
 def _latest_versions(updates: DataFrame) -> DataFrame:

@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.sources.folders import Commit, CommitFolder, Folder, read_parquet
+from fleetgauge.sources.folders import Commit, CommitFolder, Folder, read_parquet, save_parquet
 from fleetgauge.streaming.runner import Batch
 
 _MANIFEST = "_manifest.json"
 # Superseded state stays for this many batches, for readers that are still using it.
-_STATES_KEPT = 20
+STATES_KEPT = 20
 
 
 class DamagedStateError(RuntimeError):
-    """The saved state doesn't belong to the saved position, or isn't whole."""
+    """The saved state doesn't belong to the saved position and settings, or isn't whole."""
 
 
 @dataclass
@@ -41,7 +41,12 @@ class Entry:
     def read(self, table: str) -> DataFrame:
         return read_parquet(self.spark, [self.folder / f"table={table}"], self.schemas[table])
 
-    def write(self, rows: DataFrame, **tables: Column) -> None:
+    def save(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table, and return it as read back."""
+        self.schemas[table] = rows.schema
+        return save_parquet(rows, self.folder / f"table={table}")
+
+    def route(self, rows: DataFrame, **tables: Column) -> None:
         """In one pass, write each row to every table whose condition it meets."""
         wanted = F.array(*[F.when(condition, name) for name, condition in tables.items()])
         routed = rows.withColumn("table", F.explode(wanted)).where(F.col("table").isNotNull())
@@ -55,12 +60,14 @@ class Ledger:
     """One entry per batch, published whole, so that results and state can never disagree.
 
     ``state_tables`` matter only in the latest entry. All other tables add up over the entries.
+    ``layout`` names the settings that give the state its meaning, and so must not change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, state_tables: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str, state_tables: tuple[str, ...] = (), layout: str = ""):
         self.spark = spark
         self._root = CommitFolder(spark, path)
         self._state_tables = state_tables
+        self._layout = layout
         self._written_in_this_run: deque[Commit] = deque()
 
     def has(self, batch: Batch) -> bool:
@@ -86,11 +93,12 @@ class Ledger:
             manifest = {
                 "schemas": {name: schema.jsonValue() for name, schema in entry.schemas.items()},
                 "horizon": entry.horizon,
+                "layout": self._layout,
                 "state_files": self._state_files(draft),
             }
             draft.write_text(_MANIFEST, json.dumps(manifest))
         self._written_in_this_run.append(commit)
-        if len(self._written_in_this_run) > _STATES_KEPT:
+        if len(self._written_in_this_run) > STATES_KEPT:
             superseded = self._written_in_this_run.popleft()
             for table in self._state_tables:
                 self._root.remove(f"{superseded.name}/table={table}")
@@ -111,6 +119,8 @@ class Ledger:
         manifest = json.loads(folder.read_text(_MANIFEST))
         if self._state_files(folder) != manifest["state_files"]:
             raise DamagedStateError(f"the files in {folder.path} are not those that were saved")
+        if manifest["layout"] != self._layout:
+            raise DamagedStateError(f"the state was saved for {manifest['layout']}, not {self._layout}")
         schemas = {name: StructType.fromJson(schema) for name, schema in manifest["schemas"].items()}
         return Entry(self.spark, folder, schemas, manifest["horizon"])
 

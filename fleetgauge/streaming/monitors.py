@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.config import DEFAULT_RULES, Rules
+from fleetgauge.config import CPU, DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import HOUR, MICROS, MINUTE, bucket_end, plus_seconds, seconds_between
+from fleetgauge.functions.levels import NORMAL
 from fleetgauge.operators.alerts import INCIDENT_GAP_SECONDS, incidents, with_recovery
+from fleetgauge.operators.decoding import decode_alerts, summaries_with_status
+from fleetgauge.operators.samples import timed_samples
+from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.operators.spans import merge_spans
 from fleetgauge.operators.throttle import WAIT_SECONDS, throttle
 from fleetgauge.schemas import POSITION
@@ -39,8 +43,8 @@ class Monitor(ABC):
         self.lateness_seconds = lateness_seconds
         self.ledger = Ledger(spark, job.folder("ledger"), state_tables=("open", *self.WORKING_TABLES))
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        return self.job.for_each_batch(events, self.process)
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        return self.job.for_each_batch(stream, self.process)
 
     def findings(self) -> DataFrame:
         """All findings as of the last batch, the open ones included."""
@@ -53,12 +57,12 @@ class Monitor(ABC):
         if self.ledger.has(batch):
             return
         previous = self.ledger.entry_before(batch)
-        with cached(batch.rows) as events, self.ledger.writing(batch) as entry:
+        with cached(self._events(batch.rows)) as events, self.ledger.writing(batch) as entry:
             reached = plus_seconds(self._progress(), -self.lateness_seconds)
             entry.horizon = events.agg(F.unix_micros(F.greatest(reached, _horizon(previous)))).first()[0]
             if previous and previous.horizon is not None:
                 is_late = F.col(self.TIME) < _horizon(previous)
-                entry.write(events, late=is_late)
+                entry.save("late", events.where(is_late))
                 events = events.where(~is_late)
             self._fold(events, previous, entry)
 
@@ -66,13 +70,17 @@ class Monitor(ABC):
         """The aggregate that tells how far a batch has come."""
         return F.max(self.TIME)
 
+    @abstractmethod
+    def _events(self, rows: DataFrame) -> DataFrame:
+        """The events in a batch of the stream, each with a ``host`` and the column ``TIME``."""
+
     @abstractmethod
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
         """Write the tables ``settled`` and ``open``, and any working tables, to ``entry``."""
 
 
 class Incidents(Monitor):
-    """Folds decoded alerts into incidents. A delayed alert can extend one, or join two."""
+    """Folds the alert log into incidents. A delayed alert can extend one, or join two."""
 
     TIME = "alert_time"
     FINDING = (
@@ -80,13 +88,16 @@ class Incidents(Monitor):
         "critical_since timestamp"
     )
 
+    def _events(self, rows: DataFrame) -> DataFrame:
+        return decode_alerts(use_idle_cores(rows, *POSITION))
+
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
         is_over = _is_past(plus_seconds("last_time", INCIDENT_GAP_SECONDS), entry)
-        entry.write(incidents(events, previous and previous.read("open")), settled=is_over, open=~is_over)
+        entry.route(incidents(events, previous and previous.read("open")), settled=is_over, open=~is_over)
 
 
 class Throttle(Monitor):
-    """Passes on at most one decoded alert per host and waiting time.
+    """Passes on at most one alert of the alert log per host and waiting time.
 
     A notification is never taken back, so an alert that is delayed past it counts as held.
     """
@@ -99,11 +110,14 @@ class Throttle(Monitor):
         """Each notification, written once by the batch that decided on it."""
         return self.ledger.read(self.NOTIFICATION, "notifications")
 
+    def _events(self, rows: DataFrame) -> DataFrame:
+        return decode_alerts(use_idle_cores(rows, *POSITION))
+
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
         following = F.lead("alert_time").over(Window.partitionBy("host").orderBy("alert_time"))
         notified = throttle(events, previous and previous.read("open")).withColumn("is_followed", following.isNotNull())
         is_over = F.col("is_followed") | _is_past(plus_seconds("alert_time", WAIT_SECONDS), entry)
-        entry.write(notified, notifications=F.col("is_new"), settled=is_over, open=~is_over)
+        entry.route(notified, notifications=F.col("is_new"), settled=is_over, open=~is_over)
 
 
 class Recoveries(Monitor):
@@ -115,10 +129,16 @@ class Recoveries(Monitor):
     WITHIN_SECONDS = 10 * MINUTE
 
     @staticmethod
-    def events(alerts: DataFrame, normal_summaries: DataFrame) -> DataFrame:
-        """The two streams as one, so that a single checkpoint holds both positions."""
-        both = alerts.select(*POSITION, "host", "alert_time").unionByName(normal_summaries, allowMissingColumns=True)
-        return both.withColumn("event_time", F.coalesce("alert_time", "summary_time"))
+    def both(alert_log: DataFrame, summary_log: DataFrame) -> DataFrame:
+        """The stream to start on: the two logs as one, so that one checkpoint holds both positions."""
+        return alert_log.withColumn("is_alert", F.lit(True)).unionByName(summary_log.withColumn("is_alert", F.lit(False)))
+
+    def _events(self, rows: DataFrame) -> DataFrame:
+        records = use_idle_cores(rows, *POSITION)
+        alerts = decode_alerts(records.where("is_alert")).select(*POSITION, "host", "alert_time")
+        summaries = summaries_with_status(records.where(~F.col("is_alert")), NORMAL)
+        events = alerts.unionByName(summaries, allowMissingColumns=True)
+        return events.withColumn(self.TIME, F.coalesce("alert_time", "summary_time"))
 
     def _progress(self) -> Column:
         # Alerts that lag hold the horizon back, but a time without alerts doesn't.
@@ -135,14 +155,15 @@ class Recoveries(Monitor):
             "recovery_seconds", seconds_between("alert_time", "recovered_at")
         )
         is_over = _is_past(F.coalesce("recovered_at", plus_seconds("alert_time", self.WITHIN_SECONDS)), entry)
-        entry.write(outcomes, settled=is_over, open=~is_over)
-        entry.write(summaries, summaries=~_is_past(F.col("summary_time"), entry))
+        entry.route(outcomes, settled=is_over, open=~is_over)
+        entry.save("summaries", summaries.where(~_is_past(F.col("summary_time"), entry)))
 
 
 class Silences(Monitor):
     """Reports hosts that send nothing for more than two minutes, and when they come back.
 
-    A silence that still lasts is measured up to ``now``, or else up to the newest record.
+    Any keyed record of the raw log is a sign of life, so payloads are never read. A silence that
+    still lasts is measured up to ``now``, or else up to the newest record.
     """
 
     TIME = "record_time"
@@ -154,10 +175,12 @@ class Silences(Monitor):
         super().__init__(spark, job, lateness_seconds)
         self.now = now
 
-    def start(self, records: DataFrame) -> StreamingQuery:
-        """Start on raw records. Any keyed record is a sign of life, whatever its payload."""
-        signs = records.select(F.col("record_key").alias("host"), "record_time").dropna()
-        return super().start(signs.where(F.col("record_time") < F.lit(self.now)) if self.now else signs)
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        return super().start(stream.select("record_key", "record_time"))
+
+    def _events(self, rows: DataFrame) -> DataFrame:
+        signs = rows.withColumnRenamed("record_key", "host").dropna()
+        return signs.where(F.col(self.TIME) < F.lit(self.now)) if self.now else signs
 
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
         spans = events.select("host", F.col(self.TIME).alias("first_time"), F.col(self.TIME).alias("last_time"))
@@ -172,14 +195,11 @@ class Silences(Monitor):
         )
         is_over = _is_past(F.col("back_at"), entry)
         is_silence = F.col("silent_seconds") > self.LIMIT_SECONDS
-        entry.write(gaps, settled=is_over, open=~is_over & is_silence, spans=~is_over)
+        entry.route(gaps, settled=is_over, open=~is_over & is_silence, spans=~is_over)
 
 
 class SustainedAlerts(Monitor):
-    """Fires after three breaching minutes in a row, and resolves once the load is back to OK.
-
-    It takes the timed samples of one metric.
-    """
+    """Watches typed samples: fires after three breaching CPU minutes in a row, and resolves at OK."""
 
     TIME = "sample_time"
     FINDING = "host string, fired_at timestamp, resolved_at timestamp"
@@ -190,6 +210,9 @@ class SustainedAlerts(Monitor):
         super().__init__(spark, job, lateness_seconds)
         self.rules = rules
 
+    def _events(self, rows: DataFrame) -> DataFrame:
+        return timed_samples(rows, CPU).select("host", self.TIME, "metric_value")
+
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
         run_up = (self.RUN_MINUTES - 1) * MINUTE
         end = F.col("minute_end")
@@ -200,11 +223,11 @@ class SustainedAlerts(Monitor):
             still_needed = ~_is_past(plus_seconds(end, run_up), previous)
             parts = parts.unionByName(previous.read("minutes").where(still_needed))
         minutes = parts.groupBy("host", end).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
-        entry.write(minutes, minutes=F.lit(True))
+        minutes = entry.save("minutes", minutes)
 
         mean, timeline = F.col("sum") / F.col("count"), Window.partitionBy("host").orderBy(F.unix_seconds(end))
         breaching_run = F.count_if(mean > self.rules.threshold).over(timeline.rangeBetween(-run_up, 0))
-        signals = entry.read("minutes").select(
+        signals = minutes.select(
             "host", end, (breaching_run == self.RUN_MINUTES).alias("fires"), (mean <= self.rules.warning_above).alias("calms")
         )
         if previous:
@@ -218,7 +241,7 @@ class SustainedAlerts(Monitor):
             .where(F.col("fired_at").isNotNull())
         )
         is_over = _is_past(F.col("resolved_at"), entry)
-        entry.write(firings, settled=is_over, open=~is_over)
+        entry.route(firings, settled=is_over, open=~is_over)
 
 
 def _horizon(entry: Entry | None) -> Column:

@@ -18,6 +18,10 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch is cached for moments only, and compressing it costs nearly as much as decoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 

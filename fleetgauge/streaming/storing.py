@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import time
 from abc import ABC, abstractmethod
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class SummaryJob(ABC):
         previous = self.ledger.entry_before(batch)
         decoded = decode_points(use_idle_cores(batch.rows, *schemas.POSITION))
         with cached(decoded), self.ledger.writing(batch) as entry:
-            entry.write(rejected_records(decoded), skipped=F.lit(True))
+            entry.save("skipped", rejected_records(decoded))
             order = F.array(F.col("record_partition").cast("long"), "record_offset")
             self._store(good_points(decoded).withColumn("write_order", order), batch, previous, entry)
 
@@ -77,13 +77,13 @@ class StorePoints(SummaryJob):
         self.store = store
         self.flush_points = flush_points
         self.flush_seconds = flush_seconds
-        self._last_flush = time.monotonic()
+        self._last_flush = monotonic()
 
     def _store(self, points: DataFrame, batch: Batch, previous: Entry | None, entry: Entry) -> None:
         if self.job.trigger_seconds is not None and points.count() < self.flush_points:
-            time.sleep(max(0.0, self._last_flush + self.flush_seconds - time.monotonic()))
+            sleep(max(0.0, self._last_flush + self.flush_seconds - monotonic()))
         self.store.write(points, batch.label)
-        self._last_flush = time.monotonic()
+        self._last_flush = monotonic()
 
 
 class DeliverPoints(SummaryJob):
@@ -103,7 +103,7 @@ class DeliverPoints(SummaryJob):
         # Requests run in parallel, so only the last version of a point may be among them.
         receipts = send_lines(to_lines(latest_points(points)), self.send, self.max_points)
         numbered = receipts.withColumn("batch_number", F.lit(batch.number).cast("long"))
-        entry.write(numbered if self.keep_bodies else numbered.drop("body"), receipts=F.lit(True))
+        entry.save("receipts", numbered if self.keep_bodies else numbered.drop("body"))
 
 
 class LatestStatus(SummaryJob):
@@ -124,4 +124,4 @@ class LatestStatus(SummaryJob):
         hosts = rows.groupBy("host").agg(
             F.max(F.struct(*newest_last)).alias("newest"), F.max("last_breach_time").alias("last_breach_time")
         )
-        entry.write(hosts.select("host", "newest.*", "last_breach_time"), hosts=F.lit(True))
+        entry.save("hosts", hosts.select("host", "newest.*", "last_breach_time"))

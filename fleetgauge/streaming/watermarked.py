@@ -76,7 +76,7 @@ class SeriesWindows:
             batch.rows.write.format("noop").mode("append").save()
             return
         with self.ledger.writing(batch) as entry:
-            entry.write(batch.rows, updates=F.lit(True))
+            entry.save("updates", batch.rows)
 
 
 def remove_copies(records: DataFrame, job: Job, path: str, memory_seconds: int | None = DAY) -> StreamingQuery:
@@ -86,7 +86,8 @@ def remove_copies(records: DataFrame, job: Job, path: str, memory_seconds: int |
     older than the newest of an earlier batch can't be told from copies, and are dropped as such.
     With ``None`` every record is remembered for good.
     """
-    content = F.to_json(F.struct("record_key", F.unix_micros("record_time").alias("time"), "payload"))
+    numbers = [F.unix_micros("record_time"), F.octet_length("record_key"), F.octet_length("payload")]
+    content = F.concat_ws(" ", *[F.coalesce(n.cast("string"), F.lit("null")) for n in numbers], "record_key", "payload")
     marked = records.withColumns({"digest": F.unhex(F.sha2(content, 256)), "event_time": _after_epoch("record_time")})
     thinned = marked.mapInArrow(_first_of_each_digest, marked.schema)
     if memory_seconds is not None:

@@ -56,3 +56,20 @@ def awkward_dir(spark, tmp_path_factory, awkward_tables) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def session_option(spark):
+    """Set session options for the length of one test."""
+    earlier = {}
+
+    def set_option(key: str, value) -> None:
+        earlier.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key, value in reversed(earlier.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
