@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import signal
+import sys
 import threading
 import time
 import uuid
@@ -200,6 +201,17 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     return parser
 
 
+def _without_blank_options(arguments: Sequence[str]) -> list[str]:
+    """Treat ``--option ""`` as unset, which is what a script passes for an empty variable."""
+    kept: list[str] = []
+    for argument in arguments:
+        if kept and kept[-1].startswith("--") and not argument.strip():
+            kept.pop()
+        else:
+            kept.append(argument)
+    return kept
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -209,6 +221,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     settings = Settings.from_environment()
-    options = build_parser(settings).parse_args(arguments)
+    options = build_parser(settings).parse_args(
+        _without_blank_options(sys.argv[1:] if arguments is None else arguments)
+    )
     spark = SparkSession.getActiveSession() or build_session(f"fleetgauge {options.command}")
     options.run(Commands(spark, settings, options))

@@ -21,7 +21,7 @@ def floor_div(value: Column, size: Column | int) -> Column:
 
 
 def _span(seconds: Column | int) -> Column:
-    return F.lit(seconds * MICROS) if isinstance(seconds, int) else seconds.cast("long") * MICROS
+    return F.lit(seconds).cast("long") * MICROS
 
 
 def bucket_number(time: Column | str, seconds: Column | int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.json_fields import NUMBER, TEXT, WHOLE_NUMBER, JsonLayout
 from fleetgauge.functions.numbers import fixed_text
+from fleetgauge.functions.text import matches
 
 ALERT_TYPE = "THRESHOLD_BREACH"
 
@@ -68,7 +69,9 @@ def percent_text(value: Column) -> Column:
 
 
 def _json_string(name: str) -> Column:
-    return F.btrim(F.to_json(F.array(name)), F.lit("[]"))
+    needs_no_escapes = matches(F.col(name), TEXT)
+    escaped = F.btrim(F.to_json(F.array(name)), F.lit("[]"))
+    return F.when(needs_no_escapes, F.concat(F.lit('"'), name, F.lit('"'))).otherwise(escaped)
 
 
 def _json_object(**encoded: Column) -> Column:

@@ -55,7 +55,9 @@ def _clip_values(values: np.ndarray, deviations: float) -> dict[str, float]:
         spread = np.sqrt(np.mean((kept - mean) ** 2))
         is_outlier = np.abs(kept - mean) > deviations * spread + TOLERANCE
         if not is_outlier.any():
-            return dict(sample_count=len(values), kept_count=len(kept), round_count=passes, baseline=mean, spread=spread)
+            return dict(
+                sample_count=len(values), kept_count=len(kept), round_count=passes, baseline=mean, spread=spread
+            )
         kept, passes = kept[~is_outlier], passes + 1
 
 
@@ -104,7 +106,9 @@ def fit_hourly_baselines(loads: DataFrame, min_points: int = 5) -> DataFrame:
         medians = checkpointed(hot_percentiles(rows, hot, "avg_value", {"expected_value": 50}).drop("sample_count"))
         deviation = F.abs(F.col("avg_value") - F.col("expected_value"))
         deviations = hot.look_up(rows, medians, "inner").withColumn("deviation", deviation)
-        return hot_percentiles(deviations, hot, "deviation", {"mad": 50}, {"expected_value": Total.min("expected_value")})
+        return hot_percentiles(
+            deviations, hot, "deviation", {"mad": 50}, {"expected_value": Total.min("expected_value")}
+        )
 
     hot = find_hot_groups(history, keys)
     if hot is None:
@@ -160,4 +164,6 @@ def score_jointly(minutes: DataFrame, baselines: DataFrame, limit: float = 13.8)
         mem_variance * cpu * cpu - 2 * covariance * cpu * memory + cpu_variance * memory * memory,
         cpu_variance * mem_variance - covariance * covariance,
     )
-    return minutes.join(baselines, "host").select(*minutes.columns, score.alias("score"), (score > limit).alias("is_anomaly"))
+    return minutes.join(baselines, "host").select(
+        *minutes.columns, score.alias("score"), (score > limit).alias("is_anomaly")
+    )

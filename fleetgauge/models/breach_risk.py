@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
@@ -24,22 +24,21 @@ def examples(samples: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     squashed so that a wild reading can't dominate the fit.
     """
     load, timeline = F.col("avg_value"), Window.partitionBy("host").orderBy("minute")
-    lately, longer = timeline.rangeBetween(-4, 0), timeline.rangeBetween(-29, 0)
+    lately, so_far = timeline.rangeBetween(-4, 0), timeline.rowsBetween(Window.unboundedPreceding, 0)
     is_breach = load > rules.threshold
-
-    def nearness(level: Column) -> list[Column]:
-        return [F.tanh((level - rules.threshold) / scale) for scale in (4, 20)]
-
-    features = F.array(
-        *nearness(load),
-        *nearness(F.max(load).over(lately)),
-        *nearness(F.avg(load).over(longer)),
-        *nearness(F.max(load).over(longer)),
-        F.avg(is_breach.cast("double")).over(longer),
-        F.tanh((load - F.avg(load).over(lately)) / 10),
+    minutes = minute_means(samples).withColumns(
+        {
+            "recent_peak": F.max(load).over(lately),
+            "recent_mean": F.avg(load).over(lately),
+            "usual_load": F.avg(load).over(so_far),
+            "breach_share": F.avg(is_breach.cast("double")).over(so_far),
+            "will_breach": F.count_if(is_breach).over(timeline.rangeBetween(1, HORIZON_MINUTES)) > 0,
+        }
     )
-    will_breach = F.count_if(is_breach).over(timeline.rangeBetween(1, HORIZON_MINUTES)) > 0
-    return minute_means(samples).select("host", minute_start(), will_breach.alias("will_breach"), features.alias("features"))
+    levels = ("avg_value", "recent_peak", "usual_load")
+    nearness = [F.tanh((F.col(level) - rules.threshold) / scale) for level in levels for scale in (4, 20)]
+    features = F.array(*nearness, F.tanh((load - F.col("recent_mean")) / 10), F.sqrt("breach_share"))
+    return minutes.select("host", minute_start(), "will_breach", features.alias("features"))
 
 
 def train(labelled: DataFrame, before: datetime, path: str) -> bool:
@@ -50,8 +49,8 @@ def train(labelled: DataFrame, before: datetime, path: str) -> bool:
     known = labelled.where(plus_seconds("minute_start", (HORIZON_MINUTES + 1) * MINUTE) <= F.lit(before))
     if known.isEmpty():
         return False
-    rows = known.select(F.col("will_breach").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    LogisticRegression(maxIter=20, regParam=1e-3, tol=1e-3).fit(rows).save(path)
+    rows = known.withColumns({"label": F.col("will_breach").cast("double"), "features": array_to_vector("features")})
+    LogisticRegression(maxIter=15, regParam=1e-3, tol=1e-3).fit(rows).save(path)
     return True
 
 

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import DAY, HOUR, TimeRange, bucket_start, seconds_between, start_of, utc_hour_of_day
+from fleetgauge.functions.clock import DAY, HOUR, TimeRange, bucket_start, seconds_between, start_of
 from fleetgauge.functions.numbers import zero_if_tiny
+from fleetgauge.models.profiles import HOURS, hourly_totals
 
 # An hour's forecast also listens to the hours next to it, and to the host's overall mean, which
 # counts for this many points.
@@ -21,25 +22,19 @@ def forecast_day(history: DataFrame, start: datetime, min_points: int = 24) -> D
 
     ``flat_value``, the host's overall mean, is the forecast to beat.
     """
-    by_hour = history.groupBy("host", utc_hour_of_day("point_time").alias("hour")).agg(
-        F.struct(F.sum("avg_value").alias("sum"), F.count("*").alias("points")).alias("totals")
-    )
-    hosts = by_hour.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "totals"))).alias("hours"),
-        F.sum("totals.points").alias("points"),
-        (F.sum("totals.sum") / F.sum("totals.points")).alias("flat_value"),
-    )
+    flat = F.col("sum") / F.col("points")
 
     def blended(total: str) -> Column:
-        weights = {-1: NEIGHBOUR_WEIGHT, 0: 1.0, 1: NEIGHBOUR_WEIGHT}
-        at = {shift: F.col("hours")[F.pmod(F.col("hour") + shift, F.lit(24)).cast("int")][total] for shift in weights}
-        return sum(weight * F.coalesce(at[shift], F.lit(0)) for shift, weight in weights.items())
-
-    forecast = (blended("sum") + PRIOR_POINTS * F.col("flat_value")) / (blended("points") + PRIOR_POINTS)
-    return (
-        hosts.where(F.col("points") >= min_points)
-        .withColumn("hour", F.explode(F.lit(list(TimeRange.after(start, DAY).buckets(HOUR)))))
-        .select("host", start_of(F.col("hour"), HOUR).alias("hour_start"), forecast.alias("forecast_value"), "flat_value")
+        before, own, after = (F.col("hours")[F.pmod(F.col("hour") + step, F.lit(HOURS))][total] for step in (-1, 0, 1))
+        return own + NEIGHBOUR_WEIGHT * (before + after)
+
+    hosts = hourly_totals(history).where(F.col("points") >= min_points)
+    hours = TimeRange.after(start, DAY).buckets(HOUR)
+    return hosts.withColumn("hour", F.explode(F.sequence(F.lit(hours[0]), F.lit(hours[-1])))).select(
+        "host",
+        start_of(F.col("hour"), HOUR).alias("hour_start"),
+        ((blended("sum") + PRIOR_POINTS * flat) / (blended("points") + PRIOR_POINTS)).alias("forecast_value"),
+        flat.alias("flat_value"),
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import json
-import math
+from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +15,51 @@ from fleetgauge.functions.clock import utc_hour_of_day
 from fleetgauge.functions.numbers import clamp
 from fleetgauge.sources.workspace import checkpointed
 
-HOURS = range(24)
+HOURS = 24
 CLUSTERS = 4
 # Clustering stops once at most this share of the hosts would still change cluster.
 SETTLED_SHARE = 0.01
 
+Means = dict[int, list[float]]
+
+
+@dataclass(frozen=True)
+class _Grouping:
+    """A ``rule`` that gives each host its cluster, and how well it does."""
+
+    rule: Column
+    means: Means
+    # The sum of squared distances to the means.
+    scatter: float
+    # The clusters that hold more than one distinct profile.
+    mixed: list[int]
+    moved_share: float
+
+
+def hourly_totals(loads: DataFrame) -> DataFrame:
+    """Each host's ``sum`` of loads and number of ``points``: overall, and for the 24 UTC ``hours``."""
+    totals = F.struct(F.sum("avg_value").alias("sum"), F.count("*").alias("points")).alias("totals")
+    hosts = (
+        loads.groupBy("host", utc_hour_of_day("point_time").alias("hour"))
+        .agg(totals)
+        .groupBy("host")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("hour", "totals"))).alias("hours"),
+            F.sum("totals.sum").alias("sum"),
+            F.sum("totals.points").alias("points"),
+        )
+    )
+    nothing = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("points"))
+    day = F.sequence(F.lit(0), F.lit(HOURS - 1))
+    return hosts.withColumn("hours", F.transform(day, lambda hour: F.coalesce(F.col("hours")[hour], nothing)))
+
 
 def daily_profiles(loads: DataFrame) -> DataFrame:
     """Each host's mean load in each UTC hour of the day. Empty hours take its overall mean."""
-    load = F.col("avg_value")
-    hourly = [F.coalesce(F.avg(F.when(F.col("hour") == hour, load)), F.avg(load)) for hour in HOURS]
-    return loads.withColumn("hour", utc_hour_of_day("point_time")).groupBy("host").agg(F.array(*hourly).alias("profile"))
+    by_hour = hourly_totals(loads)
+    overall = F.col("sum") / F.col("points")
+    hourly = F.transform("hours", lambda hour: F.coalesce(F.try_divide(hour["sum"], hour["points"]), overall))
+    return by_hour.select("host", hourly.alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,33 +71,38 @@ def cluster_profiles(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     hosts = _with_quarter(profiles)
     quarter, profile = F.col("quarter"), F.col("profile")
-    is_daytime = sum(profile[hour] * (1 if 8 <= hour < 20 else -1) for hour in HOURS) > 0
+    from_eight_to_eight = F.slice(profile, 9, 12)
+    is_daytime = 2 * _total(from_eight_to_eight) > _total(profile)
     by_time_of_day = F.when(quarter.between(1, 2), 1 + is_daytime.cast("int")).otherwise(quarter)
-    starts = [(grouping, _summarise(hosts, grouping)) for grouping in (quarter, by_time_of_day)]
-    grouping, clusters = min(starts, key=lambda start: start[1]["scatter"].sum())
-
-    while len(clusters):
-        means = dict(zip(clusters["cluster_id"], clusters["mean"]))
-        unused = sorted(set(range(CLUSTERS)) - set(means))
-        needs_seed = bool(unused) and clusters["is_mixed"].any()
-        if needs_seed:
-            mixed = hosts.where(grouping.isin(clusters["cluster_id"][clusters["is_mixed"]].tolist()))
-            means[unused[0]] = mixed.agg(F.max_by(profile, _distances(means)[grouping])).first()[0]
-        regrouping = _nearest(means)
-        regrouped = _summarise(hosts, regrouping, moved=regrouping != grouping)
-        if not needs_seed and regrouped["moved"].sum() <= SETTLED_SHARE * regrouped["host_count"].sum():
+    current = min((_measure(hosts, rule) for rule in (quarter, by_time_of_day)), key=lambda start: start.scatter)
+
+    while current.means:
+        means = dict(current.means)
+        unused = set(range(CLUSTERS)) - set(means)
+        if unused and current.mixed:
+            candidates = hosts.where(current.rule.isin(current.mixed))
+            means[min(unused)] = candidates.agg(F.max_by(profile, _distance(current.rule, means))).first()[0]
+        following = _measure(hosts, _nearest(means), earlier=current.rule)
+        if means == current.means and following.moved_share <= SETTLED_SHARE:
             break
-        grouping, clusters = regrouping, regrouped
-    means = dict(zip(clusters["cluster_id"], clusters["mean"]))
-    members = hosts.select("host", grouping.alias("cluster_id"), _distances(means)[grouping].alias("distance"))
-    centres = clusters[["cluster_id", "host_count", "mean"]]
-    return members, profiles.sparkSession.createDataFrame(centres, "cluster_id int, host_count bigint, mean array<double>")
+        current = following
+
+    centres = pa.table({"cluster_id": list(current.means), "mean": list(current.means.values())})
+    return (
+        _members(hosts, current.rule, current.means),
+        profiles.sparkSession.createDataFrame(centres, "cluster_id int, mean array<double>"),
+    )
 
 
 def assign_profiles(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Put new hosts in the nearest of the clusters that ``cluster_profiles`` found."""
-    means = {row.cluster_id: row.mean for row in centres.take(CLUSTERS)}
-    return profiles.select("host", _nearest(means).alias("cluster_id"), F.array_min(_distances(means)).alias("distance"))
+    means = dict(centres.select("cluster_id", "mean").take(CLUSTERS))
+    return _members(profiles, _nearest(means), means)
+
+
+def _members(hosts: DataFrame, rule: Column, means: Means) -> DataFrame:
+    grouped = hosts.withColumn("cluster_id", rule)
+    return grouped.select("host", "cluster_id", _distance(F.col("cluster_id"), means).alias("distance"))
 
 
 def _with_quarter(profiles: DataFrame) -> DataFrame:
@@ -70,7 +110,7 @@ def _with_quarter(profiles: DataFrame) -> DataFrame:
 
     Ranks come from a distributed sort and the size of each of its slices, not from a single task.
     """
-    ordered = checkpointed(profiles).orderBy(sum(F.col("profile")[hour] for hour in HOURS), "host")
+    ordered = checkpointed(profiles).orderBy(_total(F.col("profile")), "host")
     sliced = checkpointed(ordered.withColumns({"slice": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
     slices = sorted(sliced.groupBy("slice").agg(F.min("id"), F.count("*")).collect())
     first_ranks = [0, *accumulate(size for _, _, size in slices)]
@@ -86,37 +126,54 @@ def _with_quarter(profiles: DataFrame) -> DataFrame:
     return sliced.select("host", "profile", quarter.alias("quarter"))
 
 
-def _summarise(hosts: DataFrame, grouping: Column, moved: Column | None = None) -> pd.DataFrame:
-    """One row per cluster: its size, mean and sum of squared distances."""
-    marked = hosts.select(grouping.alias("cluster_id"), (F.lit(False) if moved is None else moved).alias("moved"), "profile")
-    hourly = (
-        marked.select("cluster_id", "moved", F.posexplode("profile").alias("hour", "load"))
-        .groupBy("cluster_id", "hour")
+def _measure(hosts: DataFrame, rule: Column, earlier: Column | None = None) -> _Grouping:
+    """One pass over the hosts, which returns one row per cluster and hour."""
+    moved = F.lit(False) if earlier is None else rule != earlier
+    cells = (
+        hosts.select(rule.alias("cluster"), moved.alias("moved"), "profile")
+        .select("cluster", "moved", F.posexplode("profile").alias("hour", "load"))
+        .groupBy("cluster", "hour")
         .agg(
-            F.count("*").alias("host_count"),
+            F.count("*").alias("hosts"),
             F.count_if("moved").alias("moved"),
             clamp(F.avg("load"), F.min("load"), F.max("load")).alias("mean"),
-            (F.var_pop("load") * F.count("*")).alias("scatter"),
-            (F.min("load") < F.max("load")).alias("is_mixed"),
+            F.var_pop("load").alias("variance"),
+            (F.min("load") < F.max("load")).alias("varies"),
         )
+        .collect()
+    )
+    means: Means = {}
+    for cell in sorted(cells):
+        means.setdefault(cell.cluster, []).append(cell.mean)
+    return _Grouping(
+        rule,
+        means,
+        scatter=sum(cell.variance * cell.hosts for cell in cells),
+        mixed=sorted({cell.cluster for cell in cells if cell.varies}),
+        moved_share=sum(cell.moved for cell in cells) / max(sum(cell.hosts for cell in cells), 1),
     )
-    table = pd.DataFrame(sorted(hourly.collect()), columns=hourly.columns)
-    merges = {"host_count": "first", "moved": "first", "mean": list, "scatter": "sum", "is_mixed": "any"}
-    return table.groupby("cluster_id", as_index=False).agg(merges)
 
 
-def _distances(means: dict[int, list[float]]) -> Column:
-    """A profile's distance to the mean of each cluster, infinite for unused clusters."""
+def _nearest(means: Means) -> Column:
+    clusters, centres = np.array(list(means)), np.array(list(means.values()))
+
+    @F.pandas_udf("int")
+    def nearest(profiles: pd.Series) -> pd.Series:
+        offsets = np.stack(profiles.to_numpy())[:, None] - centres
+        return pd.Series(clusters[(offsets**2).sum(axis=2).argmin(axis=1)])
+
+    return nearest("profile")
+
+
+def _distance(cluster: Column, means: Means) -> Column:
+    centres = np.array([means.get(number, [0.0] * HOURS) for number in range(CLUSTERS)])
 
-    def distance(mean: Column) -> Column:
-        squares = F.zip_with("profile", mean, lambda load, usual: (load - usual) * (load - usual))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    @F.pandas_udf("double")
+    def distance(profiles: pd.Series, clusters: pd.Series) -> pd.Series:
+        return pd.Series(np.linalg.norm(np.stack(profiles.to_numpy()) - centres[clusters], axis=1))
 
-    # As one literal, the means change from pass to pass without any code being compiled again.
-    table = [means.get(cluster, [math.inf] * len(HOURS)) for cluster in range(CLUSTERS)]
-    return F.transform(F.from_json(F.lit(json.dumps(table)), "array<array<double>>"), distance)
+    return distance("profile", cluster)
 
 
-def _nearest(means: dict[int, list[float]]) -> Column:
-    distances = _distances(means)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -20,7 +20,9 @@ from fleetgauge.schemas import POSITION
 INCIDENT_GAP_SECONDS = 5 * MINUTE
 
 
-def incidents(alerts: DataFrame, ongoing: DataFrame | None = None, gap_seconds: int = INCIDENT_GAP_SECONDS) -> DataFrame:
+def incidents(
+    alerts: DataFrame, ongoing: DataFrame | None = None, gap_seconds: int = INCIDENT_GAP_SECONDS
+) -> DataFrame:
     """Fold each host's alerts into incidents, extending and joining any ``ongoing`` ones."""
     spans = alerts.select(
         "host",
@@ -141,7 +143,9 @@ def with_recovery(alerts: DataFrame, normal_summaries: DataFrame, within_seconds
     """
     sequence = (
         alerts.select("host", F.col("alert_time").alias("time"), F.lit(True).alias("is_alert"))
-        .unionByName(normal_summaries.select("host", F.col("summary_time").alias("time"), F.lit(False).alias("is_alert")))
+        .unionByName(
+            normal_summaries.select("host", F.col("summary_time").alias("time"), F.lit(False).alias("is_alert"))
+        )
         .distinct()
         .withColumn("block", -time_block("time"))
     )
@@ -152,7 +156,9 @@ def with_recovery(alerts: DataFrame, normal_summaries: DataFrame, within_seconds
         [F.desc("time"), F.desc("is_alert")],
         {"next_normal": Total.min(F.when(~F.col("is_alert"), F.col("time")))},
     )
-    recoveries = followed.where(F.col("is_alert") & (F.col("next_normal") <= plus_seconds("time", within_seconds))).select(
+    recoveries = followed.where(
+        F.col("is_alert") & (F.col("next_normal") <= plus_seconds("time", within_seconds))
+    ).select(
         "host", F.col("time").alias("alert_time"), F.col("next_normal").alias("recovered_at")
     )
     return join_per_group(alerts, recoveries, ["host", "alert_time"], "left")

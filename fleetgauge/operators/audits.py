@@ -106,5 +106,10 @@ def clock_skew(good: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {"min_skew_ms": Total.min("skew"), "max_skew_ms": Total.max("skew"), "moved_count": Total.sum("moved")},
     )
     return report.select(
-        "host", F.col("sample_count").alias("record_count"), "min_skew_ms", "median_skew_ms", "max_skew_ms", "moved_count"
+        "host",
+        F.col("sample_count").alias("record_count"),
+        "min_skew_ms",
+        "median_skew_ms",
+        "max_skew_ms",
+        "moved_count",
     )

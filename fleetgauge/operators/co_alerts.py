@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import bucket_number
@@ -22,7 +24,9 @@ def co_alert_groups(alerts: DataFrame, slot_seconds: int = 5) -> DataFrame:
     starts = checkpointed(incidents(alerts).select("host", bucket_number("first_time", slot_seconds).alias("slot")))
     labels = connected_components(_links(starts)).withColumnRenamed("node", "host")
     members = checkpointed(
-        starts.select("host").distinct().join(labels, "host", "left").select("host", F.coalesce("label", "host").alias("label"))
+        starts.select("host").distinct().join(labels, "host", "left").select(
+            "host", F.coalesce("label", "host").alias("label")
+        )
     )
     groups = members.groupBy("label").agg(F.min("host").alias("group_host"), F.count("*").alias("group_size"))
     return join_per_group(members, groups, ["label"]).select("host", "group_host", "group_size")
@@ -59,8 +63,10 @@ def _links(starts: DataFrame) -> DataFrame:
     )
     # Either two hosts share the slots between them, or two slots share hosts, which form a star.
     direct = cycles.where("top.id.is_host").select("top.id.name", "opposite.id.name")
-    stars = paths.join(cycles.where(~F.col("top.id.is_host")), ["top", "opposite"]).select("middle.id.name", "first_middle")
-    return direct.union(stars).toDF("a", "b")
+    stars = paths.join(cycles.where(~F.col("top.id.is_host")), ["top", "opposite"]).select(
+        "middle.id.name", "first_middle"
+    )
+    return direct.union(stars).toDF("a", "b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,25 +74,49 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the first of its neighbours under a fresh hash order. That
     shrinks any graph by a constant share on average, so even long chains take few passes
-    (Bögeholz, Brand and Todor, 2020).
+    (Bögeholz, Brand and Todor, 2020). Before each shuffle, whatever is connected within a batch of
+    edges is already turned into a star.
     """
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).limit(0)
+    labels = edges.toDF("node", "label").limit(0)
     merges = []
     for seed in count():
-        edges = checkpointed(_both_ways(edges.where(F.col("a") != F.col("b")), "a", "b").distinct())
+        placed = edges.where(F.col("a") != F.col("b")).withColumns({f"{end}_place": _place(seed, end) for end in "ab"})
+        edges = checkpointed(_both_ways(placed.mapInPandas(_local_stars, edges.schema), "a", "b").distinct())
         if edges.isEmpty():
             break
-        place = [F.struct(F.xxhash64(F.lit(seed), end).alias("place"), F.col(end).alias("node")) for end in "ab"]
-        merge = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*place))["node"].alias("label"))
+        ends = [F.struct(_place(seed, end).alias("place"), F.col(end).alias("node")) for end in "ab"]
+        merge = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ends))["node"].alias("label"))
         merges.append(merge)
         for end in "ab":
-            edges = edges.join(merge.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
+            edges = edges.join(merge.toDF(end, "label"), end).withColumn(end, F.col("label")).select("a", "b")
     for merge in reversed(merges):
         later = labels.toDF("label", "final")
         labels = merge.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
+def _place(seed: int, node: str) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link each node of a batch straight to the first node of its component within that batch."""
+    for edges in batches:
+        parents: dict[tuple, tuple] = {}
+        for ends in zip(zip(edges["a_place"], edges["a"]), zip(edges["b_place"], edges["b"])):
+            first, second = sorted(_root(parents, end) for end in ends)
+            parents[second] = first
+        links = [(node[1], _root(parents, node)[1]) for node in parents if parents[node] != node]
+        yield pd.DataFrame(links, columns=["a", "b"])
+
+
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node
+
+
 def _both_ways(edges: DataFrame, one: str, other: str) -> DataFrame:
     reverse = F.struct(F.col(other).alias(one), F.col(one).alias(other))
     return edges.select(F.inline(F.array(F.struct(one, other), reverse)))

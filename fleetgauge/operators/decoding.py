@@ -21,16 +21,17 @@ _FIGURES = ("avg", "min", "max")
 def decode_samples(records: DataFrame) -> DataFrame:
     """Add the sample in each raw record, and the ``reason`` why it can't be aggregated, if any.
 
-    Unknown fields and text after the object are ignored, and numbers may come as strings. The
-    sample's columns mean nothing where the reason is ``malformed``.
+    Unknown fields and text after the object are ignored, and numbers may come as strings. Where
+    the reason is ``malformed``, ``cause`` says in what way and the sample's columns mean nothing.
     """
-    is_malformed = (
-        ~F.col("is_readable")
-        | (F.col("gives_value") & F.col("metric_value").isNull())
-        | (F.col("gives_time") & F.col("payload_ts").isNull())
+    cause = (
+        F.when(~F.col("is_object"), "not_a_json_object")
+        .when(F.col("has_nested_name"), "nested_name")
+        .when(F.col("gives_value") & F.col("metric_value").isNull(), "unreadable_value")
+        .when(F.col("gives_time") & F.col("payload_ts").isNull(), "unreadable_timestamp")
     )
     reason = (
-        F.when(is_malformed, MALFORMED)
+        F.when(F.col("cause").isNotNull(), MALFORMED)
         .when(is_blank("host"), "blank_host")
         .when(is_blank("metric_name"), "blank_metric")
         .when(F.col("metric_value").isNull(), "missing_value")
@@ -38,7 +39,8 @@ def decode_samples(records: DataFrame) -> DataFrame:
         .when(F.col("record_key").isNull(), "null_key")
         .when(F.col("record_time").isNull(), "missing_time")
     )
-    return _read_sample(records).withColumn("reason", reason).drop("is_readable", "gives_value", "gives_time")
+    sample = ["host", "metric_name", "metric_value", "payload_ts"]
+    return _read_sample(records).select(*records.columns, *sample, cause.alias("cause")).withColumn("reason", reason)
 
 
 def good_records(decoded: DataFrame) -> DataFrame:
@@ -54,9 +56,9 @@ def good_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def rejected_records(decoded: DataFrame) -> DataFrame:
+def rejected_records(decoded: DataFrame, *more_columns: str) -> DataFrame:
     """The decoded records that have a ``reason``, with their position and whole payload."""
-    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason", *more_columns)
 
 
 def decode_points(records: DataFrame) -> DataFrame:
@@ -107,7 +109,8 @@ def _sample(message: JsonMessage) -> Column:
         F.when(~name.is_null, name.text).alias("metric_name"),
         F.coalesce(value.literal, quoted_value).try_cast("double").alias("metric_value"),
         F.coalesce(decimal_text_to_long(stamp.literal), quoted_stamp.try_cast("long")).alias("payload_ts"),
-        (message.starts_with_object & ~host.is_nested & ~name.is_nested).alias("is_readable"),
+        message.starts_with_object.alias("is_object"),
+        (host.is_nested | name.is_nested).alias("has_nested_name"),
         has_content(value).alias("gives_value"),
         has_content(stamp).alias("gives_time"),
     )

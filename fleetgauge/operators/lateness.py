@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import bucket_start, plus_seconds
 from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
-from fleetgauge.operators.skew import find_hot_groups, join_per_group
+from fleetgauge.operators.skew import find_hot_groups
 from fleetgauge.operators.windows import WINDOW_KEY
 from fleetgauge.schemas import POSITION
+from fleetgauge.sources.workspace import staged
 
 AGGREGATED_COLUMNS = (*POSITION, "record_time", "host", "metric_name", "metric_value")
 
@@ -87,7 +88,9 @@ def accepted_by(closings: DataFrame, good: DataFrame, rules: Rules) -> DataFrame
     limits = closings.select(*keys, "closing_offset")
     hot = find_hot_groups(closings, keys, weight="records")
     judged = hot.join(records, limits) if hot else records.join(limits, keys)
-    return judged.where(F.coalesce(F.col("record_offset") < F.col("closing_offset"), F.lit(True))).drop("closing_offset")
+    return judged.where(
+        F.coalesce(F.col("record_offset") < F.col("closing_offset"), F.lit(True))
+    ).drop("closing_offset")
 
 
 def clocks_after(closings: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
@@ -105,7 +108,8 @@ def split_at(records: DataFrame, instant: datetime) -> tuple[DataFrame, DataFram
         .groupBy("record_partition")
         .agg(F.min("record_offset").alias("cut"))
     )
-    placed = join_per_group(records, cuts, ["record_partition"], "left")
+    # Once written, the cuts have a known size, by which Spark decides whether to broadcast them.
+    placed = records.join(staged(cuts, "log-cuts"), "record_partition", "left")
     is_before = F.col("cut").isNull() | (F.col("record_offset") < F.col("cut"))
     return placed.where(is_before).drop("cut"), placed.where(~is_before).drop("cut")
 

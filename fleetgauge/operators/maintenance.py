@@ -85,6 +85,7 @@ class Retention:
         completed = self.daily.read(dates).where(F.col("generation") < generation)
         self.daily.replace(completed.unionByName(days), "retention")
         self.store.replace(old.limit(0), "retention", dates)
+        self.store.clear_own_superseded()
 
     def read(self) -> DataFrame:
         """Both tiers as one table of points, with their ``tier`` and ``point_count``."""

@@ -76,7 +76,9 @@ def _suspects(alerts: DataFrame) -> DataFrame:
     storms = merge_spans(spans, LEAD_MINUTES * MINUTE * MICROS)
     covered = F.sequence(bucket_number("first_time", MINUTE) - LEAD_MINUTES, bucket_number("last_time", MINUTE) - 1)
     calendar = storms.select(
-        F.col("first_time").alias("storm_start"), F.col("last_time").alias("storm_end"), F.explode(covered).alias("minute")
+        F.col("first_time").alias("storm_start"),
+        F.col("last_time").alias("storm_end"),
+        F.explode(covered).alias("minute"),
     )
     starts = incidents(alerts).select("host", "first_time", bucket_number("first_time", MINUTE).alias("minute"))
     return (

@@ -75,7 +75,9 @@ def _segment_starts(pieces: pd.DataFrame, width: float) -> np.ndarray:
 def _join_pieces(pieces: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
     rows = np.flatnonzero(starts)
     joins = {"last": np.maximum, "samples": np.add, "low": np.minimum, "high": np.maximum}
-    return pieces.iloc[rows].assign(**{name: join.reduceat(pieces[name].to_numpy(), rows) for name, join in joins.items()})
+    return pieces.iloc[rows].assign(
+        **{name: join.reduceat(pieces[name].to_numpy(), rows) for name, join in joins.items()}
+    )
 
 
 def _merge_greedily(pieces: pd.DataFrame, width: float) -> pd.DataFrame:
@@ -110,7 +112,12 @@ def level_segments(samples: DataFrame, min_minutes: int = 10, min_gain: float =
         return pd.Series(
             [
                 [
-                    {"first": times[start], "last": times[stop - 1], "minutes": stop - start, "level": values[start:stop].mean()}
+                    {
+                        "first": times[start],
+                        "last": times[stop - 1],
+                        "minutes": stop - start,
+                        "level": values[start:stop].mean(),
+                    }
                     for start, stop in _binary_segments(values, min_minutes, min_gain)
                 ]
                 for times, values in zip(minutes, means)

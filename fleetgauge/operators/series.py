@@ -129,7 +129,11 @@ def _carried_into(blocks: DataFrame) -> DataFrame:
 
     carried = sum(map(left_of, range(1, _ERAS_REMEMBERED + 1))) * math.exp(-_ERA_TIME_CONSTANTS)
     return eras.select(
-        "host", "era", carried.alias("sum"), F.min("low").over(earlier).alias("low"), F.max("high").over(earlier).alias("high")
+        "host",
+        "era",
+        carried.alias("sum"),
+        F.min("low").over(earlier).alias("low"),
+        F.max("high").over(earlier).alias("high"),
     )
 
 

@@ -74,7 +74,9 @@ def similar_hosts(curves: DataFrame, neighbours: int = 5, min_similarity: float
         pairs = _best_pairs(tile[~tile["is_target"]], tile[tile["is_target"]], neighbours, min_similarity)
         return pairs[["host", "neighbour", "similarity"]]
 
-    filed = _filed(targets, landmarks, 1, is_target=True).unionByName(_filed(curves, landmarks, probes, is_target=False))
+    filed = _filed(targets, landmarks, 1, is_target=True).unionByName(
+        _filed(curves, landmarks, probes, is_target=False)
+    )
     tiles = _tiled(checkpointed(filed)).groupBy("landmark", "target_part", "query_part")
     return _closest(tiles.applyInPandas(search_tile, "host string, neighbour string, similarity double"), neighbours)
 
@@ -133,7 +135,9 @@ def _tiled(filed: DataFrame) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("host"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    sizes = entries.groupBy("landmark").agg(parts(is_target).alias("target_parts"), parts(~is_target).alias("query_parts"))
+    sizes = entries.groupBy("landmark").agg(
+        parts(is_target).alias("target_parts"), parts(~is_target).alias("query_parts")
+    )
     return (
         entries.join(F.broadcast(sizes), "landmark")
         .withColumn("target_part", placed(is_target, "target_parts"))

@@ -34,7 +34,9 @@ def quantiles_from(
         raise ValueError(f"spans must be multiples of {SKETCH_SECONDS} seconds")
     merged = (
         sketches.withColumn("span_seconds", F.explode(F.lit(list(spans))))
-        .groupBy("metric_name", "span_seconds", bucket_start("period_start", F.col("span_seconds")).alias("period_start"))
+        .groupBy(
+            "metric_name", "span_seconds", bucket_start("period_start", F.col("span_seconds")).alias("period_start")
+        )
         .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     )
     estimates = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in quantiles.items()}

@@ -59,7 +59,9 @@ def throttle(alerts: DataFrame, last_notified: DataFrame | None = None, wait_sec
 def _candidates(rows: DataFrame, alerts: Column, is_new: bool) -> DataFrame:
     """Alerts that may be notified, each with the number of ``alerts`` that it stands for."""
     time = F.unix_micros("alert_time").alias("time")
-    return rows.select("host", F.lit(is_new).alias("is_new"), time, *POSITION, "avg_value", alerts.cast("long").alias("alerts"))
+    return rows.select(
+        "host", F.lit(is_new).alias("is_new"), time, *POSITION, "avg_value", alerts.cast("long").alias("alerts")
+    )
 
 
 def _thinned(candidates: DataFrame, wait: int) -> DataFrame:

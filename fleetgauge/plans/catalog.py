@@ -40,7 +40,9 @@ def sql_of(query: Query) -> str | None:
         return None
 
     def needs(name: str) -> list[str]:
-        direct = [used for line in re.findall(r"^-- uses: (.+)$", texts[name], re.MULTILINE) for used in line.split(", ")]
+        direct = [
+            used for line in re.findall(r"^-- uses: (.+)$", texts[name], re.MULTILINE) for used in line.split(", ")
+        ]
         return [needed for used in direct for needed in (*needs(used), used)]
 
     subqueries = [f"{name} AS (\n{texts[name]})" for name in dict.fromkeys(needs(query.__name__))]

@@ -83,7 +83,9 @@ def threshold_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.select(*TAGS, "point_time", "avg_value", band(F.col("avg_value")).alias("band"))
 
 
-def replay_dashboard(spark: SparkSession, data_dir: str, now: datetime = AS_OF, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def replay_dashboard(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Replay the raw log into the dashboard's figures, beside the true number of samples."""
     return changelog.replayed_figures(accepted_records(inputs.good(spark, data_dir), rules), now, rules)
 

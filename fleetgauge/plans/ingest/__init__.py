@@ -33,8 +33,7 @@ def publish_metrics(spark: SparkSession, data_dir: str, output: str | None = Non
 def decode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sample of every raw record that can be read, valid or not."""
     decoded = decoding.decode_samples(inputs.records(spark, data_dir))
-    readable = decoded.where(~F.col("reason").eqNullSafe(decoding.MALFORMED))
-    return readable.select(*POSITION, "record_time", "record_key", *_SAMPLE_FIELDS)
+    return decoded.where(F.col("cause").isNull()).select(*POSITION, "record_time", "record_key", *_SAMPLE_FIELDS)
 
 
 def validate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,15 +28,21 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.clipped_baselines(inputs.cpu_samples(spark, data_dir))
 
 
-def seasonal_anomalies(spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None) -> DataFrame:
+def seasonal_anomalies(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Save each host's usual load by hour of the day, and score the points since yesterday against it."""
     loads = host_loads(inputs.points(spark, data_dir))
     is_history = F.col("point_time") < F.lit(inputs.start_of_day(now, days_back=1))
-    saved = save_parquet(baselines.fit_hourly_baselines(loads.where(is_history)), output or new_folder(spark, "baselines"))
+    saved = save_parquet(
+        baselines.fit_hourly_baselines(loads.where(is_history)), output or new_folder(spark, "baselines")
+    )
     return baselines.score_against_hours(loads.where(~is_history), saved)
 
 
-def multimetric_anomalies(spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None) -> DataFrame:
+def multimetric_anomalies(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, output: str | None = None
+) -> DataFrame:
     """Save how each host's CPU and memory go together, and score the last half hour against that."""
     samples = inputs.samples(spark, data_dir, CPU, MEMORY)
     is_history = F.col("sample_time") < F.lit(now - _HELD_OUT)

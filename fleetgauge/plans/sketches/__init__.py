@@ -16,7 +16,9 @@ from fleetgauge.sources.workspace import new_folder
 
 def approx_fleet_percentiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a small sketch per metric and ten minutes, and answer percentiles from those alone."""
-    stored = save_parquet(sketches.quantile_sketches(inputs.samples(spark, data_dir)), output or new_folder(spark, "sketches"))
+    stored = save_parquet(
+        sketches.quantile_sketches(inputs.samples(spark, data_dir)), output or new_folder(spark, "sketches")
+    )
     return sketches.quantiles_from(stored)
 
 

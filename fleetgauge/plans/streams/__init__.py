@@ -47,7 +47,9 @@ def stream_analyze_metrics(
     return _analyse(spark, data_dir, _job(spark, output), rules).last_summaries()
 
 
-def sink_fanout(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None) -> DataFrame:
+def sink_fanout(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
     """Run the analysis job, and show the JSON records of its two outputs side by side."""
     analysis = _analyse(spark, data_dir, _job(spark, output), rules)
     summaries, alerts = (
@@ -65,7 +67,9 @@ def stream_end_to_end(
     store = PointStore(spark, job.folder("points"))
     _analyse(spark, data_dir, job, rules, store)
     windows = store.points().groupBy(bucket_start("point_time", rules.window_seconds).alias("window_start"), "host")
-    return windows.agg(F.max_by(F.struct(*POINT_COLUMNS), "sample_count").alias("final")).select("window_start", "final.*")
+    return windows.agg(
+        F.max_by(F.struct(*POINT_COLUMNS), "sample_count").alias("final")
+    ).select("window_start", "final.*")
 
 
 def stream_resume(
@@ -113,11 +117,15 @@ def sink_points_batched(spark: SparkSession, data_dir: str, output: str | None =
     partition, offset = F.col("write_order")[0].cast("int"), F.col("write_order")[1]
     stored = _store(spark, data_dir, _job(spark, output)).read()
     return stored.groupBy(partition.alias("record_partition")).agg(
-        F.count("*").alias("stored_points"), F.max(offset).alias("last_offset"), F.max("point_time").alias("newest_point")
+        F.count("*").alias("stored_points"),
+        F.max(offset).alias("last_offset"),
+        F.max("point_time").alias("newest_point"),
     )
 
 
-def remote_store_delivery(spark: SparkSession, data_dir: str, send: Sender = dry_run, output: str | None = None) -> DataFrame:
+def remote_store_delivery(
+    spark: SparkSession, data_dir: str, send: Sender = dry_run, output: str | None = None
+) -> DataFrame:
     """Deliver the summary stream in requests of at most 500 points, and show the requests.
 
     Unless ``send`` is an ``InfluxSender`` or the like, this is a dry run that contacts no database.
@@ -138,7 +146,9 @@ def stream_tumbling_stats(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
     """Maintain minute statistics per host and metric name, so that metrics aren't averaged together."""
-    stats = watermarked.SeriesWindows(spark, _job(spark, output), rules.window_seconds, grace_seconds=rules.grace_seconds)
+    stats = watermarked.SeriesWindows(
+        spark, _job(spark, output), rules.window_seconds, grace_seconds=rules.grace_seconds
+    )
     good = good_records(decode_samples(stream_table(spark, data_dir, "raw_metrics")))
     stats.start(good, time="record_time").awaitTermination()
     return stats.windows()

@@ -135,4 +135,6 @@ def settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cpu_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return windows.with_verdict(windows.sample_windows(inputs.cpu_samples(spark, data_dir), rules.window_seconds), rules)
+    return windows.with_verdict(
+        windows.sample_windows(inputs.cpu_samples(spark, data_dir), rules.window_seconds), rules
+    )

@@ -40,6 +40,8 @@ class PointStore(DatedTable):
         if not points.isEmpty():
             self.add(latest_points(points.select(*schemas.POINT_COLUMNS, "write_order")), label)
             if self._root.next_commit(label).number % COMMITS_PER_COMPACTION == 0:
+                # What the compaction before this one replaced has no readers left by now.
+                self.clear_own_superseded()
                 self.compact()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:

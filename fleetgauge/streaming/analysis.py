@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,19 @@ class Analysis(WindowTotals):
         updates = self.updates_of(batch)
         if not updates.inputFiles():
             return
-        writes = [
-            lambda: self.summaries.append(summary_messages(updates), batch.label),
-            lambda: self.alerts.append(alert_messages(alerts_for(updates, self.rules)), batch.label),
-        ]
-        if self.store is not None:
-            points = window_points(updates).withColumn("write_order", F.array("sample_count"))
-            writes.append(lambda: self.store.write(points, batch.label))
-        run_together(updates.sparkSession, *writes)
+        writes = [self._write_summaries, self._write_alerts, *([self._write_points] if self.store else [])]
+        run_together(self.spark, *[partial(write, updates, batch.label) for write in writes])
+
+    def _write_summaries(self, updates: DataFrame, label: str) -> None:
+        self.summaries.append(summary_messages(updates), label)
+
+    def _write_alerts(self, updates: DataFrame, label: str) -> None:
+        alerts = alerts_for(updates, self.rules)
+        if not alerts.isEmpty():
+            self.alerts.append(alert_messages(alerts), label)
+
+    def _write_points(self, updates: DataFrame, label: str) -> None:
+        self.store.write(window_points(updates).withColumn("write_order", F.array("sample_count")), label)
 
     def last_summaries(self) -> DataFrame:
         """Each window's last summary as its readers get it, with the severity of its alert."""

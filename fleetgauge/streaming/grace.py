@@ -66,13 +66,13 @@ class GraceJob(ABC):
                 decoded.sparkSession,
                 lambda: accepted_by(closings, good, self.rules),
                 lambda: entry.save("clocks", clocks_after(closings, clocks)),
-                lambda: entry.save("quarantine", rejected_records(decoded)),
+                lambda: entry.save("quarantine", rejected_records(decoded, "cause")),
             )
             self._fold(accepted, previous, entry)
 
     def quarantine(self) -> DataFrame:
-        """Every record that couldn't be aggregated, with its payload and ``reason``."""
-        return self.ledger.read(f"{schemas.RECORD}, reason string", "quarantine")
+        """Every record that couldn't be aggregated, with its payload, ``reason`` and any ``cause``."""
+        return self.ledger.read(f"{schemas.RECORD}, reason string, cause string", "quarantine")
 
     def open_windows(self) -> DataFrame:
         """The totals that are carried into the next batch."""
@@ -128,7 +128,9 @@ class WindowTotals(GraceJob):
             reopened = accepted.where(closes_at <= horizon).select(*WINDOW_KEY).distinct()
             since = reopened.agg(F.min(F.unix_micros("window_start"))).first()[0]
             if since is not None:
-                history = self.ledger.read(_WINDOW, "updates").where(F.col("window_start") >= F.timestamp_micros(F.lit(since)))
+                history = self.ledger.read(_WINDOW, "updates").where(
+                    F.col("window_start") >= F.timestamp_micros(F.lit(since))
+                )
                 forgotten = _latest_versions(history).join(reopened, list(WINDOW_KEY), "left_semi")
                 earlier = earlier.unionByName(forgotten, allowMissingColumns=True)
 

@@ -131,7 +131,9 @@ class Recoveries(Monitor):
     @staticmethod
     def both(alert_log: DataFrame, summary_log: DataFrame) -> DataFrame:
         """The stream to start on: the two logs as one, so that one checkpoint holds both positions."""
-        return alert_log.withColumn("is_alert", F.lit(True)).unionByName(summary_log.withColumn("is_alert", F.lit(False)))
+        return alert_log.withColumn("is_alert", F.lit(True)).unionByName(
+            summary_log.withColumn("is_alert", F.lit(False))
+        )
 
     def _events(self, rows: DataFrame) -> DataFrame:
         records = use_idle_cores(rows, *POSITION)
@@ -217,7 +219,10 @@ class SustainedAlerts(Monitor):
         run_up = (self.RUN_MINUTES - 1) * MINUTE
         end = F.col("minute_end")
         parts = events.select(
-            "host", bucket_end(self.TIME, MINUTE).alias("minute_end"), F.lit(1).alias("count"), F.col("metric_value").alias("sum")
+            "host",
+            bucket_end(self.TIME, MINUTE).alias("minute_end"),
+            F.lit(1).alias("count"),
+            F.col("metric_value").alias("sum"),
         )
         if previous:
             still_needed = ~_is_past(plus_seconds(end, run_up), previous)
@@ -228,16 +233,24 @@ class SustainedAlerts(Monitor):
         mean, timeline = F.col("sum") / F.col("count"), Window.partitionBy("host").orderBy(F.unix_seconds(end))
         breaching_run = F.count_if(mean > self.rules.threshold).over(timeline.rangeBetween(-run_up, 0))
         signals = minutes.select(
-            "host", end, (breaching_run == self.RUN_MINUTES).alias("fires"), (mean <= self.rules.warning_above).alias("calms")
+            "host",
+            end,
+            (breaching_run == self.RUN_MINUTES).alias("fires"),
+            (mean <= self.rules.warning_above).alias("calms"),
         )
         if previous:
             certain = previous.read("open").where(_is_past(F.col("fired_at"), previous))
-            signals = signals.where(~_is_past(end, previous)).union(certain.select("host", "fired_at", F.lit(True), F.lit(False)))
+            signals = signals.where(~_is_past(end, previous)).union(
+                certain.select("host", "fired_at", F.lit(True), F.lit(False))
+            )
         # Between two calm minutes, only the first reason to fire counts.
         firings = (
             signals.withColumn("spell", F.count_if("calms").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
             .groupBy("host", "spell")
-            .agg(F.min(F.when(F.col("fires"), end)).alias("fired_at"), F.min(F.when(F.col("calms"), end)).alias("resolved_at"))
+            .agg(
+                F.min(F.when(F.col("fires"), end)).alias("fired_at"),
+                F.min(F.when(F.col("calms"), end)).alias("resolved_at"),
+            )
             .where(F.col("fired_at").isNotNull())
         )
         is_over = _is_past(F.col("resolved_at"), entry)

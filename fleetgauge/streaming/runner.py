@@ -51,10 +51,14 @@ class Job:
     def folder(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Start the job. Its position is saved after ``handle`` returns; an exception stops it."""
         job_id = self._identity(stream.sparkSession)
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(Batch(rows, number, job_id)))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(
+            lambda rows, number: handle(Batch(rows, number, job_id))
+        )
         return self.start(stream.sparkSession, writer)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

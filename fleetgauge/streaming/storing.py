@@ -23,7 +23,8 @@ from fleetgauge.streaming.ledger import Entry, Ledger
 from fleetgauge.streaming.runner import Batch, Job
 
 _STATUS = (
-    "host string, point_time timestamp, status string, avg_value double, sample_count bigint, last_breach_time timestamp"
+    "host string, point_time timestamp, status string, avg_value double, sample_count bigint, "
+    "last_breach_time timestamp"
 )
 
 
@@ -89,7 +90,9 @@ class StorePoints(SummaryJob):
 class DeliverPoints(SummaryJob):
     """Sends each batch to a remote database in requests of at most ``max_points``, at least once."""
 
-    def __init__(self, spark: SparkSession, job: Job, send: Sender, max_points: int = FLUSH_POINTS, keep_bodies: bool = False):
+    def __init__(
+        self, spark: SparkSession, job: Job, send: Sender, max_points: int = FLUSH_POINTS, keep_bodies: bool = False
+    ):
         super().__init__(spark, job)
         self.send = send
         self.max_points = max_points

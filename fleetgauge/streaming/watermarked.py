@@ -52,7 +52,9 @@ class SeriesWindows:
         def step_of(instant: Column | str) -> Column:
             return F.unix_micros(bucket_start(instant, self.step_seconds))
 
-        timed = samples.withColumns({"event_time": _after_epoch(time), "shift": step_of(time) - step_of(_after_epoch(time))})
+        timed = samples.withColumns(
+            {"event_time": _after_epoch(time), "shift": step_of(time) - step_of(_after_epoch(time))}
+        )
         window = F.window("event_time", f"{self.window_seconds} seconds", f"{self.step_seconds} seconds")
         totals = (
             timed.withWatermark("event_time", f"{self.grace_seconds} seconds")

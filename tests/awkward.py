@@ -76,7 +76,9 @@ class AwkwardTables:
         return at(seconds // step * step)
 
     def load(self) -> float:
-        return self.random.choice([75.0, 85.0, 90.0, self.random.randint(-40, 440) / 4, self.random.randint(340, 440) / 4])
+        return self.random.choice(
+            [75.0, 85.0, 90.0, self.random.randint(-40, 440) / 4, self.random.randint(340, 440) / 4]
+        )
 
     def field(self) -> float | None:
         return self.random.choice(ODD_VALUES) if self.chance(0.15) else self.load()
@@ -87,7 +89,7 @@ class AwkwardTables:
         if self.chance(0.03):
             around_epoch = datetime.fromtimestamp(0, UTC) + timedelta(seconds=self.random.uniform(-400, 100))
             time = self.random.choice([None, around_epoch, time - timedelta(days=1)])
-        host = self.random.choice([None, "", " ", " "]) if self.chance(0.03) else self.host()
+        host = self.random.choice([None, "", "\u2003", "\u00a0"]) if self.chance(0.03) else self.host()
         return number, host, name, self.field(), time
 
     def point(self) -> tuple:
@@ -109,7 +111,9 @@ class AwkwardTables:
             offsets[partition] += self.random.choice([1, 1, 1, 1, 2, 30])
             delay = self.random.choice([0, 0, 0, 5, 12, 70, 400, -3]) + (200 if partition == 7 else 0)
             host, time = self.host(), self.time(1860 - 60 * minutes * (1 - place / size) - delay)
-            content = (time, self.random.choice([None, ""]) if self.chance(0.03) else host, self.corrupted(message(host, time)))
+            content = (
+                time, self.random.choice([None, ""]) if self.chance(0.03) else host, self.corrupted(message(host, time))
+            )
             rows.append((partition, offsets[partition], *(rows[-1][2:] if rows and self.chance(0.1) else content)))
         return rows
 
@@ -132,7 +136,9 @@ class AwkwardTables:
         return self.json_of({"host": host, "metric": "cpu_usage", **figures, "status": status}, ODD_SUMMARY_FIELDS)
 
     def alert_json(self, host: str, time: datetime) -> str:
-        fields = {"type": "THRESHOLD_BREACH", "host": host, "metric": "cpu_usage", "avg": self.load(), "threshold": 85.0}
+        fields = {
+            "type": "THRESHOLD_BREACH", "host": host, "metric": "cpu_usage", "avg": self.load(), "threshold": 85.0
+        }
         return self.json_of({**fields, "severity": self.random.choice(["CRITICAL", "WARNING"])}, ODD_ALERT_FIELDS)
 
     def corrupted(self, text: str) -> str | None:
@@ -144,7 +150,8 @@ class AwkwardTables:
         )
 
     def line(self) -> str:
-        text = f"m\\ 1,host=a\\,b\\=\\w,status=NORMAL,host=c avg={self.load()},count=3i,max=1e2,x=-.5,avg=2 1772407800400"
+        series = r"m\ 1,host=a\,b\=\w,status=NORMAL,host=c"
+        text = f"{series} avg={self.load()},count=3i,max=1e2,x=-.5,avg=2 1772407800400"
         for _ in range(self.random.randrange(3)):
             place = self.random.randrange(len(text))
             text = text[:place] + self.random.choice(["", " ", ",", "=", "\\", "#", "e999", "i"]) + text[place + 1 :]

@@ -47,7 +47,9 @@ def raw_records(readings, key="a", partition=0, first_offset=0) -> list[tuple]:
 
 def samples_of(spark, readings, metric_name="cpu_usage") -> DataFrame:
     """Samples for (host, seconds, value) triples, which arrive in the given order."""
-    rows = [(number, host, metric_name, float(value), at(seconds)) for number, (host, seconds, value) in enumerate(readings)]
+    rows = [
+        (number, host, metric_name, float(value), at(seconds)) for number, (host, seconds, value) in enumerate(readings)
+    ]
     return frame(spark, rows, schemas.SAMPLE)
 
 

@@ -33,7 +33,8 @@ def test_groups_equal_those_from_comparing_every_two_hosts(spark, small_limits):
     assert rows_of(result) == sorted((host, min(group), len(group)) for host, group in groups.items())
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, session_option):
+    session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     chain = [(f"chain-{number}", f"chain-{number + 1}") for number in range(500)]
     star = [("star-hub", f"star-{number}") for number in range(300)]
     edges = frame(spark, [*chain, *star, *star, ("pair-1", "pair-2"), ("pair-1", "pair-1")], "a string, b string")
@@ -60,7 +61,9 @@ def test_the_host_whose_load_and_alert_came_first_ranks_first_in_each_storm(spar
     assert rows_of(ranking.where("host_rank = 1"), "storm_start", "storm_hosts", "host") == [
         (at(start), 32, origin) for start, origin in origins.items()
     ]
-    assert rows_of(ranking, "storm_start", "host_rank") == [(at(start), rank) for start in origins for rank in range(1, 11)]
+    assert rows_of(ranking, "storm_start", "host_rank") == [
+        (at(start), rank) for start in origins for rank in range(1, 11)
+    ]
 
 
 def test_rankings_in_the_telemetry_belong_to_storms_and_fall_by_score(spark, data_dir):
@@ -69,4 +72,6 @@ def test_rankings_in_the_telemetry_belong_to_storms_and_fall_by_score(spark, dat
     for start, _, score in rows_of(root_cause_ranking(spark, data_dir), "storm_start", "host_rank", "score"):
         storms[start].append(score)
     assert storms and set(storms) <= storm_minutes
-    assert all(scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1 for scores in storms.values())
+    assert all(
+        scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1 for scores in storms.values()
+    )

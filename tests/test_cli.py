@@ -16,7 +16,9 @@ from tests.support import at, frame, rows_of, samples_of
 
 
 def test_blank_variables_count_as_unset():
-    environment = {"WINDOW_SECONDS": " ", "ALERT_THRESHOLD": " 72.5 ", "KAFKA_INPUT_TOPIC": "", "KAFKA_ALERTS_TOPIC": "x"}
+    environment = {
+        "WINDOW_SECONDS": " ", "ALERT_THRESHOLD": " 72.5 ", "KAFKA_INPUT_TOPIC": "", "KAFKA_ALERTS_TOPIC": "x"
+    }
     assert Settings.from_environment(environment) == Settings(Rules(threshold=72.5), alerts_topic="x")
 
 
@@ -73,7 +75,7 @@ def test_from_samples_to_the_dashboard_and_through_maintenance(spark, tmp_path,
 
 
 def test_a_query_prints_its_first_rows(spark, data_dir, capsys):
-    main(["query", "current_status", data_dir, "--rows", "3"])
+    main(["query", "current_status", data_dir, "--output", " ", "--rows", "3"])
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 

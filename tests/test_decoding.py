@@ -30,7 +30,7 @@ KEPT = {
     with_fields('"value":1,"timestamp":""'): ("h", "m", 1.0, None),
     with_fields('"value":1,"host":1.50,"metric_name":false'): ("1.50", "false", 1.0, None),
     with_fields('"value":1,"h\\u006fst":"{\\"a\\":1}","metric_name":"null"'): ('{"a":1}', "null", 1.0, None),
-    with_fields('"value":1,"host":" ","_bad":"x"'): (" ", "m", 1.0, None),
+    with_fields('"value":1,"host":"\u00a0","_bad":"x"'): ("\u00a0", "m", 1.0, None),
     with_fields('"value":1,"inner":{"value":9,"deep":[[[[{"host":[]}]]]]}'): ("h", "m", 1.0, None),
     with_fields('"note":"' + 'long \\" text: ' * 20_000 + '","value":3'): ("h", "m", 3.0, None),
     " \n" + with_fields('"value" : 1') + ' and "more': ("h", "m", 1.0, None),
@@ -38,11 +38,14 @@ KEPT = {
 REJECTED = {
     "malformed": [
         *[None, "", " ", "42", "null", '{"host":', "[" + with_fields('"value":1') + "]", "{'host':'h'}"],
-        *[with_fields(f'"value":{text}') for text in ('"abc"', "true", "NaN", "1,", "01", "1.", '"1d"', '"inf"', "[1]")],
+        *[
+            with_fields(f'"value":{text}')
+            for text in ('"abc"', "true", "NaN", "1,", "01", "1.", '"1d"', '"inf"', "[1]")
+        ],
         *[with_fields(f'"value":1,"timestamp":{text}') for text in ('"1.9"', "9223372036854775808", "1e30", "{}")],
         *[with_fields(f'"value":1,"host":{text}') for text in ('{"a":1}', '"\t"', '"\\w"')],
     ],
-    "blank_host": ['{"HOST":"h"}', *[payload(1, host) for host in (None, "", "\t\n", " ")]],
+    "blank_host": ['{"HOST":"h"}', *[payload(1, host) for host in (None, "", "\t\n", "\u2003")]],
     "blank_metric": ['{"host":"h"}', payload(1, metric_name=" ")],
     "missing_value": [payload(None), payload(""), payload("  ")],
     "non_finite": [payload("NaN"), payload("-Infinity"), with_fields('"value":1e999,"timestamp":1')],
@@ -143,7 +146,7 @@ def test_blank_means_white_space_other_than_no_break_spaces(spark):
     characters = [chr(code) for code in range(0x3100)]
     samples = frame(spark, [(ord(host), host, "m", 1.0, None) for host in characters], schemas.SAMPLE)
     dropped = set(characters) - {host for (host,) in rows_of(valid_samples(samples), "host")}
-    assert dropped == {host for host in characters if host.isspace()} - set("\x85   ")
+    assert dropped == {host for host in characters if host.isspace()} - set("\x85\u00a0\u2007\u202f")
 
 
 def test_published_samples_read_back_unchanged_and_in_order(spark, awkward_dir, awkward_tables, tmp_path):

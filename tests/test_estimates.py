@@ -21,7 +21,9 @@ def test_percentiles_from_merged_sketches_are_within_half_a_percent_of_rank(spar
     many = samples_of(spark, zip(["a"] * 150_000, chance.uniform(0, 1800, 150_000), chance.lognormal(0, 2, 150_000)))
     samples = timed_samples(many.union(frame(spark, awkward_tables["metric_samples"], schemas.SAMPLE)))
     periods = defaultdict(list)
-    for name, time, value in zip(*samples.select("metric_name", "sample_time", "metric_value").toArrow().to_pydict().values()):
+    for name, time, value in zip(
+        *samples.select("metric_name", "sample_time", "metric_value").toArrow().to_pydict().values()
+    ):
         for span in (600, 3600):
             periods[name, span, time.timestamp() // span * span].append(value)
 
@@ -44,7 +46,9 @@ def test_cardinalities_are_within_five_percent(spark, awkward_tables):
     points = [*growing, *awkward_tables["server_points"], ("no fields", "", "", at(0), None, None, None, None)]
     days = defaultdict(list)
     for measurement, host, status, time, *fields in points:
-        series = {(host, status, place) for place, value in enumerate(fields) if value is not None and math.isfinite(value)}
+        series = {
+            (host, status, place) for place, value in enumerate(fields) if value is not None and math.isfinite(value)
+        }
         days[measurement, time.date()].append((host, series))
 
     result = rows_of(sketches.series_cardinality(frame(spark, points, schemas.POINT)))
@@ -60,7 +64,9 @@ def test_cardinalities_are_within_five_percent(spark, awkward_tables):
 
 def assert_finds_true_neighbours(result, means: dict[str, np.ndarray]) -> None:
     """``means`` has each host's 120 minute means, with NaN for empty minutes."""
-    hosts = sorted(host for host, row in means.items() if np.isfinite(row).sum() >= 30 and np.nanmin(row) < np.nanmax(row))
+    hosts = sorted(
+        host for host, row in means.items() if np.isfinite(row).sum() >= 30 and np.nanmin(row) < np.nanmax(row)
+    )
     curves = np.nan_to_num([means[host] - np.nanmean(means[host]) for host in hosts])
     curves /= np.linalg.norm(curves, axis=1, keepdims=True)
     cosines = (curves @ curves.T).round(12) - 9 * np.eye(len(hosts))

@@ -18,7 +18,21 @@ def doubles() -> list[float]:
     chance = random.Random(5)
     any_bits = [struct.unpack("d", chance.randbytes(8))[0] for _ in range(3000)]
     return [
-        *[0.0, 2.675, -2.675, -0.001, 0.005, 85.004, 1e7, 1e15, 2e23, 1e-3, 9.999e-4, 999999999999999.9, 2.82879384806159e17],
+        *[
+            0.0,
+            2.675,
+            -2.675,
+            -0.001,
+            0.005,
+            85.004,
+            1e7,
+            1e15,
+            2e23,
+            1e-3,
+            9.999e-4,
+            999999999999999.9,
+            2.82879384806159e17,
+        ],
         *[value for value in any_bits if 1e-300 < abs(value) < 1e300],
         *[chance.uniform(-1, 1) * 10 ** chance.randint(-5, 20) for _ in range(20_000)],
         *[chance.randint(-99_999, 99_999) / 1000 for _ in range(3000)],
@@ -30,7 +44,9 @@ def test_plain_text_is_the_shortest_form_without_an_exponent(spark):
     for value, text in values.select("value", plain_text(F.col("value"))).collect():
         assert float(text) == value
         assert text.lstrip("-").replace(".", "", 1).isdigit() and text.partition(".")[2]
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        assert len(Decimal(text).normalize().as_tuple().digits) == len(
+            Decimal(repr(value)).normalize().as_tuple().digits
+        )
 
 
 def test_fixed_text_rounds_the_shortest_form_half_away_from_zero(spark):
@@ -59,7 +75,9 @@ def test_alert_json_escapes_only_what_it_must(spark):
 
 def test_texts_for_people(spark):
     host, load = F.lit("h%d"), F.lit(91.25)
-    texts = [messages.alarm_text(host, load), messages.sample_label(host, F.lit("cpu"), load), messages.percent_text(load)]
+    texts = [
+        messages.alarm_text(host, load), messages.sample_label(host, F.lit("cpu"), load), messages.percent_text(load)
+    ]
     assert tuple(spark.range(1).select(*texts).first()) == (
         "ALARM: Host h%d breached threshold. Avg CPU: 91.25%",
         "[h%d] cpu: 91.25",

@@ -45,7 +45,9 @@ def stop_before_publishing(monkeypatch, folder_name: str, job) -> None:
 
 def test_upsert_settles_each_field_and_can_be_repeated(spark, store, monkeypatch):
     key = point(10, 0)[:4]
-    writes = frame(spark, [(2, *key, 2.0, None, float("nan"), None), (1, *key, 1.0, 1.0, None, None)] * 2, schemas.POINT_WRITE)
+    writes = frame(
+        spark, [(2, *key, 2.0, None, float("nan"), None), (1, *key, 1.0, 1.0, None, None)] * 2, schemas.POINT_WRITE
+    )
     before, untouched = rows_of(store.points()), store.points([YESTERDAY]).inputFiles()
 
     stop_before_publishing(monkeypatch, "points", lambda: maintenance.upsert(store, writes))
@@ -101,6 +103,15 @@ def test_retention_counts_each_point_once_whatever_happens(spark, store, tmp_pat
     assert yesterday() == [("daily", 4, 40.0)]
 
 
+def test_only_folders_written_in_the_same_run_are_ever_removed(spark, store, tmp_path):
+    later_run = PointStore(spark, store.path)
+    maintenance.Retention(later_run, str(tmp_path / "daily")).retire(TODAY)
+    (retired,) = later_run.superseded_folders()
+    assert Path(retired).exists()
+    store.clear_own_superseded()
+    assert not Path(retired).exists() and store.points().count() == 3
+
+
 def test_a_correction_lowers_the_peak_of_only_its_own_hour(spark, store, tmp_path, monkeypatch):
     rollup = rollups.HourlyRollup(store, str(tmp_path / "hourly"))
     rollup.build()
@@ -117,7 +128,9 @@ def test_a_correction_lowers_the_peak_of_only_its_own_hour(spark, store, tmp_pat
 
 
 def test_tiers_can_be_read_by_date(spark, tmp_path):
-    tiers = rollups.write_tiers(samples_of(spark, [("a", -5, 1), ("a", 5, 2), ("a", 65, 4), ("a", 66, 6)]), str(tmp_path))
+    tiers = rollups.write_tiers(
+        samples_of(spark, [("a", -5, 1), ("a", 5, 2), ("a", 65, 4), ("a", 66, 6)]), str(tmp_path)
+    )
     hourly = DatedTable(spark, str(tmp_path / "tier-3600"), tiers.schema, "window_start")
     assert rows_of(hourly.read([TODAY]), "sample_count", "avg_value") == [(3, 4.0)]
     assert hourly.read([TODAY + timedelta(days=1)]).isEmpty()
@@ -125,7 +138,9 @@ def test_tiers_can_be_read_by_date(spark, tmp_path):
 
 def test_the_greatest_write_order_wins_before_and_after_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(point_store, "COMMITS_PER_COMPACTION", 3)
-    for label, load, order, folders in [("first", 1.0, [0, 9], 2), ("second", 2.0, [1, 0], 1), ("third", 3.0, [0, 10], 2)]:
+    for label, load, order, folders in [
+        ("first", 1.0, [0, 9], 2), ("second", 2.0, [1, 0], 1), ("third", 3.0, [0, 10], 2)
+    ]:
         store.write(frame(spark, [(*point(10, load), order)], point_store.STORED_POINT), label)
         assert len(store.folders()[TODAY]) == folders
     assert rows_of(store.points([TODAY])) == [point(10, 2.0), point(20, 20.0), point(4000, 50.0)]

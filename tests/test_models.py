@@ -22,7 +22,9 @@ def assert_good_clusters(members, by_host: dict[str, list[float]]) -> np.ndarray
     assert set(used) <= {0, 1, 2, 3} and len(used) >= min(4, len(np.unique(vectors, axis=0)))
 
     means = {cluster: vectors[clusters == cluster].mean(axis=0) for cluster in used}
-    assert distances == pytest.approx([math.dist(vector, means[cluster]) for vector, cluster in zip(vectors, clusters)], abs=1e-9)
+    assert distances == pytest.approx(
+        [math.dist(vector, means[cluster]) for vector, cluster in zip(vectors, clusters)], abs=1e-9
+    )
     nearest = np.min([np.linalg.norm(vectors - mean, axis=1) for mean in means.values()], axis=0)
     assert np.mean(nearest < distances - 1e-9) <= 0.01
     quarters = np.array_split(vectors[np.argsort(vectors.mean(axis=1), kind="stable")], 4)
@@ -42,7 +44,9 @@ def test_clusters_tell_the_four_kinds_of_machine_apart(spark):
     assert_same_rows(rows_of(profiles.assign_profiles(table, centres)), rows_of(members))
 
 
-@pytest.mark.parametrize("levels", [[5.0], [0.1] * 9, [0.1] * 30 + [1.0, 2.0, 50.0], [1.0, 1.0, 1.0, 2.0, 2.0, 2.0, 3.0]])
+@pytest.mark.parametrize(
+    "levels", [[5.0], [0.1] * 9, [0.1] * 30 + [1.0, 2.0, 50.0], [1.0, 1.0, 1.0, 2.0, 2.0, 2.0, 3.0]]
+)
 def test_clusters_of_few_or_equal_profiles(spark, levels):
     by_host = {f"host-{number:02}": [level] * 24 for number, level in enumerate(levels)}
     assert_good_clusters(profiles.cluster_profiles(frame(spark, by_host.items(), PROFILE))[0], by_host)
@@ -53,7 +57,11 @@ def test_clusters_of_stored_points(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
     loads = host_loads(inputs.points(spark, data_dir)).toArrow().to_pandas()
     by_host = {
-        host: list(rows.groupby(rows["point_time"].dt.tz_convert("UTC").dt.hour)["avg_value"].mean().reindex(range(24), fill_value=rows["avg_value"].mean()))
+        host: list(
+            rows.groupby(rows["point_time"].dt.tz_convert("UTC").dt.hour)["avg_value"].mean().reindex(
+                range(24), fill_value=rows["avg_value"].mean()
+            )
+        )
         for host, rows in loads.groupby("host")
     }
     assert_good_clusters(models.host_profile_clusters(spark, data_dir, output=str(tmp_path / "means")), by_host)

@@ -43,7 +43,9 @@ def test_the_raw_log_is_scanned_and_parsed_once_in_the_jvm(plan_of, query):
     assert all("HashAggregate(keys=[]" in source for source in re.findall(r"SinglePartition.*\n(.*)", plan))
 
 
-@pytest.mark.parametrize("query", [series.smoothed_load, series.counter_rates, series.time_weighted_avg, series.status_flapping])
+@pytest.mark.parametrize(
+    "query", [series.smoothed_load, series.counter_rates, series.time_weighted_avg, series.status_flapping]
+)
 def test_ordered_series_are_scanned_once_and_sorted_in_blocks(plan_of, query):
     plan = plan_of(query)
     assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(host#\d+, _block", plan)

@@ -99,7 +99,9 @@ def test_clipped_baselines_equal_clipping_by_hand(spark, either_size):
         kept, passes = values, 0
         while len(left := [v for v in kept if abs(v - fmean(kept)) <= 3 * pstdev(kept) + 1e-6]) < len(kept):
             kept, passes = left, passes + 1
-        expected.append((host, len(values), len(kept), passes, fmean(kept), pstdev(kept), fmean(kept) + 3 * pstdev(kept)))
+        expected.append(
+            (host, len(values), len(kept), passes, fmean(kept), pstdev(kept), fmean(kept) + 3 * pstdev(kept))
+        )
     readings = [(host, 0, value) for host, values in histories.items() for value in values]
     assert_same_rows(rows_of(clipped_baselines(samples_of(spark, readings))), expected)
 
@@ -114,5 +116,7 @@ def test_smoothing_remembers_across_any_gap(spark):
         smoothed.append(weight * smoothed[-1] + (1 - weight) * value)
     readings = [("a", *reading) for reading in zip(seconds, values)] + [("stuck", second, 0.1) for second in seconds]
     result = series.smooth(samples_of(spark, readings))
-    assert_same_rows(rows_of(result.where("host = 'a'"), "sample_time", "smoothed_value"), list(zip(map(at, seconds), smoothed)))
+    assert_same_rows(
+        rows_of(result.where("host = 'a'"), "sample_time", "smoothed_value"), list(zip(map(at, seconds), smoothed))
+    )
     assert set(rows_of(result.where("host = 'stuck'"), "smoothed_value")) == {(0.1,)}

@@ -25,16 +25,24 @@ def hot_joins(request, monkeypatch, small_limits):
 
 def test_running_totals_and_neighbours_equal_plain_window_functions(spark):
     chance = random.Random(1)
-    readings = [(chance.choice("aab"), at(second), chance.randint(-9, 9)) for second in chance.sample(range(-3000, 3000), 200)]
+    readings = [
+        (chance.choice("aab"), at(second), chance.randint(-9, 9)) for second in chance.sample(range(-3000, 3000), 200)
+    ]
     rows = frame(spark, readings, "host string, time timestamp, value int")
     whole = Window.partitionBy("host").orderBy("time")
 
     blocks = ordered.in_blocks(rows.withColumn("block", ordered.time_block("time")), ["host", "block"])
     totals = {"sum": Total.sum("value"), "min": Total.min(F.nullif("value", F.lit(0)))}
     running = ordered.with_running_totals(blocks, ["host"], ["block"], ["time"], totals).drop("block")
-    assert rows_of(running) == rows_of(rows.select("*", *[total.aggregate(total.value).over(whole) for total in totals.values()]))
-    assert rows_of(ordered.with_previous(rows, ["host"], "time", ["value"])) == rows_of(rows.select("*", F.lag("value").over(whole)))
-    assert rows_of(ordered.with_next(rows, ["host"], "time", ["time"])) == rows_of(rows.select("*", F.lead("time").over(whole)))
+    assert rows_of(running) == rows_of(
+        rows.select("*", *[total.aggregate(total.value).over(whole) for total in totals.values()])
+    )
+    assert rows_of(ordered.with_previous(rows, ["host"], "time", ["value"])) == rows_of(
+        rows.select("*", F.lag("value").over(whole))
+    )
+    assert rows_of(ordered.with_next(rows, ["host"], "time", ["time"])) == rows_of(
+        rows.select("*", F.lead("time").over(whole))
+    )
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, hot_joins, session_option):
@@ -57,11 +65,18 @@ def test_percentiles_of_hot_and_small_groups_are_exact(spark, hot_joins):
         "small": [3.0, 1.0, 2.0, 2.0],
         "single": [-1.0],
     }
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    rows = frame(
+        spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     result = exact_percentiles(rows, ["key"], "value", percents, {"least": Total.min("value")})
     assert rows_of(result) == sorted(
-        (key, len(values), *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()], min(values))
+        (
+            key,
+            len(values),
+            *[sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()],
+            min(values),
+        )
         for key, values in groups.items()
     )
 

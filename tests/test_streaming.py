@@ -108,7 +108,7 @@ def test_analysis_across_batches_restarts_and_a_failed_write(
     feed.run(analysis, third)
 
     assert_matches_sql(analysis.last_summaries(), streams.stream_analyze_metrics, awkward_dir)
-    assert_matches_sql(analysis.quarantine(), ingest.quarantine_records, awkward_dir)
+    assert_matches_sql(analysis.quarantine().drop("cause"), ingest.quarantine_records, awkward_dir)
     summaries = rows_of(analysis.summaries.read(), "record_key", "record_time", "payload")
     assert len(summaries) == len(set(summaries)) > analysis.totals().count()
     assert [row[:2] for row in summaries if row[2].endswith('"BREACH"}')] == rows_of(
@@ -118,7 +118,9 @@ def test_analysis_across_batches_restarts_and_a_failed_write(
 
     # The store job, run on its own from the written summaries, arrives at the same points.
     store = PointStore(spark, str(tmp_path / "points"))
-    storing.StorePoints(spark, Job(str(tmp_path / "store")), store).start(analysis.summaries.stream()).awaitTermination()
+    storing.StorePoints(
+        spark, Job(str(tmp_path / "store")), store
+    ).start(analysis.summaries.stream()).awaitTermination()
     assert rows_of(store.points()) == rows_of(analysis.store.points())
     assert len(set(rows_of(panels.refresh(store.points(), inputs.AS_OF), "panel"))) == 6
 
@@ -141,7 +143,7 @@ def test_running_alerts_across_batches(spark, feed, job, awkward_tables, awkward
 def test_a_batch_of_bad_records_writes_no_output_and_an_idle_run_changes_nothing(feed, analysis, job):
     feed.run(analysis, [(0, 0, at(0), "a", "not JSON")])
     feed.run(analysis)
-    assert rows_of(analysis.quarantine(), "reason") == [("malformed",)]
+    assert rows_of(analysis.quarantine(), "reason", "cause") == [("malformed", "not_a_json_object")]
     assert sorted(path.name for path in Path(job.path).iterdir()) == ["ledger", "position"]
     assert len(list(Path(job.folder("ledger")).iterdir())) == 1
 
@@ -175,7 +177,9 @@ def test_a_running_job_clears_away_its_own_superseded_state(spark, feed, job, mo
 
 
 @pytest.mark.parametrize("failing", ["points", "ledger"])
-def test_store_job_stores_each_point_once_despite_a_failure(spark, feed, job, awkward_tables, awkward_dir, monkeypatch, failing):
+def test_store_job_stores_each_point_once_despite_a_failure(
+    spark, feed, job, awkward_tables, awkward_dir, monkeypatch, failing
+):
     store = PointStore(spark, job.folder("points"))
     storing_job = storing.StorePoints(spark, job, store)
     first, second, third = out_of_step(awkward_tables["analyzed_metrics"])
@@ -217,7 +221,9 @@ def test_delivery_sends_every_point_in_small_requests(spark, data_dir):
     assert max(count for count, _, _ in receipts) == 500
     assert all((count, size) == (len(body.split("\n")), len(body.encode())) for count, size, body in receipts)
     lines = frame(spark, enumerate(line for *_, body in receipts for line in body.split("\n")), schemas.TEXT_LINE)
-    assert_matches_sql(line_files.parse_lines(lines).select(*schemas.POINT_COLUMNS), streams.stream_store_points, data_dir)
+    assert_matches_sql(
+        line_files.parse_lines(lines).select(*schemas.POINT_COLUMNS), streams.stream_store_points, data_dir
+    )
 
 
 def test_delivery_keeps_its_position_when_the_database_refuses(spark, feed, job):
@@ -225,7 +231,9 @@ def test_delivery_keeps_its_position_when_the_database_refuses(spark, feed, job)
         raise ConnectionError("made-up outage")
 
     with pytest.raises(StreamingQueryException, match="made-up outage"):
-        feed.run(storing.DeliverPoints(spark, job, refuse), [(0, offset, at(offset), "a", "{}") for offset in range(1001)])
+        feed.run(
+            storing.DeliverPoints(spark, job, refuse), [(0, offset, at(offset), "a", "{}") for offset in range(1001)]
+        )
     delivery = storing.DeliverPoints(spark, job, dry_run)
     feed.run(delivery)
     assert rows_of(delivery.receipts(), "point_count", "body") == [(1, None), (500, None), (500, None)]
@@ -250,7 +258,9 @@ def test_requests_to_the_database(monkeypatch):
 
 
 def test_kafka_rows_carry_the_record_time_there_and_back(spark):
-    messages = frame(spark, [("é", at(1.5), "{}"), (None, None, None)], "record_key string, record_time timestamp, payload string")
+    messages = frame(
+        spark, [("é", at(1.5), "{}"), (None, None, None)], "record_key string, record_time timestamp, payload string"
+    )
     as_the_broker_returns_them = logs.to_kafka_rows(messages, "batch").withColumns(
         {
             "key": F.col("key").cast("binary"),
@@ -260,7 +270,9 @@ def test_kafka_rows_carry_the_record_time_there_and_back(spark):
             "timestamp": F.lit(at(99)),
         }
     )
-    assert rows_of(logs.from_kafka_rows(as_the_broker_returns_them)) == [(3, 9, at(1.5), "é", "{}"), (3, 9, at(99), None, None)]
+    assert rows_of(logs.from_kafka_rows(as_the_broker_returns_them)) == [
+        (3, 9, at(1.5), "é", "{}"), (3, 9, at(99), None, None)
+    ]
     assert logs.open_log(spark, "kafka:raw", "broker:9092").read_options()["subscribe"] == "raw"
 
 
@@ -283,7 +295,9 @@ def test_series_windows_continue_after_a_restart_and_then_close(spark, tmp_path,
 
 
 def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awkward_tables, tmp_path):
-    lookalikes = [(5, 1, at(0), "a b", "c"), (5, 2, at(0), "a", "b c"), (5, 3, at(0), None, "a"), (5, 4, at(0), "a", None)]
+    lookalikes = [
+        (5, 1, at(0), "a b", "c"), (5, 2, at(0), "a", "b c"), (5, 3, at(0), None, "a"), (5, 4, at(0), "a", None)
+    ]
     records = [(5, 0, at(-2e9), "old", ""), *awkward_tables["raw_metrics"], *lookalikes]
     for batch in (records[:1000], records[1000:]):
         feed.add(batch)
@@ -339,7 +353,9 @@ def test_a_firing_outlasts_its_minutes_and_empty_ones(spark, tmp_path, job):
     def minutes(**loads):
         return [(0, "a", "cpu_usage", load, at(60 * int(minute[1:]))) for minute, load in loads.items()]
 
-    monitor, feed = monitors.SustainedAlerts(spark, job, lateness_seconds=0), Feed(spark, tmp_path / "samples", schemas.SAMPLE)
+    monitor, feed = monitors.SustainedAlerts(spark, job, lateness_seconds=0), Feed(
+        spark, tmp_path / "samples", schemas.SAMPLE
+    )
     feed.run(monitor, minutes(m0=90.0, m1=90.0), minutes(m2=90.0, m20=80.0))
     assert rows_of(monitor.findings()) == [("a", at(180), None)]
     feed.run(monitor, minutes(m21=90.0, m22=90.0, m23=90.0, m30=75.0))

@@ -27,7 +27,9 @@ def test_totals_of_a_series(spark):
 
 
 def test_status_and_severity_are_strict_while_colours_include_their_bound(spark):
-    totals = frame(spark, [(1, value) for value in (0, 75, 80, 85, 85.004, 90, 91)], "sample_count int, sum_value double")
+    totals = frame(
+        spark, [(1, value) for value in (0, 75, 80, 85, 85.004, 90, 91)], "sample_count int, sum_value double"
+    )
     judged = windows.with_verdict(totals).withColumn("band", band(F.col("avg_value")))
     assert sorted(rows_of(judged, "avg_value", "status", "severity", "band")) == [
         (0, "NORMAL", "OK", "green"),
@@ -112,7 +114,9 @@ def test_charts_keep_empty_periods_and_clip_the_last(updates):
 
 def test_panels_work_per_series_and_count_updates(updates):
     now = at(DEFAULT_RULES.window_seconds)
-    assert rows_of(panels.current_status(updates, now)) == [("a", "BREACH", at(10), 95.0), ("a", "NORMAL", at(40), 50.0)]
+    assert rows_of(panels.current_status(updates, now)) == [
+        ("a", "BREACH", at(10), 95.0), ("a", "NORMAL", at(40), 50.0)
+    ]
     assert rows_of(panels.current_status(updates, now, tags=["host"])) == [("a", at(40), 50.0)]
     assert rows_of(panels.breach_count(updates, now)) == [("a", name, 1) for name in ("avg", "count", "max", "min")]
     assert rows_of(panels.total_processed(updates, now)) == [("a", "BREACH", 1), ("a", "NORMAL", 5)]
