@@ -26,12 +26,23 @@ from fleetgauge.session import build_session
 from fleetgauge.sources.logs import KAFKA_PREFIX, RecordLog, open_log
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import InfluxSender, dry_run
+from fleetgauge.streaming import monitors
 from fleetgauge.streaming.analysis import Analysis
 from fleetgauge.streaming.runner import Job
-from fleetgauge.streaming.storing import DeliverPoints, StorePoints
+from fleetgauge.streaming.storing import DeliverPoints, LatestStatus, StorePoints
 
 # How long a stopping job may take to finish its batch. An unfinished one is redone on restart.
 STOP_SECONDS = MINUTE
+WATCH_SECONDS = 15
+
+# For each kind of finding: its job, the logs that the job reads, and how to get the findings.
+WATCHERS = {
+    "status": (LatestStatus, ["summaries"], LatestStatus.hosts),
+    "silences": (monitors.Silences, ["raw"], monitors.Monitor.findings),
+    "incidents": (monitors.Incidents, ["alerts"], monitors.Monitor.findings),
+    "notifications": (monitors.Throttle, ["alerts"], monitors.Monitor.findings),
+    "recoveries": (monitors.Recoveries, ["alerts", "summaries"], monitors.Monitor.findings),
+}
 
 _LOG_HELP = f"a folder, or {KAFKA_PREFIX}TOPIC (default: %(default)s)"
 
@@ -71,6 +82,13 @@ class Commands:
         delivery = DeliverPoints(self.spark, job, dry_run if is_dry else sender, keep_bodies=is_dry)
         run_until_stopped(delivery.start(self._log("summaries").stream()))
 
+    def watch(self) -> None:
+        """Keep one kind of finding up to date, and give the findings on stopping."""
+        job_class, logs, findings = WATCHERS[self.options.kind]
+        watcher = job_class(self.spark, self._job(WATCH_SECONDS, self.options.kind))
+        run_until_stopped(watcher.start(*[self._log(log).stream() for log in logs]))
+        self._present(findings(watcher))
+
     def dashboard(self) -> None:
         """Compute the six dashboard panels from a point store."""
         now, chart_seconds = self.options.now or datetime.now(UTC), self.options.range_seconds
@@ -105,7 +123,8 @@ class Commands:
         self._present(all_queries()[self.options.name](self.spark, self.options.data_dir))
 
     def _log(self, option: str) -> RecordLog:
-        return open_log(self.spark, getattr(self.options, option), self.settings.bootstrap_servers)
+        given = vars(self.options)
+        return open_log(self.spark, given[option], self.settings.bootstrap_servers, given.get("batch_records"))
 
     def _store(self) -> PointStore:
         return PointStore(self.spark, self.options.points)
@@ -114,9 +133,10 @@ class Commands:
         options = self.options
         return replace(self.settings.rules, window_seconds=options.window_seconds, threshold=options.threshold)
 
-    def _job(self, trigger_seconds: int) -> Job:
+    def _job(self, trigger_seconds: int, kind: str | None = None) -> Job:
         options = self.options
-        return Job(f"{options.state}/{options.name}/{options.command}", None if options.catch_up else trigger_seconds)
+        path = f"{options.state}/{options.name}/{kind or options.command}"
+        return Job(path, None if options.catch_up else trigger_seconds)
 
     def _present(self, result: DataFrame) -> None:
         if self.options.output:
@@ -171,6 +191,8 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     store = command(Commands.store, "summaries", has_store=True)
     deliver = command(Commands.deliver, "summaries")
     deliver.add_argument("--dry-run", action="store_true", help="keep the requests with the state, and send nothing")
+    watch = command(Commands.watch, "raw", "summaries", "alerts")
+    watch.add_argument("kind", choices=WATCHERS)
     dashboard = command(Commands.dashboard, has_store=True)
     dashboard.add_argument("--now", type=_instant, help="an ISO time, in UTC unless it says otherwise")
     dashboard.add_argument("--range-seconds", type=int, default=panels.CHART_SECONDS)
@@ -188,14 +210,15 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
 
-    for options in (analyze, store, deliver):
+    for options in (analyze, store, deliver, watch):
         options.add_argument("--state", required=True, help="a shared folder for positions and state")
         options.add_argument("--name", default=settings.application_id, help="the deployment whose state this is")
         options.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is done")
+        options.add_argument("--batch-records", type=int, help="read at most this many Kafka records per batch")
     for options in (analyze, backfill):
         options.add_argument("--window-seconds", type=int, default=settings.rules.window_seconds)
         options.add_argument("--threshold", type=float, default=settings.rules.threshold)
-    for options in (dashboard, query):
+    for options in (watch, dashboard, query):
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.add_argument("--rows", type=int, default=20, help="else print this many rows")
     return parser
@@ -221,8 +244,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
     settings = Settings.from_environment()
-    options = build_parser(settings).parse_args(
-        _without_blank_options(sys.argv[1:] if arguments is None else arguments)
-    )
+    given = sys.argv[1:] if arguments is None else arguments
+    options = build_parser(settings).parse_args(_without_blank_options(given))
     spark = SparkSession.getActiveSession() or build_session(f"fleetgauge {options.command}")
     options.run(Commands(spark, settings, options))

@@ -6,15 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import DECIMAL, INTEGER, finite_or_null, is_finite, plain_text
-from fleetgauge.functions.text import matches
 
 _CONTROL_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
-_UNESCAPED = r"(?<!\\)"
-_NAME = r"(?:\\[, =]|[^, =])++"
-_MEASUREMENT = r"(?:\\[, =]|[^, ])++"
-_FIELD = rf"(?:count={INTEGER}i|(?!count=){_NAME}={DECIMAL})"
-_LINE = rf"{_MEASUREMENT}(?:,{_NAME}={_NAME})*+ {_FIELD}(?:,{_FIELD})*+ [0-9]{{1,13}}"
+_NAME = r"(?:[^, =\\]+|\\[, =]?)++"
+_MEASUREMENT = r"(?:[^, \\]+|\\[, =]?)++"
+_TAG = rf"host=({_NAME})|status=({_NAME})|{_NAME}={_NAME}"
+_FIELD = rf"avg=({DECIMAL})|min=({DECIMAL})|max=({DECIMAL})|count=({INTEGER})i|(?!count=){_NAME}={DECIMAL}"
+# A repeated group keeps its last match, so of repeated keys the last wins.
+_LINE = rf"({_MEASUREMENT})(?:,(?:{_TAG}))*+ (?:(?:{_FIELD})(?:,(?! )|(?= )))++ ([0-9]{{1,13}})"
+_GROUPS = ("measurement", "host", "status", "avg_value", "min_value", "max_value", "sample_count", "point_time")
+# No name can hold this, as its space isn't escaped.
+_SEPARATOR = ", "
 
 
 def format_line() -> Column:
@@ -36,30 +39,28 @@ def format_line() -> Column:
 
 
 def split_line(line: Column) -> Column:
-    """The three sections of a well-formed line, else null."""
-    return F.when(matches(line, _LINE), F.split(line, f"{_UNESCAPED} "))
+    """The texts of a point's columns, found in one pattern match. All are empty for a bad line."""
+    groups = _SEPARATOR.join(f"${number}" for number in range(1, len(_GROUPS) + 1))
+    return F.split(F.regexp_replace(line, rf"\A(?:{_LINE}\z|(?s:.*))", groups), _SEPARATOR)
 
 
-def read_sections(sections: Column) -> Column:
-    """The point in the sections from ``split_line``; null if a number doesn't fit its type."""
-    series, fields, time = sections[0], sections[1], sections[2]
+def read_point(line: Column, parts: Column) -> Column:
+    """The point of a line, given its ``split_line``. Null for a bad line or a number out of range."""
+    texts = {name: parts[place] for place, name in enumerate(_GROUPS)}
 
-    def last(section: Column, key: str) -> Column:
-        return F.try_element_at(F.regexp_extract_all(section, F.lit(rf"(?:\A|{_UNESCAPED},){key}")), F.lit(-1))
-
-    def tag(name: str) -> Column:
-        return F.coalesce(_unescape(last(series, rf"(?!\A){name}=({_NAME})")), F.lit("")).alias(name)
+    def number(name: str, kind: str) -> Column:
+        return F.nullif(texts[name], F.lit("")).try_cast(kind).alias(name)
 
     point = F.struct(
-        _unescape(F.regexp_extract(series, _MEASUREMENT, 0)).alias("measurement"),
-        tag("host"),
-        tag("status"),
-        F.timestamp_millis(time.try_cast("long")).alias("point_time"),
-        *[last(fields, f"{name}=([^,]++)").try_cast("double").alias(f"{name}_value") for name in ("avg", "min", "max")],
-        last(fields, f"count=({INTEGER})").try_cast("long").alias("sample_count"),
+        *[_unescape(texts[name]).alias(name) for name in ("measurement", "host", "status")],
+        F.timestamp_millis(number("point_time", "long")).alias("point_time"),
+        *[number(name, "double") for name in ("avg_value", "min_value", "max_value")],
+        number("sample_count", "long"),
     )
-    numbers = F.regexp_extract_all(fields, F.lit(f"{_UNESCAPED}=([^,]++)"))
-    return F.when(F.forall(numbers, _fits), point)
+    # Every field must fit its type, also the unknown and overridden ones. Few lines need the check.
+    may_overflow = line.rlike(r"=[+-]?(?:[0-9]{19}|[0-9.]+[eE])")
+    numbers = F.regexp_extract_all(F.split(line, r"(?<!\\) ")[1], F.lit(r"(?<!\\)=([^,]+)"))
+    return F.when(texts["point_time"] != "", F.when(~may_overflow | F.forall(numbers, _fits), point))
 
 
 def _fits(number: Column) -> Column:
@@ -71,8 +72,8 @@ def _escape(name: str, separators: str) -> Column:
     text = F.regexp_replace(name, f"[{separators}]", r"\\$0")
     for character, escape in _CONTROL_ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(escape))
-    return text
+    return F.when(F.col(name).rlike(f"[{separators}{''.join(_CONTROL_ESCAPES)}]"), text).otherwise(F.col(name))
 
 
 def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([, =])", "$1")
+    return F.when(text.contains("\\"), F.regexp_replace(text, r"\\([, =])", "$1")).otherwise(text)

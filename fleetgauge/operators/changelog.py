@@ -19,7 +19,7 @@ from fleetgauge.schemas import POSITION
 
 
 def window_totals() -> dict[str, Total]:
-    """What a window remembers of its records, under the names that ``record_windows`` uses."""
+    """What a window remembers of its records, under the names that ``merge_parts`` uses."""
     return {
         "sample_count": Total.sum(F.lit(1)),
         "sum_value": Total.sum("metric_value"),

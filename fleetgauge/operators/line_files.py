@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import FLUSH_POINTS
 from fleetgauge.functions.clock import floor_div
-from fleetgauge.functions.line_protocol import format_line, read_sections, split_line
+from fleetgauge.functions.line_protocol import format_line, read_point, split_line
 from fleetgauge.operators.points import with_any_field
 from fleetgauge.operators.shaping import compute_once
 from fleetgauge.schemas import POINT_COLUMNS, POINT_KEY
@@ -41,8 +41,8 @@ def batch_bodies(batches: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the point's columns to each line that is neither empty nor a comment."""
     text = F.col("line_text")
-    split = lines.where((text != "") & ~text.startswith("#")).withColumn("_sections", split_line(text))
-    parsed = compute_once(split, lines.columns, [read_sections(F.col("_sections")).alias("point")])
+    split = lines.where((text != "") & ~text.startswith("#")).withColumn("_parts", split_line(text))
+    parsed = compute_once(split, lines.columns, [read_point(text, F.col("_parts")).alias("point")])
     return parsed.select(*lines.columns, F.col("point").isNotNull().alias("is_valid"), "point.*")
 
 

@@ -26,7 +26,8 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
     Extending each segment for as long as possible gives the fewest. That walk works on *pieces*,
     which are samples or runs of them. Hot hosts' samples are first merged into pieces in parallel.
     """
-    width = 2 * max_error
+    # Two decimal readings that are exactly this far apart may be a hair further as doubles.
+    width = 2 * max_error + 1e-9
     time = F.unix_micros("sample_time")
 
     def pieces_of(rows: DataFrame) -> DataFrame:

@@ -7,18 +7,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
-from fleetgauge.functions.clock import MICROS, MINUTE, bucket_number, bucket_start, seconds_between, start_of
+from fleetgauge.functions.clock import (
+    MICROS,
+    MINUTE,
+    bucket_end,
+    bucket_number,
+    bucket_start,
+    floor_div,
+    seconds_between,
+)
 from fleetgauge.functions.numbers import clamp, zero_if_tiny
-from fleetgauge.operators.ordered import Total, in_blocks, time_block, with_previous, with_running_totals
+from fleetgauge.operators.ordered import TIME_BLOCK_SECONDS, in_blocks, time_block, with_previous
 from fleetgauge.operators.samples import SERIES, latest_per_instant, minute_means, minute_start
 from fleetgauge.operators.spans import held_time
 
-# Smoothing weighs samples against the end of their era. An era is short enough that its smallest
-# weight is still a normal double, and a weight that is several eras old is zero in any double.
+# Smoothing weighs blocks against the end of their era. An era is short enough that its smallest
+# weight is still a normal double, while the weight of anything older than three eras is zero.
 _ERA_TIME_CONSTANTS = 256
 _ERAS_REMEMBERED = 3
 
@@ -88,53 +96,71 @@ def counter_rates(samples: DataFrame, window_seconds: int = 10 * MINUTE) -> Data
 def smooth(samples: DataFrame, time_constant: int = 5 * MINUTE) -> DataFrame:
     """An exponential moving average over unevenly spaced samples.
 
-    The recurrence unrolls into a sum in which every sample's share decays with its age. Decayed
-    to a common instant, the shares form a plain running sum, which needs no per-host loop.
+    The recurrence unrolls into a sum in which every sample's share decays with its age. Decayed to
+    the end of their block of time, the shares form a plain running sum. That starts from a ``base``,
+    which stands for the block's first sample and all before it.
     """
-    era_seconds = _ERA_TIME_CONSTANTS * time_constant
-    steps = with_previous(latest_per_instant(samples), ["host"], "sample_time", ["sample_time"])
-    share = F.coalesce(-F.expm1(-seconds_between("previous_sample_time", "sample_time") / time_constant), F.lit(1.0))
-    decay = F.exp(-seconds_between("sample_time", start_of(F.col("era") + 1, era_seconds)) / time_constant)
-    terms = steps.withColumn("era", bucket_number("sample_time", era_seconds)).select(
-        "host",
-        "era",
-        time_block("sample_time").alias("block"),
-        "sample_time",
-        "metric_value",
-        (share * decay * F.col("metric_value")).alias("term"),
+
+    def decay(time: str) -> Column:
+        return F.exp(seconds_between(bucket_end(time, TIME_BLOCK_SECONDS), time) / time_constant)
+
+    def term(value: str, time: str, previous_time: Column) -> Column:
+        return -F.expm1(seconds_between(time, previous_time) / time_constant) * decay(time) * F.col(value)
+
+    in_block = Window.partitionBy("host", "block").orderBy("sample_time")
+    instants = latest_per_instant(samples).withColumn("block", time_block("sample_time"))
+    terms = in_blocks(instants, ["host", "block"]).withColumn(
+        "term", F.coalesce(term("metric_value", "sample_time", F.lag("sample_time").over(in_block)), F.lit(0.0))
     )
-    blocks = in_blocks(terms, ["host", "era", "block"])
-    totals = {"sum": Total.sum("term"), "low": Total.min("metric_value"), "high": Total.max("metric_value")}
-    eras = blocks.groupBy("host", "era", "block").agg(
-        *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
+    totals = {"sum": F.sum("term"), "low": F.min("metric_value"), "high": F.max("metric_value")}
+    blocks = terms.groupBy("host", "block").agg(
+        *[total.alias(name) for name, total in totals.items()],
+        F.min("sample_time").alias("first_time"),
+        F.max("sample_time").alias("last_time"),
+        F.min_by("metric_value", "sample_time").alias("first_value"),
     )
-    running = with_running_totals(blocks, ["host", "era"], ["block"], ["sample_time"], totals, _carried_into(eras))
-    # The bounds only remove rounding error, so that a constant series stays exactly constant.
-    smoothed = clamp(F.col("sum") / decay, F.col("low"), F.col("high"))
-    return running.select("host", "sample_time", "metric_value", smoothed.alias("smoothed_value"))
 
+    history = Window.partitionBy("host").orderBy("block")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    first_term = term("first_value", "first_time", F.lag("last_time").over(history))
+    linked = blocks.withColumns(
+        {
+            "first_term": F.coalesce(first_term, decay("first_time") * F.col("first_value")),
+            "earlier_low": F.min("low").over(earlier),
+            "earlier_high": F.max("high").over(earlier),
+        }
+    )
+    bases = _with_decayed_sum(linked, F.col("first_term") + F.col("sum"), time_constant).select(
+        "host", "block", (F.col("decayed_sum") + F.col("first_term")).alias("base"), "earlier_low", "earlier_high"
+    )
 
-def _carried_into(blocks: DataFrame) -> DataFrame:
-    """The totals with which each of a host's eras starts, from those of its blocks."""
-    eras = blocks.groupBy("host", "era").agg(
-        F.sum("sum").alias("sum"), F.min("low").alias("low"), F.max("high").alias("high")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    running = terms.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    smoothed = (F.col("base") + F.col("sum")) / decay("sample_time")
+    # The bounds only remove rounding error, so that a constant series stays exactly constant.
+    bounded = clamp(smoothed, F.least("earlier_low", "low"), F.greatest("earlier_high", "high"))
+    return running.join(bases, ["host", "block"]).select(
+        "host", "sample_time", "metric_value", bounded.alias("smoothed_value")
     )
-    history = Window.partitionBy("host").orderBy("era")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
 
-    def left_of(eras_back: int) -> Column:
-        age = F.col("era") - F.lag("era", eras_back, 0).over(history)
-        remains = F.lag("sum", eras_back).over(history) * F.pow(F.lit(math.exp(-_ERA_TIME_CONSTANTS)), age - 1)
-        return F.coalesce(remains, F.lit(0.0))
-
-    carried = sum(map(left_of, range(1, _ERAS_REMEMBERED + 1))) * math.exp(-_ERA_TIME_CONSTANTS)
-    return eras.select(
-        "host",
-        "era",
-        carried.alias("sum"),
-        F.min("low").over(earlier).alias("low"),
-        F.max("high").over(earlier).alias("high"),
+
+def _with_decayed_sum(blocks: DataFrame, value: Column, time_constant: int) -> DataFrame:
+    """Add ``decayed_sum``: what is left of ``value`` from all of the host's earlier blocks."""
+    seconds, era_seconds = F.col("block") * TIME_BLOCK_SECONDS, _ERA_TIME_CONSTANTS * time_constant
+    into_era = F.pmod(seconds, F.lit(era_seconds)) / time_constant
+    to_era_end = F.exp(into_era - _ERA_TIME_CONSTANTS)
+    scaled = blocks.withColumns({"era": floor_div(seconds, era_seconds), "at_era_end": value * to_era_end})
+
+    def sum_over(rows: WindowSpec) -> Column:
+        return F.coalesce(F.sum("at_era_end").over(rows), F.lit(0.0))
+
+    this_era = sum_over(Window.partitionBy("host", "era").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    eras = Window.partitionBy("host").orderBy("era")
+    earlier_eras = sum(
+        sum_over(eras.rangeBetween(-back, -back)) * math.exp(_ERA_TIME_CONSTANTS * (1 - back))
+        for back in range(1, _ERAS_REMEMBERED + 1)
     )
+    return scaled.withColumn("decayed_sum", this_era / to_era_end + earlier_eras * F.exp(-into_era))
 
 
 def correlations(samples: DataFrame, min_shared_minutes: int = 10) -> DataFrame:

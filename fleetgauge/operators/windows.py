@@ -12,7 +12,6 @@ from fleetgauge.functions import levels
 from fleetgauge.functions.clock import bucket_start
 from fleetgauge.functions.numbers import finite_or_null
 from fleetgauge.operators.samples import SERIES, named_samples
-from fleetgauge.schemas import POSITION
 
 WINDOW_KEY = ("host", "window_start")
 TOTALS = ("sample_count", "sum_value", "min_value", "max_value")
@@ -67,12 +66,28 @@ def sample_windows(samples: DataFrame, seconds: int, keys: Sequence[str] = ("hos
 def record_windows(records: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("host",)) -> DataFrame:
     """Totals of good records per key and window of their record time.
 
-    ``first`` is the window's first record by position, whose name becomes the window's ``metric``.
-    ``update_time`` is the newest record time. Spark drops whichever of these goes unused.
+    ``update_time`` is the window's newest record time, and ``first_offset`` its least offset.
     """
-    labels = [name for name in ("metric_name", "payload_host") if name in records.columns]
-    totals = records.groupBy(*keys, bucket_start("record_time", rules.window_seconds).alias("window_start")).agg(
-        *totals_of(), F.max("record_time").alias("update_time"), F.min(F.struct(*POSITION, *labels)).alias("first")
+    return records.groupBy(*keys, bucket_start("record_time", rules.window_seconds).alias("window_start")).agg(
+        *totals_of(), F.max("record_time").alias("update_time"), F.min("record_offset").alias("first_offset")
+    )
+
+
+def window_parts(records: DataFrame, rules: Rules, labels: Sequence[str] = ("metric_name",)) -> DataFrame:
+    """Totals per host, window, partition and labels, each with the ``first`` record's position and labels.
+
+    Picking a label while aggregating would make Spark sort all records. This way it can hash them,
+    and ``merge_parts`` sorts only the parts.
+    """
+    parts = record_windows(records, rules, ["host", "record_partition", *labels])
+    first = F.struct("record_partition", F.col("first_offset").alias("record_offset"), *labels)
+    return parts.withColumn("first", first).drop("first_offset", *labels)
+
+
+def merge_parts(parts: DataFrame, keys: Sequence[str] = WINDOW_KEY, *extra: Column) -> DataFrame:
+    """Merge ``window_parts``. The name in a window's first record becomes its ``metric``."""
+    totals = parts.groupBy(*keys).agg(
+        *merged_totals(), F.max("update_time").alias("update_time"), F.min("first").alias("first"), *extra
     )
     return totals.withColumn("metric", F.col("first.metric_name"))
 

@@ -197,7 +197,7 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str, output: str | None
 def stream_alert_recovery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match each alert with its host's next normal summary, to measure the time to recover."""
     logs = [stream_table(spark, data_dir, name) for name in ("metric_alerts", "analyzed_metrics")]
-    return _watch(monitors.Recoveries(spark, _job(spark, output)), monitors.Recoveries.both(*logs))
+    return _watch(monitors.Recoveries(spark, _job(spark, output)), *logs)
 
 
 def _job(spark: SparkSession, output: str | None) -> Job:
@@ -217,6 +217,6 @@ def _store(spark: SparkSession, data_dir: str, job: Job) -> PointStore:
     return store
 
 
-def _watch(monitor: monitors.Monitor, events: DataFrame) -> DataFrame:
-    monitor.start(events).awaitTermination()
+def _watch(monitor: monitors.Monitor, *streams: DataFrame) -> DataFrame:
+    monitor.start(*streams).awaitTermination()
     return monitor.findings()

@@ -31,7 +31,7 @@ def metric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_stats(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The whole raw log as tumbling windows per key, each labelled by its first record."""
-    return windows.with_average(windows.record_windows(inputs.good(spark, data_dir), rules)).select(
+    return windows.with_average(_labelled_windows(spark, data_dir, rules)).select(
         *WINDOW_KEY,
         plus_seconds("window_start", rules.window_seconds).alias("window_end"),
         F.col("first.payload_host").alias("first_host"),
@@ -43,7 +43,7 @@ def tumbling_stats(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 def first_metadata(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Trace each window's labels to the record that gave them: its first by position."""
-    return windows.record_windows(inputs.good(spark, data_dir), rules).select(*WINDOW_KEY, "first.*")
+    return _labelled_windows(spark, data_dir, rules).select(*WINDOW_KEY, "first.*")
 
 
 def breach_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -83,7 +83,7 @@ def threshold_alerts(
 ) -> DataFrame:
     """Write the windows whose final average breaches, as a typed table and as a log of alert JSON."""
     output = output or new_folder(spark, "alerts")
-    alerts = windows.alerts_for(windows.record_windows(inputs.good(spark, data_dir).drop("payload_host"), rules), rules)
+    alerts = windows.alerts_for(windows.merge_parts(windows.window_parts(inputs.good(spark, data_dir), rules)), rules)
     columns = [*WINDOW_KEY, "metric", "avg_value", "threshold", "severity"]
     typed = save_parquet(alerts.select(*columns, "update_time"), f"{output}/table")
     FolderLog(spark, f"{output}/log").append(alert_messages(typed), label=uuid.uuid4().hex)
@@ -134,7 +134,11 @@ def settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(read_table(spark, data_dir, "job_settings"), inputs.cpu_samples(spark, data_dir))
 
 
+def _labelled_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    parts = windows.window_parts(inputs.good(spark, data_dir), rules, labels=("metric_name", "payload_host"))
+    return windows.merge_parts(parts)
+
+
 def _cpu_windows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return windows.with_verdict(
-        windows.sample_windows(inputs.cpu_samples(spark, data_dir), rules.window_seconds), rules
-    )
+    totals = windows.sample_windows(inputs.cpu_samples(spark, data_dir), rules.window_seconds)
+    return windows.with_verdict(totals, rules)

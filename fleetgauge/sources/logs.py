@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.sources.folders import CommitFolder, empty_frame
+from fleetgauge.sources.folders import CommitFolder, Folder, empty_frame
 from fleetgauge.sources.tables import stream_parquet
 
 KAFKA_PREFIX = "kafka:"
@@ -23,16 +23,17 @@ class FolderLog:
     spark: SparkSession
     path: str
     partitions: int = 4096
-    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        if not CommitFolder(self.spark, self.path).has("."):
+        if not Folder(self.spark, self.path).has("."):
             return empty_frame(self.spark, schemas.RECORD)
         return self.spark.read.schema(schemas.RECORD).option("recursiveFileLookup", "true").parquet(self.path)
 
     def stream(self) -> DataFrame:
         """Follow the log from the reading job's saved position, or else from its first record."""
-        return stream_parquet(self.spark, self.path, schemas.RECORD, self.files_per_batch)
+        # The reading job may well start before the writing one.
+        Folder(self.spark, self.path).make(".")
+        return stream_parquet(self.spark, self.path, schemas.RECORD)
 
     def append(self, messages: DataFrame, label: str, order: str | None = None) -> None:
         """Add rows of ``record_key``, ``record_time`` and ``payload``, once for each ``label``.
@@ -91,10 +92,12 @@ class KafkaLog:
 RecordLog = FolderLog | KafkaLog
 
 
-def open_log(spark: SparkSession, location: str, bootstrap_servers: str) -> RecordLog:
-    """The log at ``kafka:TOPIC``, or in the folder ``location``."""
+def open_log(
+    spark: SparkSession, location: str, bootstrap_servers: str, records_per_batch: int | None = None
+) -> RecordLog:
+    """The log at ``kafka:TOPIC``, or in the folder ``location``. Only a topic can limit its batches."""
     if location.startswith(KAFKA_PREFIX):
-        return KafkaLog(spark, bootstrap_servers, location.removeprefix(KAFKA_PREFIX))
+        return KafkaLog(spark, bootstrap_servers, location.removeprefix(KAFKA_PREFIX), records_per_batch)
     return FolderLog(spark, location)
 
 

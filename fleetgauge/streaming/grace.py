@@ -7,8 +7,9 @@ batch boundaries nor restarts change a result. Batches must bring each partition
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +20,7 @@ from fleetgauge.operators.changelog import running_updates_per_partition
 from fleetgauge.operators.decoding import decode_samples, rejected_records
 from fleetgauge.operators.lateness import AGGREGATED_COLUMNS, accepted_by, clocks_after, is_closed, window_closings
 from fleetgauge.operators.shaping import use_idle_cores
-from fleetgauge.operators.windows import TOTALS, WINDOW_KEY, alerts_for, merged_totals, record_windows, with_verdict
+from fleetgauge.operators.windows import TOTALS, WINDOW_KEY, alerts_for, merge_parts, window_parts, with_verdict
 from fleetgauge.sources.workspace import cached, run_together
 from fleetgauge.streaming.ledger import Entry, Ledger
 from fleetgauge.streaming.runner import Batch, Job
@@ -82,23 +83,17 @@ class GraceJob(ABC):
     def _fold(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> None:
         """Write the batch's results to ``entry``, and the table ``open`` for the next batch."""
 
-    def _add_up(self, accepted: DataFrame, earlier: DataFrame | None, keys: list[str]) -> DataFrame:
-        """The totals per key and window after this batch. ``is_changed`` marks those that it touched."""
-        columns = [*keys, "window_start", *TOTALS, "update_time", "first"]
-        totals = record_windows(accepted, self.rules, keys).select(*columns, F.lit(True).alias("is_changed"))
-        if earlier is None:
-            return totals
-        both = totals.unionByName(earlier.select(*columns, F.lit(False).alias("is_changed")))
-        return both.groupBy(*keys, "window_start").agg(
-            *merged_totals(),
-            F.max("update_time").alias("update_time"),
-            F.min("first").alias("first"),
-            F.max("is_changed").alias("is_changed"),
-        )
+    def _add_up(self, accepted: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+        """The totals of each window after this batch. ``is_changed`` marks those that it touched."""
+        columns = [*keys, *TOTALS, "update_time", "first"]
+        parts = window_parts(accepted, self.rules).select(*columns, F.lit(True).alias("is_changed"))
+        if earlier is not None:
+            parts = parts.unionByName(earlier.select(*columns, F.lit(False).alias("is_changed")))
+        return merge_parts(parts, keys, F.max("is_changed").alias("is_changed"))
 
     def _add_up_per_partition(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> DataFrame:
         """Totals that keep partitions apart, each with its partition's ``stream_time``."""
-        totals = self._add_up(accepted, previous and previous.read("open"), ["record_partition", "host"])
+        totals = self._add_up(accepted, previous and previous.read("open"), ["record_partition", *WINDOW_KEY])
         return totals.join(entry.read("clocks"), "record_partition")
 
 
@@ -117,28 +112,30 @@ class WindowTotals(GraceJob):
         return _latest_versions(self.ledger.read(_WINDOW, "updates"))
 
     def updates_of(self, batch: Batch) -> DataFrame:
-        """The windows that a processed batch changed, with their verdict and ``metric``."""
-        updates = self.ledger.entry_of(batch).read("updates")
-        return with_verdict(updates, self.rules).withColumn("metric", F.col("first.metric_name"))
+        """The windows that a processed batch changed, with their verdict."""
+        return with_verdict(self.ledger.entry_of(batch).read("updates"), self.rules)
 
     def _fold(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        closes_at = F.unix_micros("window_start") + (self.rules.window_seconds + self.rules.grace_seconds) * MICROS
         earlier, horizon = (previous.read("open"), previous.horizon) if previous else (None, None)
         if horizon is not None:
-            reopened = accepted.where(closes_at <= horizon).select(*WINDOW_KEY).distinct()
-            since = reopened.agg(F.min(F.unix_micros("window_start"))).first()[0]
-            if since is not None:
-                history = self.ledger.read(_WINDOW, "updates").where(
-                    F.col("window_start") >= F.timestamp_micros(F.lit(since))
-                )
-                forgotten = _latest_versions(history).join(reopened, list(WINDOW_KEY), "left_semi")
-                earlier = earlier.unionByName(forgotten, allowMissingColumns=True)
-
+            earlier = self._with_forgotten(earlier, accepted.where(self._closes_at() <= horizon))
         clock = F.unix_micros("stream_time")
         reached = F.greatest(F.min(clock), F.max(clock) - self.MAX_LAG_SECONDS * MICROS, F.lit(horizon))
         entry.horizon = entry.read("clocks").agg(reached).first()[0]
-        totals = self._add_up(accepted, earlier, ["host"])
-        entry.route(totals, updates=F.col("is_changed"), open=closes_at > F.lit(entry.horizon))
+        totals = self._add_up(accepted, earlier, WINDOW_KEY)
+        entry.route(totals, updates=F.col("is_changed"), open=self._closes_at() > F.lit(entry.horizon))
+
+    def _closes_at(self) -> Column:
+        return F.unix_micros("window_start") + (self.rules.window_seconds + self.rules.grace_seconds) * MICROS
+
+    def _with_forgotten(self, carried: DataFrame, behind_horizon: DataFrame) -> DataFrame:
+        """Add the written totals of the windows that these records reopen. Usually there are none."""
+        oldest = behind_horizon.agg(F.min(F.unix_micros("window_start"))).first()[0]
+        if oldest is None:
+            return carried
+        history = self.totals().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
+        reopened = history.join(behind_horizon.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY))
+        return carried.unionByName(reopened, allowMissingColumns=True)
 
 
 class ClosedWindows(GraceJob):

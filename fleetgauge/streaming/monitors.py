@@ -128,12 +128,10 @@ class Recoveries(Monitor):
     WORKING_TABLES = ("summaries",)
     WITHIN_SECONDS = 10 * MINUTE
 
-    @staticmethod
-    def both(alert_log: DataFrame, summary_log: DataFrame) -> DataFrame:
-        """The stream to start on: the two logs as one, so that one checkpoint holds both positions."""
-        return alert_log.withColumn("is_alert", F.lit(True)).unionByName(
-            summary_log.withColumn("is_alert", F.lit(False))
-        )
+    def start(self, stream: DataFrame, summaries: DataFrame) -> StreamingQuery:
+        """Start on the alert and summary logs as one stream, so that one checkpoint holds both positions."""
+        alerts = stream.withColumn("is_alert", F.lit(True))
+        return super().start(alerts.unionByName(summaries.withColumn("is_alert", F.lit(False))))
 
     def _events(self, rows: DataFrame) -> DataFrame:
         records = use_idle_cores(rows, *POSITION)

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from fleetgauge.operators import ordered, skew
 from fleetgauge.session import build_session
 from tests.awkward import AwkwardTables, write_folder
+from tests.support import lower_limits
 
 
 @pytest.fixture(scope="session")
@@ -37,10 +37,7 @@ def large_data_dir() -> str:
 
 @pytest.fixture
 def small_limits(monkeypatch):
-    """Make a few dozen rows a hot group and a few offsets a block, so that tiny inputs are split up."""
-    monkeypatch.setattr(skew, "HOT_ROWS", 20)
-    monkeypatch.setattr(skew, "SALTS", 3)
-    monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 3)
+    lower_limits(monkeypatch)
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
+from fleetgauge.operators import ordered, skew
 from fleetgauge.plans.catalog import sql_of
 from fleetgauge.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -21,6 +22,13 @@ def at(seconds: float) -> datetime:
     return MIDNIGHT + timedelta(seconds=seconds)
 
 
+def lower_limits(monkeypatch) -> None:
+    """Make a few dozen rows a hot group and a few offsets a block, so that tiny inputs are split up."""
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
+    monkeypatch.setattr(skew, "SALTS", 3)
+    monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 3)
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

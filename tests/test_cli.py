@@ -53,6 +53,8 @@ def test_from_samples_to_the_dashboard_and_through_maintenance(spark, tmp_path,
     run("analyze --raw ~/raw --summaries ~/summaries --alerts ~/alerts --state ~/state --window-seconds 30 --catch-up")
     run("store --summaries ~/summaries --points ~/points --state ~/state --catch-up")
     run("deliver --summaries ~/summaries --state ~/state --dry-run --catch-up")
+    run("watch recoveries --alerts ~/alerts --summaries ~/summaries --state ~/state --catch-up --output ~/recoveries")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/recoveries"), "host", "recovered_at") == [("a", None)]
     run("dashboard --points ~/points --now 2026-03-10T00:01 --range-seconds 60 --period-seconds 30 --output ~/panels")
     assert rows_of(FolderLog(spark, f"{tmp_path}/alerts").read(), "payload") == [
         ('{"type":"THRESHOLD_BREACH","host":"a","metric":"cpu_usage","avg":60.00,"threshold":50.00,"severity":"OK"}',)

@@ -1,25 +1,50 @@
 """Every query that has a SQL definition must return exactly what DuckDB makes of it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from fleetgauge.plans.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, lower_limits
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+def run_selected(request, check) -> dict[str, Future]:
+    """Check the queries of the selected tests side by side, as small inputs leave most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_telemetry(request, spark, data_dir):
+    return run_selected(request, lambda query: assert_matches_sql(query(spark, data_dir), query, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        lower_limits(monkeypatch)
+        return run_selected(request, lambda query: assert_matches_sql(query(spark, awkward_dir), query, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected(request, lambda query: query(spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_telemetry(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
+def test_on_telemetry(on_telemetry, name):
+    on_telemetry[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_hot_groups(spark, awkward_dir, small_limits, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), QUERIES[name], awkward_dir)
+def test_on_awkward_tables_with_hot_groups(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert len(rows) == (5 if name == "grace_sweep" else 0)
+def test_on_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == (5 if name == "grace_sweep" else 0)

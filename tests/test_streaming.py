@@ -125,11 +125,12 @@ def test_analysis_across_batches_restarts_and_a_failed_write(
     assert len(set(rows_of(panels.refresh(store.points(), inputs.AS_OF), "panel"))) == 6
 
 
-def test_closed_windows_across_batches(spark, feed, job, awkward_tables, awkward_dir):
-    closing = grace.ClosedWindows(spark, job)
-    feed.run(closing, *out_of_step(awkward_tables["raw_metrics"]))
-    figures = ["sample_count", "min_value", "max_value", "avg_value", "status"]
-    closed = closing.windows().select("record_partition", "host", "window_start", *figures)
+def test_closed_windows_of_a_table_that_grows_between_runs(spark, tmp_path, awkward_tables, awkward_dir):
+    table = Feed(spark, tmp_path / "raw_metrics.parquet")
+    for batch in out_of_step(awkward_tables["raw_metrics"]):
+        table.add(batch[1::2])
+        table.add(batch[::2])
+        closed = streams.stream_closed_windows(spark, str(tmp_path), output=str(tmp_path / "job"))
     assert_matches_sql(closed, streams.stream_closed_windows, awkward_dir)
 
 
@@ -376,5 +377,5 @@ def test_recoveries_across_disordered_batches_of_both_streams(spark, tmp_path, j
     for number in range(3):
         for name, feed in feeds.items():
             feed.add(slightly_disordered(awkward_tables[name], 2)[number])
-        monitor.start(monitor.both(*[feed.stream() for feed in feeds.values()])).awaitTermination()
+        monitor.start(*[feed.stream() for feed in feeds.values()]).awaitTermination()
     assert_settles(monitor, streams.stream_alert_recovery, awkward_dir)

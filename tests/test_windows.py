@@ -50,7 +50,7 @@ def test_windows_go_by_record_key_and_time_and_are_labelled_by_their_first_recor
         (0, 8, at(59.999), "a", payload(10, "b", "mem")),
         (0, 10, at(60), "a", payload(7)),
     ]
-    totals = windows.with_average(windows.record_windows(good(spark, records)))
+    totals = windows.with_average(windows.merge_parts(windows.window_parts(good(spark, records), DEFAULT_RULES)))
     assert rows_of(totals, "host", "window_start", "metric", "avg_value") == [
         ("a", at(0), "mem", 20.0),
         ("a", at(60), "cpu_usage", 7.0),
