@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,18 +60,20 @@ class Commands:
     def publish(self) -> None:
         """Publish a Parquet table of samples as JSON records keyed by host."""
         samples = self.spark.read.schema(schemas.SAMPLE).parquet(self.options.samples)
+        if self.options.metric:
+            samples = samples.where(samples["metric_name"] == self.options.metric)
         self._log("raw").append(sample_messages(samples), label=uuid.uuid4().hex, order="sample_id")
 
     def analyze(self) -> None:
         """Turn raw records into summaries and alerts and, with --points, into stored points too."""
         job = self._job(self._rules().commit_seconds)
-        store = self._store() if self.options.points else None
+        store = self._store(may_be_new=True) if self.options.points else None
         analysis = Analysis(self.spark, job, self._log("summaries"), self._log("alerts"), store, self._rules())
         run_until_stopped(analysis.start(self._log("raw").stream()))
 
     def store(self) -> None:
         """Store summaries as points."""
-        storing = StorePoints(self.spark, self._job(trigger_seconds=0), self._store())
+        storing = StorePoints(self.spark, self._job(trigger_seconds=0), self._store(may_be_new=True))
         run_until_stopped(storing.start(self._log("summaries").stream()))
 
     def deliver(self) -> None:
@@ -78,7 +82,8 @@ class Commands:
         sender = InfluxSender(
             settings.database_url, settings.database_org, settings.database_bucket, settings.database_token
         )
-        job = self._job(FLUSH_SECONDS)
+        # A dry run has its own position, so that the real job still sends what the dry run has seen.
+        job = self._job(FLUSH_SECONDS, "dry-run" if is_dry else None)
         delivery = DeliverPoints(self.spark, job, dry_run if is_dry else sender, keep_bodies=is_dry)
         run_until_stopped(delivery.start(self._log("summaries").stream()))
 
@@ -97,7 +102,8 @@ class Commands:
 
     def upsert(self) -> None:
         """Merge a Parquet table of writes into a point store."""
-        maintenance.upsert(self._store(), self.spark.read.schema(schemas.POINT_WRITE).parquet(self.options.writes))
+        writes = self.spark.read.schema(schemas.POINT_WRITE).parquet(self.options.writes)
+        maintenance.upsert(self._store(may_be_new=True), writes)
 
     def backfill(self) -> None:
         """Rebuild a time range of a point store from the raw log."""
@@ -126,8 +132,11 @@ class Commands:
         given = vars(self.options)
         return open_log(self.spark, given[option], self.settings.bootstrap_servers, given.get("batch_records"))
 
-    def _store(self) -> PointStore:
-        return PointStore(self.spark, self.options.points)
+    def _store(self, may_be_new: bool = False) -> PointStore:
+        store = PointStore(self.spark, self.options.points)
+        if not may_be_new and not store.folders():
+            sys.exit(f"fleetgauge: there is no point store in {store.path}")
+        return store
 
     def _rules(self) -> Rules:
         options = self.options
@@ -155,6 +164,10 @@ def run_until_stopped(query: StreamingQuery) -> None:
             if asked_to_stop.is_set():
                 _finish_batch(query)
                 query.stop()
+    except (Py4JError, ConnectionError):
+        # A signal to the whole process group ends the JVM at once. The next start redoes its batch.
+        if not asked_to_stop.is_set():
+            raise
     finally:
         for number, handler in zip(signals, earlier_handlers):
             signal.signal(number, handler)
@@ -179,28 +192,29 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for log in logs:
-            options.add_argument(f"--{log}", default=KAFKA_PREFIX + topics[log], metavar="LOG", help=_LOG_HELP)
+            _add_option(options, f"--{log}", KAFKA_PREFIX + topics[log], metavar="LOG", help=_LOG_HELP)
         if has_store:
             options.add_argument("--points", required=True, help="the folder of the point store")
         return options
 
     publish = command(Commands.publish, "raw")
     publish.add_argument("samples")
+    _add_option(publish, "--metric", help="publish only this metric, as the analysis averages all of a host's")
     analyze = command(Commands.analyze, "raw", "summaries", "alerts")
-    analyze.add_argument("--points", help="the folder of a point store to fill as well")
+    _add_option(analyze, "--points", help="the folder of a point store to fill as well")
     store = command(Commands.store, "summaries", has_store=True)
     deliver = command(Commands.deliver, "summaries")
     deliver.add_argument("--dry-run", action="store_true", help="keep the requests with the state, and send nothing")
     watch = command(Commands.watch, "raw", "summaries", "alerts")
     watch.add_argument("kind", choices=WATCHERS)
     dashboard = command(Commands.dashboard, has_store=True)
-    dashboard.add_argument("--now", type=_instant, help="an ISO time, in UTC unless it says otherwise")
-    dashboard.add_argument("--range-seconds", type=int, default=panels.CHART_SECONDS)
-    dashboard.add_argument("--period-seconds", type=int, default=panels.PERIOD_SECONDS)
+    _add_option(dashboard, "--now", read=iso_time, help="an ISO time, in UTC unless it says otherwise")
+    _add_option(dashboard, "--range-seconds", panels.CHART_SECONDS, positive_number)
+    _add_option(dashboard, "--period-seconds", panels.PERIOD_SECONDS, positive_number)
     command(Commands.upsert, has_store=True).add_argument("writes")
     backfill = command(Commands.backfill, "raw", has_store=True)
-    backfill.add_argument("start", type=_instant)
-    backfill.add_argument("stop", type=_instant)
+    backfill.add_argument("start", type=iso_time)
+    backfill.add_argument("stop", type=iso_time)
     retire = command(Commands.retire, has_store=True)
     retire.add_argument("--daily", required=True, help="the folder of the daily tier")
     retire.add_argument("before", type=date.fromisoformat)
@@ -212,30 +226,35 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
 
     for options in (analyze, store, deliver, watch):
         options.add_argument("--state", required=True, help="a shared folder for positions and state")
-        options.add_argument("--name", default=settings.application_id, help="the deployment whose state this is")
         options.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is done")
-        options.add_argument("--batch-records", type=int, help="read at most this many Kafka records per batch")
+        _add_option(options, "--name", settings.application_id, help="the deployment whose state this is")
+        _add_option(options, "--batch-records", read=positive_number, help="the most Kafka records in one batch")
     for options in (analyze, backfill):
-        options.add_argument("--window-seconds", type=int, default=settings.rules.window_seconds)
-        options.add_argument("--threshold", type=float, default=settings.rules.threshold)
+        _add_option(options, "--window-seconds", settings.rules.window_seconds, positive_number)
+        _add_option(options, "--threshold", settings.rules.threshold, float)
     for options in (watch, dashboard, query):
-        options.add_argument("--output", help="write the whole result to this new Parquet folder")
-        options.add_argument("--rows", type=int, default=20, help="else print this many rows")
+        _add_option(options, "--output", help="write the whole result to this new Parquet folder")
+        _add_option(options, "--rows", 20, positive_number, help="else print this many rows")
     return parser
 
 
-def _without_blank_options(arguments: Sequence[str]) -> list[str]:
-    """Treat ``--option ""`` as unset, which is what a script passes for an empty variable."""
-    kept: list[str] = []
-    for argument in arguments:
-        if kept and kept[-1].startswith("--") and not argument.strip():
-            kept.pop()
-        else:
-            kept.append(argument)
-    return kept
+def _add_option(parser: argparse.ArgumentParser, name: str, default=None, read: Callable = str, **details) -> None:
+    """Add an option for which a blank value, as a script passes for an empty variable, means unset."""
+
+    @wraps(read, updated=())
+    def read_unless_blank(text: str):
+        return read(text) if text.strip() else default
+
+    parser.add_argument(name, default=default, type=read_unless_blank, **details)
 
 
-def _instant(text: str) -> datetime:
+def positive_number(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
+def iso_time(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
@@ -243,8 +262,10 @@ def _instant(text: str) -> datetime:
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetgauge").setLevel(logging.INFO)
-    settings = Settings.from_environment()
-    given = sys.argv[1:] if arguments is None else arguments
-    options = build_parser(settings).parse_args(_without_blank_options(given))
+    try:
+        settings = Settings.from_environment()
+    except ValueError as error:
+        sys.exit(f"fleetgauge: {error}")
+    options = build_parser(settings).parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"fleetgauge {options.command}")
     options.run(Commands(spark, settings, options))

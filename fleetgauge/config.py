@@ -60,7 +60,10 @@ class Settings:
 
         def setting(variable: str, default):
             text = environment.get(variable, "").strip()
-            return type(default)(text) if text else default
+            try:
+                return type(default)(text) if text else default
+            except ValueError:
+                raise ValueError(f"{variable} must be a number such as {default}, not {text!r}") from None
 
         return cls(
             rules=Rules(

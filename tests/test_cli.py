@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from fleetgauge import schemas
-from fleetgauge.cli import main, run_until_stopped
+from fleetgauge.cli import build_parser, main, run_until_stopped
 from fleetgauge.config import Rules, Settings
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
@@ -28,6 +28,20 @@ def test_unusable_variables_are_refused(environment):
         Settings.from_environment(environment)
 
 
+def test_blank_options_count_as_unset_but_never_cancel_a_flag():
+    parser = build_parser(Settings(Rules(window_seconds=30)))
+    options = parser.parse_args(["analyze", "--state", "s", "--window-seconds", " ", "--raw", ""])
+    assert (options.window_seconds, options.raw) == (30, "kafka:raw-metrics")
+    for mistake in (["--catch-up", ""], ["--window-seconds", "0"]):
+        with pytest.raises(SystemExit):
+            parser.parse_args(["analyze", "--state", "s", *mistake])
+
+
+def test_a_mistyped_store_is_an_error_and_not_an_empty_dashboard(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no point store"):
+        main(["dashboard", "--points", str(tmp_path / "mistyped")])
+
+
 def test_working_folders_lie_where_the_session_says(spark, session_option):
     session_option("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session_option("spark.checkpoint.dir", f"{shared_folder(spark)}/named")
