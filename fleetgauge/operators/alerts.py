@@ -5,16 +5,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MICROS, MINUTE, bucket_number, bucket_start, plus_seconds
 from fleetgauge.functions.levels import CRITICAL
-from fleetgauge.operators.ordered import Total, in_blocks, time_block, with_running_totals
+from fleetgauge.operators.ordered import Total, per_instant, with_running_totals
 from fleetgauge.operators.samples import minute_start
-from fleetgauge.operators.skew import join_per_group
+from fleetgauge.operators.skew import find_hot_groups, join_per_group
 from fleetgauge.operators.spans import merge_spans
 from fleetgauge.schemas import POSITION
+from fleetgauge.sources.workspace import checkpointed
 
 # An alert starts a new incident once its host has been quiet for this long.
 INCIDENT_GAP_SECONDS = 5 * MINUTE
@@ -95,36 +98,32 @@ def with_recent_readings(alerts: DataFrame, samples: DataFrame, seconds: int = 5
         F.sum("metric_value").alias("sum"),
         F.max_by("metric_value", "sample_id").alias("value"),
     )
+    parts = {
+        "readings": Total.sum("count"), "total": Total.sum("sum"), "newest": Total.max(F.struct("sample_time", "value"))
+    }
     expires = F.col("expires")
     placed = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(
         "time", F.when(expires, plus_seconds("sample_time", seconds)).otherwise(F.col("sample_time"))
     )
-    questions = alerts.select("host", F.col("alert_time").alias("time")).distinct()
-    events = placed.unionByName(questions, allowMissingColumns=True).withColumns(
-        {
-            "block": bucket_number("time", seconds),
-            # Both ends of the look-back are included: at one instant, arrivals come first and expiries last.
-            "turn": F.when(~expires, 0).when(expires, 2).otherwise(1),
-        }
-    )
-
-    block = Window.partitionBy("host", "block").rowsBetween(Window.unboundedPreceding, 0)
-    arrived, unexpired = block.orderBy("time", "turn"), block.orderBy(F.desc("time"), F.desc("turn"))
-
-    def over_look_back(total: Total) -> Column:
-        return total.combine(
-            total.aggregate(F.when(expires, total.value)).over(unexpired),
-            total.aggregate(F.when(~expires, total.value)).over(arrived),
-        )
-
-    answers = events.select(
+    questions = alerts.select("host", F.col("alert_time").alias("time"))
+    block = bucket_number("time", seconds).alias("block")
+    # Both ends of the look-back are included: at one instant, arrivals come first and expiries last.
+    turn = F.when(~expires, 0).when(expires, 2).otherwise(1).alias("turn")
+    events = placed.unionByName(questions.distinct(), allowMissingColumns=True).select("*", block, turn)
+
+    all_times = questions.union(samples.select("host", "sample_time"))
+    is_crowded = find_hot_groups(all_times.select("host", block), ["host", "block"]) is not None
+    for side, backwards, counts in (("arrived", False, ~expires), ("unexpired", True, expires)):
+        totals = {f"{side}_{name}": total.only(counts) for name, total in parts.items()}
+        events = _with_totals_in_block(events, totals, backwards, is_crowded)
+    answers = events.where(expires.isNull()).select(
         "host",
-        "expires",
         F.col("time").alias("alert_time"),
-        over_look_back(Total.sum(F.col("count"))).alias("readings"),
-        over_look_back(Total.sum(F.col("sum"))).alias("total"),
-        over_look_back(Total.max(F.struct("sample_time", "value"))).alias("newest"),
-    ).where(expires.isNull())
+        *[
+            total.combine(F.col(f"unexpired_{name}"), F.col(f"arrived_{name}")).alias(name)
+            for name, total in parts.items()
+        ],
+    )
     return join_per_group(alerts, answers, ["host", "alert_time"]).select(
         *POSITION,
         "host",
@@ -136,29 +135,38 @@ def with_recent_readings(alerts: DataFrame, samples: DataFrame, seconds: int = 5
     )
 
 
+def _with_totals_in_block(
+    events: DataFrame, totals: Mapping[str, Total], backwards: bool, is_crowded: bool
+) -> DataFrame:
+    """Add running totals per host and block, forwards or backwards; by the second if blocks are crowded."""
+    keys, order = ["host", "block"], ["time", "turn"]
+    if is_crowded:
+        seconds = checkpointed(events).withColumn("second", bucket_number("time", 1))
+        return with_running_totals(seconds, keys, ["second"], order, totals, backwards=backwards)
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
+
+
 def with_recovery(alerts: DataFrame, normal_summaries: DataFrame, within_seconds: int) -> DataFrame:
     """Add ``recovered_at``: the host's first normal summary after the alert, if soon enough.
 
-    Summaries and alerts are read backwards in one sequence, so that nothing is paired up.
+    Summaries and alerts are read backwards in one sequence, so that nothing is paired up. A summary
+    is placed just before its own time, as it's no recovery for an alert of that very instant.
     """
-    sequence = (
-        alerts.select("host", F.col("alert_time").alias("time"), F.lit(True).alias("is_alert"))
-        .unionByName(
-            normal_summaries.select("host", F.col("summary_time").alias("time"), F.lit(False).alias("is_alert"))
-        )
-        .distinct()
-        .withColumn("block", -time_block("time"))
+    just_before = F.timestamp_micros(F.unix_micros("summary_time") - 1)
+    both = alerts.select("host", "alert_time").unionByName(
+        normal_summaries.withColumn("alert_time", just_before), allowMissingColumns=True
     )
-    followed = with_running_totals(
-        in_blocks(sequence, ["host", "block"]),
+    instants = per_instant(
+        both,
         ["host"],
-        ["block"],
-        [F.desc("time"), F.desc("is_alert")],
-        {"next_normal": Total.min(F.when(~F.col("is_alert"), F.col("time")))},
-    )
-    recoveries = followed.where(
-        F.col("is_alert") & (F.col("next_normal") <= plus_seconds("time", within_seconds))
-    ).select(
-        "host", F.col("time").alias("alert_time"), F.col("next_normal").alias("recovered_at")
+        "alert_time",
+        F.min("summary_time").alias("normal_at"),
+        F.some(F.col("summary_time").isNull()).alias("has_alert"),
     )
+    next_normal = {"recovered_at": Total.min("normal_at")}
+    followed = with_running_totals(instants, ["host"], ["block"], ["alert_time"], next_normal, backwards=True)
+    is_in_time = F.col("recovered_at") <= plus_seconds("alert_time", within_seconds)
+    recoveries = followed.where(F.col("has_alert") & is_in_time).select("host", "alert_time", "recovered_at")
     return join_per_group(alerts, recoveries, ["host", "alert_time"], "left")

@@ -9,7 +9,7 @@ from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import DAY, HOUR, MICROS, bucket_start, utc_date
 from fleetgauge.functions.levels import BREACH, NORMAL, severity
 from fleetgauge.functions.numbers import TOLERANCE
-from fleetgauge.operators.ordered import with_previous
+from fleetgauge.operators.ordered import per_instant, with_previous
 from fleetgauge.operators.points import select_points
 from fleetgauge.operators.samples import minute_means, minute_start
 from fleetgauge.operators.spans import held_time
@@ -56,7 +56,7 @@ def departures(samples: DataFrame, history_minutes: int = 15, min_history: int =
 
 def flapping(points: DataFrame, min_changes: int = 4) -> DataFrame:
     """The hours in which a host's status changed, and whether it did so often."""
-    steps = with_previous(_status_per_instant(points), ["host"], "point_time", ["in_breach"])
+    steps = with_previous(_status_per_instant(points), ["host"], "point_time")
     is_now, was = F.col("in_breach"), F.col("previous_in_breach")
     hours = steps.groupBy("host", bucket_start("point_time", HOUR).alias("hour_start")).agg(
         F.count("*").alias("point_count"),
@@ -82,4 +82,4 @@ def time_in_breach(points: DataFrame, hold_seconds: int = HOUR) -> DataFrame:
 def _status_per_instant(points: DataFrame) -> DataFrame:
     """Whether each host was ``in_breach`` at each of its times. A breach outranks a normal point."""
     judged = select_points(points).where(F.col("status").isin(BREACH, NORMAL))
-    return judged.groupBy("host", "point_time").agg(F.some(F.col("status") == BREACH).alias("in_breach"))
+    return per_instant(judged, ["host"], "point_time", F.some(F.col("status") == BREACH).alias("in_breach"))

@@ -7,17 +7,18 @@ its order. Each block is sorted on its own, and only a summary of each block is
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, bucket_number
 from fleetgauge.operators.shaping import compute_once
+from fleetgauge.operators.skew import find_hot_groups
 
 # Offsets are unique within a partition, so a block of them holds at most 2**15 records.
 OFFSET_BLOCK_BITS = 15
-# With one row per instant, a block of time holds at most as many rows as the clock has ticks.
+# A block of time that turns out to be hot is cut further, into seconds.
 TIME_BLOCK_SECONDS = 5 * MINUTE
 
 
@@ -25,8 +26,19 @@ def offset_block() -> Column:
     return F.shiftright("record_offset", OFFSET_BLOCK_BITS)
 
 
-def time_block(time: Column | str) -> Column:
-    return bucket_number(time, TIME_BLOCK_SECONDS)
+def per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
+    """One row per key and instant, in blocks of time. A ``block`` is named by its first epoch second.
+
+    Blocks are counted first. If none is hot, the shuffle into blocks is the only one needed.
+    """
+    second, block = bucket_number(time, 1), [*keys, "block"]
+    coarse = rows.withColumn("block", second - F.pmod(second, F.lit(TIME_BLOCK_SECONDS)))
+    hot = find_hot_groups(coarse, block)
+    if hot is None:
+        return _without_nulls(coarse, [*block, time]).repartition(*block).groupBy(*block, time).agg(*aggregates)
+    instants = hot.flag(coarse.groupBy(*block, time).agg(*aggregates))
+    fine = instants.withColumn("block", F.when(F.col("_is_hot"), second).otherwise(F.col("block")))
+    return in_blocks(fine.drop("_is_hot"), block)
 
 
 @dataclass(frozen=True)
@@ -49,6 +61,10 @@ class Total:
     def max(cls, value: Column | str) -> Total:
         return cls(value, F.max, F.greatest)
 
+    def only(self, condition: Column) -> Total:
+        """The same total over just the rows that meet ``condition``."""
+        return replace(self, value=F.when(condition, F.col(self.value) if isinstance(self.value, str) else self.value))
+
 
 def in_blocks(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     """Shuffle ``rows`` by the non-null columns ``block``, once for all plans that read the result.
@@ -57,9 +73,14 @@ def in_blocks(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     afterwards: select what is needed first.
     """
     others = [name for name in rows.columns if name not in block]
-    for name in block:
+    return compute_once(_without_nulls(rows, block).repartition(*block), block, others)
+
+
+def _without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A later join would add this filter for only some of a shuffle's readers, and so prevent its reuse."""
+    for name in columns:
         rows = rows.where(F.col(name).isNotNull())
-    return compute_once(rows.repartition(*block), block, others)
+    return rows
 
 
 def with_running_totals(
@@ -69,13 +90,15 @@ def with_running_totals(
     order: Sequence[Column | str],
     totals: Mapping[str, Total],
     start: DataFrame | None = None,
+    backwards: bool = False,
 ) -> DataFrame:
     """Add each total over the key's rows up to and including the current one.
 
     Rows are ordered by ``block``, then ``order``. They are read twice, so they should be cached or
     come from ``in_blocks``. ``start`` holds totals to continue from, at most one row per key.
     """
-    so_far = Window.partitionBy(*keys, *block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    so_far = Window.partitionBy(*keys, *block).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
     within = rows.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
 
     blocks = rows.groupBy(*keys, *block).agg(
@@ -84,7 +107,7 @@ def with_running_totals(
     if start is not None:
         # Its null block sorts before all others.
         blocks = blocks.unionByName(start.select(*keys, *totals), allowMissingColumns=True)
-    earlier = Window.partitionBy(*keys).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(*map(direction, block)).rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(
         *keys, *block, *[total.aggregate(name).over(earlier).alias(f"_{name}") for name, total in totals.items()]
     )
@@ -93,25 +116,28 @@ def with_running_totals(
     )
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``previous_<column>`` from the key's previous row. A key's times must be distinct."""
-    return _with_neighbour(rows, keys, time, {f"previous_{name}": F.lag(name) for name in columns})
+def with_previous(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add the key's previous row to the rows of ``per_instant``, as ``previous_<column>``."""
+    return _with_neighbour(instants, keys, time, "previous", F.lag, near=F.min_by, far=F.max_by)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
-    """Add ``next_<column>`` from the key's next row. A key's times must be distinct."""
-    return _with_neighbour(rows, keys, time, {f"next_{name}": F.lead(name) for name in columns})
+def with_next(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add the key's next row to the rows of ``per_instant``, as ``next_<column>``."""
+    return _with_neighbour(instants, keys, time, "next", F.lead, near=F.max_by, far=F.min_by)
 
 
-def _with_neighbour(rows: DataFrame, keys: Sequence[str], time: str, lookups: Mapping[str, Column]) -> DataFrame:
-    """Inner rows find their neighbour in their block; only first and last rows look further."""
-    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
-    among_edges = Window.partitionBy(*keys).orderBy(time)
-    is_edge = F.lag(time).over(in_block).isNull() | F.lead(time).over(in_block).isNull()
-    looked_up = rows.withColumn("_block", time_block(time)).withColumns(
-        {"_is_edge": is_edge, **{name: lookup.over(in_block) for name, lookup in lookups.items()}}
-    )
-    edges = looked_up.where("_is_edge").withColumns(
-        {name: F.coalesce(name, lookup.over(among_edges)) for name, lookup in lookups.items()}
+def _with_neighbour(
+    instants: DataFrame, keys: Sequence[str], time: str, prefix: str, step: Callable, near: Callable, far: Callable
+) -> DataFrame:
+    """Only a block's ``near`` end lacks a neighbour in it, and takes the ``far`` end of the adjacent block."""
+    columns = [name for name in instants.columns if name not in (*keys, "block")]
+    in_block = Window.partitionBy(*keys, "block").orderBy(time)
+    inner = instants.withColumns({f"{prefix}_{name}": step(name).over(in_block) for name in columns})
+
+    ends = instants.groupBy(*keys, "block").agg(
+        *[near(name, instants[time]).alias(name) for name in columns],
+        *[far(name, instants[time]).alias(f"{prefix}_{name}") for name in columns],
     )
-    return looked_up.where(~F.col("_is_edge")).unionByName(edges).drop("_block", "_is_edge")
+    across_blocks = Window.partitionBy(*keys).orderBy("block")
+    outer = ends.withColumns({f"{prefix}_{name}": step(f"{prefix}_{name}").over(across_blocks) for name in columns})
+    return inner.where(F.col(f"{prefix}_{time}").isNotNull()).unionByName(outer)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import MINUTE, bucket_number, start_of
 from fleetgauge.functions.numbers import clamp, is_finite
 from fleetgauge.functions.text import is_blank
+from fleetgauge.operators.ordered import per_instant
 
 SERIES = ("host", "metric_name")
 
@@ -31,8 +32,8 @@ def timed_samples(samples: DataFrame, *metric_names: str) -> DataFrame:
 
 
 def latest_per_instant(samples: DataFrame) -> DataFrame:
-    """One value per host and time: that of the sample received last."""
-    return samples.groupBy("host", "sample_time").agg(F.max_by("metric_value", "sample_id").alias("metric_value"))
+    """One value per host and time, that of the sample received last, in blocks of time."""
+    return per_instant(samples, ["host"], "sample_time", F.max_by("metric_value", "sample_id").alias("metric_value"))
 
 
 def minute_means(samples: DataFrame, keys: Sequence[str] = ("host",)) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.folding import key_changes, merge_in_order
-from fleetgauge.operators.ordered import time_block
 from fleetgauge.operators.samples import latest_per_instant, minute_means, minute_start
 from fleetgauge.operators.skew import find_hot_groups
 
@@ -29,29 +28,26 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
     # Two decimal readings that are exactly this far apart may be a hair further as doubles.
     width = 2 * max_error + 1e-9
     time = F.unix_micros("sample_time")
-
-    def pieces_of(rows: DataFrame) -> DataFrame:
-        return latest_per_instant(rows).select(
-            "host",
-            F.lit(_MAIN_PART).alias("part"),
-            F.lit(False).alias("must_start"),
-            time.alias("first"),
-            time.alias("last"),
-            F.lit(1).cast("long").alias("samples"),
-            F.col("metric_value").alias("low"),
-            F.col("metric_value").alias("high"),
-        )
+    singles = latest_per_instant(samples).select(
+        "host",
+        "block",
+        F.lit(_MAIN_PART).alias("part"),
+        F.lit(False).alias("must_start"),
+        time.alias("first"),
+        time.alias("last"),
+        F.lit(1).cast("long").alias("samples"),
+        F.col("metric_value").alias("low"),
+        F.col("metric_value").alias("high"),
+    )
 
     def merge_block(block: pd.DataFrame) -> pd.DataFrame:
         return _merge_block(block, width)
 
-    hot = find_hot_groups(samples, ["host"])
-    if hot is None:
-        pieces = pieces_of(samples)
-    else:
-        hot_pieces, pieces = map(pieces_of, hot.split(samples))
-        blocks = hot_pieces.withColumn("block", time_block(F.timestamp_micros("first"))).groupBy("host", "block")
-        pieces = pieces.unionByName(blocks.applyInPandas(merge_block, pieces.schema))
+    pieces = singles.drop("block")
+    if hot := find_hot_groups(samples, ["host"]):
+        of_hot_hosts, of_others = hot.split(singles)
+        merged = of_hot_hosts.groupBy("host", "block").applyInPandas(merge_block, pieces.schema)
+        pieces = of_others.drop("block").unionByName(merged)
     return merge_in_order(pieces, ["host", "part"], ["first"], partial(_merge_greedily, width=width)).select(
         "host",
         F.timestamp_micros("first").alias("first_time"),
@@ -66,10 +62,11 @@ def _segment_starts(pieces: pd.DataFrame, width: float) -> np.ndarray:
     starts = key_changes(pieces, ["host", "part"]) | pieces["must_start"].to_numpy()
     bottom = top = 0.0
     for row, (forced, low, high) in enumerate(zip(starts.tolist(), pieces["low"].tolist(), pieces["high"].tolist())):
-        bottom, top = min(bottom, low), max(top, high)
-        if forced or top - bottom > width:
+        if forced or high - bottom > width or top - low > width:
             starts[row] = True
             bottom, top = low, high
+        elif low < bottom or high > top:
+            bottom, top = min(bottom, low), max(top, high)
     return starts
 
 

@@ -11,17 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
-from fleetgauge.functions.clock import (
-    MICROS,
-    MINUTE,
-    bucket_end,
-    bucket_number,
-    bucket_start,
-    floor_div,
-    seconds_between,
-)
+from fleetgauge.functions.clock import MICROS, MINUTE, bucket_number, bucket_start, floor_div, seconds_between
 from fleetgauge.functions.numbers import clamp, zero_if_tiny
-from fleetgauge.operators.ordered import TIME_BLOCK_SECONDS, in_blocks, time_block, with_previous
+from fleetgauge.operators.ordered import TIME_BLOCK_SECONDS, with_previous
 from fleetgauge.operators.samples import SERIES, latest_per_instant, minute_means, minute_start
 from fleetgauge.operators.spans import held_time
 
@@ -77,7 +69,7 @@ def time_weighted_averages(
 
 def counter_rates(samples: DataFrame, window_seconds: int = 10 * MINUTE) -> DataFrame:
     """Rates per second of a cumulative counter. A lower reading means that it restarted from zero."""
-    steps = with_previous(latest_per_instant(samples), ["host"], "sample_time", ["sample_time", "metric_value"])
+    steps = with_previous(latest_per_instant(samples), ["host"], "sample_time")
     new, old = F.col("metric_value"), F.col("previous_metric_value")
     increase = F.sum(F.when(new < old, new).otherwise(new - old))
     elapsed = seconds_between(F.min("previous_sample_time"), F.max("sample_time"))
@@ -97,19 +89,18 @@ def smooth(samples: DataFrame, time_constant: int = 5 * MINUTE) -> DataFrame:
     """An exponential moving average over unevenly spaced samples.
 
     The recurrence unrolls into a sum in which every sample's share decays with its age. Decayed to
-    the end of their block of time, the shares form a plain running sum. That starts from a ``base``,
+    one instant per block of time, the shares form a plain running sum. That starts from a ``base``,
     which stands for the block's first sample and all before it.
     """
 
     def decay(time: str) -> Column:
-        return F.exp(seconds_between(bucket_end(time, TIME_BLOCK_SECONDS), time) / time_constant)
+        return F.exp(seconds_between(F.timestamp_seconds(F.col("block") + TIME_BLOCK_SECONDS), time) / time_constant)
 
     def term(value: str, time: str, previous_time: Column) -> Column:
         return -F.expm1(seconds_between(time, previous_time) / time_constant) * decay(time) * F.col(value)
 
     in_block = Window.partitionBy("host", "block").orderBy("sample_time")
-    instants = latest_per_instant(samples).withColumn("block", time_block("sample_time"))
-    terms = in_blocks(instants, ["host", "block"]).withColumn(
+    terms = latest_per_instant(samples).withColumn(
         "term", F.coalesce(term("metric_value", "sample_time", F.lag("sample_time").over(in_block)), F.lit(0.0))
     )
     totals = {"sum": F.sum("term"), "low": F.min("metric_value"), "high": F.max("metric_value")}
@@ -146,7 +137,7 @@ def smooth(samples: DataFrame, time_constant: int = 5 * MINUTE) -> DataFrame:
 
 def _with_decayed_sum(blocks: DataFrame, value: Column, time_constant: int) -> DataFrame:
     """Add ``decayed_sum``: what is left of ``value`` from all of the host's earlier blocks."""
-    seconds, era_seconds = F.col("block") * TIME_BLOCK_SECONDS, _ERA_TIME_CONSTANTS * time_constant
+    seconds, era_seconds = F.col("block"), _ERA_TIME_CONSTANTS * time_constant
     into_era = F.pmod(seconds, F.lit(era_seconds)) / time_constant
     to_era_end = F.exp(into_era - _ERA_TIME_CONSTANTS)
     scaled = blocks.withColumns({"era": floor_div(seconds, era_seconds), "at_era_end": value * to_era_end})

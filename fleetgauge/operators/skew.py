@@ -71,11 +71,12 @@ def join_per_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 
 
 def _with_salt(rows: DataFrame) -> DataFrame:
-    """Unlike a random salt, the number of a row's input split is the same when a task is retried."""
-    return rows.withColumn("_salt", F.spark_partition_id())
+    """Unlike a random salt, this is the same when a task is retried. Sums of doubles might not be."""
+    steady = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string", "timestamp")]
+    return rows.withColumn("_salt", F.hash(F.spark_partition_id(), *steady))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
-    spread = rows.withColumn("_salt", F.col("_salt") % salts)
+    spread = rows.withColumn("_salt", F.pmod("_salt", salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -14,12 +14,12 @@ from fleetgauge.operators.ordered import with_next
 def held_time(readings: DataFrame, time: str, hold_seconds: int, window_seconds: int) -> DataFrame:
     """One row per reading and window that it holds in, with ``window_start`` and ``held_micros``.
 
-    A reading holds until its host's next one, but at most ``hold_seconds``. A host's times must be
-    distinct.
+    A reading holds until its host's next one, but at most ``hold_seconds``. ``readings`` come from
+    ``per_instant``.
     """
     until = F.least(F.col(f"next_{time}"), plus_seconds(time, hold_seconds))
     last_window = floor_div(F.unix_micros(until) - 1, window_seconds * MICROS)
-    split = with_next(readings, ["host"], time, [time]).withColumn(
+    split = with_next(readings, ["host"], time).withColumn(
         "window", F.explode(F.sequence(bucket_number(time, window_seconds), last_window))
     )
     start, end = start_of(F.col("window"), window_seconds), start_of(F.col("window") + 1, window_seconds)

@@ -48,7 +48,7 @@ def test_the_raw_log_is_scanned_and_parsed_once_in_the_jvm(plan_of, query):
 )
 def test_ordered_series_are_scanned_once_and_sorted_in_blocks(plan_of, query):
     plan = plan_of(query)
-    assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(host#\d+, _?block", plan)
+    assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(host#\d+, block", plan)
 
 
 def test_window_statistics_shuffle_once_after_a_partial_aggregation(plan_of):

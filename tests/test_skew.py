@@ -23,26 +23,27 @@ def hot_joins(request, monkeypatch, small_limits):
         monkeypatch.setattr(skew, "BROADCAST_GROUPS", 0)
 
 
-def test_running_totals_and_neighbours_equal_plain_window_functions(spark):
+@pytest.mark.parametrize("hot_rows", [10**6, 20])
+def test_running_totals_and_neighbours_equal_plain_window_functions(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
     chance = random.Random(1)
-    readings = [
-        (chance.choice("aab"), at(second), chance.randint(-9, 9)) for second in chance.sample(range(-3000, 3000), 200)
-    ]
+    burst = [100 + tenth / 10 for tenth in range(300)]
+    seconds = [*chance.sample(range(-3000, 3000), 200), *burst, *burst]
+    readings = [(chance.choice("aab"), at(second), chance.randint(-9, 9)) for second in seconds]
     rows = frame(spark, readings, "host string, time timestamp, value int")
-    whole = Window.partitionBy("host").orderBy("time")
-
-    blocks = ordered.in_blocks(rows.withColumn("block", ordered.time_block("time")), ["host", "block"])
-    totals = {"sum": Total.sum("value"), "min": Total.min(F.nullif("value", F.lit(0)))}
-    running = ordered.with_running_totals(blocks, ["host"], ["block"], ["time"], totals).drop("block")
-    assert rows_of(running) == rows_of(
-        rows.select("*", *[total.aggregate(total.value).over(whole) for total in totals.values()])
-    )
-    assert rows_of(ordered.with_previous(rows, ["host"], "time", ["value"])) == rows_of(
-        rows.select("*", F.lag("value").over(whole))
-    )
-    assert rows_of(ordered.with_next(rows, ["host"], "time", ["time"])) == rows_of(
-        rows.select("*", F.lead("time").over(whole))
-    )
+    instants = ordered.per_instant(rows, ["host"], "time", F.max("value").alias("value"))
+    assert max(rows_of(instants.groupBy("host", "block").count(), "count")) <= (hot_rows,)
+
+    def plainly(*columns):
+        whole = Window.partitionBy("host").orderBy("time")
+        distinct = rows.groupBy("host", "time").agg(F.max("value").alias("value"))
+        return rows_of(distinct.select("*", *[column.over(whole) for column in columns]))
+
+    totals = {"sum": Total.sum("value"), "min": Total.min("value").only(F.col("value") > 5)}
+    running = ordered.with_running_totals(instants, ["host"], ["block"], ["time"], totals)
+    assert rows_of(running.drop("block")) == plainly(*[total.aggregate(total.value) for total in totals.values()])
+    for with_neighbour, step in ((ordered.with_previous, F.lag), (ordered.with_next, F.lead)):
+        assert rows_of(with_neighbour(instants, ["host"], "time").drop("block")) == plainly(step("time"), step("value"))
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, hot_joins, session_option):
