@@ -48,16 +48,14 @@ def clipped_baselines(samples: DataFrame, deviations: float = 3.0) -> DataFrame:
     return clipped.withColumn("suggested_threshold", F.col("baseline") + deviations * F.col("spread"))
 
 
-def _clip_values(values: np.ndarray, deviations: float) -> dict[str, float]:
+def _clip_values(values: np.ndarray, deviations: float) -> tuple[int, int, int, float, float]:
     kept, passes = np.sort(values), 0
     while True:
         mean = np.clip(kept.mean(), kept[0], kept[-1])
         spread = np.sqrt(np.mean((kept - mean) ** 2))
         is_outlier = np.abs(kept - mean) > deviations * spread + TOLERANCE
         if not is_outlier.any():
-            return dict(
-                sample_count=len(values), kept_count=len(kept), round_count=passes, baseline=mean, spread=spread
-            )
+            return len(values), len(kept), passes, mean, spread
         kept, passes = kept[~is_outlier], passes + 1
 
 
@@ -164,6 +162,5 @@ def score_jointly(minutes: DataFrame, baselines: DataFrame, limit: float = 13.8)
         mem_variance * cpu * cpu - 2 * covariance * cpu * memory + cpu_variance * memory * memory,
         cpu_variance * mem_variance - covariance * covariance,
     )
-    return minutes.join(baselines, "host").select(
-        *minutes.columns, score.alias("score"), (score > limit).alias("is_anomaly")
-    )
+    scored = minutes.join(baselines, "host").select(*minutes.columns, score.alias("score"))
+    return scored.withColumn("is_anomaly", F.col("score") > limit)

@@ -98,19 +98,20 @@ def with_recent_readings(alerts: DataFrame, samples: DataFrame, seconds: int = 5
         F.sum("metric_value").alias("sum"),
         F.max_by("metric_value", "sample_id").alias("value"),
     )
-    parts = {
-        "readings": Total.sum("count"), "total": Total.sum("sum"), "newest": Total.max(F.struct("sample_time", "value"))
-    }
     expires = F.col("expires")
-    placed = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(
-        "time", F.when(expires, plus_seconds("sample_time", seconds)).otherwise(F.col("sample_time"))
-    )
+    time = F.when(expires, plus_seconds("sample_time", seconds)).otherwise(F.col("sample_time"))
+    placed = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn("time", time)
     questions = alerts.select("host", F.col("alert_time").alias("time"))
     block = bucket_number("time", seconds).alias("block")
     # Both ends of the look-back are included: at one instant, arrivals come first and expiries last.
     turn = F.when(~expires, 0).when(expires, 2).otherwise(1).alias("turn")
     events = placed.unionByName(questions.distinct(), allowMissingColumns=True).select("*", block, turn)
 
+    parts = {
+        "readings": Total.sum("count"),
+        "total": Total.sum("sum"),
+        "newest": Total.max(F.struct("sample_time", "value")),
+    }
     all_times = questions.union(samples.select("host", "sample_time"))
     is_crowded = find_hot_groups(all_times.select("host", block), ["host", "block"]) is not None
     for side, backwards, counts in (("arrived", False, ~expires), ("unexpired", True, expires)):

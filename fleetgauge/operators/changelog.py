@@ -1,6 +1,6 @@
 """The running updates of each window: what a live job tells its readers before the window ends.
 
-Every function here takes the rows of ``lateness.accepted_records``.
+``accepted`` always means the rows of ``lateness.accepted_records``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import TimeRange, bucket_start, cut_to_millis
+from fleetgauge.operators.lateness import accepted_records
 from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
 from fleetgauge.operators.panels import CURRENT_SECONDS, RECENT_SECONDS
 from fleetgauge.operators.windows import WINDOW_KEY, with_verdict
@@ -88,18 +89,16 @@ def false_alarms(accepted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return windows.where((F.col("alert_count") > 0) & (F.col("final_avg") <= rules.threshold))
 
 
-def replayed_figures(accepted: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def replayed_figures(good: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What the dashboard would show if every committed update were stored, beside the true count.
 
-    ``total_processed`` adds up running counts, so it overstates ``true_samples``.
+    ``total_processed`` adds up running counts, so it overstates ``true_samples``. A record's stream
+    time is never before its own, so records older than the first window don't matter and aren't read.
     """
     recent, current = TimeRange.before(now, RECENT_SECONDS), TimeRange.before(now, CURRENT_SECONDS)
     first_window = bucket_start(F.lit(recent.start), rules.window_seconds)
-    updates = committed_updates(
-        accepted.where(F.col("window_start").between(first_window, F.lit(now))),
-        rules,
-        F.count_if(recent.holds("record_time")).alias("recent_records"),
-    )
+    accepted = accepted_records(good.where(F.col("record_time") >= first_window), rules)
+    updates = committed_updates(accepted, rules, F.count_if(recent.holds("record_time")).alias("recent_records"))
     points = updates.groupBy(*WINDOW_KEY, "status", cut_to_millis("update_time").alias("point_time")).agg(
         F.max("sample_count").alias("stored_count"),
         F.max_by("avg_value", "sample_count").alias("avg_value"),

@@ -23,11 +23,8 @@ def co_alert_groups(alerts: DataFrame, slot_seconds: int = 5) -> DataFrame:
     """
     starts = checkpointed(incidents(alerts).select("host", bucket_number("first_time", slot_seconds).alias("slot")))
     labels = connected_components(_links(starts)).withColumnRenamed("node", "host")
-    members = checkpointed(
-        starts.select("host").distinct().join(labels, "host", "left").select(
-            "host", F.coalesce("label", "host").alias("label")
-        )
-    )
+    labelled = starts.select("host").distinct().join(labels, "host", "left")
+    members = checkpointed(labelled.withColumn("label", F.coalesce("label", "host")))
     groups = members.groupBy("label").agg(F.min("host").alias("group_host"), F.count("*").alias("group_size"))
     return join_per_group(members, groups, ["label"]).select("host", "group_host", "group_size")
 
@@ -63,9 +60,8 @@ def _links(starts: DataFrame) -> DataFrame:
     )
     # Either two hosts share the slots between them, or two slots share hosts, which form a star.
     direct = cycles.where("top.id.is_host").select("top.id.name", "opposite.id.name")
-    stars = paths.join(cycles.where(~F.col("top.id.is_host")), ["top", "opposite"]).select(
-        "middle.id.name", "first_middle"
-    )
+    of_slots = cycles.where(~F.col("top.id.is_host"))
+    stars = paths.join(of_slots, ["top", "opposite"]).select("middle.id.name", "first_middle")
     return direct.union(stars).toDF("a", "b").distinct()
 
 

@@ -88,9 +88,8 @@ def accepted_by(closings: DataFrame, good: DataFrame, rules: Rules) -> DataFrame
     limits = closings.select(*keys, "closing_offset")
     hot = find_hot_groups(closings, keys, weight="records")
     judged = hot.join(records, limits) if hot else records.join(limits, keys)
-    return judged.where(
-        F.coalesce(F.col("record_offset") < F.col("closing_offset"), F.lit(True))
-    ).drop("closing_offset")
+    is_in_time = F.col("closing_offset").isNull() | (F.col("record_offset") < F.col("closing_offset"))
+    return judged.where(is_in_time).drop("closing_offset")
 
 
 def clocks_after(closings: DataFrame, clocks: DataFrame | None = None) -> DataFrame:

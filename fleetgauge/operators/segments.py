@@ -105,22 +105,13 @@ def level_segments(samples: DataFrame, min_minutes: int = 10, min_gain: float =
     ``min_gain``. A host's means are held as one array, which the calendar bounds: 8 MB a year.
     """
 
+    def segments_of(minutes: np.ndarray, means: np.ndarray) -> list[tuple]:
+        cuts = _binary_segments(means, min_minutes, min_gain)
+        return [(minutes[start], minutes[stop - 1], stop - start, means[start:stop].mean()) for start, stop in cuts]
+
     @F.pandas_udf("array<struct<first: bigint, last: bigint, minutes: bigint, level: double>>")
     def split(minutes: pd.Series, means: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                [
-                    {
-                        "first": times[start],
-                        "last": times[stop - 1],
-                        "minutes": stop - start,
-                        "level": values[start:stop].mean(),
-                    }
-                    for start, stop in _binary_segments(values, min_minutes, min_gain)
-                ]
-                for times, values in zip(minutes, means)
-            ]
-        )
+        return pd.Series(map(segments_of, minutes, means))
 
     history = F.sort_array(F.collect_list(F.struct("minute", "avg_value"))).alias("history")
     hosts = minute_means(samples).groupBy("host").agg(history)

@@ -18,7 +18,11 @@ def compute_once(rows: DataFrame, keep: Sequence[str], computed: Sequence[Column
     return packed.select(*keep, F.inline(F.array("_computed")))
 
 
-def use_idle_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores. Others are left as they are."""
+def use_idle_cores(rows: DataFrame, *spread_by: str, backlog: DataFrame | None = None) -> DataFrame:
+    """Spread a scan that has far fewer splits than there are cores. Others are left as they are.
+
+    A stream has no splits to count, so it's judged by its ``backlog``.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *spread_by) if 4 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = (backlog if rows.isStreaming else rows).rdd.getNumPartitions()
+    return rows.repartition(cores, *spread_by) if 4 * splits <= cores else rows

@@ -13,7 +13,6 @@ from fleetgauge.functions.clock import DAY, TimeRange
 from fleetgauge.functions.levels import BREACH, band
 from fleetgauge.functions.numbers import is_finite
 from fleetgauge.operators import changelog, fleet, panels
-from fleetgauge.operators.lateness import accepted_records
 from fleetgauge.operators.panels import CHART_SECONDS, PERIOD_SECONDS, RECENT_SECONDS, TAGS
 from fleetgauge.operators.points import select_points, to_series
 from fleetgauge.plans import inputs
@@ -87,7 +86,7 @@ def replay_dashboard(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replay the raw log into the dashboard's figures, beside the true number of samples."""
-    return changelog.replayed_figures(accepted_records(inputs.good(spark, data_dir), rules), now, rules)
+    return changelog.replayed_figures(inputs.good(spark, data_dir), now, rules)
 
 
 def host_status_board(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetgauge.operators.decoding import decode_alerts, decode_samples, good_re
 from fleetgauge.operators.samples import timed_samples
 from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.schemas import POSITION
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import read_table, stream_table
 
 # Queries never read the clock, so that they can be repeated. This is their default "now".
 AS_OF = datetime(2026, 3, 10, 0, 30, tzinfo=UTC)
@@ -26,6 +26,11 @@ def records(spark: SparkSession, data_dir: str, log: str = "raw_metrics") -> Dat
     return use_idle_cores(read_table(spark, data_dir, log), *POSITION)
 
 
+def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    backlog = read_table(spark, data_dir, "raw_metrics")
+    return use_idle_cores(stream_table(spark, data_dir, "raw_metrics"), *POSITION, backlog=backlog)
+
+
 def good(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_records(decode_samples(records(spark, data_dir)))
 

@@ -35,8 +35,7 @@ _RESTART_AT = inputs.start_of_day(inputs.AS_OF) + timedelta(seconds=30)
 def source_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the raw log from the saved or earliest position, and archive each record exactly once."""
     job = _job(spark, output)
-    records = stream_table(spark, data_dir, "raw_metrics")
-    job.start(spark, records.writeStream.format("parquet").option("path", job.folder("archive"))).awaitTermination()
+    job.append_to(stream_table(spark, data_dir, "raw_metrics"), job.folder("archive")).awaitTermination()
     return FolderLog(spark, job.folder("archive")).read()
 
 
@@ -67,9 +66,8 @@ def stream_end_to_end(
     store = PointStore(spark, job.folder("points"))
     _analyse(spark, data_dir, job, rules, store)
     windows = store.points().groupBy(bucket_start("point_time", rules.window_seconds).alias("window_start"), "host")
-    return windows.agg(
-        F.max_by(F.struct(*POINT_COLUMNS), "sample_count").alias("final")
-    ).select("window_start", "final.*")
+    final = F.max_by(F.struct(*POINT_COLUMNS), "sample_count").alias("final")
+    return windows.agg(final).select("window_start", "final.*")
 
 
 def stream_resume(
@@ -149,7 +147,7 @@ def stream_tumbling_stats(
     stats = watermarked.SeriesWindows(
         spark, _job(spark, output), rules.window_seconds, grace_seconds=rules.grace_seconds
     )
-    good = good_records(decode_samples(stream_table(spark, data_dir, "raw_metrics")))
+    good = good_records(decode_samples(inputs.raw_stream(spark, data_dir)))
     stats.start(good, time="record_time").awaitTermination()
     return stats.windows()
 
@@ -165,7 +163,7 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str, output: str | None
     """Remove the records that senders delivered more than once, into a log for the analysis job."""
     job = _job(spark, output)
     cleaned = FolderLog(spark, job.folder("records"))
-    watermarked.remove_copies(stream_table(spark, data_dir, "raw_metrics"), job, cleaned.path).awaitTermination()
+    watermarked.remove_copies(inputs.raw_stream(spark, data_dir), job, cleaned.path).awaitTermination()
     return cleaned.read().select("record_key", "record_time", "payload", "record_partition", "record_offset")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,6 @@ class DatedTable:
         self.schema = schema
         self.time = time
         self._root = CommitFolder(spark, path)
-        self._written_in_this_run: set[str] = set()
 
     def folders(self) -> dict[date, list[str]]:
         """The folders that make up each date now."""
@@ -45,13 +44,12 @@ class DatedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that later commits have replaced, which an operator can clear away."""
-        return [self._root / entry for entry in self._superseded(self._root.glob("commit-*/date=*"))]
+        return [self._root / entry for entry in self._superseded()]
 
     def clear_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote. Those of other runs stay."""
-        for entry in self._superseded(self._written_in_this_run):
-            self._root.remove(entry)
-            self._written_in_this_run.remove(entry)
+        for entry in self._superseded():
+            self._root.remove_if_own(entry)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or all. Other dates' files aren't even listed."""
@@ -71,17 +69,15 @@ class DatedTable:
         """The number of the latest replacing commit with this label, or -1."""
         return max((commit.number for commit in self._root.commits() if commit.label == _REPLACES + label), default=-1)
 
-    def _superseded(self, entries: Iterable[str]) -> list[str]:
+    def _superseded(self) -> list[str]:
+        entries = self._root.glob("commit-*/date=*")
         live = {folder for folders in self.folders().values() for folder in folders}
         return [entry for entry in entries if self._root / entry not in live]
 
     def _commit(self, rows: DataFrame, label: str, dates: Collection[date]) -> None:
         # Time order within the files lets short ranges skip most row groups.
         dated = rows.withColumn("date", utc_date(self.time)).sortWithinPartitions("date", self.time)
-        commit = self._root.next_commit(label)
-        with self._root.publishing(commit) as draft:
+        with self._root.publishing(self._root.next_commit(label)) as draft:
             dated.write.mode("append").partitionBy("date").parquet(draft.path)
             for day in dates:
                 draft.make(f"date={day}")
-            written = [f"{commit.name}/{name}" for name in draft.glob("date=*")]
-        self._written_in_this_run.update(written)

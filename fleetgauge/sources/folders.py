@@ -72,10 +72,6 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
             raise OSError(f"could not rename {self / name} to {new_name}")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry. Only for entries that the caller itself made in this run."""
-        self._files.delete(self._hadoop_path(self / name), True)
-
 
 @dataclass(frozen=True, order=True)
 class Commit:
@@ -104,6 +100,7 @@ class CommitFolder(Folder):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.spark = spark
+        self._published: set[str] = set()
 
     def commits(self) -> list[Commit]:
         return [Commit.named(name) for name in self.glob("commit-*")]
@@ -125,6 +122,13 @@ class CommitFolder(Folder):
             if self.next_commit(commit.label) != commit:
                 raise FileExistsError(f"another writer has changed {self.path}")
         except Exception:
-            self.remove(draft)
+            self._files.delete(self._hadoop_path(self / draft), True)
             raise
         self.rename(draft, commit.name)
+        self._published.add(commit.name)
+
+    def remove_if_own(self, entry: str) -> None:
+        """Remove ``COMMIT/NAME`` if this very object published that commit. Anything else stays."""
+        commit_name, _ = entry.split("/")
+        if commit_name in self._published:
+            self._files.delete(self._hadoop_path(self / entry), True)

@@ -8,7 +8,6 @@ that each batch is an ordinary plan which can split hot keys like any batch job.
 from __future__ import annotations
 
 import json
-from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -68,7 +67,6 @@ class Ledger:
         self._root = CommitFolder(spark, path)
         self._state_tables = state_tables
         self._layout = layout
-        self._written_in_this_run: deque[Commit] = deque()
 
     def has(self, batch: Batch) -> bool:
         return self._root.has(Commit(batch.number, batch.job_id).name)
@@ -97,11 +95,9 @@ class Ledger:
                 "state_files": self._state_files(draft),
             }
             draft.write_text(_MANIFEST, json.dumps(manifest))
-        self._written_in_this_run.append(commit)
-        if len(self._written_in_this_run) > STATES_KEPT:
-            superseded = self._written_in_this_run.popleft()
-            for table in self._state_tables:
-                self._root.remove(f"{superseded.name}/table={table}")
+        superseded = Commit(batch.number - STATES_KEPT, batch.job_id)
+        for table in self._state_tables:
+            self._root.remove_if_own(f"{superseded.name}/table={table}")
 
     def read(self, schema: StructType | str, *tables: str) -> DataFrame:
         """The current rows of these tables together, as of one and the same batch."""

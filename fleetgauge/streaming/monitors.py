@@ -205,6 +205,7 @@ class SustainedAlerts(Monitor):
     FINDING = "host string, fired_at timestamp, resolved_at timestamp"
     WORKING_TABLES = ("minutes",)
     RUN_MINUTES = 3
+    RUN_UP_SECONDS = (RUN_MINUTES - 1) * MINUTE
 
     def __init__(self, spark: SparkSession, job: Job, lateness_seconds: int = HOUR, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, job, lateness_seconds)
@@ -214,45 +215,39 @@ class SustainedAlerts(Monitor):
         return timed_samples(rows, CPU).select("host", self.TIME, "metric_value")
 
     def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        run_up = (self.RUN_MINUTES - 1) * MINUTE
-        end = F.col("minute_end")
-        parts = events.select(
-            "host",
-            bucket_end(self.TIME, MINUTE).alias("minute_end"),
-            F.lit(1).alias("count"),
-            F.col("metric_value").alias("sum"),
-        )
-        if previous:
-            still_needed = ~_is_past(plus_seconds(end, run_up), previous)
-            parts = parts.unionByName(previous.read("minutes").where(still_needed))
-        minutes = parts.groupBy("host", end).agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
-        minutes = entry.save("minutes", minutes)
-
-        mean, timeline = F.col("sum") / F.col("count"), Window.partitionBy("host").orderBy(F.unix_seconds(end))
-        breaching_run = F.count_if(mean > self.rules.threshold).over(timeline.rangeBetween(-run_up, 0))
-        signals = minutes.select(
-            "host",
-            end,
-            (breaching_run == self.RUN_MINUTES).alias("fires"),
-            (mean <= self.rules.warning_above).alias("calms"),
-        )
+        signals = self._signals(entry.save("minutes", self._minutes(events, previous)))
         if previous:
+            # Minutes behind the horizon are judged already. All that remains of them is who is firing.
             certain = previous.read("open").where(_is_past(F.col("fired_at"), previous))
-            signals = signals.where(~_is_past(end, previous)).union(
-                certain.select("host", "fired_at", F.lit(True), F.lit(False))
-            )
-        # Between two calm minutes, only the first reason to fire counts.
-        firings = (
-            signals.withColumn("spell", F.count_if("calms").over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
-            .groupBy("host", "spell")
-            .agg(
-                F.min(F.when(F.col("fires"), end)).alias("fired_at"),
-                F.min(F.when(F.col("calms"), end)).alias("resolved_at"),
-            )
-            .where(F.col("fired_at").isNotNull())
-        )
+            still_firing = certain.select("host", "fired_at", F.lit(True), F.lit(False)).toDF(*signals.columns)
+            signals = signals.where(~_is_past(F.col("minute_end"), previous)).union(still_firing)
         is_over = _is_past(F.col("resolved_at"), entry)
-        entry.route(firings, settled=is_over, open=~is_over)
+        entry.route(self._firings(signals), settled=is_over, open=~is_over)
+
+    def _minutes(self, events: DataFrame, previous: Entry | None) -> DataFrame:
+        """The totals of the minutes that may still change, and of those that lead up to them."""
+        end = bucket_end(self.TIME, MINUTE).alias("minute_end")
+        parts = events.select("host", end, F.lit(1).alias("count"), F.col("metric_value").alias("sum"))
+        if previous:
+            is_needed = ~_is_past(plus_seconds("minute_end", self.RUN_UP_SECONDS), previous)
+            parts = parts.unionByName(previous.read("minutes").where(is_needed))
+        return parts.groupBy("host", "minute_end").agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
+
+    def _signals(self, minutes: DataFrame) -> DataFrame:
+        """Whether each minute ``fires`` a quiet host, and whether it ``calms`` a firing one."""
+        mean = F.col("sum") / F.col("count")
+        run = Window.partitionBy("host").orderBy(F.unix_seconds("minute_end")).rangeBetween(-self.RUN_UP_SECONDS, 0)
+        fires = F.count_if(mean > self.rules.threshold).over(run) == self.RUN_MINUTES
+        calms = mean <= min(self.rules.warning_above, self.rules.threshold)
+        return minutes.select("host", "minute_end", fires.alias("fires"), calms.alias("calms"))
+
+    @staticmethod
+    def _firings(signals: DataFrame) -> DataFrame:
+        """Up to each calm minute, only the first reason to fire counts."""
+        earlier = Window.partitionBy("host").orderBy("minute_end").rowsBetween(Window.unboundedPreceding, -1)
+        spells = signals.withColumn("spell", F.count_if("calms").over(earlier)).groupBy("host", "spell")
+        fired_at, resolved_at = (F.min(F.when(F.col(signal), F.col("minute_end"))) for signal in ("fires", "calms"))
+        return spells.agg(fired_at.alias("fired_at"), resolved_at.alias("resolved_at")).dropna(subset="fired_at")
 
 
 def _horizon(entry: Entry | None) -> Column:

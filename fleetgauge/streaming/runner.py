@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetgauge.sources.folders import CommitFolder
 
+_log = logging.getLogger(__name__)
+
 # Used for a job unless the session says otherwise.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,12 +60,19 @@ class Job:
     ) -> StreamingQuery:
         """Start the job. Its position is saved after ``handle`` returns; an exception stops it."""
         job_id = self._identity(stream.sparkSession)
-        writer = stream.writeStream.outputMode(mode).foreachBatch(
-            lambda rows, number: handle(Batch(rows, number, job_id))
-        )
-        return self.start(stream.sparkSession, writer)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        def run(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
+            handle(Batch(rows, number, job_id))
+            _log.info("Batch %d of %s took %.1f seconds", number, self.path, time.monotonic() - started)
+
+        return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(run))
+
+    def append_to(self, stream: DataFrame, path: str) -> StreamingQuery:
+        """Start the job, appending each row exactly once to a Parquet folder that can be streamed in turn."""
+        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -52,9 +52,8 @@ class SeriesWindows:
         def step_of(instant: Column | str) -> Column:
             return F.unix_micros(bucket_start(instant, self.step_seconds))
 
-        timed = samples.withColumns(
-            {"event_time": _after_epoch(time), "shift": step_of(time) - step_of(_after_epoch(time))}
-        )
+        event_time = _after_epoch(time)
+        timed = samples.withColumns({"event_time": event_time, "shift": step_of(time) - step_of(event_time)})
         window = F.window("event_time", f"{self.window_seconds} seconds", f"{self.step_seconds} seconds")
         totals = (
             timed.withWatermark("event_time", f"{self.grace_seconds} seconds")
@@ -84,18 +83,21 @@ class SeriesWindows:
 def remove_copies(records: DataFrame, job: Job, path: str, memory_seconds: int | None = DAY) -> StreamingQuery:
     """Append one of each set of records with equal key, time and payload to the log in ``path``.
 
-    State holds a SHA-256 digest per record, not its payload. Records more than ``memory_seconds``
-    older than the newest of an earlier batch can't be told from copies, and are dropped as such.
-    With ``None`` every record is remembered for good.
+    State holds a SHA-256 digest per record, for ``memory_seconds`` after its arrival or, with
+    ``None``, for good. Going by arrival, no original is ever too late, whatever time it carries.
     """
     numbers = [F.unix_micros("record_time"), F.octet_length("record_key"), F.octet_length("payload")]
-    content = F.concat_ws(" ", *[F.coalesce(n.cast("string"), F.lit("null")) for n in numbers], "record_key", "payload")
-    marked = records.withColumns({"digest": F.unhex(F.sha2(content, 256)), "event_time": _after_epoch("record_time")})
+    header = [F.coalesce(number.cast("string"), F.lit("null")) for number in numbers]
+    marked = records.withColumn("digest", F.unhex(F.sha2(F.concat_ws(" ", *header, "record_key", "payload"), 256)))
     thinned = marked.mapInArrow(_first_of_each_digest, marked.schema)
-    if memory_seconds is not None:
-        thinned = thinned.withWatermark("event_time", f"{memory_seconds} seconds")
-    originals = thinned.dropDuplicates(["digest", "event_time"]).select(*RECORD_COLUMNS)
-    return job.start(records.sparkSession, originals.writeStream.format("parquet").option("path", path))
+    if memory_seconds is None:
+        originals = thinned.dropDuplicates(["digest"])
+    else:
+        stamped = thinned.withColumn("arrival", F.current_timestamp())
+        originals = stamped.withWatermark(
+            "arrival", f"{memory_seconds} seconds"
+        ).dropDuplicatesWithinWatermark(["digest"])
+    return job.append_to(originals.select(*RECORD_COLUMNS), path)
 
 
 def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

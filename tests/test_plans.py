@@ -63,6 +63,10 @@ def test_panels_push_their_range_to_the_scan_and_read_only_their_fields(plan_of,
     assert "min_value" not in scan
 
 
+def test_the_replay_reads_only_recent_records(plan_of):
+    assert "GreaterThanOrEqual(record_time" in plan_of(dashboard.replay_dashboard).split("PushedFilters")[1]
+
+
 @pytest.mark.parametrize("query", [dashboard.recent_points, dashboard.top_hosts])
 def test_rankings_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query))

@@ -299,7 +299,9 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awk
     lookalikes = [
         (5, 1, at(0), "a b", "c"), (5, 2, at(0), "a", "b c"), (5, 3, at(0), None, "a"), (5, 4, at(0), "a", None)
     ]
-    records = [(5, 0, at(-2e9), "old", ""), *awkward_tables["raw_metrics"], *lookalikes]
+    far_ahead, long_ago = (5, 0, at(2e9), "a", ""), (5, 5, at(-2e9), "a", "")
+    resent = [(6, offset, *record[2:]) for offset, record in enumerate([far_ahead, *awkward_tables["raw_metrics"][:9]])]
+    records = [far_ahead, *awkward_tables["raw_metrics"], *lookalikes, long_ago, *resent]
     for batch in (records[:1000], records[1000:]):
         feed.add(batch)
         watermarked.remove_copies(feed.stream(), job, job.folder("records")).awaitTermination()
@@ -309,7 +311,7 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awk
     assert Counter(record[2:] for record in kept) == Counter({record[2:] for record in records})
 
     again = Job(str(tmp_path / "again"))
-    watermarked.remove_copies(cleaned.stream(), again, again.folder("records")).awaitTermination()
+    watermarked.remove_copies(cleaned.stream(), again, again.folder("records"), memory_seconds=None).awaitTermination()
     assert rows_of(FolderLog(spark, again.folder("records")).read()) == kept
 
 
