@@ -16,9 +16,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What a compact payload may hold in a field. Listing the characters one by one, not as ranges,
-# lets the JVM look them up in a table.
-TEXT = rf"[{string.ascii_letters}{string.digits}_ .,:/=\-]*"
+# What a compact payload may hold in a field. Text is anything that needs no escapes; its usual
+# characters are listed one by one as well, since the JVM then looks them up in a table.
+TEXT = rf'(?>[{string.ascii_letters}{string.digits}_.\-]*[^"\\\x00-\x1f]*)'
 WHOLE_NUMBER = r"-?(?:0|[1-9]\d*)"
 NUMBER = rf"{WHOLE_NUMBER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
@@ -101,10 +101,10 @@ class PayloadReader:
     def _parts(self) -> Column:
         """The values of a compact payload and its closing brace. Other payloads give no brace."""
         members = [
-            f'"{name}":"({pattern})"' if pattern == TEXT else f'"{name}":({pattern})'
+            f'"{name}": ?"({pattern})"' if pattern == TEXT else f'"{name}": ?({pattern})'
             for name, pattern in self.layout.fields.items()
         ]
-        compact = r"\{" + ",".join(members) + rf"(?:{self.layout.usual_tail})?(\}})\z"
+        compact = r"\{" + ", ?".join(members) + rf"(?:{self.layout.usual_tail})?(\}})\z"
         groups = '"'.join(f"${group}" for group in range(1, len(members) + 2))
         return F.split(F.regexp_replace("payload", rf"\A(?:{compact}|(?s:.+))", groups), '"')
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ ALERT_TYPE = "THRESHOLD_BREACH"
 
 # The fields of each message, in the order in which they are sent.
 SAMPLE_LAYOUT = JsonLayout(
-    {"host": TEXT, "metric_name": TEXT, "value": NUMBER, "timestamp": WHOLE_NUMBER}, usual_tail=',"valid":true'
+    {"host": TEXT, "metric_name": TEXT, "value": NUMBER, "timestamp": WHOLE_NUMBER}, usual_tail=', ?"valid": ?true'
 )
 SUMMARY_LAYOUT = JsonLayout(
     {"host": TEXT, "metric": TEXT, "avg": NUMBER, "min": NUMBER, "max": NUMBER, "count": WHOLE_NUMBER, "status": TEXT}
@@ -31,6 +33,8 @@ def sample_payload() -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"})
 
 
+# A stream asks for these two in every batch, and they are slow to build.
+@cache
 def summary_payload() -> Column:
     """A window's totals and status as summary JSON, with two decimals."""
     return _json_object(
@@ -44,6 +48,7 @@ def summary_payload() -> Column:
     )
 
 
+@cache
 def alert_payload() -> Column:
     """An alert row as alert JSON, with two decimals."""
     return _json_object(

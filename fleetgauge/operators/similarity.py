@@ -135,6 +135,7 @@ def _tiled(filed: DataFrame) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("host"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
+    # One row per landmark, so at most MAX_LANDMARKS rows are broadcast.
     sizes = entries.groupBy("landmark").agg(
         parts(is_target).alias("target_parts"), parts(~is_target).alias("query_parts")
     )

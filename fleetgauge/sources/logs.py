@@ -11,6 +11,7 @@ from fleetgauge import schemas
 from fleetgauge.sources.folders import CommitFolder, Folder, empty_frame
 from fleetgauge.sources.tables import stream_parquet
 
+KAFKA_FORMAT = "kafka"
 KAFKA_PREFIX = "kafka:"
 
 _OFFSETS_PER_COMMIT = 2**32
@@ -63,11 +64,11 @@ class KafkaLog:
     records_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return from_kafka_rows(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return _from_kafka_rows(self.spark.read.format(KAFKA_FORMAT).options(**self._read_options()).load())
 
     def stream(self) -> DataFrame:
         """Follow the topic from the reading job's saved position, or else from its first record."""
-        return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+        return _from_kafka_rows(self.spark.readStream.format(KAFKA_FORMAT).options(**self._read_options()).load())
 
     def append(self, messages: DataFrame, label: str, order: str | None = None) -> None:
         """Send rows of ``record_key``, ``record_time`` and ``payload``, at least once.
@@ -75,10 +76,10 @@ class KafkaLog:
         The broker numbers and stamps the records. ``label`` and the value of ``order`` travel as
         headers, from which readers can tell a replayed batch and the order of sending.
         """
-        writer = to_kafka_rows(messages, label, order).write.format("kafka")
+        writer = _to_kafka_rows(messages, label, order).write.format(KAFKA_FORMAT).mode("append")
         writer.options(topic=self.topic, **{"kafka.bootstrap.servers": self.bootstrap_servers}).save()
 
-    def read_options(self) -> dict[str, str]:
+    def _read_options(self) -> dict[str, str]:
         limit = {"maxOffsetsPerTrigger": str(self.records_per_batch)} if self.records_per_batch else {}
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -101,7 +102,7 @@ def open_log(
     return FolderLog(spark, location)
 
 
-def to_kafka_rows(messages: DataFrame, label: str, order: str | None = None) -> DataFrame:
+def _to_kafka_rows(messages: DataFrame, label: str, order: str | None = None) -> DataFrame:
     """Rows for Spark's Kafka writer, which can't set a record's time: that goes in a header."""
     headers = {"record_time": F.unix_micros("record_time"), "batch": F.lit(label)}
     if order:
@@ -115,7 +116,7 @@ def to_kafka_rows(messages: DataFrame, label: str, order: str | None = None) ->
     )
 
 
-def from_kafka_rows(rows: DataFrame) -> DataFrame:
+def _from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Records from the rows of Spark's Kafka reader. A time header outranks the broker's stamp."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "record_time"), 0)["value"]
     return rows.select(

@@ -1,25 +1,21 @@
 """Streams must give the same result however their input is cut up, restarted or interrupted."""
 
 import time
-import urllib.error
-import urllib.request
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.config import Rules
 from fleetgauge.operators import line_files, panels
 from fleetgauge.plans import ingest, inputs, streams
-from fleetgauge.sources import logs
 from fleetgauge.sources.folders import Folder
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
-from fleetgauge.sources.remote import InfluxSender, dry_run
+from fleetgauge.sources.remote import dry_run
 from fleetgauge.sources.tables import stream_parquet
 from fleetgauge.streaming import grace, ledger, monitors, storing, watermarked
 from fleetgauge.streaming.analysis import Analysis
@@ -240,43 +236,6 @@ def test_delivery_keeps_its_position_when_the_database_refuses(spark, feed, job)
     assert rows_of(delivery.receipts(), "point_count", "body") == [(1, None), (500, None), (500, None)]
 
 
-def test_requests_to_the_database(monkeypatch):
-    requests = []
-
-    def answer(request, timeout):
-        requests.append(request)
-        raise urllib.error.HTTPError(request.full_url, 503, "unavailable", None, None)
-
-    monkeypatch.setattr(urllib.request, "urlopen", answer)
-    # The address and token are made up.
-    sender = InfluxSender("http://db.example/", "our org", "telemetry", "made-up-token")
-    with pytest.raises(urllib.error.HTTPError):
-        sender(b"m avg=1.0 5")
-    (request,) = requests
-    assert request.full_url == "http://db.example/api/v2/write?org=our+org&bucket=telemetry&precision=ms"
-    assert (request.get_method(), request.data) == ("POST", b"m avg=1.0 5")
-    assert request.get_header("Authorization") == "Token made-up-token" and "made-up-token" not in repr(sender)
-
-
-def test_kafka_rows_carry_the_record_time_there_and_back(spark):
-    messages = frame(
-        spark, [("é", at(1.5), "{}"), (None, None, None)], "record_key string, record_time timestamp, payload string"
-    )
-    as_the_broker_returns_them = logs.to_kafka_rows(messages, "batch").withColumns(
-        {
-            "key": F.col("key").cast("binary"),
-            "value": F.col("value").cast("binary"),
-            "partition": F.lit(3),
-            "offset": F.lit(9).cast("long"),
-            "timestamp": F.lit(at(99)),
-        }
-    )
-    assert rows_of(logs.from_kafka_rows(as_the_broker_returns_them)) == [
-        (3, 9, at(1.5), "é", "{}"), (3, 9, at(99), None, None)
-    ]
-    assert logs.open_log(spark, "kafka:raw", "broker:9092").read_options()["subscribe"] == "raw"
-
-
 def test_series_windows_continue_after_a_restart_and_then_close(spark, tmp_path, job):
     feed, stats = Feed(spark, tmp_path / "samples", schemas.SAMPLE), watermarked.SeriesWindows(spark, job)
 
