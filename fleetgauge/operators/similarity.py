@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, TimeRange
@@ -81,7 +81,8 @@ def similar_hosts(curves: DataFrame, neighbours: int = 5, min_similarity: float
     return _closest(tiles.applyInPandas(search_tile, "host string, neighbour string, similarity double"), neighbours)
 
 
-def _sample(curves: DataFrame, size: int, seed: int) -> list:
+def _sample(curves: DataFrame, size: int, seed: int) -> list[Row]:
+    """A bounded, repeatable choice of curves. It only steers the search, in which every host takes part."""
     return curves.orderBy(F.xxhash64(F.lit(seed), "host"), "host").limit(size).collect()
 
 

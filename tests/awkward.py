@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from fleetgauge.sources.tables import TABLE_SCHEMAS
-from tests.support import arrow_table, at
+from tests.support import arrow_table, at, sample_rows
 
 HOSTS = ["a", "A", "a ", 'q"\\', "b,c=d e", "节点-🖥", "～", "tab\there"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf]
@@ -40,6 +40,20 @@ def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def write_cpu_samples(folder: Path, readings, **other_tables: list[tuple]) -> str:
+    """A folder with these (host, seconds, value) readings, among samples that must all be ignored."""
+    samples = sample_rows(readings)
+    _, host, name, _, time = samples[0]
+    unusable = [
+        *[(host, name, value, time) for value in ODD_VALUES],
+        *[(blank, name, 999.0, time) for blank in (None, "", " \t")],
+        *[(host, other_name, 999.0, time) for other_name in (None, "CPU_Usage", "cpu_usage ")],
+        (host, name, 999.0, None),
+    ]
+    samples += [(number, *sample) for number, sample in enumerate(unusable, start=len(samples))]
+    return write_folder(folder, {"metric_samples": samples, **other_tables})
+
+
 class AwkwardTables:
     def __init__(self, seed: int):
         self.random = random.Random(seed)

@@ -53,12 +53,14 @@ def raw_records(readings, key="a", partition=0, first_offset=0) -> list[tuple]:
     return [(partition, offset, at(seconds), key, payload(value, key)) for offset, (seconds, value) in numbered]
 
 
-def samples_of(spark, readings, metric_name="cpu_usage") -> DataFrame:
+def sample_rows(readings, metric_name="cpu_usage") -> list[tuple]:
     """Samples for (host, seconds, value) triples, which arrive in the given order."""
-    rows = [
-        (number, host, metric_name, float(value), at(seconds)) for number, (host, seconds, value) in enumerate(readings)
-    ]
-    return frame(spark, rows, schemas.SAMPLE)
+    numbered = enumerate(readings)
+    return [(number, host, metric_name, float(value), at(seconds)) for number, (host, seconds, value) in numbered]
+
+
+def samples_of(spark, readings, metric_name="cpu_usage") -> DataFrame:
+    return frame(spark, sample_rows(readings, metric_name), schemas.SAMPLE)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

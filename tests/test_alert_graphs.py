@@ -3,17 +3,20 @@ from collections import defaultdict
 from itertools import combinations
 
 from fleetgauge.operators import co_alerts
-from fleetgauge.operators.root_cause import rank_origins
-from fleetgauge.plans.alerts import alert_storms, root_cause_ranking
-from tests.support import at, frame, rows_of, samples_of
+from fleetgauge.plans.alerts import alert_storms, co_alert_groups, root_cause_ranking
+from tests.awkward import write_cpu_samples, write_folder
+from tests.support import at, frame, rows_of
 
 
-def alerts_at(spark, times):
-    rows = [(host, at(seconds), 90.0, "WARNING") for host, seconds in times]
-    return frame(spark, rows, "host string, alert_time timestamp, avg_value double, severity string")
+def alert_log(times) -> list[tuple]:
+    """Alerts for (host, seconds) pairs, and some made-up records that aren't alerts."""
+    alert = '{"type":"THRESHOLD_BREACH","avg":90}'
+    others = [(at(-60), None, alert), (at(-60), "broken", alert[:-1]), (at(-60), "broken", None)]
+    records = [(at(seconds), host, alert) for host, seconds in times] + others
+    return [(0, offset, *record) for offset, record in enumerate(records)]
 
 
-def test_groups_equal_those_from_comparing_every_two_hosts(spark, small_limits):
+def test_groups_equal_those_from_comparing_every_two_hosts(spark, tmp_path, small_limits):
     chance = random.Random(1)
     slots = {f"host-{number:03}": set(chance.sample(range(60), chance.randint(1, 3))) for number in range(150)}
     for host in chance.sample(sorted(slots), 50):
@@ -29,7 +32,7 @@ def test_groups_equal_those_from_comparing_every_two_hosts(spark, small_limits):
 
     # Each incident has a resent first alert and a later one, neither of which starts another.
     times = [(host, 600 * slot + delay) for host in slots for slot in slots[host] for delay in (1, 1, 200)]
-    result = co_alerts.co_alert_groups(alerts_at(spark, times))
+    result = co_alert_groups(spark, write_folder(tmp_path, {"metric_alerts": alert_log(times)}))
     assert rows_of(result) == sorted((host, min(group), len(group)) for host, group in groups.items())
 
 
@@ -44,7 +47,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, session_option):
     assert sorted(components.values()) == [["chain"] * 501, ["pair"] * 2, ["star"] * 301]
 
 
-def test_the_host_whose_load_and_alert_came_first_ranks_first_in_each_storm(spark):
+def test_the_host_whose_load_and_alert_came_first_ranks_first_in_each_storm(spark, tmp_path):
     chance = random.Random(2)
     hosts = [f"host-{number:02}" for number in range(30)]
     origins = {0: "host-17", 7200: "host-04"}
@@ -57,7 +60,7 @@ def test_the_host_whose_load_and_alert_came_first_ranks_first_in_each_storm(spar
             readings += [(host, second, 95 if second >= onset - 5 else 30) for host, onset in onsets.items()]
             readings.append(("always busy", second, 86))
 
-    ranking = rank_origins(alerts_at(spark, times * 2), samples_of(spark, readings))
+    ranking = root_cause_ranking(spark, write_cpu_samples(tmp_path, readings, metric_alerts=alert_log(times * 2)))
     assert rows_of(ranking.where("host_rank = 1"), "storm_start", "storm_hosts", "host") == [
         (at(start), 32, origin) for start, origin in origins.items()
     ]

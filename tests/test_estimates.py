@@ -7,27 +7,22 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from fleetgauge import schemas
-from fleetgauge.functions.clock import TimeRange
-from fleetgauge.operators import similarity, sketches
-from fleetgauge.operators.samples import timed_samples
-from fleetgauge.plans import inputs
-from fleetgauge.plans.sketches import approx_similar_hosts
-from tests.support import at, frame, rows_of, samples_of
+from fleetgauge.operators import similarity
+from fleetgauge.plans import inputs, sketches
+from tests.awkward import write_cpu_samples, write_folder
+from tests.support import at, rows_of, sample_rows
 
 
-def test_percentiles_from_merged_sketches_are_within_half_a_percent_of_rank(spark, awkward_tables):
+def test_percentiles_from_stored_sketches_are_within_half_a_percent_of_rank(spark, tmp_path, awkward_tables):
     chance = np.random.default_rng(1)
-    many = samples_of(spark, zip(["a"] * 150_000, chance.uniform(0, 1800, 150_000), chance.lognormal(0, 2, 150_000)))
-    samples = timed_samples(many.union(frame(spark, awkward_tables["metric_samples"], schemas.SAMPLE)))
+    many = sample_rows(zip(["a"] * 150_000, chance.uniform(0, 1800, 150_000), chance.lognormal(0, 2, 150_000)))
+    data_dir = write_folder(tmp_path, {"metric_samples": many + awkward_tables["metric_samples"]})
     periods = defaultdict(list)
-    for name, time, value in zip(
-        *samples.select("metric_name", "sample_time", "metric_value").toArrow().to_pydict().values()
-    ):
+    for name, time, value in rows_of(inputs.samples(spark, data_dir), "metric_name", "sample_time", "metric_value"):
         for span in (600, 3600):
             periods[name, span, time.timestamp() // span * span].append(value)
 
-    result = rows_of(sketches.quantiles_from(sketches.quantile_sketches(samples)))
+    result = rows_of(sketches.approx_fleet_percentiles(spark, data_dir))
     assert len(result) == len(periods)
     for name, span, start, count, *estimates in result:
         values = sorted(periods[name, span, start.timestamp()])
@@ -37,7 +32,7 @@ def test_percentiles_from_merged_sketches_are_within_half_a_percent_of_rank(spar
             assert values[max(low, 1) - 1] <= estimate <= values[min(high, count) - 1]
 
 
-def test_cardinalities_are_within_five_percent(spark, awkward_tables):
+def test_cardinalities_are_within_five_percent(spark, tmp_path, awkward_tables):
     growing = [
         ("m", f"host-{number}", "NORMAL", at(0) + timedelta(days=day), 1.0, None, 1.0, None)
         for day in range(3)
@@ -51,7 +46,7 @@ def test_cardinalities_are_within_five_percent(spark, awkward_tables):
         }
         days[measurement, time.date()].append((host, series))
 
-    result = rows_of(sketches.series_cardinality(frame(spark, points, schemas.POINT)))
+    result = rows_of(sketches.approx_series_cardinality(spark, write_folder(tmp_path, {"server_points": points})))
     assert [row[:2] for row in result] == sorted(days)
     so_far = defaultdict(set)
     for measurement, day, count, *estimates in result:
@@ -85,7 +80,7 @@ def assert_finds_true_neighbours(result, means: dict[str, np.ndarray]) -> None:
 
 
 @pytest.mark.parametrize("fleet", ["families and copies", "a few barely similar pairs"])
-def test_similar_hosts_against_a_full_comparison(spark, monkeypatch, fleet):
+def test_similar_hosts_against_a_full_comparison(spark, tmp_path, monkeypatch, fleet):
     monkeypatch.setattr(similarity, "TILE_CURVES", 64 if fleet == "families and copies" else 2048)
     chance = np.random.default_rng(2)
     if fleet == "families and copies":
@@ -97,12 +92,13 @@ def test_similar_hosts_against_a_full_comparison(spark, monkeypatch, fleet):
         loads[:60] = loads[60:120] + chance.normal(0, 0.65, (60, 120))
     means = {f"host-{number}": row for number, row in enumerate(loads)}
     readings = [(host, 60 * minute, value) for host, row in means.items() for minute, value in enumerate(row)]
-    curves = similarity.load_curves(timed_samples(samples_of(spark, readings)), TimeRange(at(0), at(7200)))
-    assert_finds_true_neighbours(similarity.similar_hosts(curves), means)
+    result = sketches.approx_similar_hosts(spark, write_cpu_samples(tmp_path, readings), now=at(7200))
+    assert_finds_true_neighbours(result, means)
 
 
 def test_similar_hosts_in_the_telemetry(spark, large_data_dir):
     samples = inputs.cpu_samples(spark, large_data_dir).toArrow().to_pandas()
     samples["minute"] = (samples["sample_time"] - inputs.AS_OF) // timedelta(minutes=1)
     means = samples.groupby(["host", "minute"])["metric_value"].mean().unstack().reindex(columns=range(-120, 0))
-    assert_finds_true_neighbours(approx_similar_hosts(spark, large_data_dir), dict(zip(means.index, means.to_numpy())))
+    result = sketches.approx_similar_hosts(spark, large_data_dir)
+    assert_finds_true_neighbours(result, dict(zip(means.index, means.to_numpy())))

@@ -6,9 +6,9 @@ from statistics import fmean, mean, pstdev
 
 import pytest
 
-from fleetgauge.models.baselines import clipped_baselines
-from fleetgauge.operators import segments, series
-from tests.support import assert_same_rows, at, rows_of, samples_of
+from fleetgauge.plans import models, series
+from tests.awkward import write_cpu_samples
+from tests.support import assert_same_rows, at, rows_of
 
 
 @pytest.fixture(params=["ordinary hosts", "hot hosts"])
@@ -27,7 +27,7 @@ def fewest_segments(values: list[float]) -> int:
     return count
 
 
-def test_compression_covers_every_sample_with_hardly_more_than_the_fewest_segments(spark, either_size, session_option):
+def test_compression_covers_every_sample_with_nearly_the_fewest_segments(spark, tmp_path, either_size, session_option):
     session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 333)
     chance, steps = random.Random(1), range(2000)
     histories = {
@@ -43,9 +43,12 @@ def test_compression_covers_every_sample_with_hardly_more_than_the_fewest_segmen
     chance.shuffle(readings)
     superseded = [("flat", 7, 1000.0)]
 
+    archive = str(tmp_path / "archive")
+    series.series_compression(spark, write_cpu_samples(tmp_path, superseded + readings), output=archive)
     found = defaultdict(list)
-    for host, *segment in rows_of(segments.compress(samples_of(spark, superseded + readings))):
+    for host, *segment in rows_of(spark.read.parquet(archive)):
         found[host].append(segment)
+    assert set(found) == set(histories)
     for host, values in histories.items():
         start = 0
         for first, last, count, level in found[host]:
@@ -68,7 +71,7 @@ def split_by_hand(means: list[tuple[int, Fraction]]) -> list[list]:
     return split_by_hand(means[:best]) + split_by_hand(means[best:])
 
 
-def test_level_shifts_equal_an_exact_search(spark):
+def test_level_shifts_equal_an_exact_search(spark, tmp_path):
     chance = random.Random(2)
     histories = {
         "two shifts": [level + chance.randint(-8, 8) for level in [20] * 25 + [70] * 14 + [40] * 30],
@@ -83,10 +86,10 @@ def test_level_shifts_equal_an_exact_search(spark):
         for host, values in histories.items()
         for part in split_by_hand(list(enumerate(map(Fraction, values))))
     ]
-    assert_same_rows(rows_of(segments.level_segments(samples_of(spark, readings * 2))), expected)
+    assert_same_rows(rows_of(series.level_shifts(spark, write_cpu_samples(tmp_path, readings * 2))), expected)
 
 
-def test_clipped_baselines_equal_clipping_by_hand(spark, either_size):
+def test_clipped_baselines_equal_clipping_by_hand(spark, tmp_path, either_size):
     chance = random.Random(3)
     histories = {
         "spiky": [chance.gauss(40, 3) for _ in range(300)] + [70, 120, 500, 5000, -900],
@@ -103,10 +106,10 @@ def test_clipped_baselines_equal_clipping_by_hand(spark, either_size):
             (host, len(values), len(kept), passes, fmean(kept), pstdev(kept), fmean(kept) + 3 * pstdev(kept))
         )
     readings = [(host, 0, value) for host, values in histories.items() for value in values]
-    assert_same_rows(rows_of(clipped_baselines(samples_of(spark, readings))), expected)
+    assert_same_rows(rows_of(models.clipped_baselines(spark, write_cpu_samples(tmp_path, readings))), expected)
 
 
-def test_smoothing_remembers_across_any_gap(spark):
+def test_smoothing_remembers_across_any_gap(spark, tmp_path):
     chance = random.Random(4)
     seconds = sorted({chance.randrange(400_000) for _ in range(600)} | {-(10**9), 10**9})
     values = [1e200 if place == 40 else chance.uniform(-50, 100) for place in range(len(seconds))]
@@ -115,7 +118,7 @@ def test_smoothing_remembers_across_any_gap(spark):
         weight = math.exp((before - now) / 300)
         smoothed.append(weight * smoothed[-1] + (1 - weight) * value)
     readings = [("a", *reading) for reading in zip(seconds, values)] + [("stuck", second, 0.1) for second in seconds]
-    result = series.smooth(samples_of(spark, readings))
+    result = series.smoothed_load(spark, write_cpu_samples(tmp_path, readings))
     assert_same_rows(
         rows_of(result.where("host = 'a'"), "sample_time", "smoothed_value"), list(zip(map(at, seconds), smoothed))
     )

@@ -223,6 +223,12 @@ def test_delivery_sends_every_point_in_small_requests(spark, data_dir):
     )
 
 
+def test_delivery_sends_what_the_store_job_stores(spark, awkward_dir):
+    bodies = rows_of(streams.remote_store_delivery(spark, awkward_dir), "body")
+    stored = line_files.to_lines(streams.stream_store_points(spark, awkward_dir))
+    assert sorted((line,) for (body,) in bodies for line in body.split("\n")) == rows_of(stored, "line_text")
+
+
 def test_delivery_keeps_its_position_when_the_database_refuses(spark, feed, job):
     def refuse(body: bytes) -> None:
         raise ConnectionError("made-up outage")
@@ -274,6 +280,12 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awk
     assert rows_of(FolderLog(spark, again.folder("records")).read()) == kept
 
 
+def test_a_backlog_keeps_one_of_each_set_of_copies(spark, awkward_dir, awkward_tables):
+    kept = rows_of(streams.stream_dedupe_records(spark, awkward_dir), *schemas.RECORD_COLUMNS)
+    assert set(kept) <= set(awkward_tables["raw_metrics"])
+    assert Counter(record[2:] for record in kept) == Counter({record[2:] for record in awkward_tables["raw_metrics"]})
+
+
 def assert_settles(monitor, query, data_dir) -> None:
     assert_matches_sql(monitor.findings(), query, data_dir)
     assert monitor.late_events().isEmpty()
