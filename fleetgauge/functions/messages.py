@@ -11,7 +11,10 @@ from fleetgauge.functions.json_fields import NUMBER, TEXT, WHOLE_NUMBER, JsonLay
 from fleetgauge.functions.numbers import fixed_text
 from fleetgauge.functions.text import matches
 
+# The alert's type, and the wording of log lines and labels. Readers match on all three.
 ALERT_TYPE = "THRESHOLD_BREACH"
+ALARM_FORMAT = "ALARM: Host %s breached threshold. Avg CPU: %s%%"
+LABEL_FORMAT = "[%s] %s: %s"
 
 # The fields of each message, in the order in which they are sent.
 SAMPLE_LAYOUT = JsonLayout(
@@ -62,11 +65,11 @@ def alert_payload() -> Column:
 
 
 def alarm_text(host: Column, average: Column) -> Column:
-    return F.format_string("ALARM: Host %s breached threshold. Avg CPU: %s%%", host, fixed_text(average, 2))
+    return F.format_string(ALARM_FORMAT, host, fixed_text(average, 2))
 
 
 def sample_label(host: Column, metric_name: Column, value: Column) -> Column:
-    return F.format_string("[%s] %s: %s", host, metric_name, fixed_text(value, 2))
+    return F.format_string(LABEL_FORMAT, host, metric_name, fixed_text(value, 2))
 
 
 def percent_text(value: Column) -> Column:

@@ -13,7 +13,7 @@ from fleetgauge.models.profiles import HOURS, hourly_totals
 
 # An hour's forecast also listens to the hours next to it, and to the host's overall mean, which
 # counts for this many points.
-NEIGHBOUR_WEIGHT = 0.15
+NEIGHBOUR_WEIGHT = 0.5
 PRIOR_POINTS = 0.5
 
 

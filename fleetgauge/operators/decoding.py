@@ -57,8 +57,12 @@ def good_records(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_records(decoded: DataFrame, *more_columns: str) -> DataFrame:
-    """The decoded records that have a ``reason``, with their position and whole payload."""
-    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason", *more_columns)
+    """The decoded records that have a ``reason``, with their position and whole payload.
+
+    They are few and scattered, so they are gathered to avoid a tiny file for every input split.
+    """
+    rejected = decoded.where(F.col("reason").isNotNull())
+    return rejected.select(*RECORD_COLUMNS, "reason", *more_columns).hint("rebalance")
 
 
 def decode_points(records: DataFrame) -> DataFrame:

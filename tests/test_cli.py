@@ -1,5 +1,7 @@
 import os
+import re
 import signal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from fleetgauge import schemas
 from fleetgauge.cli import build_parser, main, run_until_stopped
 from fleetgauge.config import Rules, Settings
+from fleetgauge.plans.catalog import all_queries
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.tables import stream_table
@@ -95,6 +98,11 @@ def test_a_query_prints_its_first_rows(spark, data_dir, capsys):
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_query():
+    listed = re.findall(r"^\| \[?`(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())
+
+
 def test_a_signal_lets_the_running_batch_finish(spark, data_dir, tmp_path):
     def handle(batch):
         os.kill(os.getpid(), signal.SIGTERM)
