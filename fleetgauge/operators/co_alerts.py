@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import bucket_number
 from fleetgauge.operators.alerts import incidents
-from fleetgauge.operators.skew import join_per_group
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.operators.skew import find_hot_groups, join_per_group
+from fleetgauge.sources.workspace import checkpointed, staged
 
 
 def co_alert_groups(alerts: DataFrame, slot_seconds: int = 5) -> DataFrame:
@@ -36,33 +36,37 @@ def _links(starts: DataFrame) -> DataFrame:
     found only from its busiest node, by two steps through quieter ones (Chiba and Nishizeki, 1985).
     So neither the hosts of a fleet-wide storm nor the slots of a chronic host are ever paired up.
     """
-    host = F.struct(F.lit(True).alias("is_host"), F.col("host").alias("name"))
-    slot = F.struct(F.lit(False).alias("is_host"), F.col("slot").cast("string").alias("name"))
-    per_host = starts.groupBy("host").agg(F.count("*").alias("host_degree"))
-    per_slot = starts.groupBy("slot").agg(F.count("*").alias("slot_degree"))
-    ranked = (
-        join_per_group(starts, per_slot.where(F.col("slot_degree") > 1), ["slot"])
-        .join(per_host.where(F.col("host_degree") > 1), "host")
-        .select(
-            F.struct(F.col("host_degree").alias("degree"), host.alias("id")).alias("one"),
-            F.struct(F.col("slot_degree").alias("degree"), slot.alias("id")).alias("other"),
-        )
-    )
-    edges = checkpointed(ranked)
-    first_steps = edges.select(F.greatest("one", "other").alias("top"), F.least("one", "other").alias("middle"))
-    second_steps = _both_ways(edges, "one", "other").toDF("middle", "opposite")
-    paths = first_steps.join(second_steps, "middle").where(F.col("opposite") < F.col("top"))
-
-    cycles = (
-        paths.groupBy("top", "opposite")
-        .agg(F.count("*").alias("middles"), F.min("middle.id.name").alias("first_middle"))
-        .where(F.col("middles") > 1)
-    )
+
+    def with_degree(rows: DataFrame, kind: str) -> DataFrame:
+        degrees = starts.groupBy(kind).agg(F.count("*").alias(f"{kind}_degree"))
+        return join_per_group(rows, degrees.where(F.col(f"{kind}_degree") > 1), [kind])
+
+    host, slot = (_node(kind, F.col(f"{kind}_degree")) for kind in ("host", "slot"))
+    ranked = with_degree(with_degree(starts, "slot"), "host")
+    first_steps = checkpointed(ranked.select(F.greatest(host, slot).alias("top"), F.least(host, slot).alias("middle")))
+    second_steps = _both_ways(first_steps, "top", "middle").toDF("middle", "opposite")
+    # A hot middle has few first steps, as each comes from a still busier node.
+    paths = join_per_group(second_steps, first_steps, ["middle"]).where(F.col("opposite") < F.col("top"))
+
+    ends = ["top", "opposite"]
+    counted = paths.groupBy(*ends).agg(F.count("*").alias("middles"), F.min("middle").alias("first_middle"))
+    cycles = checkpointed(counted.where(F.col("middles") > 1))
     # Either two hosts share the slots between them, or two slots share hosts, which form a star.
-    direct = cycles.where("top.id.is_host").select("top.id.name", "opposite.id.name")
-    of_slots = cycles.where(~F.col("top.id.is_host"))
-    stars = paths.join(of_slots, ["top", "opposite"]).select("middle.id.name", "first_middle")
-    return direct.union(stars).toDF("a", "b").distinct()
+    joins_hosts = _node_part("top", 1) == "host"
+    of_slots = cycles.where(~joins_hosts)
+    hot = find_hot_groups(of_slots, ends, weight="middles")
+    stars = hot.join(paths, of_slots) if hot else paths.join(of_slots, ends)
+    links = cycles.where(joins_hosts).select(*ends).union(stars.select("middle", "first_middle"))
+    return links.select(_node_part("top", 2).alias("a"), _node_part("opposite", 2).alias("b")).distinct()
+
+
+def _node(kind: str, degree: Column) -> Column:
+    """A host or slot as ``degree:kind:name``, so that busier nodes sort later."""
+    return F.concat_ws(":", F.lpad(degree.cast("string"), 13, "0"), F.lit(kind), F.col(kind).cast("string"))
+
+
+def _node_part(node: str, place: int) -> Column:
+    return F.split(node, ":", 3)[place]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,24 +77,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020). Before each shuffle, whatever is connected within a batch of
     edges is already turned into a star.
     """
-    labels = edges.toDF("node", "label").limit(0)
     merges = []
     for seed in count():
         placed = edges.where(F.col("a") != F.col("b")).withColumns({f"{end}_place": _place(seed, end) for end in "ab"})
-        edges = checkpointed(_both_ways(placed.mapInPandas(_local_stars, edges.schema), "a", "b").distinct())
+        # Unlike a checkpoint, a table also resets Spark's size estimate, which each join multiplies.
+        edges = staged(_both_ways(placed.mapInPandas(_local_stars, edges.schema), "a", "b").distinct(), "edges")
         if edges.isEmpty():
             break
         ends = [F.struct(_place(seed, end).alias("place"), F.col(end).alias("node")) for end in "ab"]
         merge = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least(*ends))["node"].alias("label"))
         merges.append(merge)
-        for end in "ab":
-            edges = edges.join(merge.toDF(end, "label"), end).withColumn(end, F.col("label")).select("a", "b")
+        edges = _relabelled(edges, merge)
+
+    labels = merges.pop() if merges else edges.toDF("node", "label")
     for merge in reversed(merges):
-        later = labels.toDF("label", "final")
-        labels = merge.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+        continued = join_per_group(merge, labels.toDF("label", "final"), ["label"], "left")
+        labels = continued.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 
 
+def _relabelled(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """Replace both ends by their labels. Edges go both ways, so the same nodes are hot at either end."""
+    hot = find_hot_groups(edges.withColumnRenamed("a", "node"), ["node"])
+    for end in "ab":
+        by_end = edges.withColumnRenamed(end, "node")
+        labelled = hot.join(by_end, merge) if hot else by_end.join(merge, "node")
+        edges = labelled.withColumnRenamed("label", end).select("a", "b")
+    return edges
+
+
 def _place(seed: int, node: str) -> Column:
     return F.xxhash64(F.lit(seed), node)
 

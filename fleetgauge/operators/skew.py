@@ -65,7 +65,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = N
 
 
 def join_per_group(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading hot keys over many tasks."""
+    """Join ``rows`` to a table with one row, or few, per key, spreading hot keys over many tasks."""
     hot = find_hot_groups(rows, keys)
     return hot.join(rows, table, how) if hot else rows.join(table, list(keys), how)
 

@@ -36,7 +36,7 @@ def test_groups_equal_those_from_comparing_every_two_hosts(spark, tmp_path, smal
     assert rows_of(result) == sorted((host, min(group), len(group)) for host, group in groups.items())
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, session_option):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, session_option, small_limits):
     session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     chain = [(f"chain-{number}", f"chain-{number + 1}") for number in range(500)]
     star = [("star-hub", f"star-{number}") for number in range(300)]
