@@ -6,14 +6,16 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.folding import key_changes, merge_in_order
 from fleetgauge.operators.samples import latest_per_instant, minute_means, minute_start
 from fleetgauge.operators.skew import find_hot_groups
 
-# A block of a hot host that needs more segments than this is cut on its own, which costs at most
+# Only a block with more samples than this is worth the fixed cost of merging it beforehand.
+DENSE_BLOCK_SAMPLES = 1_000
+# A dense block that needs more segments than this is cut on its own, which costs at most
 # one segment more than the best cut: under 2 percent.
 _STANDALONE_SEGMENTS = 64
 _MAIN_PART = "main"
@@ -23,7 +25,7 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
     """As few constant segments per host as stay within ``max_error`` of every sample.
 
     Extending each segment for as long as possible gives the fewest. That walk works on *pieces*,
-    which are samples or runs of them. Hot hosts' samples are first merged into pieces in parallel.
+    which are samples or runs of them. If a host is hot, dense blocks are first merged in parallel.
     """
     # Two decimal readings that are exactly this far apart may be a hair further as doubles.
     width = 2 * max_error + 1e-9
@@ -44,10 +46,12 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
         return _merge_block(block, width)
 
     pieces = singles.drop("block")
-    if hot := find_hot_groups(samples, ["host"]):
-        of_hot_hosts, of_others = hot.split(singles)
-        merged = of_hot_hosts.groupBy("host", "block").applyInPandas(merge_block, pieces.schema)
-        pieces = of_others.drop("block").unionByName(merged)
+    if find_hot_groups(samples, ["host"]):
+        is_dense = F.count("*").over(Window.partitionBy("host", "block")) > DENSE_BLOCK_SAMPLES
+        sized = singles.withColumn("is_dense", is_dense)
+        dense = sized.where("is_dense").drop("is_dense").groupBy("host", "block")
+        sparse = sized.where(~F.col("is_dense")).select(*pieces.columns)
+        pieces = sparse.unionByName(dense.applyInPandas(merge_block, pieces.schema))
     return merge_in_order(pieces, ["host", "part"], ["first"], partial(_merge_greedily, width=width)).select(
         "host",
         F.timestamp_micros("first").alias("first_time"),
@@ -83,7 +87,7 @@ def _merge_greedily(pieces: pd.DataFrame, width: float) -> pd.DataFrame:
 
 
 def _merge_block(block: pd.DataFrame, width: float) -> pd.DataFrame:
-    """Reduce one block of a hot host to the few pieces that the host's own walk has to see."""
+    """Reduce one dense block to the few pieces that its host's own walk has to see."""
     name = str(block["block"].iloc[0])
     samples = block.drop(columns="block").sort_values("first", ignore_index=True)
     starts = _segment_starts(samples, width)

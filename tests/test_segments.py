@@ -6,15 +6,18 @@ from statistics import fmean, mean, pstdev
 
 import pytest
 
+from fleetgauge.operators import segments, skew
 from fleetgauge.plans import models, series
 from tests.awkward import write_cpu_samples
 from tests.support import assert_same_rows, at, rows_of
 
 
 @pytest.fixture(params=["ordinary hosts", "hot hosts"])
-def either_size(request):
+def either_size(request, monkeypatch):
+    """With hot hosts, five minutes of one sample a second are a dense block that stays whole."""
     if request.param == "hot hosts":
-        request.getfixturevalue("small_limits")
+        monkeypatch.setattr(skew, "HOT_ROWS", 301)
+        monkeypatch.setattr(segments, "DENSE_BLOCK_SAMPLES", 250)
     return request.param
 
 
@@ -59,6 +62,14 @@ def test_compression_covers_every_sample_with_nearly_the_fewest_segments(spark,
         assert len(found[host]) <= fewest_segments(values) * (1.02 if either_size == "hot hosts" else 1)
 
 
+def test_a_dense_block_reaches_the_walk_as_few_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 5000)
+    monkeypatch.setattr(segments, "merge_in_order", lambda pieces, *_: pieces.where("part = 'main'"))
+    chance = random.Random(5)
+    readings = [("a", tenth / 10, chance.uniform(0, 4 if tenth < 3000 else 40)) for tenth in range(6000)]
+    assert series.series_compression(spark, write_cpu_samples(tmp_path, readings)).count() < 50
+
+
 def split_by_hand(means: list[tuple[int, Fraction]]) -> list[list]:
     def cost(part):
         level = mean(value for _, value in part)
@@ -93,8 +104,9 @@ def test_clipped_baselines_equal_clipping_by_hand(spark, tmp_path, either_size):
     chance = random.Random(3)
     histories = {
         "spiky": [chance.gauss(40, 3) for _ in range(300)] + [70, 120, 500, 5000, -900],
-        "stuck": [0.1] * 50 + [99],
-        "calm": [chance.uniform(10, 20) for _ in range(40)],
+        "stuck": [0.1] * 400 + [99],
+        "calm": [chance.uniform(10, 20) for _ in range(400)],
+        "few": [1.0] * 20 + [50],
         "single": [5],
     }
     expected = []
