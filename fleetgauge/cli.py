@@ -46,7 +46,8 @@ WATCHERS = {
     "recoveries": (monitors.Recoveries, ["alerts", "summaries"], monitors.Monitor.findings),
 }
 
-_LOG_HELP = f"a folder, or {KAFKA_PREFIX}TOPIC (default: %(default)s)"
+_DEFAULT_HELP = "(default: %(default)s)"
+_LOG_HELP = f"a folder, or {KAFKA_PREFIX}TOPIC {_DEFAULT_HELP}"
 
 
 class Commands:
@@ -209,8 +210,8 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     watch.add_argument("kind", choices=WATCHERS)
     dashboard = command(Commands.dashboard, has_store=True)
     _add_option(dashboard, "--now", read=iso_time, help="an ISO time, in UTC unless it says otherwise")
-    _add_option(dashboard, "--range-seconds", panels.CHART_SECONDS, positive_number)
-    _add_option(dashboard, "--period-seconds", panels.PERIOD_SECONDS, positive_number)
+    _add_option(dashboard, "--range-seconds", panels.CHART_SECONDS, positive_number, help=_DEFAULT_HELP)
+    _add_option(dashboard, "--period-seconds", panels.PERIOD_SECONDS, positive_number, help=_DEFAULT_HELP)
     command(Commands.upsert, has_store=True).add_argument("writes")
     backfill = command(Commands.backfill, "raw", has_store=True)
     backfill.add_argument("start", type=iso_time)
@@ -230,8 +231,8 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
         _add_option(options, "--name", settings.application_id, help="the deployment whose state this is")
         _add_option(options, "--batch-records", read=positive_number, help="the most Kafka records in one batch")
     for options in (analyze, backfill):
-        _add_option(options, "--window-seconds", settings.rules.window_seconds, positive_number)
-        _add_option(options, "--threshold", settings.rules.threshold, float)
+        _add_option(options, "--window-seconds", settings.rules.window_seconds, positive_number, help=_DEFAULT_HELP)
+        _add_option(options, "--threshold", settings.rules.threshold, float, help=_DEFAULT_HELP)
     for options in (watch, dashboard, query):
         _add_option(options, "--output", help="write the whole result to this new Parquet folder")
         _add_option(options, "--rows", 20, positive_number, help="else print this many rows")

@@ -95,7 +95,7 @@ def with_running_totals(
     """Add each total over the key's rows up to and including the current one.
 
     Rows are ordered by ``block``, then ``order``. They are read twice, so they should be cached or
-    come from ``in_blocks``. ``start`` holds totals to continue from, at most one row per key.
+    come from ``in_blocks`` or ``per_instant``. ``start`` has one row per key to continue from.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
     so_far = Window.partitionBy(*keys, *block).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)

@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -16,6 +17,7 @@ from pyspark.sql.datasource import (
 )
 
 from fleetgauge.cli import main
+from fleetgauge.plans import streams
 from fleetgauge.sources.logs import open_log
 from fleetgauge.sources.remote import InfluxSender, dry_run
 from fleetgauge.streaming.runner import Job
@@ -114,3 +116,20 @@ def test_requests_to_the_database(monkeypatch):
     assert request.full_url == "http://db.example/api/v2/write?org=our+org&bucket=telemetry&precision=ms"
     assert (request.get_method(), request.data) == ("POST", b"m avg=1.0 5")
     assert request.get_header("Authorization") == "Token made-up-token" and "made-up-token" not in repr(sender)
+
+
+def test_the_sender_runs_in_tasks_and_a_failed_request_is_sent_again_after_a_restart(spark, awkward_dir, tmp_path):
+    # A file stands in for the write endpoint, which is down until that file exists. The token is made up.
+    sender = InfluxSender(tmp_path.as_uri(), "o", "b", "made-up-token")
+    endpoint = tmp_path / "api/v2/write?org=o&bucket=b&precision=ms"
+
+    def deliver():
+        return streams.remote_store_delivery(spark, awkward_dir, sender, output=str(tmp_path / "job"))
+
+    with pytest.raises(StreamingQueryException, match="URLError"):
+        deliver()
+    endpoint.parent.mkdir(parents=True)
+    for file in (endpoint, endpoint.with_name("write")):
+        file.touch()
+    delivered = sum(count for (count,) in rows_of(deliver(), "point_count"))
+    assert delivered == streams.stream_store_points(spark, awkward_dir).count()
