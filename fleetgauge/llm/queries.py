@@ -6,10 +6,23 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import decontamination, exact_dedup, mixing, simhash, toxicity
+from fleetgauge.llm import (
+    decontamination,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from fleetgauge.llm.license_templates import BASE_PHRASES, NOTICES
+from fleetgauge.llm.words import SPACE_PATTERN
 from fleetgauge.sources.tables import table_path
 
 # The standard mix: weights dealt in turn to the sources, its size against the corpus, and the most epochs.
@@ -17,17 +30,22 @@ MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
 
+# The standard URL rules: host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """Train on three grades: 0 is not toxic, 1 is toxic, and 2 is toxic and of low quality as well."""
-    toxic = F.col("toxic").cast("int")
-    grade = F.when((toxic == 1) & (F.col("quality").cast("int") == 0), 2).otherwise(toxic)
-    grades = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
-    return toxicity.train(read_corpus_table(spark, data_dir), grades)
+    return toxicity.train_on_flags(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels"))
 
 
 def standard_mix_targets(docs: DataFrame) -> DataFrame:
@@ -46,11 +64,23 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of two or more lines that the corpus has had before."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir)).drop("removed_lines")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ only in white space, and the one that stays."""
     return exact_dedup.exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses in 50-word passages seen before, and a digest of the words left."""
+    cut = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace("text", SPACE_PATTERN, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document, beside the target of its source."""
     docs = read_corpus_table(spark, data_dir)
@@ -59,6 +89,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("row.doc_id", "size", "source_size", "target", taken, "row.source", "rate", "copies")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the standard rule that fits it best, and whether it's allowed."""
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
+    return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels and best score, and how often and where the base phrases stand."""
+
+    def labels_of(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = licenses.scan_licenses(read_corpus_table(spark, data_dir), BASE_PHRASES + NOTICES)
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        labels_of("base").alias("base_labels"),
+        labels_of("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes benchmark items, how many, and which one most closely."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

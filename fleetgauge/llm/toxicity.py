@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,41 +29,47 @@ class ToxicityModel:
     regression: ordinal.OrdinalModel
 
 
-def train(
-    docs: DataFrame,
-    grades: DataFrame,
-    grade_count: int = 3,
-    max_labelled: int = 30_000,
-    max_features: int = 2_048,
-    l1: float = 0.25,
-) -> ToxicityModel:
-    """Fit a model to ``grades`` (``doc_id``, ``grade``), where 0 is clean and higher is worse.
+@dataclass(frozen=True)
+class Training:
+    """The scale of grades, from 0 for clean upwards, and the bounds of the fit.
 
     At most ``max_labelled`` labels are used, drawn by a hash of their id. Spark keeps the
     ``max_features`` features that vary most clearly with the grade, and only those cells of the
     sample are collected for the fit. Copies and close variants of a text count once.
+    """
+
+    grade_count: int = 4
+    max_labelled: int = 30_000
+    max_features: int = 2_048
+    l1: float = 0.25
+
+    def __post_init__(self):
+        if self.grade_count < 2:
+            raise ValueError("an ordinal scale needs at least two grades")
 
-    Labels with a null id, with no document, or with a grade that is null or outside
-    ``range(grade_count)`` are ignored. Of several grades for one id the worst counts. Without any
-    labels, the model finds everything clean.
+
+def train(docs: DataFrame, grades: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Fit a model to ``grades`` (``doc_id``, ``grade``).
+
+    Labels with a null id, with no document, or with a grade that is null or off the scale are
+    ignored. Of several grades for one id the worst counts. Without labels, everything is clean.
     """
-    if grade_count < 2:
-        raise ValueError("an ordinal scale needs at least two grades")
-    sample = _labelled_sample(docs, grades, grade_count, max_labelled)
-    vocabulary = _telling_features(sample, max_features)
+    vocabulary, features, seen = _training_rows(docs, grades, training)
+    return ToxicityModel(vocabulary, ordinal.fit(features, seen, len(vocabulary), training.grade_count, training.l1))
 
-    def cells_of(texts: pa.Array) -> pa.Array:
-        matrix = _feature_rows(texts, vocabulary)
-        columns, values = pa.array(matrix.columns, pa.int32()), pa.array(matrix.values.astype(np.float32))
-        return lists_by_row(matrix.rows, matrix.height, column=columns, value=values)
 
-    cells = per_text(cells_of, "array<struct<column: int, value: float>>")
-    table = sample.select("sketch", "grade", cells.alias("cells")).toArrow()
-    table = table.sort_by([("sketch", "ascending"), ("grade", "ascending")])
-    lists = table["cells"].combine_chunks()
-    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    features = ordinal.SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns, values)
-    return ToxicityModel(vocabulary, ordinal.fit(features, table["grade"].to_numpy(), len(vocabulary), grade_count, l1))
+def train_on_flags(docs: DataFrame, flags: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Like ``train``, for labels that only say whether a document is ``toxic`` (1) or not (0).
+
+    A first fit learns what the evidence of toxicity is. The toxic examples are then dealt into the
+    grades above 0, in equal parts, by how much of it they hold.
+    """
+    grades = flags.select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    vocabulary, features, toxic = _training_rows(docs, grades, replace(training, grade_count=2))
+    evidence = features.times(ordinal.fit(features, toxic, len(vocabulary), 2, training.l1).weights)
+    milder = np.searchsorted(np.sort(evidence[toxic == 1]), evidence)
+    graded = toxic * (1 + milder * (training.grade_count - 1) // max(toxic.sum(), 1))
+    return ToxicityModel(vocabulary, ordinal.fit(features, graded, len(vocabulary), training.grade_count, training.l1))
 
 
 def grade_documents(docs: DataFrame, model: ToxicityModel, cutoff: float = 0.5) -> DataFrame:
@@ -92,6 +98,26 @@ def _grading(model: ToxicityModel, cutoff: float) -> Column:
     return per_text(grade, _GRADING)
 
 
+def _training_rows(
+    docs: DataFrame, grades: DataFrame, training: Training
+) -> tuple[HashSet, ordinal.SparseRows, np.ndarray]:
+    sample = _labelled_sample(docs, grades, training.grade_count, training.max_labelled)
+    vocabulary = _telling_features(sample, training.max_features)
+
+    def cells_of(texts: pa.Array) -> pa.Array:
+        matrix = _feature_rows(texts, vocabulary)
+        columns, values = pa.array(matrix.columns, pa.int32()), pa.array(matrix.values.astype(np.float32))
+        return lists_by_row(matrix.rows, matrix.height, column=columns, value=values)
+
+    cells = per_text(cells_of, "array<struct<column: int, value: float>>")
+    table = sample.select("sketch", "grade", cells.alias("cells")).toArrow()
+    table = table.sort_by([("sketch", "ascending"), ("grade", "ascending")])
+    lists = table["cells"].combine_chunks()
+    columns, values = (field.to_numpy() for field in lists.flatten().flatten())
+    features = ordinal.SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns, values)
+    return vocabulary, features, table["grade"].to_numpy()
+
+
 def _labelled_sample(docs: DataFrame, grades: DataFrame, grade_count: int, size: int) -> DataFrame:
     usable = grades.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, grade_count - 1))
     worst = usable.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
