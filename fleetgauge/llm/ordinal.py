@@ -12,7 +12,6 @@ import numpy as np
 
 _STEPS = 400
 _STEP_SIZE = 2.0
-_TINY = 1e-12
 
 
 @dataclass(frozen=True)
@@ -67,9 +66,10 @@ def _gradient(model: OrdinalModel, features: SparseRows, grades: np.ndarray) ->
     """Of the negative log-likelihood, by the weights, the first threshold and the log gaps."""
     scores = features.times(model.weights)
     edges = np.r_[-np.inf, model.thresholds, np.inf]
-    lower, upper = _sigmoid(edges[grades] - scores), _sigmoid(edges[grades + 1] - scores)
-    likelihood = np.maximum(upper - lower, _TINY)
-    by_lower, by_upper = lower * (1 - lower) / likelihood, -upper * (1 - upper) / likelihood
+    # In this form the gradient doesn't vanish for a row that is far outside its grade.
+    narrowness = (np.exp(-np.diff(edges)) / -np.expm1(-np.diff(edges)))[grades]
+    by_lower = _sigmoid(edges[grades] - scores) + narrowness
+    by_upper = -_sigmoid(scores - edges[grades + 1]) - narrowness
     by_score = -(by_lower + by_upper)
     by_weight = np.bincount(features.columns, features.values * by_score[features.rows], len(model.weights))
     by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))

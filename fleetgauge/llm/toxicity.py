@@ -165,7 +165,7 @@ def _telling_features(sample: DataFrame, limit: int) -> HashSet:
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of every word and stem."""
-    kinds = [words.hashes(), *(words.stem_hashes(size) for size in STEM_BYTES)]
+    kinds = [words.hashes(), *words.stem_hashes(STEM_BYTES)]
     return np.tile(words.rows(), len(kinds)), np.concatenate(kinds) & ~_ROW_BITS
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -76,9 +76,10 @@ class Words:
         np.add.at(hashes, word, scramble(rest - skipped.view(np.uint64) * GOLDEN))
         return hashes
 
-    def stem_hashes(self, size: int) -> np.ndarray:
-        """A hash of the first ``size`` bytes of each word, at most eight."""
-        return scramble(scramble(self._load(self.starts, np.minimum(self.ends - self.starts, size))) + size)
+    def stem_hashes(self, sizes: Iterable[int]) -> list[np.ndarray]:
+        """For each size up to seven, a hash of that many first bytes of each word."""
+        heads = self._load(self.starts, self.ends - self.starts)
+        return [scramble(heads & _FIRST_BYTES[size] | size << 56) for size in sizes]
 
     def _load(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
