@@ -7,7 +7,7 @@ those outcomes gives the state in which it really starts, so no task needs a who
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +94,8 @@ def turn_segments(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFram
     """
     rows = _formatted_blocks(turns, template).select("conv_id", "first", F.posexplode("turns").alias("place", "turn"))
     state = F.lit(template.states)[F.col("turn.state")]
-    return rows.select("conv_id", (F.col("first") + F.col("place")).alias("position"), state.alias("state"), "turn.segments")
+    position = F.col("first") + F.col("place")
+    return rows.select("conv_id", position.alias("position"), state.alias("state"), "turn.segments")
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -125,7 +126,8 @@ def parse_turns(text: Column, template: ChatTemplate = CHATML) -> Column:
     fields = [segment.text for segment in template.segments if segment.text in ("{role}", "{text}")]
     turn = "(?s)" + "".join("(.*?)" if part.text in fields else rf"\Q{part.text}\E" for part in template.segments)
     roles, texts = (F.regexp_extract_all(text, F.lit(turn), fields.index(field) + 1) for field in ("{role}", "{text}"))
-    return F.zip_with(roles, texts, lambda role, said: F.struct(F.url_decode(role).alias("role"), unescape(said).alias("text")))
+    roles, texts = F.transform(roles, lambda role: F.url_decode(role)), F.transform(texts, unescape)
+    return F.arrays_zip(roles.alias("role"), texts.alias("text"))
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -134,7 +136,8 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = CHATML) -> Data
     ``turns_sha256`` covers each turn's role and text, both followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask.
     """
-    trained = F.transform(F.filter("segments", lambda segment: segment["loss"]), lambda segment: unescape(segment["text"]))
+    masked = F.filter("segments", lambda segment: segment["loss"])
+    trained = F.transform(masked["text"], unescape)
     read = examples.withColumns({"turns": parse_turns(F.col("text"), template), "trained": F.array_join(trained, "")})
     listing = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return read.select(
@@ -190,9 +193,13 @@ def _block_entries(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     return outlines.select("conversation", count.alias("blocks"), F.inline(F.slice(each, 1, count)))
 
 
-def _scan(items: Column, start: Column, step) -> Column:
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start``, and the value after each item."""
-    return F.aggregate(items, F.array(start), lambda seen, item: F.concat(seen, F.array(step(F.element_at(seen, -1), item))))
+
+    def extend(seen: Column, item: Column) -> Column:
+        return F.concat(seen, F.array(step(F.element_at(seen, -1), item)))
+
+    return F.aggregate(items, F.array(start), extend)
 
 
 def _next_state(template: ChatTemplate, state: Column, role: Column) -> Column:
@@ -207,9 +214,9 @@ def _next_state(template: ChatTemplate, state: Column, role: Column) -> Column:
 
 def _segments(template: ChatTemplate, turn: Column) -> Column:
     fields = {"{role}": F.url_encode(turn["role"]), "{text}": escape(turn["text"], template)}
-    return F.array(
-        *(
-            F.struct(fields.get(part.text, F.lit(part.text)).alias("text"), turn["role"].isin(*part.loss_roles).alias("loss"))
-            for part in template.segments
-        )
-    )
+
+    def emit(part: Segment) -> Column:
+        text, loss = fields.get(part.text, F.lit(part.text)), turn["role"].isin(*part.loss_roles)
+        return F.struct(text.alias("text"), loss.alias("loss"))
+
+    return F.array(*map(emit, template.segments))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import expand, lists_by_row, run_starts
 from fleetgauge.llm.cgk import MAX_PASSAGE_WORDS, PADDING, PassageIndex
 from fleetgauge.llm.words import Words, per_text, text_or_empty
+from fleetgauge.operators.skew import join_per_group
 from fleetgauge.sources.workspace import staged
 
 # The benchmark is indexed and broadcast in blocks of about this much text, one pass over the corpus each.
@@ -46,7 +45,7 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Search every whole text for the items of ``benchmark`` (``item_id``, ``text``), with no shuffle.
+    """Search every whole text for the items of ``benchmark`` (``item_id``, ``text``).
 
     Each input row gets a row with ``doc_id``, ``contaminated`` and ``leaks``: for each item found,
     its ``item_id``, its least ``edit_distance`` and the ``first_word`` of a window that shows it.
@@ -56,7 +55,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     everything clean, and no documents give no rows.
     """
     searched = _with_leaks(docs.select("doc_id", "text"), benchmark, matching)
-    return searched.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
+    leaks = F.sort_array("leaks").alias("leaks")
+    return searched.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), leaks)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -65,35 +65,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for number, block in enumerate(_indexed_blocks(benchmark, matching)):
-        # Storing the rows between blocks means that a task holds one index at a time.
-        rows = (staged(rows, "leaks") if number else rows).withColumn("text", F.col("row.text"))
-        found = _leaks(docs.sparkSession.sparkContext.broadcast(block))
-        rows = rows.select("row", F.concat("leaks", found).alias("leaks"))
-    return rows
-
-
-def _indexed_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[tuple[PassageIndex, np.ndarray, pa.Array]]:
-    """For each block: the index of its passages, the item of each passage, and the items' ids."""
+    """One block needs no shuffle. Several are searched in turn, and their finds joined back by a digest."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES)
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = Words.folded(table["text"].combine_chunks())
-        parts = np.where(words.counts >= matching.min_words, -(-words.counts // MAX_PASSAGE_WORDS), 0)
-        item, part = expand(parts)
-        if len(item):
-            first, stop = (words.bounds[item] + words.counts[item] * cut // parts[item] for cut in (part, part + 1))
-            passage, place = expand(stop - first)
-            passages = np.full((len(item), MAX_PASSAGE_WORDS), PADDING)
-            passages[passage, place] = words.hashes()[first[passage] + place]
-            index = PassageIndex(passages, stop - first, matching.edit_rate, matching.target_recall, matching.seed)
-            yield index, item, table["item_id"].combine_chunks()
-
-
-def _leaks(block: Broadcast) -> Column:
+    count = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // BLOCK_BYTES
+    if count == 1:
+        return rows.select("row", _leaks(items, matching).alias("leaks"))
+
+    rows, finds = rows.withColumn("digest", F.sha2(text_or_empty(), 256)), []
+    for number in range(count):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+        searched = rows.select("digest", _leaks(block, matching).alias("leaks"))
+        finds.append(staged(searched.where(F.size("leaks") > 0).distinct(), "leaks"))
+    by_text = reduce(DataFrame.union, finds).groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    joined = join_per_group(rows, by_text, ["digest"], "left")
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _leaks(items: DataFrame, matching: Matching) -> Column:
+    """The column of each text's finds among one block of items."""
+    table = items.distinct().toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+    owners, passages, lengths = _passages(Words.folded(table["text"].combine_chunks()), matching.min_words)
+    if not len(owners):
+        return F.array().cast(_LEAKS)
+    indexed = PassageIndex(passages, lengths, matching.edit_rate, matching.target_recall, matching.seed)
+    block = items.sparkSession.sparkContext.broadcast((indexed, owners, table["item_id"].combine_chunks()))
+
     def search(texts: pa.Array) -> pa.Array:
         index, item_of_passage, item_ids = block.value
         words, gap = Words.folded(texts), 2 * MAX_PASSAGE_WORDS
@@ -114,3 +111,14 @@ def _leaks(block: Broadcast) -> Column:
         )
 
     return per_text(search, _LEAKS)
+
+
+def _passages(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items into passages: the item of each, its word hashes as a padded row, and its length."""
+    parts = np.where(words.counts >= min_words, -(-words.counts // MAX_PASSAGE_WORDS), 0)
+    item, part = expand(parts)
+    first, stop = (words.bounds[item] + words.counts[item] * cut // parts[item] for cut in (part, part + 1))
+    passage, place = expand(stop - first)
+    passages = np.full((len(item), MAX_PASSAGE_WORDS), PADDING)
+    passages[passage, place] = words.hashes()[first[passage] + place]
+    return item, passages, stop - first

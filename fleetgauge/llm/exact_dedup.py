@@ -98,7 +98,8 @@ def _repeated_fingerprints(prints: DataFrame, stored_bits: int) -> DataFrame:
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Group rows by their very bytes. Storing them first fixes the serial that tells ties apart."""
-    stored = staged(suspects.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")), "copies")
+    numbered = suspects.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+    stored = staged(numbered, "copies")
     doc_id = F.col("row.doc_id")
     precedence = F.struct(-F.length(text_or_empty()), doc_id.isNull(), doc_id.alias("doc_id"), "serial")
     rows = salted(stored.withColumn("text", F.col("row.text")), "serial")

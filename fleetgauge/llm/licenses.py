@@ -141,7 +141,8 @@ class _Entry:
         leading, *further = self.phrases
         origins = origins[places.has(self.words[leading], origins + leading).all(axis=1)]
         for phrase in further:
-            origins = origins[places.has(self.words[phrase], (origins + shifts)[..., None] + phrase).all(axis=2).any(axis=1)]
+            stands = places.has(self.words[phrase], (origins + shifts)[..., None] + phrase).all(axis=2)
+            origins = origins[stands.any(axis=1)]
         missing = ~places.has(self.words, origins + np.arange(len(self.words)), slack)
         scores = 1 - (missing * self.idf).sum(axis=1) / self.idf.sum()
         return origins[scores >= min_score, 0] + leading[0], scores[scores >= min_score]

@@ -1,11 +1,14 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and reads whole tables from that folder.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text).
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib.resources import files
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +43,12 @@ URL_RULES = (
 )
 
 
+def sql_of(query: Callable[..., DataFrame]) -> str | None:
+    """The DuckDB statement that defines a query's result, if SQL can state it."""
+    file = files(__package__) / f"{query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

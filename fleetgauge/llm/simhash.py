@@ -60,7 +60,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return _members(docs, shingle_words, max_distance).drop("root")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Keep one row of each group of ``near_duplicates``, with all its columns unchanged.
 
     It's the row with the smallest id, nulls last, and among rows of that id the smallest text.

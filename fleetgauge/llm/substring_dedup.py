@@ -86,7 +86,8 @@ class _Windows:
         self.doc_ids = home["doc_id"].fill_null(0).to_numpy()
         self.words = Words(home["text"].combine_chunks(), VERBATIM)
         self.seed_hashes = window_hashes(self.words.hashes(), lengths[0])
-        self.rows, places = expand(np.maximum(self.words.counts - lengths[-1] + 1, 0) * home["doc_id"].is_valid().to_numpy())
+        has_id = home["doc_id"].is_valid().to_numpy()
+        self.rows, places = expand(np.maximum(self.words.counts - lengths[-1] + 1, 0) * has_id)
         self.starts = self.words.bounds[self.rows] + places
 
     def hashes(self, level: int) -> np.ndarray:

@@ -110,7 +110,8 @@ def _refine(rows: DataFrame, sorted_to: int, order: Sequence[Column | str], bloc
         "split_at": F.when(before > 0, sorted_to).otherwise(F.col("split_at")),
         "tied": F.col("tied") & (F.col("ties") > 1) & (F.col("longest") > max(2 * sorted_to, 1)),
     }
-    return join_back(rows, groups, ["rank", "key"], "left").withColumns(refined).drop("key", "_salt", "before", "longest")
+    joined = join_back(rows, groups, ["rank", "key"], "left")
+    return joined.withColumns(refined).drop("key", "_salt", "before", "longest")
 
 
 def _weight_before(rows: DataFrame, weight: Column, order: Sequence[Column | str], block: Column | None) -> DataFrame:
@@ -142,17 +143,21 @@ def _with_lcp(array: DataFrame) -> DataFrame:
     pairs = array.join(array.select((F.col("slot") + 1).alias("slot"), neighbour), "slot")
     extends_left = F.coalesce(F.col("preceding") == F.col("neighbour.preceding"), F.lit(False))
     unknown = pairs.where((F.col("before") == 0) & (F.col("split_at") > 1) & ~extends_left)
-
-    most = F.least(2 * F.col("split_at") - 1, "length", "neighbour.length")
-    start = F.struct("sequence", "position").alias("start")
-    steps = unknown.select(start, "neighbour", most.alias("most"), F.explode(F.sequence("split_at", most)).alias("step"))
-    sides = steps.select("start", "most", "step", F.inline(F.array("start", F.struct("neighbour.sequence", "neighbour.position"))))
-    sides = sides.withColumn("position", F.col("position") + F.col("step") - 1)
-    seen = sides.join(array.select("sequence", "position", "symbol"), ["sequence", "position"])
-    compared = seen.repartition("start").groupBy("start", "most", "step").agg(F.count_distinct("symbol").alias("symbols"))
-    shared = F.min(F.when(F.col("symbols") > 1, F.col("step") - 1).otherwise(F.col("most")))
-    measured = compared.groupBy("start").agg(shared.alias("measured")).select("start.*", "measured")
+    measured = _compare(unknown, array.select("sequence", "position", "symbol"))
 
     obvious = F.when(F.col("before") > 0, F.col("length")).when(F.col("split_at") <= 1, F.col("split_at"))
     reach = F.last(F.col("position") + F.coalesce(obvious, "measured"), ignorenulls=True).over(in_sequence())
     return array.join(measured, ["sequence", "position"], "left").withColumn("lcp", reach - F.col("position"))
+
+
+def _compare(pairs: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The ``measured`` common prefix of each suffix and its neighbour, within the bounds of ``split_at``."""
+    start, other = F.struct("sequence", "position"), F.struct("neighbour.sequence", "neighbour.position")
+    most = F.least(2 * F.col("split_at") - 1, "length", "neighbour.length")
+    steps = pairs.withColumn("step", F.explode(F.sequence("split_at", most)))
+    sides = steps.select(start.alias("start"), most.alias("most"), "step", F.inline(F.array(start, other)))
+    seen = sides.withColumn("position", F.col("position") + F.col("step") - 1).join(symbols, ["sequence", "position"])
+    by_step = seen.repartition("start").groupBy("start", "most", "step")
+    compared = by_step.agg((F.count_distinct("symbol") > 1).alias("differs"))
+    shared = F.min(F.when(F.col("differs"), F.col("step") - 1).otherwise(F.col("most")))
+    return compared.groupBy("start").agg(shared.alias("measured")).select("start.*", "measured")

@@ -110,8 +110,9 @@ def _training_rows(
         return lists_by_row(matrix.rows, matrix.height, column=columns, value=values)
 
     cells = per_text(cells_of, "array<struct<column: int, value: float>>")
-    table = sample.select("sketch", "grade", cells.alias("cells")).toArrow()
-    table = table.sort_by([("sketch", "ascending"), ("grade", "ascending")])
+    rows = sample.select("sketch", "grade", cells.alias("cells"))
+    # Texts that share an id could make the sample larger than its labels.
+    table = rows.orderBy("sketch", "grade").limit(training.max_labelled).toArrow()
     lists = table["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     features = ordinal.SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns, values)

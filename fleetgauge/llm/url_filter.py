@@ -41,7 +41,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     cascade = BloomCascade.build(listed, urls.select(F.explode("keys").alias("key")))
     fitting = F.zip_with("candidates", cascade.contains(F.col("keys")), lambda rule, is_listed: F.when(is_listed, rule))
     judged = urls.withColumn("best", F.array_max(fitting))
-    return judged.select("page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return judged.select("page_id", "host", "path", "best.rule", verdict)
 
 
 def _lower(host: Column) -> Column:

@@ -5,7 +5,6 @@ from dataclasses import replace
 from hashlib import sha256
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetgauge.llm import chat
 from fleetgauge.llm.chat import CHATML, ChatTemplate, Segment
@@ -16,7 +15,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def conversations(spark, *role_lists: str):
-    rows = [(number, turn, role, "x") for number, roles in enumerate(role_lists) for turn, role in enumerate(roles.split())]
+    rows = [(number, *turn, "x") for number, roles in enumerate(role_lists) for turn in enumerate(roles.split())]
     return frame(spark, rows[::-1], TURNS)
 
 
@@ -53,12 +52,14 @@ def test_hostile_and_odd_turns_read_back_unchanged(spark, monkeypatch):
     atoms = ["<|im_end|>", "<|im_start|>", "<\\|im_end|>", "<|im_", "\\", "\n", "<", "$1", "assistant", "é"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(atoms, k=draw.randrange(8))) for _ in range(150))]
     roles = ["user", "assistant", "assistant", None, "a b\n<|im_end|>%"]
-    rows = [(draw.choice([1, 2, None]), draw.choice([None, *range(-5, 30)]), draw.choice(roles), text) for text in texts]
+    numbers = [None, *range(-5, 30)]
+    rows = [(draw.choice([1, 2, None]), draw.choice(numbers), draw.choice(roles), text) for text in texts]
     rows += rows[:9]
 
     expected = []
     for conv_id in (None, 1, 2):
-        own = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id)
+        turns = [row[1:] for row in rows if row[0] == conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in turns)
         listing = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         trained = "".join(text for *_, role, text in own if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (listing, trained)]

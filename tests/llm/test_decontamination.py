@@ -34,7 +34,8 @@ def test_recall_reaches_its_target_and_every_match_is_true(spark):
         item = items[number % 30]
         allowed = int(0.15 * len(item))
         quote = edited(item, [0, allowed, allowed, allowed + 3][number // 150], draw)
-        planted.append([*prose(-number - 99, draw.randrange(9)).split(), *quote, *prose(number + 999, number % 5).split()])
+        before, after = prose(-number - 99, draw.randrange(9)), prose(number + 999, number % 5)
+        planted.append([*before.split(), *quote, *after.split()])
     benchmark = frame(spark, [(number, " ".join(item)) for number, item in enumerate(items)], ITEMS)
     rows = find_leaks(corpus(spark, map(" ".join, planted)), benchmark).collect()
 

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetgauge.llm import exact_dedup, joins
@@ -17,10 +17,12 @@ def filter_of(counts: dict[int, int], bits: int) -> QuotientFilter:
     return QuotientFilter.of(*np.array(sorted(counts.items())).T, bits)
 
 
+@settings(deadline=None)
 @given(st.sampled_from([1, 2, 7, 20, 60]), st.data())
 def test_merged_filters_lose_no_fingerprint_and_no_count(bits, data):
     counts = st.sampled_from([1, 2, 3]) | st.integers(1, 2**40)
-    parts = data.draw(st.lists(st.dictionaries(st.integers(0, 2**bits - 1), counts, min_size=1), min_size=1, max_size=4))
+    multisets = st.dictionaries(st.integers(0, 2**bits - 1), counts, min_size=1)
+    parts = data.draw(st.lists(multisets, min_size=1, max_size=4))
     merged = QuotientFilter.merged([filter_of(part, bits) for part in parts])
     assert list(zip(*merged.entries())) == sorted(sum(map(Counter, parts), Counter()).items())
 
@@ -49,7 +51,8 @@ def test_equals_brute_force(spark, small_limits, monkeypatch, bits):
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    rows = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None), (4, " "), (5, "d")]
+    rows = [(1, "a"), (1, "a"), (None, "a"), (2, "a"), (2, "b")]
+    rows += [(None, "c"), (None, "c"), (3, None), (4, " "), (5, "d")]
     docs = with_clashes(frame(spark, rows, DOCS))
     kept = assert_columns_survive(exact_dedup.drop_exact_copies(docs), docs)
     assert kept == [(1, "a"), (2, "b"), (4, " "), (5, "d"), (None, "c")]

@@ -13,8 +13,9 @@ from tests.support import frame
 def test_every_place_of_a_base_phrase_is_found(spark, monkeypatch):
     monkeypatch.setattr(words, "PIECE_BYTES", 500)
     draw = random.Random(1)
-    atoms = ["CC", "by", "cc-BY", "ccby", "general public", "License", "all rights", "reserved", "reservedé", "_", "\x7f"]
-    texts = [*ODD_TEXTS, "cc", "by", prose(1, 30_000) + " cc by", *(" ".join(draw.choices(atoms, k=25)) for _ in range(80))]
+    atoms = "CC|by|cc-BY|ccby|general public|License|all rights|reserved|reservedé|_|\x7f".split("|")
+    texts = [*ODD_TEXTS, "cc", "by", prose(1, 30_000) + " cc by"]
+    texts += [" ".join(draw.choices(atoms, k=25)) for _ in range(80)]
     docs = [*enumerate(texts), (None, "cc by cc by"), (None, "cc by cc by")]
     expected = []
     for doc_id, text in docs:

@@ -32,7 +32,8 @@ def test_copies_follow_the_rates_however_the_rows_are_spread(spark, small_limits
     targets = mixing.source_targets(docs, {"hot": 3, "small": 7}, budget=0.5)
     mixed = rows_of(mixing.mix(docs, targets), "source", "doc_id")
     assert Counter(source for source, _ in mixed) == pytest.approx({"hot": 1_200, "small": 2_800}, rel=0.05)
-    assert {(source, copies) for (source, _), copies in Counter(mixed).items()} == {("hot", 1), ("small", 1), ("small", 2)}
+    repeats = {(source, copies) for (source, _), copies in Counter(mixed).items()}
+    assert repeats == {("hot", 1), ("small", 1), ("small", 2)}
     assert rows_of(mixing.mix(docs, targets, seed=1), "source", "doc_id") != mixed
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     assert rows_of(mixing.mix(docs.repartition(3), targets), "source", "doc_id") == mixed

@@ -81,12 +81,14 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
         group = [other for (other, _), near in zip(docs, prints) if roots[near] == roots[value]]
         expected.append((doc_id, value, min(set(group) - {None}, default=None), len(group)))
     rows = near_duplicates(with_clashes(frame(spark, docs, DOCS))).collect()
-    assert sorted(((doc_id, value % 2**64, *rest) for doc_id, value, *rest in rows), key=repr) == sorted(expected, key=repr)
+    unsigned = [(doc_id, value % 2**64, *rest) for doc_id, value, *rest in rows]
+    assert sorted(unsigned, key=repr) == sorted(expected, key=repr)
 
 
 def test_one_row_of_each_group_stays_even_if_ids_repeat(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "other"), (None, "a  b"), (None, "alone"), (5, None), (4, ""), (6, "z")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "other")]
+    rows += [(None, "a  b"), (None, "alone"), (5, None), (4, ""), (6, "z")]
     docs = with_clashes(frame(spark, rows, DOCS))
     kept = assert_columns_survive(drop_near_copies(docs), docs)
     assert kept == [(1, "a b"), (2, "other"), (4, ""), (6, "z"), (None, "alone")]

@@ -44,7 +44,8 @@ def test_equals_brute_force_on_spliced_and_odd_texts(spark, monkeypatch, window,
         return "\n".join(f"{' '.join(source[at : at + size])}  {prose(seed, draw.randrange(3))}" for at, size in cuts)
 
     texts = [*map(spliced, range(1, 40)), *(prose(seed, 150, vocabulary=2) for seed in range(6))]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "a " * 49, "a " * 50, "a " * 20_000, prose(99, 20_000), prose(99, 20_000) + " end"]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "a " * 49, "a " * 50, "a " * 20_000]
+    texts += [prose(99, 20_000), prose(99, 20_000) + " end"]
     docs = list(zip(draw.sample(range(-50, 50), len(texts)), texts))
     docs += [(None, texts[0]), (-99, prose(7, 60)), (-99, prose(7, 60)), (2**62, prose(7, 60)), docs[3]]
     result = remove_repeated_passages(with_clashes(frame(spark, docs, DOCS)), window, seed_words)

@@ -49,9 +49,10 @@ def test_held_out_accuracy_on_labelled_documents(spark, large_data_dir):
     docs, labels = (read_corpus_table(spark, large_data_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 5 == 0
     graded = toxicity.grade_documents(docs.where(held_out), toxicity.train_on_flags(docs, labels.where(~held_out)))
-    pairs = rows_of(graded.join(labels.select("doc_id", (F.col("toxic") == 1).alias("truth")), "doc_id"), "toxic", "truth")
+    truths = labels.select("doc_id", (F.col("toxic") == 1).alias("truth"))
+    pairs = rows_of(graded.join(truths, "doc_id"), "toxic", "truth")
     caught = pairs.count((True, True))
-    assert caught / sum(truth for _, truth in pairs) > 0.8
+    assert caught / sum(truth for _, truth in pairs) > 0.9
     assert caught / sum(called for called, _ in pairs) > 0.95
 
 
