@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.clock import MICROS, MINUTE, bucket_number, plus_seconds, seconds_between
 from fleetgauge.functions.numbers import clamp
 from fleetgauge.operators.alerts import incidents, storm_minutes
+from fleetgauge.operators.ordered import Total, in_blocks, with_running_totals
 from fleetgauge.operators.samples import minute_means
 from fleetgauge.operators.skew import join_per_group
 from fleetgauge.operators.spans import merge_spans
@@ -21,10 +22,12 @@ BASELINE_MINUTES = 10
 FULL_RISE = 30.0
 # The weight of each piece of evidence in the score.
 WEIGHTS = {"followed_share": 0.6, "early_rise": 0.25, "load_rise": 0.15}
+# A storm's suspects are ranked within this many bands of score, so that no task sorts them all.
+_SCORE_BANDS = 4096
 
 
-def rank_origins(alerts: DataFrame, samples: DataFrame, hosts: int = 10) -> DataFrame:
-    """The ``hosts`` likeliest origins of each storm, with a ``score`` from 0 to 1 and its evidence.
+def rank_origins(alerts: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every suspect of each storm, ranked by a ``score`` from 0 to 1 for being its origin, with the evidence.
 
     A storm is a run of storm minutes, and its suspects are the hosts that start an incident during
     it or just before. A suspect scores for alerting before the others (``followed_share``), for
@@ -49,13 +52,14 @@ def rank_origins(alerts: DataFrame, samples: DataFrame, hosts: int = 10) -> Data
     strengths = {name: clamp(F.col(name) / FULL_RISE, 0.0, 1.0) for name in ("early_rise", "load_rise")}
     strengths["followed_share"] = F.col("followed_share")
     score = sum(weight * F.coalesce(strengths[name], F.lit(0.0)) for name, weight in WEIGHTS.items())
-    rank = F.row_number().over(Window.partitionBy("storm_start").orderBy(F.desc("score"), "first_alert", "host"))
-    ranked = evidence.withColumn("score", F.round(score, 6)).withColumn("host_rank", rank)
-    return ranked.where(F.col("host_rank") <= hosts).select(
+    scored = evidence.withColumn("score", F.round(score, 6)).withColumn("band", F.floor(-F.col("score") * _SCORE_BANDS))
+    order, rank = [-F.col("score"), "first_alert", "host"], {"host_rank": Total.sum(F.lit(1))}
+    ranked = with_running_totals(in_blocks(scored, ["storm_start", "band"]), ["storm_start"], ["band"], order, rank)
+    return ranked.select(
         "storm_start",
         "storm_end",
         "storm_hosts",
-        "host_rank",
+        F.col("host_rank").cast("int"),
         "host",
         "first_alert",
         seconds_between("first_alert", F.timestamp_seconds("half_second")).alias("lead_seconds"),

@@ -6,16 +6,21 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.clock import MICROS, MINUTE, floor_div
 from fleetgauge.operators.folding import key_changes, merge_in_order
 from fleetgauge.operators.samples import latest_per_instant, minute_means, minute_start
 from fleetgauge.operators.skew import find_hot_groups
+from fleetgauge.sources.workspace import staged
 
 # Only a block with more samples than this is worth the fixed cost of merging it beforehand.
 DENSE_BLOCK_SAMPLES = 1_000
-# A dense block that needs more segments than this is cut on its own, which costs at most
+# A dense block is cut into equally long slices of about this many samples, which are merged apart.
+SLICE_SAMPLES = 10_000
+_BLOCK_MICROS = 5 * MINUTE * MICROS
+# A slice that needs more segments than this is cut on its own, which costs at most
 # one segment more than the best cut: under 2 percent.
 _STANDALONE_SEGMENTS = 64
 _MAIN_PART = "main"
@@ -25,14 +30,16 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
     """As few constant segments per host as stay within ``max_error`` of every sample.
 
     Extending each segment for as long as possible gives the fewest. That walk works on *pieces*,
-    which are samples or runs of them. If a host is hot, dense blocks are first merged in parallel.
+    which are samples or runs of them. Dense five-minute blocks are first merged in parallel. A
+    block is judged by its own samples alone, so no host's segments depend on another host.
     """
     # Two decimal readings that are exactly this far apart may be a hair further as doubles.
     width = 2 * max_error + 1e-9
     time = F.unix_micros("sample_time")
+    block = floor_div(time, _BLOCK_MICROS).alias("block")
     singles = latest_per_instant(samples).select(
         "host",
-        "block",
+        block,
         F.lit(_MAIN_PART).alias("part"),
         F.lit(False).alias("must_start"),
         time.alias("first"),
@@ -42,16 +49,18 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
         F.col("metric_value").alias("high"),
     )
 
-    def merge_block(block: pd.DataFrame) -> pd.DataFrame:
-        return _merge_block(block, width)
-
-    pieces = singles.drop("block")
-    if find_hot_groups(samples, ["host"]):
-        is_dense = F.count("*").over(Window.partitionBy("host", "block")) > DENSE_BLOCK_SAMPLES
-        sized = singles.withColumn("is_dense", is_dense)
-        dense = sized.where("is_dense").drop("is_dense").groupBy("host", "block")
-        sparse = sized.where(~F.col("is_dense")).select(*pieces.columns)
-        pieces = sparse.unionByName(dense.applyInPandas(merge_block, pieces.schema))
+    def merge_slice(part: pd.DataFrame) -> pd.DataFrame:
+        return _merge_slice(part, width)
+
+    keys, pieces = ["host", "block"], singles.drop("block")
+    dense = staged(samples.groupBy("host", block).count().where(F.col("count") > DENSE_BLOCK_SAMPLES), "dense-blocks")
+    if not dense.isEmpty():
+        hot = find_hot_groups(dense, keys, weight="count")
+        sized = hot.join(singles, dense, "left") if hot else singles.join(dense, keys, "left")
+        place = floor_div(F.pmod("first", F.lit(_BLOCK_MICROS)) * F.ceil(F.col("count") / SLICE_SAMPLES), _BLOCK_MICROS)
+        slices = sized.dropna(subset="count").select(*pieces.columns, F.concat_ws("/", "block", place).alias("slice"))
+        sparse = sized.where(F.col("count").isNull()).select(*pieces.columns)
+        pieces = sparse.unionByName(slices.groupBy("host", "slice").applyInPandas(merge_slice, pieces.schema))
     return merge_in_order(pieces, ["host", "part"], ["first"], partial(_merge_greedily, width=width)).select(
         "host",
         F.timestamp_micros("first").alias("first_time"),
@@ -86,10 +95,10 @@ def _merge_greedily(pieces: pd.DataFrame, width: float) -> pd.DataFrame:
     return _join_pieces(pieces, _segment_starts(pieces, width))
 
 
-def _merge_block(block: pd.DataFrame, width: float) -> pd.DataFrame:
-    """Reduce one dense block to the few pieces that its host's own walk has to see."""
-    name = str(block["block"].iloc[0])
-    samples = block.drop(columns="block").sort_values("first", ignore_index=True)
+def _merge_slice(part: pd.DataFrame, width: float) -> pd.DataFrame:
+    """Reduce one slice of a dense block to the few pieces that its host's own walk has to see."""
+    name = part["slice"].iloc[0]
+    samples = part.drop(columns="slice").sort_values("first", ignore_index=True)
     starts = _segment_starts(samples, width)
     if starts.sum() > _STANDALONE_SEGMENTS:
         # Only the first and last segment can still grow. The others are final, and go elsewhere.

@@ -1,33 +1,30 @@
 """For every host, the hosts whose load curve moves most like its own.
 
-This is an inverted-file search. Some hosts' curves serve as *landmarks*. Every curve is filed
-under its nearest landmark, and is compared only with those filed under its few nearest ones. How
-many are enough is measured on the data, against an exact search for a sample of hosts.
+Curves are filed by the sides of random hyperplanes that they lie on (Charikar, 2002), and compared
+only within a bucket. A plane parts two curves with a probability that follows from their angle
+alone, so the number of tables that a recall needs is computed, and holds for any fleet.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, TimeRange
 from fleetgauge.operators.samples import minute_means
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.operators.skew import join_per_group
+from fleetgauge.sources.workspace import checkpointed, staged
 
-# These bound what is broadcast: 16,384 curves of 120 minutes are 15 MB.
-MAX_LANDMARKS = 16_384
-TRIAL_CURVES = 512
-# The search is made wide enough to find this share of the trial's true pairs.
+# A table has enough planes to leave at most about this many curves in a bucket.
+BUCKET_CURVES = 256
+# The chance of finding a pair that is only just similar enough. Closer pairs have a better one.
 TARGET_RECALL = 0.98
-# With fewer true pairs than this, the trial says too little about the rest of the fleet.
-MIN_TRIAL_PAIRS = 150
-# One task compares about this many curves with as many others, however crowded a landmark is.
+# One task compares about this many curves with as many others, however crowded a bucket is.
 TILE_CURVES = 2_048
 
 
@@ -65,25 +62,21 @@ def similar_hosts(curves: DataFrame, neighbours: int = 5, min_similarity: float
     copy_number = F.row_number().over(Window.partitionBy("curve").orderBy("host"))
     targets = checkpointed(curves.withColumn("copy", copy_number).where(F.col("copy") <= neighbours + 1).drop("copy"))
 
-    landmark_count = min(math.isqrt(targets.count()) + 1, MAX_LANDMARKS)
-    chosen = [row.curve for row in _sample(targets, landmark_count, seed=1)]
-    landmarks = curves.sparkSession.sparkContext.broadcast(_matrix(chosen))
-    probes = _probes_needed(curves, targets, landmarks, neighbours, min_similarity) if chosen else 1
-
     def search_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        pairs = _best_pairs(tile[~tile["is_target"]], tile[tile["is_target"]], neighbours, min_similarity)
-        return pairs[["host", "neighbour", "similarity"]]
+        return _best_pairs(tile[~tile["is_target"]], tile[tile["is_target"]], neighbours, min_similarity)
 
-    filed = _filed(targets, landmarks, 1, is_target=True).unionByName(
-        _filed(curves, landmarks, probes, is_target=False)
-    )
-    tiles = _tiled(checkpointed(filed)).groupBy("landmark", "target_part", "query_part")
-    return _closest(tiles.applyInPandas(search_tile, "host string, neighbour string, similarity double"), neighbours)
+    sides = targets.withColumn("is_target", F.lit(True)).union(curves.withColumn("is_target", F.lit(False)))
+    filed = checkpointed(sides.withColumn("buckets", buckets(*table_shape(targets.count(), min_similarity))))
+    tiles = _tiled(filed).groupBy("bucket", "target_part", "query_part")
+    found = tiles.applyInPandas(search_tile, "host string, neighbour string, similarity double")
+    return _closest(found.groupBy("host", "neighbour").agg(F.max("similarity").alias("similarity")), neighbours)
 
 
-def _sample(curves: DataFrame, size: int, seed: int) -> list[Row]:
-    """A bounded, repeatable choice of curves. It only steers the search, in which every host takes part."""
-    return curves.orderBy(F.xxhash64(F.lit(seed), "host"), "host").limit(size).collect()
+def table_shape(curves: int, min_similarity: float) -> tuple[int, int]:
+    """The number of tables, and of planes in each. At a similarity of 0.8, tables grow as the cube root."""
+    planes = (curves // BUCKET_CURVES).bit_length()
+    missed = 1 - (1 - math.acos(min_similarity) / math.pi) ** planes
+    return math.ceil(math.log(1 - TARGET_RECALL, missed)) if missed else 1, planes
 
 
 def _closest(pairs: DataFrame, neighbours: int) -> DataFrame:
@@ -91,43 +84,23 @@ def _closest(pairs: DataFrame, neighbours: int) -> DataFrame:
     return pairs.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
 
 
-def _probes_needed(curves: DataFrame, targets: DataFrame, landmarks: Broadcast, neighbours: int, least: float) -> int:
-    """How many of its nearest landmarks a host must search to reach the target recall."""
-    hosts = pd.DataFrame(_sample(curves, TRIAL_CURVES, seed=2), columns=curves.columns)
-    trial = curves.sparkSession.sparkContext.broadcast(hosts)
-
-    def exact_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            pairs = _best_pairs(trial.value, frame, neighbours, least)
-            if len(pairs):
-                probes = _probes_to_meet(_matrix(pairs["curve"]), _matrix(pairs["neighbour_curve"]), landmarks.value)
-                yield pairs[["host", "neighbour", "similarity"]].assign(probes=probes)
-
-    found = targets.mapInPandas(exact_pairs, "host string, neighbour string, similarity double, probes bigint")
-    needed = [row.probes for row in _closest(found, neighbours).select("probes").collect()]
-    if len(needed) < MIN_TRIAL_PAIRS:
-        own = _matrix(hosts["curve"])
-        hardest = _probes_to_meet(own, _barely_similar(own, least), landmarks.value)
-        return int(max([*needed, np.quantile(hardest, TARGET_RECALL, method="higher")]))
-    return int(np.quantile(needed, TARGET_RECALL, method="higher"))
-
-
-def _filed(curves: DataFrame, landmarks: Broadcast, count: int, is_target: bool) -> DataFrame:
-    """Add each curve's ``count`` nearest ``landmarks``."""
+def buckets(tables: int, planes: int) -> Column:
+    """The curve's bucket in each table. Every task draws the same planes."""
 
     @F.pandas_udf("array<bigint>")
-    def nearest(batch: pd.Series) -> pd.Series:
-        parts = np.array_split(_matrix(batch), math.ceil(len(batch) / 256))
-        orders = (np.argpartition(-part @ landmarks.value.T, count - 1)[:, :count].copy() for part in parts)
-        return pd.Series([row for order in orders for row in order])
+    def buckets_of(batch: pd.Series) -> pd.Series:
+        curves, random = _matrix(batch), np.random.default_rng(0)
+        sides = [curves @ random.normal(size=(curves.shape[1], planes)) > 0 for _ in range(tables)]
+        numbers = [table << planes | above @ (1 << np.arange(planes)) for table, above in enumerate(sides)]
+        return pd.Series(list(np.column_stack(numbers)))
 
-    return curves.withColumns({"is_target": F.lit(is_target), "landmarks": nearest("curve")})
+    return buckets_of("curve")
 
 
 def _tiled(filed: DataFrame) -> DataFrame:
-    """Cut each landmark's targets and queries into parts, and send every part to the other side's."""
+    """Cut each bucket's targets and queries into parts, and send every part to the other side's."""
     is_target = F.col("is_target")
-    entries = filed.withColumn("landmark", F.explode("landmarks"))
+    entries = filed.withColumn("bucket", F.explode("buckets"))
 
     def parts(side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(side) / TILE_CURVES), F.lit(1))
@@ -136,15 +109,16 @@ def _tiled(filed: DataFrame) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("host"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    # One row per landmark, so at most MAX_LANDMARKS rows are broadcast.
-    sizes = entries.groupBy("landmark").agg(
+    sizes = entries.groupBy("bucket").agg(
         parts(is_target).alias("target_parts"), parts(~is_target).alias("query_parts")
     )
+    crowded = staged(sizes.where("target_parts > 1 OR query_parts > 1"), "crowded-buckets")
     return (
-        entries.join(F.broadcast(sizes), "landmark")
+        join_per_group(entries, crowded, ["bucket"], "left")
+        .fillna({"target_parts": 1, "query_parts": 1})
         .withColumn("target_part", placed(is_target, "target_parts"))
         .withColumn("query_part", placed(~is_target, "query_parts"))
-        .select("landmark", "target_part", "query_part", "is_target", "host", "curve")
+        .select("bucket", "target_part", "query_part", "is_target", "host", "curve")
     )
 
 
@@ -168,22 +142,5 @@ def _best_pairs(queries: pd.DataFrame, targets: pd.DataFrame, count: int, least:
             columns.extend(best[close])
             values.extend(cosines[close, best[close]])
             cosines[everyone, best] = -np.inf
-    return queries.iloc[rows].assign(
-        neighbour=targets["host"].to_numpy()[columns],
-        neighbour_curve=targets["curve"].to_numpy()[columns],
-        similarity=np.array(values, float),
-    )
-
-
-def _probes_to_meet(queries: np.ndarray, targets: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """For each query, the place among its nearest landmarks of the one that holds its target."""
-    home = (targets @ landmarks.T).argmax(axis=1)
-    closeness = queries @ landmarks.T
-    return (closeness >= closeness[np.arange(len(home)), home][:, None]).sum(axis=1)
-
-
-def _barely_similar(curves: np.ndarray, similarity: float) -> np.ndarray:
-    """For each curve, one that has exactly this similarity to it: the hardest kind to find."""
-    noise = np.random.default_rng(0).normal(size=curves.shape)
-    noise -= (noise * curves).sum(axis=1, keepdims=True) * curves
-    return similarity * curves + math.sqrt(1 - similarity**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    names = {"host": queries["host"].to_numpy()[rows], "neighbour": targets["host"].to_numpy()[columns]}
+    return pd.DataFrame({**names, "similarity": np.array(values, float)})

@@ -65,7 +65,7 @@ def test_the_host_whose_load_and_alert_came_first_ranks_first_in_each_storm(spar
         (at(start), 32, origin) for start, origin in origins.items()
     ]
     assert rows_of(ranking, "storm_start", "host_rank") == [
-        (at(start), rank) for start in origins for rank in range(1, 11)
+        (at(start), rank) for start in origins for rank in range(1, 33)
     ]
 
 

@@ -96,6 +96,16 @@ def test_similar_hosts_against_a_full_comparison(spark, tmp_path, monkeypatch, f
     assert_finds_true_neighbours(result, means)
 
 
+@pytest.mark.parametrize("fleet_size", [4_000, 400_000, 40_000_000])
+def test_barely_similar_pairs_share_a_bucket_at_any_fleet_size(spark, fleet_size):
+    ones, noise = np.linalg.qr(np.random.default_rng(3).normal(size=(1_000, 120, 2)))[0].transpose(2, 0, 1)
+    curves = [(pair, row.tobytes()) for rows in (ones, 0.8 * ones + 0.6 * noise) for pair, row in enumerate(rows)]
+    tables, planes = similarity.table_shape(fleet_size, 0.8)
+    filed = rows_of(frame(spark, curves, "pair int, curve binary").select("pair", similarity.buckets(tables, planes)))
+    assert sum(bool(set(one[1]) & set(other[1])) for one, other in zip(filed[::2], filed[1::2])) >= 960
+    assert tables <= fleet_size ** (1 / 3)
+
+
 def test_similar_hosts_in_the_telemetry(spark, large_data_dir):
     samples = inputs.cpu_samples(spark, large_data_dir).toArrow().to_pandas()
     samples["minute"] = (samples["sample_time"] - inputs.AS_OF) // timedelta(minutes=1)

@@ -5,6 +5,7 @@ from fractions import Fraction
 from statistics import fmean, mean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import segments, skew
 from fleetgauge.plans import models, series
@@ -70,6 +71,19 @@ def test_a_dense_block_reaches_the_walk_as_few_pieces(spark, tmp_path, monkeypat
     assert series.series_compression(spark, write_cpu_samples(tmp_path, readings)).count() < 50
 
 
+def test_a_burst_is_thinned_in_many_slices_and_leaves_other_hosts_alone(spark, monkeypatch):
+    def host(name: str, count: int, step_millis: int):
+        time, value = F.timestamp_millis(F.col("id") * step_millis), F.pmod(F.hash("id"), F.lit(800)) / 100
+        rows = spark.range(count).select("id", F.lit(name), time, value)
+        return rows.toDF("sample_id", "host", "sample_time", "metric_value")
+
+    ordinary, burst = host("a", 6_000, 200), host("b", 150_000, 2)
+    assert rows_of(segments.compress(ordinary.union(burst)).where("host = 'a'")) == rows_of(segments.compress(ordinary))
+    monkeypatch.setattr(segments, "merge_in_order", lambda pieces, *_: pieces.withColumn("host", F.col("part")))
+    walks = dict(rows_of(segments.compress(burst).groupBy("host").count()))
+    assert len(walks) == 16 and walks["main"] == 30 and max(walks.values()) < segments.SLICE_SAMPLES
+
+
 def split_by_hand(means: list[tuple[int, Fraction]]) -> list[list]:
     def cost(part):
         level = mean(value for _, value in part)
