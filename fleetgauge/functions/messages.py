@@ -86,3 +86,10 @@ def _json_object(**encoded: Column) -> Column:
     """An object of values that are JSON text already, so that numbers keep their exact spelling."""
     members = [F.concat(F.lit(f'"{name}":'), value) for name, value in encoded.items()]
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def record_digest() -> Column:
+    """SHA-256 of a record's key, time and payload. The lengths keep nulls and shifted text apart."""
+    numbers = [F.unix_micros("record_time"), F.octet_length("record_key"), F.octet_length("payload")]
+    header = [F.coalesce(number.cast("string"), F.lit("null")) for number in numbers]
+    return F.unhex(F.sha2(F.concat_ws(" ", *header, "record_key", "payload"), 256))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import bucket_start, floor_div
+from fleetgauge.functions.messages import record_digest
 from fleetgauge.operators.decoding import MALFORMED, decode_samples
 from fleetgauge.operators.lateness import is_closed, with_stream_time
 from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
@@ -25,6 +26,7 @@ def sender_quality(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "metric_name",
         "reason",
         (F.col("host") != F.col("record_key")).alias("names_other_host"),
+        record_digest().alias("digest"),
     )
     timed = with_stream_time(decoded, rules, time=F.when(is_good, F.col("record_time")))
     is_accepted = is_good & ~is_closed(rules)
@@ -38,14 +40,11 @@ def sender_quality(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     per_name = timed.groupBy("record_key", "metric_name").agg(
         *[F.count_if(condition).alias(name) for name, condition in outcomes.items()],
         F.count_if(is_accepted & F.col("names_other_host")).alias("other_host_count"),
+        (F.count("*") - F.count_distinct("digest")).alias("resent_count"),
     )
-    originals = records.select("record_key", "record_time", "payload").distinct().groupBy("record_key").count()
-    parts = per_name.unionByName(originals, allowMissingColumns=True)
-    return parts.groupBy("record_key").agg(
-        *[F.sum(name).alias(name) for name in outcomes],
-        (F.sum(parts["record_count"]) - F.sum("count")).alias("resent_count"),
-        F.sum("other_host_count").alias("other_host_count"),
-        F.count_if(parts["accepted_count"] > 0).alias("metric_names"),
+    return per_name.groupBy("record_key").agg(
+        *[F.sum(name).alias(name) for name in (*outcomes, "resent_count", "other_host_count")],
+        F.count_if(per_name["accepted_count"] > 0).alias("metric_names"),
     )
 
 

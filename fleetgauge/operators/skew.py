@@ -52,8 +52,13 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotGroups | None:
     """Count the rows of each non-null key now, and return the hot groups if there are any.
 
-    ``weight`` names a column that says how many rows each row stands for.
+    ``weight`` names a column that says how many rows each row stands for. Groups within hosts can be
+    nearly as many as the rows, so they are counted only for the hosts that are hot themselves.
     """
+    if keys[0] == "host" and len(keys) > 1:
+        if (hosts := find_hot_groups(rows, ["host"], weight)) is None:
+            return None
+        rows, _ = hosts.split(rows)
     size = F.sum(weight) if weight else F.count("*")
     hot = rows.groupBy(*keys).agg(size.alias("_size")).where(F.col("_size") > HOT_ROWS).select(*keys)
     head = hot.limit(BROADCAST_GROUPS + 1).toArrow()

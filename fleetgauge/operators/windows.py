@@ -57,10 +57,18 @@ def series_stats(samples: DataFrame) -> DataFrame:
 
 
 def sample_windows(samples: DataFrame, seconds: int, keys: Sequence[str] = ("host",)) -> DataFrame:
-    """Totals of typed samples per key and window. ``metric`` names the sample received first."""
-    return samples.groupBy(*keys, bucket_start("sample_time", seconds).alias("window_start")).agg(
-        *totals_of(), F.min_by("metric_name", "sample_id").alias("metric")
-    )
+    """Totals of typed samples per key and window."""
+    return samples.groupBy(*keys, bucket_start("sample_time", seconds).alias("window_start")).agg(*totals_of())
+
+
+def labelled_sample_windows(samples: DataFrame, seconds: int) -> DataFrame:
+    """Totals per host and window, whose ``metric`` names the sample received first.
+
+    Picking a name while aggregating would make Spark sort all samples, so they are hashed per metric first.
+    """
+    by_metric = samples.groupBy(*SERIES, bucket_start("sample_time", seconds).alias("window_start"))
+    parts = by_metric.agg(*totals_of(), F.min("sample_id").alias("first_id"))
+    return parts.groupBy(*WINDOW_KEY).agg(*merged_totals(), F.min_by("metric_name", "first_id").alias("metric"))
 
 
 def record_windows(records: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("host",)) -> DataFrame:

@@ -68,8 +68,8 @@ def severity_levels(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def summary_json(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each host's minute, all metrics together, as the summary JSON that readers expect."""
-    judged = windows.with_verdict(windows.sample_windows(inputs.samples(spark, data_dir), rules.window_seconds), rules)
-    return judged.select(*WINDOW_KEY, messages.summary_payload().alias("payload"))
+    totals = windows.labelled_sample_windows(inputs.samples(spark, data_dir), rules.window_seconds)
+    return windows.with_verdict(totals, rules).select(*WINDOW_KEY, messages.summary_payload().alias("payload"))
 
 
 def alert_json(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

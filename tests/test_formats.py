@@ -57,7 +57,7 @@ def test_fixed_text_rounds_the_shortest_form_half_away_from_zero(spark):
 
 
 def judged(spark, host, values):
-    return windows.sample_windows(samples_of(spark, [(host, 0, value) for value in values], "cpu"), 60)
+    return windows.labelled_sample_windows(samples_of(spark, [(host, 0, value) for value in values], "cpu"), 60)
 
 
 def test_summary_json(spark):

@@ -28,6 +28,7 @@ def plan_of(spark, data_dir, capsys, session_option):
         ingest.decode_metrics,
         ingest.late_data_grace,
         ingest.grace_sweep,
+        ingest.ingest_quality_report,
         windows.tumbling_stats,
         windows.window_changelog,
         windows.coalesced_updates,
@@ -56,6 +57,24 @@ def test_window_statistics_shuffle_once_after_a_partial_aggregation(plan_of):
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "SortAggregate" not in plan
 
 
+def test_labels_are_picked_from_hashed_parts_and_not_from_sorted_samples(plan_of):
+    assert re.findall(r"\w+Aggregate", plan_of(windows.summary_json))[-1] == "HashAggregate"
+
+
+def test_resent_records_are_counted_without_shuffling_their_payloads(plan_of):
+    plan = plan_of(ingest.ingest_quality_report)
+    above_the_digest = plan[: plan.index("sha2(")]
+    assert "Exchange" in above_the_digest and "payload#" not in above_the_digest
+
+
+def test_looking_for_hot_blocks_counts_only_hosts_unless_one_is_hot(spark, data_dir, monkeypatch):
+    frame_class, counted = type(spark.range(0)), []
+    fetch = frame_class.toArrow
+    monkeypatch.setattr(frame_class, "toArrow", lambda rows: counted.append(rows.columns) or fetch(rows))
+    series.status_flapping(spark, data_dir)
+    assert counted == [["host"]]
+
+
 @pytest.mark.parametrize("query", [dashboard.downsample_avg, dashboard.current_status, dashboard.total_processed])
 def test_panels_push_their_range_to_the_scan_and_read_only_their_fields(plan_of, query):
     scan = plan_of(query).split("PushedFilters")[1]
