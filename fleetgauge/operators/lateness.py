@@ -19,7 +19,6 @@ from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_ru
 from fleetgauge.operators.skew import find_hot_groups
 from fleetgauge.operators.windows import WINDOW_KEY
 from fleetgauge.schemas import POSITION
-from fleetgauge.sources.workspace import staged
 
 AGGREGATED_COLUMNS = (*POSITION, "record_time", "host", "metric_name", "metric_value")
 
@@ -100,15 +99,15 @@ def clocks_after(closings: DataFrame, clocks: DataFrame | None = None) -> DataFr
     return times.groupBy("record_partition").agg(F.max("stream_time").alias("stream_time"))
 
 
-def split_at(records: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:
-    """Cut each partition of a log before its first record stamped ``instant`` or later."""
-    cuts = (
-        records.where(F.col("record_time") >= F.lit(instant))
-        .groupBy("record_partition")
-        .agg(F.min("record_offset").alias("cut"))
-    )
-    # Once written, the cuts have a known size, by which Spark decides whether to broadcast them.
-    placed = records.join(staged(cuts, "log-cuts"), "record_partition", "left")
+def cuts_at(records: DataFrame, instant: datetime) -> DataFrame:
+    """Each partition's ``cut``: the offset of its first record stamped ``instant`` or later."""
+    later = records.where(F.col("record_time") >= F.lit(instant))
+    return later.groupBy("record_partition").agg(F.min("record_offset").alias("cut"))
+
+
+def split_by(records: DataFrame, cuts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of a table or stream that lie before their partition's cut, and the others."""
+    placed = records.join(cuts, "record_partition", "left")
     is_before = F.col("cut").isNull() | (F.col("record_offset") < F.col("cut"))
     return placed.where(is_before).drop("cut"), placed.where(~is_before).drop("cut")
 

@@ -25,43 +25,19 @@ WAIT_SECONDS = 2 * MINUTE
 _LANES = 250
 
 
-def throttle(alerts: DataFrame, last_notified: DataFrame | None = None, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
-    """The notified alerts, each with the ``held_count`` of alerts held back after it.
-
-    ``last_notified`` has at most one earlier notification per host. It is returned too, with
-    ``is_new`` false and with the alerts added to its count that come before its wait is over.
-    """
-    wait = wait_seconds * MICROS
-    candidates = _candidates(alerts, F.lit(1), is_new=True)
+def throttle(alerts: DataFrame, wait_seconds: int = WAIT_SECONDS) -> DataFrame:
+    """The notified alerts, each with the ``held_count`` of alerts held back after it."""
+    wait, time = wait_seconds * MICROS, F.unix_micros("alert_time").alias("time")
+    # A candidate may be notified, and stands for a number of alerts.
+    candidates = alerts.select("host", time, *POSITION, "avg_value", F.lit(1).cast("long").alias("alerts"))
     hot = find_hot_groups(alerts, ["host"])
     if hot is not None:
         hot_alerts, candidates = hot.split(candidates)
-        if last_notified is not None:
-            waits, _ = hot.split(last_notified.select("host", F.unix_micros("alert_time").alias("notified")))
-            still_waiting = F.col("time") < F.col("notified") + wait
-            moved = F.when(still_waiting, F.col("notified")).otherwise(F.col("time"))
-            hot_alerts = hot.look_up(hot_alerts, waits).withColumn("time", moved).drop("notified")
         candidates = candidates.unionByName(_thinned(hot_alerts, wait))
-    if last_notified is not None:
-        candidates = candidates.unionByName(_candidates(last_notified, F.col("held_count") + 1, is_new=False))
-
-    notified = merge_in_order(candidates, ["host"], ["is_new", "time", *POSITION], partial(_walk, wait=wait))
-    return notified.select(
-        *POSITION,
-        "host",
-        F.timestamp_micros("time").alias("alert_time"),
-        "avg_value",
-        (F.col("alerts") - 1).alias("held_count"),
-        "is_new",
-    )
 
-
-def _candidates(rows: DataFrame, alerts: Column, is_new: bool) -> DataFrame:
-    """Alerts that may be notified, each with the number of ``alerts`` that it stands for."""
-    time = F.unix_micros("alert_time").alias("time")
-    return rows.select(
-        "host", F.lit(is_new).alias("is_new"), time, *POSITION, "avg_value", alerts.cast("long").alias("alerts")
-    )
+    notified = merge_in_order(candidates, ["host"], ["time", *POSITION], partial(_walk, wait=wait))
+    held_count = (F.col("alerts") - 1).alias("held_count")
+    return notified.select(*POSITION, "host", F.timestamp_micros("time").alias("alert_time"), "avg_value", held_count)
 
 
 def _thinned(candidates: DataFrame, wait: int) -> DataFrame:
@@ -84,20 +60,21 @@ def _thinned(candidates: DataFrame, wait: int) -> DataFrame:
             frontier = following[~reachable[following]]
         return _keep(lane, np.flatnonzero(reachable))
 
-    instants = candidates.groupBy("host", "is_new", "time").agg(
+    instants = candidates.groupBy("host", "time").agg(
         F.min(F.struct(*POSITION, "avg_value")).alias("first"), F.sum("alerts").alias("alerts")
     )
     lane = F.pmod(floor_div(F.col("time"), cell_length), F.lit(_LANES)).alias("lane")
-    lanes = instants.select("host", "is_new", "time", "first.*", "alerts", lane)
+    lanes = instants.select("host", "time", "first.*", "alerts", lane)
     return lanes.groupBy("host", "lane").applyInPandas(thin_lane, candidates.schema)
 
 
 def _walk(candidates: pd.DataFrame, wait: int) -> pd.DataFrame:
-    notified, free_at = [], 0
-    for row, (is_first, time) in enumerate(zip(key_changes(candidates, ["host"]), candidates["time"].tolist())):
-        if is_first or time >= free_at:
-            notified.append(row)
-            free_at = time + wait
+    """Jump from one notification to the next, on a time axis that puts a full wait between hosts."""
+    steps = np.diff(candidates["time"].to_numpy(), prepend=0)
+    axis = np.where(key_changes(candidates, ["host"]), wait, np.minimum(steps, wait)).cumsum()
+    following, notified = np.searchsorted(axis, axis + wait), [0]
+    while following[notified[-1]] < len(axis):
+        notified.append(following[notified[-1]])
     return _keep(candidates, notified)
 
 

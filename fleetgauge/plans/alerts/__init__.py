@@ -42,5 +42,5 @@ def co_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each alert storm, the ten hosts most likely to have started it, with the evidence."""
-    return root_cause.rank_origins(checkpointed(inputs.alerts(spark, data_dir)), inputs.cpu_samples(spark, data_dir))
+    """For each alert storm, all its hosts ranked by how likely they are to have started it, with the evidence."""
+    return root_cause.rank_origins(checkpointed(inputs.alerts(spark, data_dir)), inputs.cpu_history(spark, data_dir))

@@ -26,8 +26,10 @@ def publish_metrics(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish every sample as a JSON record keyed by host, and show the records as read back."""
     log = FolderLog(spark, output or new_folder(spark, "published"))
     samples = use_idle_cores(read_table(spark, data_dir, "metric_samples"), "sample_id")
-    log.append(sample_messages(samples), label=uuid.uuid4().hex, order="sample_id")
-    return decoding.decode_samples(log.read()).select("record_key", "record_time", "payload", *_SAMPLE_FIELDS)
+    label = uuid.uuid4().hex
+    log.append(sample_messages(samples), label, order="sample_id")
+    decoded = decoding.decode_samples(log.written_as(label))
+    return decoded.select("record_key", "record_time", "payload", *_SAMPLE_FIELDS)
 
 
 def decode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

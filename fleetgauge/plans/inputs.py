@@ -11,7 +11,8 @@ from fleetgauge.operators.decoding import decode_alerts, decode_samples, good_re
 from fleetgauge.operators.samples import timed_samples
 from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.schemas import POSITION
-from fleetgauge.sources.tables import read_table, stream_table
+from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.tables import read_table
 
 # Queries never read the clock, so that they can be repeated. This is their default "now".
 AS_OF = datetime(2026, 3, 10, 0, 30, tzinfo=UTC)
@@ -26,11 +27,6 @@ def records(spark: SparkSession, data_dir: str, log: str = "raw_metrics") -> Dat
     return use_idle_cores(read_table(spark, data_dir, log), *POSITION)
 
 
-def raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    backlog = read_table(spark, data_dir, "raw_metrics")
-    return use_idle_cores(stream_table(spark, data_dir, "raw_metrics"), *POSITION, backlog=backlog)
-
-
 def good(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_records(decode_samples(records(spark, data_dir)))
 
@@ -47,5 +43,13 @@ def cpu_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples(spark, data_dir, CPU)
 
 
+def cpu_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CPU samples, and the earlier ones if the folder has them. The two tables' ids may clash."""
+    history = read_table(spark, data_dir, "metric_samples")
+    if Folder(spark, data_dir).has("earlier_samples.parquet"):
+        history = history.union(read_table(spark, data_dir, "earlier_samples"))
+    return timed_samples(history, CPU).drop("sample_id")
+
+
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "server_points")

@@ -1,31 +1,33 @@
 """The streaming jobs, each run over the backlog in its tables until it has caught up.
 
 A job keeps its position, state and results in ``output``. Given the same folder again, it reads
-only the files that have been added to its tables since.
+only the files that have been added to its tables since. It takes them oldest first, in batches
+of at most ``spark.fleetgauge.batchBytes``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.config import DEFAULT_RULES, Rules
-from fleetgauge.functions.clock import MINUTE, bucket_start
-from fleetgauge.operators.decoding import decode_samples, good_records
-from fleetgauge.operators.lateness import split_at
-from fleetgauge.operators.samples import timed_samples
+from fleetgauge.functions.clock import bucket_start
+from fleetgauge.operators.lateness import cuts_at, split_by
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY
 from fleetgauge.plans import inputs
 from fleetgauge.schemas import POINT_COLUMNS
+from fleetgauge.sources.folders import CommitFolder, save_parquet
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import Sender, dry_run
 from fleetgauge.sources.tables import read_table, stream_table
 from fleetgauge.sources.workspace import new_folder
-from fleetgauge.streaming import grace, monitors, storing, watermarked
+from fleetgauge.streaming import grace, monitors, statistics, storing
 from fleetgauge.streaming.analysis import Analysis
+from fleetgauge.streaming.copies import RemoveCopies
 from fleetgauge.streaming.runner import Job
 
 # Half a minute into a window, so that the restart has open totals to carry over.
@@ -71,17 +73,28 @@ def stream_end_to_end(
 
 
 def stream_resume(
-    spark: SparkSession, data_dir: str, stop_at: datetime = _RESTART_AT, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = _RESTART_AT,
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
 ) -> DataFrame:
     """A restart drill: deliver the raw log in two parts, and show the window totals after each run."""
-    job = _job(spark, None)
-    log = FolderLog(spark, job.folder("log"))
-    runs = []
-    for number, part in enumerate(split_at(read_table(spark, data_dir, "raw_metrics"), stop_at), start=1):
-        part.write.parquet(f"{log.path}/part-{number}")
-        windows = grace.WindowTotals(spark, job, rules)
-        windows.start(log.stream()).awaitTermination()
-        runs.append(windows.totals().select(F.lit(number).alias("run_number"), *WINDOW_KEY, *TOTALS))
+    job, log = _job(spark, output), stream_table(spark, data_dir, "raw_metrics")
+    drill = CommitFolder(spark, job.path)
+    if not drill.has("stop"):
+        with drill.drafting("stop") as stop:
+            cuts = save_parquet(cuts_at(read_table(spark, data_dir, "raw_metrics"), stop_at), stop / "cuts")
+            first = grace.WindowTotals(spark, job, rules)
+            first.start(split_by(log, cuts)[0]).awaitTermination()
+            stop.write_text("batches", str(first.ledger.batch_count()))
+    batches = int(drill.read_text("stop/batches"))
+    second = grace.WindowTotals(spark, replace(job, first_batch=batches), rules)
+    second.start(split_by(log, spark.read.parquet(drill / "stop/cuts"))[1]).awaitTermination()
+    runs = [
+        totals.select(F.lit(number).alias("run_number"), *WINDOW_KEY, *TOTALS)
+        for number, totals in enumerate((second.totals(batches), second.totals()), start=1)
+    ]
     return runs[0].unionByName(runs[1])
 
 
@@ -144,18 +157,15 @@ def stream_tumbling_stats(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
     """Maintain minute statistics per host and metric name, so that metrics aren't averaged together."""
-    stats = watermarked.SeriesWindows(
-        spark, _job(spark, output), rules.window_seconds, grace_seconds=rules.grace_seconds
-    )
-    good = good_records(decode_samples(inputs.raw_stream(spark, data_dir)))
-    stats.start(good, time="record_time").awaitTermination()
+    stats = statistics.TumblingStats(spark, _job(spark, output), rules)
+    stats.start(stream_table(spark, data_dir, "raw_metrics")).awaitTermination()
     return stats.windows()
 
 
 def stream_hopping_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain five-minute moving statistics per host and metric, advancing every minute."""
-    stats = watermarked.SeriesWindows(spark, _job(spark, output), 5 * MINUTE, step_seconds=MINUTE)
-    stats.start(timed_samples(stream_table(spark, data_dir, "metric_samples"))).awaitTermination()
+    stats = statistics.MovingStats(spark, _job(spark, output))
+    stats.start(stream_table(spark, data_dir, "metric_samples")).awaitTermination()
     return stats.windows().drop("sum_value")
 
 
@@ -163,7 +173,7 @@ def stream_dedupe_records(spark: SparkSession, data_dir: str, output: str | None
     """Remove the records that senders delivered more than once, into a log for the analysis job."""
     job = _job(spark, output)
     cleaned = FolderLog(spark, job.folder("records"))
-    watermarked.remove_copies(inputs.raw_stream(spark, data_dir), job, cleaned.path).awaitTermination()
+    RemoveCopies(spark, job, cleaned).start(stream_table(spark, data_dir, "raw_metrics")).awaitTermination()
     return cleaned.read().select("record_key", "record_time", "payload", "record_partition", "record_offset")
 
 

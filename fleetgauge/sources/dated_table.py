@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.clock import utc_date
 from fleetgauge.sources.folders import Commit, CommitFolder, read_parquet
 
-_ADDS, _REPLACES = "add.", "replace."
+_ADDS, _MERGES, _REPLACES = "add.", "merge.", "replace."
+_LIVE = "_live.json"
 
 
 def dates_of(rows: DataFrame, time: str) -> set[date]:
@@ -22,7 +24,8 @@ def dates_of(rows: DataFrame, time: str) -> set[date]:
 class DatedTable:
     """Rows lie in ``commit-N-…/date=D``. A commit adds to its dates or replaces them.
 
-    A write never changes or deletes a file, so readers keep a consistent view while it runs.
+    A write never changes or deletes a file, so readers keep a consistent view while it runs. Each
+    commit notes which folders are live after it, so readers needn't go through the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
@@ -30,26 +33,25 @@ class DatedTable:
         self.schema = schema
         self.time = time
         self._root = CommitFolder(spark, path)
+        self._written: set[str] = set()
 
     def folders(self) -> dict[date, list[str]]:
         """The folders that make up each date now."""
         live: dict[date, list[str]] = {}
-        for entry in self._root.glob("commit-*/date=*"):
-            commit_name, day = entry.split("/date=")
-            folders = live.setdefault(date.fromisoformat(day), [])
-            if Commit.named(commit_name).label.startswith(_REPLACES):
-                folders.clear()
-            folders.append(self._root / entry)
+        for entry in self._live():
+            live.setdefault(_date_of(entry), []).append(self._root / entry)
         return live
 
     def superseded_folders(self) -> list[str]:
         """The folders that later commits have replaced, which an operator can clear away."""
-        return [self._root / entry for entry in self._superseded()]
+        entries, live = self._root.glob("commit-*/date=*"), set(self._live())
+        return [self._root / entry for entry in entries if entry not in live]
 
     def clear_own_superseded(self) -> None:
         """Remove the superseded folders that this very object wrote. Those of other runs stay."""
-        for entry in self._superseded():
+        for entry in self._written.difference(self._live()):
             self._root.remove_if_own(entry)
+            self._written.remove(entry)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or all. Other dates' files aren't even listed."""
@@ -58,26 +60,52 @@ class DatedTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to their dates, once for each ``label``."""
-        if not self._root.has_label(_ADDS + label):
-            self._commit(rows, _ADDS + label, dates=())
+        if not self._root.with_label(_ADDS + label):
+            self._commit(rows, _ADDS + label, supersedes=lambda entry: False)
 
     def replace(self, rows: DataFrame, label: str, dates: Collection[date] = ()) -> None:
         """Make ``rows`` the content of their dates. Any of ``dates`` without a row is emptied."""
-        self._commit(rows, _REPLACES + label, dates)
+        self._commit(rows, _REPLACES + label, supersedes=lambda entry: True, dates=dates)
+
+    def merge_additions(self, at_least: int, settle: Callable[[DataFrame], DataFrame]) -> None:
+        """Where a date has had ``at_least`` additions since its last merge, rewrite only those as one."""
+        added: dict[date, list[str]] = {}
+        for entry in filter(_is_addition, self._live()):
+            added.setdefault(_date_of(entry), []).append(self._root / entry)
+        if due := [folder for folders in added.values() if len(folders) >= at_least for folder in folders]:
+            # What the merge before this one replaced has no readers left by now.
+            self.clear_own_superseded()
+            self._commit(settle(read_parquet(self.spark, due, self.schema)), f"{_MERGES}additions", _is_addition)
 
     def last_replacement(self, label: str) -> int:
         """The number of the latest replacing commit with this label, or -1."""
         return max((commit.number for commit in self._root.commits() if commit.label == _REPLACES + label), default=-1)
 
-    def _superseded(self) -> list[str]:
-        entries = self._root.glob("commit-*/date=*")
-        live = {folder for folders in self.folders().values() for folder in folders}
-        return [entry for entry in entries if self._root / entry not in live]
+    def _live(self) -> list[str]:
+        latest = self._root.latest()
+        return json.loads(self._root.read_text(f"{latest.name}/{_LIVE}")) if latest else []
 
-    def _commit(self, rows: DataFrame, label: str, dates: Collection[date]) -> None:
+    def _commit(
+        self, rows: DataFrame, label: str, supersedes: Callable[[str], bool], dates: Collection[date] = ()
+    ) -> None:
+        """``supersedes`` picks, among the live folders of the written dates, those that cease to count."""
         # Time order within the files lets short ranges skip most row groups.
         dated = rows.withColumn("date", utc_date(self.time)).sortWithinPartitions("date", self.time)
-        with self._root.publishing(self._root.next_commit(label)) as draft:
+        commit = self._root.next_commit(label)
+        with self._root.publishing(commit) as draft:
             dated.write.mode("append").partitionBy("date").parquet(draft.path)
             for day in dates:
                 draft.make(f"date={day}")
+            written = [f"{commit.name}/{name}" for name in draft.glob("date=*")]
+            touched = set(map(_date_of, written))
+            kept = [entry for entry in self._live() if not (_date_of(entry) in touched and supersedes(entry))]
+            draft.write_text(_LIVE, json.dumps(kept + written))
+        self._written.update(written)
+
+
+def _date_of(entry: str) -> date:
+    return date.fromisoformat(entry.partition("/date=")[2])
+
+
+def _is_addition(entry: str) -> bool:
+    return Commit.named(entry).label.startswith(_ADDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIGITS = 10
+_LATEST, _LABELS = "_index/latest", "_index/labels"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -35,6 +37,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,12 +47,25 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def glob(self, pattern: str, last: int | None = None) -> list[str]:
-        """The matching entries in order of name, relative to this folder: all, or the ``last`` few."""
-        found = self._files.globStatus(self._hadoop_path(self / pattern)) or []
-        depth = pattern.count("/") + 1
-        places = range(len(found))[-last:] if last else range(len(found))
-        return ["/".join(found[place].getPath().toString().split("/")[-depth:]) for place in places]
+    def glob(self, pattern: str) -> list[str]:
+        """The matching entries in order of name, relative to this folder."""
+        found = self._files.globStatus(self._hadoop_path(self / pattern))
+        if not found:
+            return []
+        # Joined in the JVM, as each call into it costs far more than listing an entry does.
+        apache = self._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        base = found[0].getPath().toString().rsplit("/", pattern.count("/") + 1)[0]
+        return f",{listing[1:-1]}".split(f",{base}/")[1:]
+
+    def size(self, name: str) -> int:
+        return sum(status.getLen() for status in self._files.listStatus(self._hadoop_path(self / name)))
+
+    def stamp_in_order(self, pattern: str) -> None:
+        """Make the matching files' times rise with their names, since a stream takes files by time."""
+        names = self.glob(pattern)
+        for millis, name in enumerate(names, start=int(1000 * time.time()) - len(names)):
+            self._files.setTimes(self._hadoop_path(self / name), millis, -1)
 
     def make(self, name: str) -> None:
         self._files.mkdirs(self._hadoop_path(self / name))
@@ -95,6 +111,9 @@ class CommitFolder(Folder):
 
     A write goes to a hidden draft, which one rename publishes. Like Spark's streaming checkpoints,
     this needs a file system with atomic renames and one writer at a time.
+
+    Just before that rename, empty markers announce the commit and its label. They are only hints,
+    which are checked before use, but they save listing a folder that grows with every write.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -105,27 +124,49 @@ class CommitFolder(Folder):
     def commits(self) -> list[Commit]:
         return [Commit.named(name) for name in self.glob("commit-*")]
 
+    def latest(self) -> Commit | None:
+        for marker in self.glob(f"{_LATEST}/*"):
+            if self.has(name := marker.rpartition("/")[2]):
+                return Commit.named(name)
+        return max(self.commits(), default=None)
+
     def next_commit(self, label: str) -> Commit:
-        latest = self.glob("commit-*", last=1)
-        return Commit(Commit.named(latest[0]).number + 1 if latest else 0, label)
+        latest = self.latest()
+        return Commit(latest.number + 1 if latest else 0, label)
 
-    def has_label(self, label: str) -> bool:
-        return bool(self.glob(f"commit-{'?' * _DIGITS}-{label}"))
+    def with_label(self, label: str) -> Commit | None:
+        names = self.glob(f"commit-{'?' * _DIGITS}-{label}") if self.has(f"{_LABELS}/{label}") else []
+        return Commit.named(names[-1]) if names else None
 
     @contextmanager
     def publishing(self, commit: Commit) -> Iterator[Folder]:
         """Give a draft folder to fill, and publish it as ``commit`` unless the block fails."""
+        with self.drafting(commit.name) as draft:
+            yield draft
+            if self.next_commit(commit.label) != commit:
+                raise FileExistsError(f"another writer has changed {self.path}")
+            self._announce(commit)
+        self._published.add(commit.name)
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[Folder]:
+        """Like ``publishing``, for a subfolder outside the numbered ones."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.make(draft)
         try:
             yield Folder(self.spark, self / draft)
-            if self.next_commit(commit.label) != commit:
-                raise FileExistsError(f"another writer has changed {self.path}")
         except Exception:
             self._files.delete(self._hadoop_path(self / draft), True)
             raise
-        self.rename(draft, commit.name)
-        self._published.add(commit.name)
+        self.rename(draft, name)
+
+    def _announce(self, commit: Commit) -> None:
+        self.make(f"{_LABELS}/{commit.label}")
+        marker, earlier = f"{_LATEST}/{commit.name}", self.glob(f"{_LATEST}/*")
+        if not earlier:
+            self.make(marker)
+        elif earlier[0] != marker:
+            self.rename(earlier[0], marker)
 
     def remove_if_own(self, entry: str) -> None:
         """Remove ``COMMIT/NAME`` if this very object published that commit. Anything else stays."""

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge import schemas
-from fleetgauge.sources.folders import CommitFolder, Folder, empty_frame
+from fleetgauge.sources.folders import CommitFolder, Folder, empty_frame, read_parquet
 from fleetgauge.sources.tables import stream_parquet
 
 KAFKA_FORMAT = "kafka"
 KAFKA_PREFIX = "kafka:"
 
 _OFFSETS_PER_COMMIT = 2**32
+_NEXT_OFFSET = "_next_offset"
 
 
 @dataclass(frozen=True)
@@ -36,22 +37,53 @@ class FolderLog:
         Folder(self.spark, self.path).make(".")
         return stream_parquet(self.spark, self.path, schemas.RECORD)
 
+    def written_as(self, label: str) -> DataFrame:
+        """The records that were added with this label."""
+        commit = CommitFolder(self.spark, self.path).with_label(label)
+        return read_parquet(self.spark, [f"{self.path}/{commit.name}"] if commit else [], schemas.RECORD)
+
     def append(self, messages: DataFrame, label: str, order: str | None = None) -> None:
         """Add rows of ``record_key``, ``record_time`` and ``payload``, once for each ``label``.
 
-        A key always goes to the same partition. Offsets rise from one append to the next, unless
-        ``order`` names a column of unique numbers to use as offsets.
+        A key always goes to the same partition, and offsets rise from one append to the next. Within
+        one they follow ``order``, a column of unique numbers, or else the records' times.
         """
         folder = CommitFolder(self.spark, self.path)
-        if folder.has_label(label):
+        if folder.with_label(label):
             return
-        commit = folder.next_commit(label)
-        place = F.row_number().over(Window.partitionBy("record_partition").orderBy("record_time", "record_key"))
-        offset = F.col(order) if order else place.cast("long") + commit.number * _OFFSETS_PER_COMMIT
+        start = _next_offset(folder)
         partition = F.pmod(F.xxhash64("record_key"), F.lit(self.partitions)).cast("int")
-        records = messages.withColumn("record_partition", partition).withColumn("record_offset", offset)
-        with folder.publishing(commit) as draft:
+        placed = messages.withColumn("record_partition", partition)
+        if order:
+            shift = 0 if start is None else max(start - (messages.agg(F.min(order)).first()[0] or 0), 0)
+            self.add_records(placed.withColumn("record_offset", F.col(order).cast("long") + shift), label)
+            return
+        place = F.row_number().over(Window.partitionBy("record_partition").orderBy("record_time", "record_key"))
+        records = placed.withColumn("record_offset", place.cast("long") + (start or 0))
+        with folder.publishing(folder.next_commit(label)) as draft:
             records.select(*schemas.RECORD_COLUMNS).write.mode("append").parquet(draft.path)
+            draft.write_text(_NEXT_OFFSET, str((start or 0) + _OFFSETS_PER_COMMIT))
+
+    def add_records(self, records: DataFrame, label: str) -> None:
+        """Add records that have their positions already, once for each ``label``.
+
+        The files are cut and stamped by offset, so a reader that takes only some at a time stays in order.
+        """
+        folder = CommitFolder(self.spark, self.path)
+        if folder.with_label(label):
+            return
+        with folder.publishing(folder.next_commit(label)) as draft:
+            in_order = records.select(*schemas.RECORD_COLUMNS).repartitionByRange("record_offset", "record_partition")
+            in_order.write.mode("append").parquet(draft.path)
+            draft.stamp_in_order("part-*")
+            beyond = F.greatest(F.try_add(F.max("record_offset"), F.lit(1)), F.lit(_next_offset(folder) or 0))
+            written = read_parquet(self.spark, [draft / "part-*"], schemas.RECORD)
+            draft.write_text(_NEXT_OFFSET, str(written.agg(beyond).first()[0]))
+
+
+def _next_offset(log: CommitFolder) -> int | None:
+    latest = log.latest()
+    return int(log.read_text(f"{latest.name}/{_NEXT_OFFSET}")) if latest else None
 
 
 @dataclass(frozen=True)
@@ -74,7 +106,8 @@ class KafkaLog:
         """Send rows of ``record_key``, ``record_time`` and ``payload``, at least once.
 
         The broker numbers and stamps the records. ``label`` and the value of ``order`` travel as
-        headers, from which readers can tell a replayed batch and the order of sending.
+        headers, from which readers can tell a replayed batch and the order of sending. A topic keeps
+        only the order within one producer, so each key's records are sent in order by one task.
         """
         writer = _to_kafka_rows(messages, label, order).write.format(KAFKA_FORMAT).mode("append")
         writer.options(topic=self.topic, **{"kafka.bootstrap.servers": self.bootstrap_servers}).save()
@@ -96,7 +129,7 @@ RecordLog = FolderLog | KafkaLog
 def open_log(
     spark: SparkSession, location: str, bootstrap_servers: str, records_per_batch: int | None = None
 ) -> RecordLog:
-    """The log at ``kafka:TOPIC``, or in the folder ``location``. Only a topic can limit its batches."""
+    """The log at ``kafka:TOPIC``, or in the folder ``location``. A folder's batches are limited in bytes."""
     if location.startswith(KAFKA_PREFIX):
         return KafkaLog(spark, bootstrap_servers, location.removeprefix(KAFKA_PREFIX), records_per_batch)
     return FolderLog(spark, location)
@@ -111,7 +144,9 @@ def _to_kafka_rows(messages: DataFrame, label: str, order: str | None = None) ->
         F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
         for name, value in headers.items()
     ]
-    return messages.sortWithinPartitions(order or "record_time").select(
+    sequence = F.col(order or "record_time")
+    by_key = messages.repartition("record_key", F.when(F.col("record_key").isNull(), sequence))
+    return by_key.sortWithinPartitions(sequence).select(
         F.col("record_key").alias("key"), F.col("payload").alias("value"), F.array(*entries).alias("headers")
     )
 

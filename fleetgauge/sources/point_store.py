@@ -21,7 +21,8 @@ class PointStore(DatedTable):
     """One point per measurement, tag set and time: the one with the greatest ``write_order``.
 
     A stream only appends, so a write costs as much as its batch and not as much as the table.
-    Points written more than once are settled on reading, and now and then for good by ``compact``.
+    Now and then it merges its newest writes, which rewrites a point once. Points that were written
+    more than once are settled on reading, or for good by ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = STORED_POINT):
@@ -39,10 +40,7 @@ class PointStore(DatedTable):
         """Store points that carry a ``write_order``. A repeated or empty batch writes nothing."""
         if not points.isEmpty():
             self.add(latest_points(points.select(*schemas.POINT_COLUMNS, "write_order")), label)
-            if self._root.next_commit(label).number % COMMITS_PER_COMPACTION == 0:
-                # What the compaction before this one replaced has no readers left by now.
-                self.clear_own_superseded()
-                self.compact()
+            self.merge_additions(COMMITS_PER_COMPACTION, latest_points)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows. Only dates that took several writes pay for a shuffle."""

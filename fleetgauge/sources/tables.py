@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
 
+# A stream on files takes at most this many bytes of them in a batch, but at least one file.
+BATCH_BYTES_SETTING = "spark.fleetgauge.batchBytes"
+DEFAULT_BATCH_BYTES = 32 * 2**30
+
 TABLE_SCHEMAS = {
     "raw_metrics": schemas.RECORD,
     "analyzed_metrics": schemas.RECORD,
     "metric_alerts": schemas.RECORD,
     "metric_samples": schemas.SAMPLE,
+    "earlier_samples": schemas.SAMPLE,
     "server_points": schemas.POINT,
     "point_writes": schemas.POINT_WRITE,
     "series_values": schemas.FIELD_WRITE,
@@ -30,14 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream whose first batch is everything that it holds so far."""
+    """The table as a stream that starts with everything that it holds so far."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet file, or a folder of them at any depth."""
+    """Follow a Parquet file, or a folder of them at any depth. Files are taken in the order of their times."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     # A stream on a single file fails unless its path is a pattern.
     return reader.parquet(re.sub(r"\.parquet$", "{.parquet}", path))

@@ -48,6 +48,7 @@ class Analysis(WindowTotals):
             return
         writes = [self._write_summaries, self._write_alerts, *([self._write_points] if self.store else [])]
         run_together(self.spark, *[partial(write, updates, batch.label) for write in writes])
+        batch.report(summaries=updates.count, alerts=lambda: alerts_for(updates, self.rules).count())
 
     def _write_summaries(self, updates: DataFrame, label: str) -> None:
         self.summaries.append(summary_messages(updates), label)

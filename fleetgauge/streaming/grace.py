@@ -1,17 +1,17 @@
 """Window totals on the raw stream under the exact, per-partition grace rule.
 
 Each partition's stream time is carried between batches along with the open windows, so neither
-batch boundaries nor restarts change a result. Batches must bring each partition in offset order.
+batch boundaries nor restarts change a result. Batches must bring each partition in offset order,
+and one that goes back stops the job.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
 from fleetgauge.config import DEFAULT_RULES, Rules
@@ -22,7 +22,7 @@ from fleetgauge.operators.lateness import AGGREGATED_COLUMNS, accepted_by, clock
 from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY, alerts_for, merge_parts, window_parts, with_verdict
 from fleetgauge.sources.workspace import cached, run_together
-from fleetgauge.streaming.ledger import Entry, Ledger
+from fleetgauge.streaming.ledger import Entry, LedgerJob
 from fleetgauge.streaming.runner import Batch, Job
 
 _WINDOW = (
@@ -35,23 +35,19 @@ _RUNNING_ALERT = (
 )
 
 
-class GraceJob(ABC):
+class OffsetOrderError(RuntimeError):
+    """A batch has records from before the offset that their partition had already reached."""
+
+
+class GraceJob(LedgerJob):
     """Decodes raw records, sets the bad ones aside, drops the late ones and folds in the rest."""
 
     def __init__(self, spark: SparkSession, job: Job, rules: Rules = DEFAULT_RULES):
-        self.spark = spark
-        self.job = job
-        self.rules = rules
         layout = f"windows of {rules.window_seconds} seconds with {rules.grace_seconds} of grace"
-        self.ledger = Ledger(spark, job.folder("ledger"), ("closings", "clocks", "open"), layout)
-
-    def start(self, records: DataFrame) -> StreamingQuery:
-        return self.job.for_each_batch(records, self.process)
+        super().__init__(spark, job, ("closings", "clocks", "offsets", "open"), layout)
+        self.rules = rules
 
-    def process(self, batch: Batch) -> None:
-        if self.ledger.has(batch):
-            return
-        previous = self.ledger.entry_before(batch)
+    def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
         clocks = previous and previous.read("clocks")
         is_good = F.col("reason").isNull()
         # Only rejected records need their payload, which keeps the cache small.
@@ -60,16 +56,18 @@ class GraceJob(ABC):
             .withColumn("payload", F.when(~is_good, F.col("payload")))
             .drop("host", "payload_ts")
         )
-        with cached(decoded), self.ledger.writing(batch) as entry:
+        with cached(decoded):
             good = decoded.where(is_good).withColumnRenamed("record_key", "host").select(*AGGREGATED_COLUMNS)
             closings = entry.save("closings", window_closings(good, self.rules, clocks))
-            accepted, _, _ = run_together(
+            accepted, rejected, _, _ = run_together(
                 decoded.sparkSession,
                 lambda: accepted_by(closings, good, self.rules),
-                lambda: entry.save("clocks", clocks_after(closings, clocks)),
                 lambda: entry.save("quarantine", rejected_records(decoded, "cause")),
+                lambda: entry.save("clocks", clocks_after(closings, clocks)),
+                lambda: _advance_offsets(decoded, previous, entry),
             )
             self._fold(accepted, previous, entry)
+            batch.report(records=decoded.count, rejected=rejected.count, late=lambda: good.count() - accepted.count())
 
     def quarantine(self) -> DataFrame:
         """Every record that couldn't be aggregated, with its payload, ``reason`` and any ``cause``."""
@@ -100,16 +98,17 @@ class GraceJob(ABC):
 class WindowTotals(GraceJob):
     """Keeps a table of totals per host and window, across partitions.
 
-    A window is carried until every partition has closed it, but an idle partition holds it for at
-    most ``MAX_LAG_SECONDS``. Should such a partition, or a new one, add to a forgotten window after
-    all, its totals are fetched back from the table.
+    A window is carried until every partition has closed it, or until most of the busy partitions
+    have been ``MAX_LAG_SECONDS`` past it for two batches. So neither an idle partition nor a fast
+    clock decides. Should a partition add to a forgotten window after all, its totals are fetched
+    back from the table.
     """
 
     MAX_LAG_SECONDS = 10 * MINUTE
 
-    def totals(self) -> DataFrame:
-        """The latest totals of every window so far."""
-        return _latest_versions(self.ledger.read(_WINDOW, "updates"))
+    def totals(self, batches: int | None = None) -> DataFrame:
+        """The latest totals of every window so far, or as they stood after the first ``batches``."""
+        return _latest_versions(self.ledger.read(_WINDOW, "updates", batches=batches))
 
     def updates_of(self, batch: Batch) -> DataFrame:
         """The windows that a processed batch changed, with their verdict."""
@@ -119,11 +118,23 @@ class WindowTotals(GraceJob):
         earlier, horizon = (previous.read("open"), previous.horizon) if previous else (None, None)
         if horizon is not None:
             earlier = self._with_forgotten(earlier, accepted.where(self._closes_at() <= horizon))
-        clock = F.unix_micros("stream_time")
-        reached = F.greatest(F.min(clock), F.max(clock) - self.MAX_LAG_SECONDS * MICROS, F.lit(horizon))
-        entry.horizon = entry.read("clocks").agg(reached).first()[0]
-        totals = self._add_up(accepted, earlier, WINDOW_KEY)
-        entry.route(totals, updates=F.col("is_changed"), open=self._closes_at() > F.lit(entry.horizon))
+        entry.horizon = self._last_forgotten(previous, entry)
+        is_open = F.lit(True) if entry.horizon is None else self._closes_at() > entry.horizon
+        entry.route(self._add_up(accepted, earlier, WINDOW_KEY), updates=F.col("is_changed"), open=is_open)
+
+    def _last_forgotten(self, previous: Entry | None, entry: Entry) -> int | None:
+        """When the newest window closed that needn't be carried any further."""
+        times, windows = entry.read("clocks"), entry.read("closings").select("window_start")
+        for recent in filter(None, (previous, entry)):
+            busy = recent.read("closings").groupBy("record_partition").agg(F.max("newest").alias("newest"))
+            pace = busy.agg(F.percentile_approx(F.unix_micros("newest"), 0.5).alias("pace"))
+            times = times.unionByName(pace, allowMissingColumns=True)
+        reached = F.greatest(F.unix_micros(F.min("stream_time")), F.min("pace") - self.MAX_LAG_SECONDS * MICROS)
+        is_over = self._closes_at() <= F.lit(times.agg(reached).first()[0])
+        if previous:
+            windows = windows.union(previous.read("open").select("window_start"))
+        newest = F.max(F.when(is_over, self._closes_at()))
+        return windows.agg(F.greatest(newest, F.lit(previous and previous.horizon))).first()[0]
 
     def _closes_at(self) -> Column:
         return F.unix_micros("window_start") + (self.rules.window_seconds + self.rules.grace_seconds) * MICROS
@@ -163,6 +174,20 @@ class RunningAlerts(GraceJob):
         entry.save("open", self._add_up_per_partition(still_open, previous, entry).where(~is_closed(self.rules)))
 
 
+def _advance_offsets(records: DataFrame, previous: Entry | None, entry: Entry) -> None:
+    offset = F.col("record_offset")
+    spans = records.groupBy("record_partition").agg(F.min(offset).alias("first"), F.max(offset).alias("last"))
+    if previous:
+        reached = previous.read("offsets").select("record_partition", F.col("last").alias("reached"))
+        spans = spans.join(reached, "record_partition", "full").withColumn("last", F.coalesce("last", "reached"))
+    saved = entry.save("offsets", spans)
+    if previous and (back := saved.where("first <= reached").first()):
+        raise OffsetOrderError(
+            f"partition {back.record_partition} goes back from offset {back.reached} to {back['first']}; "
+            "a folder's files must be written in offset order, or fit into one batch"
+        )
+
+
 def _latest_versions(updates: DataFrame) -> DataFrame:
     """A window's count only grows, so its latest version is the one with the greatest count."""
     others = [name for name in updates.columns if name not in WINDOW_KEY]

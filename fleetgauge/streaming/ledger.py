@@ -8,20 +8,27 @@ that each batch is an ordinary plan which can split hot keys like any batch job.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetgauge.sources.folders import Commit, CommitFolder, Folder, read_parquet, save_parquet
-from fleetgauge.streaming.runner import Batch
+from fleetgauge.streaming.runner import Batch, Job
 
 _MANIFEST = "_manifest.json"
 # Superseded state stays for this many batches, for readers that are still using it.
 STATES_KEPT = 20
+# The results of this many batches are merged into one folder, this many of those into one, and so
+# on, as long as a merge has no more than MERGE_BYTES to write. So few folders cover a long history.
+MERGE_FAN = 16
+MERGE_BYTES = 2**30
+_FILE_BYTES = 2**27
 
 
 class DamagedStateError(RuntimeError):
@@ -71,6 +78,10 @@ class Ledger:
     def has(self, batch: Batch) -> bool:
         return self._root.has(Commit(batch.number, batch.job_id).name)
 
+    def batch_count(self) -> int:
+        latest = self._root.latest()
+        return latest.number + 1 if latest else 0
+
     def entry_of(self, batch: Batch) -> Entry:
         return self._open(Commit(batch.number, batch.job_id))
 
@@ -78,13 +89,14 @@ class Ledger:
         """What the previous batch left. Raises if that is damaged, as totals would silently restart."""
         if batch.number > 0:
             return self._open(Commit(batch.number - 1, batch.job_id))
-        if self._root.commits():
+        if self._root.latest():
             raise DamagedStateError(f"{self._root.path} holds state, but the position that goes with it is gone")
         return None
 
     @contextmanager
     def writing(self, batch: Batch) -> Iterator[Entry]:
         commit = Commit(batch.number, batch.job_id)
+        self._merge_results_before(commit)
         with self._root.publishing(commit) as draft:
             entry = Entry(self.spark, draft)
             yield entry
@@ -99,15 +111,51 @@ class Ledger:
         for table in self._state_tables:
             self._root.remove_if_own(f"{superseded.name}/table={table}")
 
-    def read(self, schema: StructType | str, *tables: str) -> DataFrame:
-        """The current rows of these tables together, as of one and the same batch."""
-        commits = self._root.commits()
-        folders = []
-        for table in tables:
-            wanted = {commit.name for commit in (commits[-1:] if table in self._state_tables else commits)}
-            folders += [name for name in self._root.glob(f"commit-*/table={table}") if name.split("/")[0] in wanted]
+    def read(self, schema: StructType | str, *tables: str, batches: int | None = None) -> DataFrame:
+        """The rows of these tables together, as of the last batch or after the first ``batches``."""
+        latest, folders = self._root.latest(), []
+        if latest and batches != 0:
+            last = Commit(latest.number if batches is None else batches - 1, latest.label)
+            for table in tables:
+                parts = [last.name] if table in self._state_tables else self._parts(last.label, 0, last.number + 1)
+                folders += filter(self._root.has, [f"{part}/table={table}" for part in parts])
         return read_parquet(self.spark, [self._root / name for name in folders], schema)
 
+    def _parts(self, job_id: str, first: int, stop: int) -> list[str]:
+        """The fewest folders that hold the results of these batches."""
+        parts = []
+        while first < stop:
+            span = 1
+            while first % (span * MERGE_FAN) == 0 and first + span * MERGE_FAN <= stop:
+                span *= MERGE_FAN
+            while span > 1 and not self._root.has(_merged_name(first, span)):
+                span //= MERGE_FAN
+            parts.append(_merged_name(first, span) if span > 1 else Commit(first, job_id).name)
+            first += span
+        return parts
+
+    def _merge_results_before(self, commit: Commit) -> None:
+        """This is done as a batch begins, so that a merge that was cut short is done again with it."""
+        span = MERGE_FAN
+        while commit.number and commit.number % span == 0:
+            parts = self._parts(commit.label, commit.number - span, commit.number)
+            if len(parts) == MERGE_FAN:
+                self._merge(parts, _merged_name(commit.number - span, span))
+            span *= MERGE_FAN
+
+    def _merge(self, parts: list[str], name: str) -> None:
+        tables: dict[str, dict[str, int]] = {}
+        for folder in self._root.glob(f"{{{','.join(parts)}}}/table=*"):
+            if (table := folder.partition("/table=")[2]) not in self._state_tables:
+                tables.setdefault(table, {})[self._root / folder] = self._root.size(folder)
+        if sum(sum(sizes.values()) for sizes in tables.values()) > MERGE_BYTES:
+            return
+        with self._root.drafting(name) as draft:
+            for table, sizes in tables.items():
+                if size := sum(sizes.values()):
+                    rows = self.spark.read.parquet(*sizes).coalesce(1 + size // _FILE_BYTES)
+                    rows.write.parquet(draft / f"table={table}")
+
     def _open(self, commit: Commit) -> Entry:
         folder = Folder(self.spark, self._root / commit.name)
         if not folder.has(_MANIFEST):
@@ -122,3 +170,29 @@ class Ledger:
 
     def _state_files(self, folder: Folder) -> list[str]:
         return [name for table in self._state_tables for name in folder.glob(f"table={table}/part-*")]
+
+
+class LedgerJob(ABC):
+    """A streaming job that writes one ledger entry for each batch, and skips a batch that has one."""
+
+    def __init__(self, spark: SparkSession, job: Job, state_tables: tuple[str, ...] = (), layout: str = ""):
+        self.spark = spark
+        self.job = job
+        self.ledger = Ledger(spark, job.folder("ledger"), state_tables, layout)
+
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        return self.job.for_each_batch(stream, self.process)
+
+    def process(self, batch: Batch) -> None:
+        if not self.ledger.has(batch):
+            previous = self.ledger.entry_before(batch)
+            with self.ledger.writing(batch) as entry:
+                self._apply(batch, previous, entry)
+
+    @abstractmethod
+    def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
+        """Write the batch's results and state. Raising stops the job before its position is saved."""
+
+
+def _merged_name(first: int, span: int) -> str:
+    return f"merged-{first}-{first + span - 1}"

@@ -1,18 +1,20 @@
 """Monitors that keep a table of findings per host up to date, whatever order events arrive in.
 
-Each batch is folded into the findings that are still open. A finding is settled, appended for good
-and forgotten once no event after the *horizon* could change it. The horizon trails the newest
-event by the allowed lateness. Events that arrive behind it are set aside in a table of their own.
+A monitor's knowledge is a table of rows, each of which matters only to events in a known range of
+time. Recent rows are carried from batch to batch, and the others are settled: appended to an archive.
+When an event turns up for a settled row after all, that row is recalled and folded again. So how
+much is carried decides what a batch costs, but the findings are always those of a single run.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetgauge.config import CPU, DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import HOUR, MICROS, MINUTE, bucket_end, plus_seconds, seconds_between
@@ -21,69 +23,95 @@ from fleetgauge.operators.alerts import INCIDENT_GAP_SECONDS, incidents, with_re
 from fleetgauge.operators.decoding import decode_alerts, summaries_with_status
 from fleetgauge.operators.samples import timed_samples
 from fleetgauge.operators.shaping import use_idle_cores
+from fleetgauge.operators.skew import join_per_group
 from fleetgauge.operators.spans import merge_spans
 from fleetgauge.operators.throttle import WAIT_SECONDS, throttle
 from fleetgauge.schemas import POSITION
 from fleetgauge.sources.workspace import cached
-from fleetgauge.streaming.ledger import Entry, Ledger
+from fleetgauge.streaming.ledger import Entry, LedgerJob
 from fleetgauge.streaming.runner import Batch, Job
 
+# Rows are carried until events this far behind a batch can no longer reach them.
+CARRY_SECONDS = HOUR
+
 _POSITION = "record_partition int, record_offset bigint"
+_ROW_ID_TYPE = "struct<batch: bigint, serial: bigint>"
+_ROW_ID = f"row_id {_ROW_ID_TYPE}"
+# A batch has come as far as this share of its events, so a few fast clocks don't move it.
+_PROGRESS_SHARE = 0.9
 
 
-class Monitor(ABC):
-    """The batch cycle that all monitors share."""
+class Monitor(LedgerJob):
+    """The batch cycle that all monitors share. An entry's horizon is the last time that a settled row cares about."""
 
     TIME: str
-    FINDING: str
-    WORKING_TABLES: tuple[str, ...] = ()
-
-    def __init__(self, spark: SparkSession, job: Job, lateness_seconds: int = HOUR):
-        self.job = job
-        self.lateness_seconds = lateness_seconds
-        self.ledger = Ledger(spark, job.folder("ledger"), state_tables=("open", *self.WORKING_TABLES))
+    ROW: str
 
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        return self.job.for_each_batch(stream, self.process)
+    def __init__(self, spark: SparkSession, job: Job):
+        super().__init__(spark, job, ("open",), self.ROW)
 
     def findings(self) -> DataFrame:
         """All findings as of the last batch, the open ones included."""
-        return self.ledger.read(self.FINDING, "settled", "open")
-
-    def late_events(self) -> DataFrame:
-        return self.ledger.read(f"host string, {self.TIME} timestamp", "late")
-
-    def process(self, batch: Batch) -> None:
-        if self.ledger.has(batch):
-            return
-        previous = self.ledger.entry_before(batch)
-        with cached(self._events(batch.rows)) as events, self.ledger.writing(batch) as entry:
-            reached = plus_seconds(self._progress(), -self.lateness_seconds)
-            entry.horizon = events.agg(F.unix_micros(F.greatest(reached, _horizon(previous)))).first()[0]
-            if previous and previous.horizon is not None:
-                is_late = F.col(self.TIME) < _horizon(previous)
-                entry.save("late", events.where(is_late))
-                events = events.where(~is_late)
-            self._fold(events, previous, entry)
-
-    def _progress(self) -> Column:
-        """The aggregate that tells how far a batch has come."""
-        return F.max(self.TIME)
+        return self._findings(self._current("settled", "open").select(*StructType.fromDDL(self.ROW).names))
+
+    def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
+        with cached(self._events(batch.rows)) as events:
+            time, horizon = F.unix_micros(self.TIME), previous and previous.horizon
+            oldest, progress = events.agg(F.min(time), F.percentile_approx(time, _PROGRESS_SHARE)).first()
+            carried = previous and previous.read("open")
+            if None not in (oldest, horizon) and oldest <= horizon:
+                recalled = entry.save("recalled", self._settled_for(events.where(time <= horizon), oldest))
+                carried = carried.unionByName(recalled)
+                batch.report(recalled=recalled.count)
+
+            columns = StructType.fromDDL(self.ROW).names
+            since, until = map(F.unix_micros, self._reach())
+            row_id = F.struct(F.lit(batch.number), F.monotonically_increasing_id()).cast(_ROW_ID_TYPE)
+            rows = self._fold(events, carried and carried.select(*columns))
+            rows = rows.select(*columns, since.alias("since"), until.alias("until"), row_id.alias("row_id"))
+            cutoff = F.greatest(F.lit(progress).cast("long") - CARRY_SECONDS * MICROS, F.lit(horizon))
+            is_over = F.coalesce(F.col("until") <= cutoff, F.lit(False))
+            entry.route(rows, settled=is_over, open=~is_over, **self._outputs())
+            entry.horizon = entry.read("settled").agg(F.greatest(F.max("until"), F.lit(horizon))).first()[0]
+
+    def _current(self, *tables: str) -> DataFrame:
+        """The rows of these tables that haven't been recalled since."""
+        batches = self.ledger.batch_count()
+        rows = self.ledger.read(f"{self.ROW}, since bigint, until bigint, {_ROW_ID}", *tables, batches=batches)
+        return rows.join(self.ledger.read(_ROW_ID, "recalled", batches=batches), "row_id", "left_anti")
+
+    def _settled_for(self, delayed: DataFrame, oldest: int) -> DataFrame:
+        """The settled rows whose range overlaps that of their host's delayed events."""
+        time = F.unix_micros(self.TIME)
+        ranges = delayed.groupBy("host").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+        rows = join_per_group(self._current("settled").where(F.col("until") >= oldest), ranges, ["host"])
+        return rows.where("until >= earliest AND (since IS NULL OR since <= latest)").drop("earliest", "latest")
 
     @abstractmethod
     def _events(self, rows: DataFrame) -> DataFrame:
         """The events in a batch of the stream, each with a ``host`` and the column ``TIME``."""
 
     @abstractmethod
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        """Write the tables ``settled`` and ``open``, and any working tables, to ``entry``."""
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        """What the ``carried`` rows become with these events. They include all that the events can reach."""
+
+    @abstractmethod
+    def _reach(self) -> tuple[Column, Column]:
+        """The first and last time at which an event can change or need a row. Null means no bound."""
+
+    def _findings(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _outputs(self) -> dict[str, Column]:
+        """Further tables, and which rows each batch appends to them."""
+        return {}
 
 
 class Incidents(Monitor):
     """Folds the alert log into incidents. A delayed alert can extend one, or join two."""
 
     TIME = "alert_time"
-    FINDING = (
+    ROW = (
         "host string, first_time timestamp, last_time timestamp, alert_count bigint, peak_avg double, "
         "critical_since timestamp"
     )
@@ -91,41 +119,60 @@ class Incidents(Monitor):
     def _events(self, rows: DataFrame) -> DataFrame:
         return decode_alerts(use_idle_cores(rows, *POSITION))
 
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        is_over = _is_past(plus_seconds("last_time", INCIDENT_GAP_SECONDS), entry)
-        entry.route(incidents(events, previous and previous.read("open")), settled=is_over, open=~is_over)
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        return incidents(events, carried)
+
+    def _reach(self) -> tuple[Column, Column]:
+        return plus_seconds("first_time", -INCIDENT_GAP_SECONDS), plus_seconds("last_time", INCIDENT_GAP_SECONDS)
 
 
 class Throttle(Monitor):
     """Passes on at most one alert of the alert log per host and waiting time.
 
-    A notification is never taken back, so an alert that is delayed past it counts as held.
+    A delayed alert takes its place in time, and the findings after it are decided anew. What has
+    been written to ``notifications`` is never taken back, and no alert is written there twice. So
+    after such a delay, that table can also hold alerts that the findings now count as held.
     """
 
     TIME = "alert_time"
     NOTIFICATION = f"{_POSITION}, host string, alert_time timestamp, avg_value double"
-    FINDING = f"{NOTIFICATION}, held_count bigint"
+    # A row is an alert. Only those that are passed on have a ``held_count``.
+    ROW = f"{NOTIFICATION}, held_count bigint, was_sent boolean"
 
     def notifications(self) -> DataFrame:
         """Each notification, written once by the batch that decided on it."""
         return self.ledger.read(self.NOTIFICATION, "notifications")
 
     def _events(self, rows: DataFrame) -> DataFrame:
-        return decode_alerts(use_idle_cores(rows, *POSITION))
+        return decode_alerts(use_idle_cores(rows, *POSITION)).select(*POSITION, "host", "alert_time", "avg_value")
+
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        alerts, undecided = events.withColumn("was_sent", F.lit(False)), events
+        if carried is not None:
+            is_passed = F.col("held_count").isNotNull()
+            # Alerts before a host's first carried notification are held by one that is settled.
+            starts = carried.where(is_passed).groupBy("host").agg(F.min("alert_time").alias("start"))
+            followers = join_per_group(carried, starts, ["host"]).where("alert_time >= start")
+            undecided = events.unionByName(followers.select(*events.columns))
+            alerts = alerts.union(carried.select(*events.columns, F.col("was_sent") | is_passed))
+        return alerts.join(throttle(undecided).select(*POSITION, "held_count"), list(POSITION), "left")
+
+    def _reach(self) -> tuple[Column, Column]:
+        return _no_time(), plus_seconds("alert_time", WAIT_SECONDS)
 
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        following = F.lead("alert_time").over(Window.partitionBy("host").orderBy("alert_time"))
-        notified = throttle(events, previous and previous.read("open")).withColumn("is_followed", following.isNotNull())
-        is_over = F.col("is_followed") | _is_past(plus_seconds("alert_time", WAIT_SECONDS), entry)
-        entry.route(notified, notifications=F.col("is_new"), settled=is_over, open=~is_over)
+    def _findings(self, rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset="held_count").drop("was_sent")
+
+    def _outputs(self) -> dict[str, Column]:
+        return {"notifications": F.col("held_count").isNotNull() & ~F.col("was_sent")}
 
 
 class Recoveries(Monitor):
     """Matches each alert with its host's next normal summary, if that comes within ten minutes."""
 
     TIME = "event_time"
-    FINDING = f"{_POSITION}, host string, alert_time timestamp, recovered_at timestamp, recovery_seconds double"
-    WORKING_TABLES = ("summaries",)
+    # A row is an alert with its outcome so far, or a normal summary.
+    ROW = f"{_POSITION}, host string, alert_time timestamp, recovered_at timestamp, summary_time timestamp"
     WITHIN_SECONDS = 10 * MINUTE
 
     def start(self, stream: DataFrame, summaries: DataFrame) -> StreamingQuery:
@@ -140,39 +187,39 @@ class Recoveries(Monitor):
         events = alerts.unionByName(summaries, allowMissingColumns=True)
         return events.withColumn(self.TIME, F.coalesce("alert_time", "summary_time"))
 
-    def _progress(self) -> Column:
-        # Alerts that lag hold the horizon back, but a time without alerts doesn't.
-        newest_summary = F.max("summary_time")
-        return F.when(newest_summary.isNotNull(), F.least(newest_summary, F.max("alert_time")))
-
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        alerts = events.where(F.col("alert_time").isNotNull()).select(*POSITION, "host", "alert_time")
-        summaries = events.where(F.col("summary_time").isNotNull()).select("host", "summary_time")
-        if previous:
-            alerts = alerts.unionByName(previous.read("open").select(*alerts.columns))
-            summaries = summaries.unionByName(previous.read("summaries"))
-        outcomes = with_recovery(alerts, summaries, self.WITHIN_SECONDS).withColumn(
-            "recovery_seconds", seconds_between("alert_time", "recovered_at")
-        )
-        is_over = _is_past(F.coalesce("recovered_at", plus_seconds("alert_time", self.WITHIN_SECONDS)), entry)
-        entry.route(outcomes, settled=is_over, open=~is_over)
-        entry.save("summaries", summaries.where(~_is_past(F.col("summary_time"), entry)))
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        rows = events.drop(self.TIME).withColumn("recovered_at", _no_time())
+        rows = rows if carried is None else rows.unionByName(carried)
+        alerts = rows.dropna(subset="alert_time").withColumnRenamed("recovered_at", "known")
+        summaries = rows.dropna(subset="summary_time")
+        outcomes = with_recovery(alerts, summaries.select("host", "summary_time"), self.WITHIN_SECONDS)
+        earliest = outcomes.withColumn("recovered_at", F.least("known", "recovered_at"))
+        return earliest.drop("known").unionByName(summaries)
+
+    def _reach(self) -> tuple[Column, Column]:
+        since = F.coalesce("alert_time", plus_seconds("summary_time", -self.WITHIN_SECONDS))
+        return since, F.coalesce("summary_time", "recovered_at", plus_seconds("alert_time", self.WITHIN_SECONDS))
+
+    def _findings(self, rows: DataFrame) -> DataFrame:
+        alerts = rows.dropna(subset="alert_time").drop("summary_time")
+        return alerts.withColumn("recovery_seconds", seconds_between("alert_time", "recovered_at"))
 
 
 class Silences(Monitor):
     """Reports hosts that send nothing for more than two minutes, and when they come back.
 
     Any keyed record of the raw log is a sign of life, so payloads are never read. A silence that
-    still lasts is measured up to ``now``, or else up to the newest record.
+    still lasts is measured up to ``now``, or else up to the newest record outside the fastest tenth
+    of the hosts, so that a clock that runs ahead doesn't make all others look silent.
     """
 
     TIME = "record_time"
-    FINDING = "host string, last_seen timestamp, back_at timestamp, silent_seconds double"
-    WORKING_TABLES = ("spans",)
+    # A row is a gap in a host's records, including the gaps before its first and after its last.
+    ROW = "host string, last_seen timestamp, back_at timestamp"
     LIMIT_SECONDS = 2 * MINUTE
 
-    def __init__(self, spark: SparkSession, job: Job, lateness_seconds: int = HOUR, now: datetime | None = None):
-        super().__init__(spark, job, lateness_seconds)
+    def __init__(self, spark: SparkSession, job: Job, now: datetime | None = None):
+        super().__init__(spark, job)
         self.now = now
 
     def start(self, stream: DataFrame) -> StreamingQuery:
@@ -182,78 +229,86 @@ class Silences(Monitor):
         signs = rows.withColumnRenamed("record_key", "host").dropna()
         return signs.where(F.col(self.TIME) < F.lit(self.now)) if self.now else signs
 
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        ever = F.timestamp_micros(F.lit(-(2**61)))
         spans = events.select("host", F.col(self.TIME).alias("first_time"), F.col(self.TIME).alias("last_time"))
-        if previous:
-            spans = spans.unionByName(previous.read("spans").select(*spans.columns))
-        now = F.lit(self.now) if self.now else plus_seconds(_horizon(entry), self.lateness_seconds)
-        back_at = F.lead("first_time").over(Window.partitionBy("host").orderBy("first_time"))
-        gaps = (
-            merge_spans(spans, self.LIMIT_SECONDS * MICROS)
-            .withColumns({"last_seen": F.col("last_time"), "back_at": back_at})
-            .withColumn("silent_seconds", seconds_between("last_seen", F.coalesce("back_at", now)))
-        )
-        is_over = _is_past(F.col("back_at"), entry)
-        is_silence = F.col("silent_seconds") > self.LIMIT_SECONDS
-        entry.route(gaps, settled=is_over, open=~is_over & is_silence, spans=~is_over)
+        if carried is not None:
+            # Outside the carried gaps, a host is either active or in a settled gap that no event touches.
+            active_from = F.coalesce(F.lag("back_at").over(Window.partitionBy("host").orderBy("last_seen")), ever)
+            spans = spans.union(carried.select("host", active_from, "last_seen").dropna(subset="last_seen"))
+        in_order = Window.partitionBy("host").orderBy("first_time")
+        is_first = F.lag("last_time").over(in_order).isNull() & (F.col("first_time") > ever)
+        before = F.when(is_first, F.struct(_no_time().alias("last_seen"), F.col("first_time").alias("back_at")))
+        after = F.struct(F.col("last_time").alias("last_seen"), F.lead("first_time").over(in_order).alias("back_at"))
+        active = merge_spans(spans, self.LIMIT_SECONDS * MICROS).withColumn("gaps", F.array(before, after))
+        return active.select("host", F.inline(F.array_compact("gaps")))
+
+    def _reach(self) -> tuple[Column, Column]:
+        return F.col("last_seen"), F.col("back_at")
+
+    def _findings(self, rows: DataFrame) -> DataFrame:
+        now = F.lit(self.now) if self.now else self._fleet_time()
+        gaps = rows.withColumn("silent_seconds", seconds_between("last_seen", F.coalesce("back_at", now)))
+        return gaps.where(F.col("silent_seconds") > self.LIMIT_SECONDS)
+
+    def _fleet_time(self) -> Column:
+        """Of two hosts, neither can outvote the other, so then the newest time counts."""
+        hosts = self.ledger.read(self.ROW, "open").where(F.col("back_at").isNull())
+        count = hosts.count()
+        share = 1.0 if count <= 2 else 1 - (max(count // 10, 1) + 0.5) / count
+        micros = hosts.agg(F.percentile_approx(F.unix_micros("last_seen"), share)).first()[0]
+        return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 class SustainedAlerts(Monitor):
     """Watches typed samples: fires after three breaching CPU minutes in a row, and resolves at OK."""
 
     TIME = "sample_time"
-    FINDING = "host string, fired_at timestamp, resolved_at timestamp"
-    WORKING_TABLES = ("minutes",)
+    # A row is a host's minute, with the firing that was in force in it and the end of the host's next minute.
+    ROW = "host string, minute_end timestamp, count bigint, sum double, fired_at timestamp, next_end timestamp"
     RUN_MINUTES = 3
     RUN_UP_SECONDS = (RUN_MINUTES - 1) * MINUTE
 
-    def __init__(self, spark: SparkSession, job: Job, lateness_seconds: int = HOUR, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, job, lateness_seconds)
+    def __init__(self, spark: SparkSession, job: Job, rules: Rules = DEFAULT_RULES):
+        super().__init__(spark, job)
         self.rules = rules
 
     def _events(self, rows: DataFrame) -> DataFrame:
         return timed_samples(rows, CPU).select("host", self.TIME, "metric_value")
 
-    def _fold(self, events: DataFrame, previous: Entry | None, entry: Entry) -> None:
-        signals = self._signals(entry.save("minutes", self._minutes(events, previous)))
-        if previous:
-            # Minutes behind the horizon are judged already. All that remains of them is who is firing.
-            certain = previous.read("open").where(_is_past(F.col("fired_at"), previous))
-            still_firing = certain.select("host", "fired_at", F.lit(True), F.lit(False)).toDF(*signals.columns)
-            signals = signals.where(~_is_past(F.col("minute_end"), previous)).union(still_firing)
-        is_over = _is_past(F.col("resolved_at"), entry)
-        entry.route(self._firings(signals), settled=is_over, open=~is_over)
-
-    def _minutes(self, events: DataFrame, previous: Entry | None) -> DataFrame:
-        """The totals of the minutes that may still change, and of those that lead up to them."""
-        end = bucket_end(self.TIME, MINUTE).alias("minute_end")
-        parts = events.select("host", end, F.lit(1).alias("count"), F.col("metric_value").alias("sum"))
-        if previous:
-            is_needed = ~_is_past(plus_seconds("minute_end", self.RUN_UP_SECONDS), previous)
-            parts = parts.unionByName(previous.read("minutes").where(is_needed))
-        return parts.groupBy("host", "minute_end").agg(F.sum("count").alias("count"), F.sum("sum").alias("sum"))
-
-    def _signals(self, minutes: DataFrame) -> DataFrame:
-        """Whether each minute ``fires`` a quiet host, and whether it ``calms`` a firing one."""
-        mean = F.col("sum") / F.col("count")
-        run = Window.partitionBy("host").orderBy(F.unix_seconds("minute_end")).rangeBetween(-self.RUN_UP_SECONDS, 0)
-        fires = F.count_if(mean > self.rules.threshold).over(run) == self.RUN_MINUTES
-        calms = mean <= min(self.rules.warning_above, self.rules.threshold)
-        return minutes.select("host", "minute_end", fires.alias("fires"), calms.alias("calms"))
-
-    @staticmethod
-    def _firings(signals: DataFrame) -> DataFrame:
-        """Up to each calm minute, only the first reason to fire counts."""
-        earlier = Window.partitionBy("host").orderBy("minute_end").rowsBetween(Window.unboundedPreceding, -1)
-        spells = signals.withColumn("spell", F.count_if("calms").over(earlier)).groupBy("host", "spell")
-        fired_at, resolved_at = (F.min(F.when(F.col(signal), F.col("minute_end"))) for signal in ("fires", "calms"))
-        return spells.agg(fired_at.alias("fired_at"), resolved_at.alias("resolved_at")).dropna(subset="fired_at")
-
-
-def _horizon(entry: Entry | None) -> Column:
-    return F.timestamp_micros(F.lit(entry and entry.horizon).cast("long"))
-
-
-def _is_past(time: Column, entry: Entry) -> Column:
-    """Whether ``time`` lies before the entry's horizon. False if either is unknown."""
-    return F.coalesce(time < _horizon(entry), F.lit(False))
+    def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        in_order = Window.partitionBy("host").orderBy("second")
+        breaches = F.count_if(F.col("sum") / F.col("count") > self.rules.threshold)
+        fires = breaches.over(in_order.rangeBetween(-self.RUN_UP_SECONDS, 0)) == self.RUN_MINUTES
+        # Minutes before the first changed one keep their verdict, as their own run-up may be settled.
+        reason = F.when(~F.max("is_changed").over(in_order), F.col("fired_at")).when(fires, F.col("minute_end"))
+        spell = F.count_if(self._calms()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        minutes = self._minutes(events, carried).withColumn("second", F.unix_seconds("minute_end"))
+        next_end = F.lead("minute_end").over(in_order)
+        minutes = minutes.withColumns({"reason": reason, "spell": spell, "next_end": next_end})
+        # Up to each calm minute, only the first reason to fire counts.
+        in_spell = Window.partitionBy("host", "spell").orderBy("second")
+        return minutes.withColumn("fired_at", F.min("reason").over(in_spell))
+
+    def _minutes(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
+        part = {"count": F.lit(1), "sum": F.col("metric_value"), "fired_at": _no_time(), "is_changed": F.lit(True)}
+        parts = events.withColumns({"minute_end": bucket_end(self.TIME, MINUTE), **part})
+        if carried is not None:
+            parts = parts.unionByName(carried.withColumn("is_changed", F.lit(False)), allowMissingColumns=True)
+        merges = zip((F.sum, F.sum, F.max, F.max), part)
+        return parts.groupBy("host", "minute_end").agg(*[merge(name).alias(name) for merge, name in merges])
+
+    def _calms(self) -> Column:
+        return F.col("sum") / F.col("count") <= min(self.rules.warning_above, self.rules.threshold)
+
+    def _reach(self) -> tuple[Column, Column]:
+        needed_until = F.greatest("next_end", plus_seconds("minute_end", self.RUN_UP_SECONDS))
+        return _no_time(), F.when(F.col("next_end").isNotNull(), needed_until)
+
+    def _findings(self, rows: DataFrame) -> DataFrame:
+        last_minutes = rows.dropna(subset="fired_at").where(self._calms() | F.col("next_end").isNull())
+        return last_minutes.select("host", "fired_at", F.when(self._calms(), F.col("minute_end")).alias("resolved_at"))
+
+
+def _no_time() -> Column:
+    return F.lit(None).cast("timestamp")

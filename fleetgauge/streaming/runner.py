@@ -18,12 +18,6 @@ _log = logging.getLogger(__name__)
 
 # Used for a job unless the session says otherwise.
 _STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A batch is cached for moments only, and compressing it costs nearly as much as decoding it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
@@ -41,16 +35,23 @@ class Batch:
     def label(self) -> str:
         return f"{self.job_id}.{self.number}"
 
+    def report(self, **counters: Callable[[], int]) -> None:
+        """Log how many rows of each kind the batch had. They are counted only if the line will be shown."""
+        if _log.isEnabledFor(logging.INFO):
+            _log.info("Batch %d: %s", self.number, ", ".join(f"{count()} {kind}" for kind, count in counters.items()))
+
 
 @dataclass(frozen=True)
 class Job:
     """Where a job keeps its position and state, and how it is paced.
 
-    Without ``trigger_seconds`` the job reads what its input holds now, and then stops.
+    Without ``trigger_seconds`` the job reads what its input holds now, and then stops. With
+    ``first_batch`` it carries its state over to another input, whose batches are numbered from there.
     """
 
     path: str
     trigger_seconds: float | None = None
+    first_batch: int | None = None
 
     def folder(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
@@ -62,7 +63,7 @@ class Job:
         job_id = self._identity(stream.sparkSession)
 
         def run(rows: DataFrame, number: int) -> None:
-            started = time.monotonic()
+            started, number = time.monotonic(), number + (self.first_batch or 0)
             handle(Batch(rows, number, job_id))
             _log.info("Batch %d of %s took %.1f seconds", number, self.path, time.monotonic() - started)
 
@@ -77,10 +78,11 @@ class Job:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        # A query copies the session's settings as it starts, and fixes its number of state stores.
+        # A query copies the session's settings as it starts.
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(_default_partitions(spark))}
+        position = "position" if self.first_batch is None else f"position/from-{self.first_batch}"
         with _unless_set(spark, defaults):
-            return writer.option("checkpointLocation", self.folder("position")).start()
+            return writer.option("checkpointLocation", self.folder(position)).start()
 
     def _identity(self, spark: SparkSession) -> str:
         """A name that lasts as long as the saved position, since batch numbers restart without it."""

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from time import monotonic, sleep
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import schemas
-from fleetgauge.config import FLUSH_POINTS, FLUSH_SECONDS
+from fleetgauge.config import FLUSH_POINTS
 from fleetgauge.functions.levels import BREACH, NORMAL
 from fleetgauge.operators.decoding import decode_points, good_points, rejected_records
 from fleetgauge.operators.line_files import to_lines
@@ -19,7 +17,7 @@ from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import RECEIPT, Sender, send_lines
 from fleetgauge.sources.workspace import cached
-from fleetgauge.streaming.ledger import Entry, Ledger
+from fleetgauge.streaming.ledger import Entry, LedgerJob
 from fleetgauge.streaming.runner import Batch, Job
 
 _STATUS = (
@@ -28,27 +26,21 @@ _STATUS = (
 )
 
 
-class SummaryJob(ABC):
+class SummaryJob(LedgerJob):
     """Turns summaries into points and sets aside the records that aren't JSON."""
 
     STATE_TABLES: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, job: Job):
-        self.job = job
-        self.ledger = Ledger(spark, job.folder("ledger"), self.STATE_TABLES)
+        super().__init__(spark, job, self.STATE_TABLES)
 
-    def start(self, summaries: DataFrame) -> StreamingQuery:
-        return self.job.for_each_batch(summaries, self.process)
-
-    def process(self, batch: Batch) -> None:
-        if self.ledger.has(batch):
-            return
-        previous = self.ledger.entry_before(batch)
+    def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
         decoded = decode_points(use_idle_cores(batch.rows, *schemas.POSITION))
-        with cached(decoded), self.ledger.writing(batch) as entry:
-            entry.save("skipped", rejected_records(decoded))
+        with cached(decoded):
+            skipped = entry.save("skipped", rejected_records(decoded))
             order = F.array(F.col("record_partition").cast("long"), "record_offset")
             self._store(good_points(decoded).withColumn("write_order", order), batch, previous, entry)
+            batch.report(records=decoded.count, rejected=skipped.count)
 
     def skipped(self) -> DataFrame:
         """Every record that gave no point, with its position, payload and ``reason``."""
@@ -62,29 +54,16 @@ class SummaryJob(ABC):
 class StorePoints(SummaryJob):
     """The store job: appends each batch to a point store, exactly once.
 
-    Live, ``flush_points`` points are written at once, and fewer only ``flush_seconds`` after the
-    last write. So a trickle of summaries doesn't become a flood of tiny files.
+    Live, it's meant to be triggered every ``FLUSH_SECONDS``. Each batch then writes all that has
+    arrived, and follows the last one at once if there is a backlog.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        job: Job,
-        store: PointStore,
-        flush_points: int = FLUSH_POINTS,
-        flush_seconds: float = FLUSH_SECONDS,
-    ):
+    def __init__(self, spark: SparkSession, job: Job, store: PointStore):
         super().__init__(spark, job)
         self.store = store
-        self.flush_points = flush_points
-        self.flush_seconds = flush_seconds
-        self._last_flush = monotonic()
 
     def _store(self, points: DataFrame, batch: Batch, previous: Entry | None, entry: Entry) -> None:
-        if self.job.trigger_seconds is not None and points.count() < self.flush_points:
-            sleep(max(0.0, self._last_flush + self.flush_seconds - monotonic()))
         self.store.write(points, batch.label)
-        self._last_flush = monotonic()
 
 
 class DeliverPoints(SummaryJob):

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import duckdb
@@ -96,6 +97,13 @@ def assert_matches_sql(result: DataFrame, query, data_dir: str) -> None:
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def run_selected(request, check) -> dict[str, Future]:
+    """Check the ``name`` of each selected test side by side, as small inputs leave most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def _sort_key(row: tuple) -> tuple:
     """Doubles decide last, so that their rounding errors can't change the order."""
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]

@@ -6,6 +6,7 @@ import urllib.request
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import (
@@ -17,12 +18,14 @@ from pyspark.sql.datasource import (
 )
 
 from fleetgauge.cli import main
-from fleetgauge.plans import streams
+from fleetgauge.operators.encoding import sample_messages
+from fleetgauge.plans import ingest, streams
 from fleetgauge.sources.logs import open_log
 from fleetgauge.sources.remote import InfluxSender, dry_run
 from fleetgauge.streaming.runner import Job
 from fleetgauge.streaming.storing import DeliverPoints
-from tests.support import at, rows_of, samples_of
+from tests.awkward import write_folder
+from tests.support import at, rows_of, sample_rows, samples_of
 
 
 @pytest.fixture
@@ -100,6 +103,26 @@ def test_record_times_survive_the_way_through_the_default_topics(spark, broker,
     ]
 
 
+def test_a_host_s_order_survives_publishing_from_many_tasks(spark, broker, session_option):
+    session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    samples = samples_of(spark, [("abc"[second % 3], second, 1) for second in range(90)]).repartition(6)
+    topic = open_log(spark, "kafka:raw", broker)
+    topic.append(sample_messages(samples), "history", order="sample_id")
+    records = rows_of(topic.read(), "record_key", "record_offset", "record_time")
+    assert len(records) == 90 and records == sorted(records, key=lambda record: record[::2])
+
+
+def test_publishing_twice_to_a_folder_gives_new_positions_in_files_that_are_in_order(spark, tmp_path, session_option):
+    session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = write_folder(tmp_path, {"metric_samples": sample_rows([("a", second, 1) for second in range(50)])})
+    log = tmp_path / "log"
+    assert [ingest.publish_metrics(spark, data_dir, str(log)).count() for _ in range(2)] == [50, 50]
+    files = sorted(log.glob("commit-*/part-*"), key=lambda file: file.stat().st_mtime)
+    assert len(files) > 2
+    offsets = [offset for file in files for (offset,) in rows_of(pq.read_table(file), "record_offset")]
+    assert offsets == list(range(100))
+
+
 def test_requests_to_the_database(monkeypatch):
     requests = []
 

@@ -146,9 +146,18 @@ def test_the_greatest_write_order_wins_before_and_after_compaction(spark, store,
     assert rows_of(store.points([TODAY])) == [point(10, 2.0), point(20, 20.0), point(4000, 50.0)]
 
 
+def test_a_stream_rewrites_each_point_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(point_store, "COMMITS_PER_COMPACTION", 2)
+    store = PointStore(spark, str(tmp_path))
+    for second in range(4):
+        store.write(frame(spark, [(*point(second, 1.0), [second])], point_store.STORED_POINT), f"batch{second}")
+    assert [spark.read.parquet(folder).count() for folder in store.folders()[TODAY]] == [2, 2]
+    assert len(store.superseded_folders()) == 2
+
+
 def test_a_second_writer_is_noticed_and_the_draft_is_cleared_away(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
     with pytest.raises(FileExistsError), folder.publishing(folder.next_commit("slow")):
         with folder.publishing(folder.next_commit("quick")):
             pass
-    assert [path.name for path in tmp_path.iterdir()] == ["commit-0000000000-quick"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_index", "commit-0000000000-quick"]

@@ -102,10 +102,4 @@ def test_thinning_a_hot_host_leaves_its_notifications_unchanged(spark, hot_joins
     }
     times = [(host, at(second)) for host, values in seconds.items() for second in values]
     alerts = [(chance.randrange(3), offset, host, time, 90.0) for offset, (host, time) in enumerate(times)]
-    assert rows_of(throttle(frame(spark, alerts, ALERT)).drop("is_new")) == throttle_by_hand(alerts)
-
-    earlier = throttle_by_hand([alert for alert in alerts if alert[3] < at(100)])
-    last = {row[2]: row for row in sorted(earlier, key=lambda row: row[3])}.values()
-    later = frame(spark, [alert for alert in alerts if alert[3] >= at(100)], ALERT)
-    continued = rows_of(throttle(later, frame(spark, last, f"{ALERT}, held_count bigint")).drop("is_new"))
-    assert sorted([*continued, *set(earlier) - set(last)]) == throttle_by_hand(alerts)
+    assert rows_of(throttle(frame(spark, alerts, ALERT))) == throttle_by_hand(alerts)

@@ -1,38 +1,33 @@
 """Every query that has a SQL definition must return exactly what DuckDB makes of it."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from fleetgauge.plans.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, lower_limits
+from tests.support import assert_matches_sql, lower_limits, run_selected
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-def run_selected(request, check) -> dict[str, Future]:
-    """Check the queries of the selected tests side by side, as small inputs leave most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, QUERIES[name]) for name in names}
+def compare_selected(request, spark, folder: str):
+    return run_selected(request, lambda name: assert_matches_sql(QUERIES[name](spark, folder), QUERIES[name], folder))
 
 
 @pytest.fixture(scope="module")
 def on_telemetry(request, spark, data_dir):
-    return run_selected(request, lambda query: assert_matches_sql(query(spark, data_dir), query, data_dir))
+    return compare_selected(request, spark, data_dir)
 
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(request, spark, awkward_dir):
     with pytest.MonkeyPatch.context() as monkeypatch:
         lower_limits(monkeypatch)
-        return run_selected(request, lambda query: assert_matches_sql(query(spark, awkward_dir), query, awkward_dir))
+        return compare_selected(request, spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
-    return run_selected(request, lambda query: query(spark, empty_dir).collect())
+    return run_selected(request, lambda name: QUERIES[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -7,19 +7,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleetgauge import schemas
 from fleetgauge.config import Rules
 from fleetgauge.operators import line_files, panels
 from fleetgauge.plans import ingest, inputs, streams
-from fleetgauge.sources.folders import Folder
+from fleetgauge.sources.folders import CommitFolder, Folder
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import dry_run
 from fleetgauge.sources.tables import stream_parquet
-from fleetgauge.streaming import grace, ledger, monitors, storing, watermarked
+from fleetgauge.streaming import grace, ledger, monitors, statistics, storing
 from fleetgauge.streaming.analysis import Analysis
-from fleetgauge.streaming.runner import Job
+from fleetgauge.streaming.copies import RemoveCopies
+from fleetgauge.streaming.runner import Batch, Job
 from tests.support import arrow_table, assert_matches_sql, at, frame, raw_records, rows_of
 
 
@@ -62,6 +64,11 @@ def analysis(spark, job):
     return Analysis(spark, job, summaries, alerts, PointStore(spark, job.folder("points")))
 
 
+@pytest.fixture
+def short_memory(monkeypatch):
+    monkeypatch.setattr(monitors, "CARRY_SECONDS", 0)
+
+
 def out_of_step(records: list[tuple]) -> list[list[tuple]]:
     """Three batches in offset order, with one partition far ahead and one that turns up last."""
     cuts = {0: (0.3, 0.6), 1: (0.31, 0.62), 2: (0.9, 0.9), 7: (0, 0)}
@@ -82,6 +89,11 @@ def slightly_disordered(rows: list[tuple], time_place: int, cuts=(-500, 700)) ->
     return batches
 
 
+def entries_of(job: Job) -> list[Path]:
+    """The commits in a job's ledger, and any drafts."""
+    return [path for path in Path(job.folder("ledger")).iterdir() if path.name != "_index"]
+
+
 def fail_once(monkeypatch, folder_name: str) -> None:
     rename, failures = Folder.rename, [OSError("made-up failure")]
 
@@ -142,7 +154,7 @@ def test_a_batch_of_bad_records_writes_no_output_and_an_idle_run_changes_nothing
     feed.run(analysis)
     assert rows_of(analysis.quarantine(), "reason", "cause") == [("malformed", "not_a_json_object")]
     assert sorted(path.name for path in Path(job.path).iterdir()) == ["ledger", "position"]
-    assert len(list(Path(job.folder("ledger")).iterdir())) == 1
+    assert len(entries_of(job)) == 1
 
 
 @pytest.mark.parametrize("damage", ["lost file", "garbled file", "other position", "other window"])
@@ -160,7 +172,7 @@ def test_damaged_state_stops_the_job(spark, feed, job, tmp_path, damage):
         totals = grace.WindowTotals(spark, job, Rules(window_seconds=30))
     with pytest.raises(StreamingQueryException):
         feed.run(totals, raw_records([(6, 20)], first_offset=1))
-    assert len(list(Path(job.folder("ledger")).iterdir())) == 1
+    assert len(entries_of(job)) == 1
 
 
 def test_a_running_job_clears_away_its_own_superseded_state(spark, feed, job, monkeypatch):
@@ -191,20 +203,39 @@ def test_store_job_stores_each_point_once_despite_a_failure(
     assert (9, 0, "not_json") in rows_of(storing_job.skipped(), *schemas.POSITION, "reason")
 
 
-def test_live_store_job_writes_a_full_batch_at_once_and_a_small_one_after_its_wait(spark, feed, tmp_path, monkeypatch):
-    waits = []
-    monkeypatch.setattr(storing, "sleep", waits.append)
-    store = PointStore(spark, str(tmp_path / "points"))
-    live = storing.StorePoints(spark, Job(str(tmp_path / "job"), trigger_seconds=0), store, flush_seconds=600)
-    query = live.start(feed.stream())
-    try:
-        for offsets in (range(500), range(500, 999)):
-            feed.add([(0, offset, at(offset), "a", "{}") for offset in offsets])
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    assert len(waits) == 1 and 500 < waits[0] <= 600
-    assert store.points().count() == 999
+def test_offsets_that_go_back_stop_the_job(spark, feed, job):
+    closing = grace.ClosedWindows(spark, job)
+    feed.run(closing, raw_records([(200, 1)], first_offset=5), raw_records([(0, 1)], partition=1))
+    with pytest.raises(StreamingQueryException, match="partition 0 goes back from offset 5 to 4"):
+        feed.run(closing, raw_records([(100, 1)], first_offset=4))
+    assert len(entries_of(job)) == 2
+
+
+def test_one_fast_clock_causes_no_reading_of_history(spark, feed, job, monkeypatch):
+    totals = grace.WindowTotals(spark, job)
+    with monkeypatch.context() as patch:
+        patch.delattr(grace.WindowTotals, "totals")
+        feed.run(
+            totals,
+            raw_records([(0, 1), (100, 1)]) + raw_records([(100, 1)], key="b", partition=1),
+            raw_records([(86_400, 1)], key="b", partition=1, first_offset=1),
+            raw_records([(101, 1)], first_offset=2),
+        )
+    assert rows_of(totals.totals().where("host = 'a'"), "window_start", "sample_count") == [(at(0), 1), (at(60), 2)]
+
+
+def test_an_old_ledger_is_read_from_few_folders_and_never_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MERGE_FAN", 2)
+    book = ledger.Ledger(spark, str(tmp_path))
+    for number in range(7):
+        with book.writing(Batch(None, number, "job")) as entry:
+            entry.route(spark.range(number, number + 1), results=F.lit(True), unused=F.lit(False))
+        monkeypatch.delattr(CommitFolder, "commits", raising=False)
+    results = ledger.Ledger(spark, str(tmp_path)).read("id bigint", "results", "unused")
+    assert rows_of(results) == [(number,) for number in range(7)]
+    folders = {Path(file).parts[-3] for file in results.inputFiles()}
+    assert folders == {"merged-0-3", "merged-4-5", "commit-0000000006-job"}
+    assert book.read("id bigint", "results", batches=3).count() == 3
 
 
 def test_latest_status_across_batches(spark, feed, job, awkward_tables, awkward_dir):
@@ -242,22 +273,21 @@ def test_delivery_keeps_its_position_when_the_database_refuses(spark, feed, job)
     assert rows_of(delivery.receipts(), "point_count", "body") == [(1, None), (500, None), (500, None)]
 
 
-def test_series_windows_continue_after_a_restart_and_then_close(spark, tmp_path, job):
-    feed, stats = Feed(spark, tmp_path / "samples", schemas.SAMPLE), watermarked.SeriesWindows(spark, job)
-
-    def samples(*seconds):
-        return [(second, "a", "cpu", 1.0, at(second)) for second in seconds]
-
-    feed.run(stats, samples(69, 5, -600), samples(30, 70))
-    # The second batch was written, but the job died before it could save its position.
-    for marker in Path(job.folder("position/commits")).glob("*"):
-        if int(marker.name.strip(".crc")) >= 2:
-            marker.unlink()
-    for marker in Path(job.folder("position/offsets")).glob("*3*"):
+def test_tumbling_windows_take_a_whole_backlog_and_close_only_once_live(spark, feed, job):
+    feed.run(statistics.TumblingStats(spark, job), raw_records([(70, 1), (5, 1)]))
+    # The batch was written, but the job died before it could save its position.
+    for marker in Path(job.folder("position/commits")).iterdir():
         marker.unlink()
-    feed.run(stats)
-    feed.run(stats, samples(40, 71))
-    assert rows_of(stats.windows(), "window_start", "sample_count") == [(at(-600), 1), (at(0), 2), (at(60), 3)]
+    feed.add(raw_records([(30, 1), (-600, 1)], first_offset=2))
+    live = statistics.TumblingStats(spark, Job(job.path, trigger_seconds=0))
+    query = live.start(feed.stream())
+    try:
+        feed.add(raw_records([(40, 7), (60, 1)], first_offset=4) + raw_records([(41, 1)], partition=1))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(live.windows(), "window_start", "sample_count") == [(at(-600), 1), (at(0), 3), (at(60), 2)]
+    assert rows_of(live.late_totals(), "window_start", "sum_value") == [(at(0), 7.0)]
 
 
 def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awkward_tables, tmp_path):
@@ -267,17 +297,16 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awk
     far_ahead, long_ago = (5, 0, at(2e9), "a", ""), (5, 5, at(-2e9), "a", "")
     resent = [(6, offset, *record[2:]) for offset, record in enumerate([far_ahead, *awkward_tables["raw_metrics"][:9]])]
     records = [far_ahead, *awkward_tables["raw_metrics"], *lookalikes, long_ago, *resent]
-    for batch in (records[:1000], records[1000:]):
-        feed.add(batch)
-        watermarked.remove_copies(feed.stream(), job, job.folder("records")).awaitTermination()
     cleaned = FolderLog(spark, job.folder("records"))
+    feed.run(RemoveCopies(spark, job, cleaned), records[:1000], records[1000:])
     kept = rows_of(cleaned.read())
     assert set(kept) <= set(records)
     assert Counter(record[2:] for record in kept) == Counter({record[2:] for record in records})
 
     again = Job(str(tmp_path / "again"))
-    watermarked.remove_copies(cleaned.stream(), again, again.folder("records"), memory_seconds=None).awaitTermination()
-    assert rows_of(FolderLog(spark, again.folder("records")).read()) == kept
+    cleaned_again = FolderLog(spark, again.folder("records"))
+    RemoveCopies(spark, again, cleaned_again).start(cleaned.stream()).awaitTermination()
+    assert rows_of(cleaned_again.read()) == kept
 
 
 def test_a_backlog_keeps_one_of_each_set_of_copies(spark, awkward_dir, awkward_tables):
@@ -288,22 +317,38 @@ def test_a_backlog_keeps_one_of_each_set_of_copies(spark, awkward_dir, awkward_t
 
 def assert_settles(monitor, query, data_dir) -> None:
     assert_matches_sql(monitor.findings(), query, data_dir)
-    assert monitor.late_events().isEmpty()
-    assert monitor.ledger.read(monitor.FINDING, "open").count() < monitor.findings().count() / 2
+    carried, settled = (monitor.ledger.read(monitor.ROW, table).count() for table in ("open", "settled"))
+    assert carried < settled
 
 
+@pytest.mark.usefixtures("short_memory")
 def test_incidents_across_disordered_batches(spark, feed, job, awkward_tables, awkward_dir):
-    monitor = monitors.Incidents(spark, job, lateness_seconds=120)
+    monitor = monitors.Incidents(spark, job)
     feed.run(monitor, *slightly_disordered(awkward_tables["metric_alerts"], 2, cuts=(-6000, -2000)))
     assert_settles(monitor, streams.stream_alert_incidents, awkward_dir)
 
-    feed.run(monitor, [(9, 0, at(0), "a", '{"type":"THRESHOLD_BREACH","avg":99}')])
-    assert_matches_sql(monitor.findings(), streams.stream_alert_incidents, awkward_dir)
-    assert rows_of(monitor.late_events()) == [("a", at(0))]
+
+def alert_records(*seconds: int) -> list[tuple]:
+    return [(0, second, at(second), "a", '{"type":"THRESHOLD_BREACH","avg":99}') for second in seconds]
+
+
+def test_a_long_delayed_alert_joins_two_settled_incidents_and_recalls_no_others(spark, feed, job):
+    monitor = monitors.Incidents(spark, job)
+    feed.run(monitor, alert_records(-9_000, 0, 500, 9_000, 90_000), alert_records(250))
+    assert rows_of(monitor.findings(), "first_time", "alert_count")[1:3] == [(at(0), 3), (at(9_000), 1)]
+    assert rows_of(monitor.ledger.read("first_time timestamp", "recalled")) == [(at(0),), (at(500),)]
 
 
+def test_a_delayed_alert_revises_the_throttle_but_no_notification_is_repeated_or_withdrawn(spark, feed, job):
+    monitor = monitors.Throttle(spark, job)
+    feed.run(monitor, alert_records(200, 210), alert_records(100), alert_records(0))
+    assert rows_of(monitor.findings(), "record_offset", "held_count") == [(0, 1), (200, 1)]
+    assert rows_of(monitor.notifications(), "record_offset") == [(0,), (100,), (200,)]
+
+
+@pytest.mark.usefixtures("short_memory")
 def test_silences_across_disordered_batches(spark, feed, job, awkward_tables, awkward_dir):
-    monitor = monitors.Silences(spark, job, lateness_seconds=120, now=inputs.AS_OF)
+    monitor = monitors.Silences(spark, job, now=inputs.AS_OF)
     feed.run(monitor, *slightly_disordered(awkward_tables["raw_metrics"], 2))
     assert_settles(monitor, streams.stream_silent_hosts, awkward_dir)
 
@@ -312,40 +357,42 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(spark, feed,
     monitor = monitors.Silences(spark, job)
     feed.run(monitor, raw_records([(0, 1)]) + raw_records([(0, 1), (120, 1), (200, 1)], key="b", partition=1))
     assert rows_of(monitor.findings()) == [("a", at(0), None, 200.0)]
-    feed.run(monitor, raw_records([(250, 1)], first_offset=1))
+    feed.run(monitor, raw_records([(250, 1)], first_offset=1) + raw_records([(86_400, 1)], key="fast", partition=2))
     assert rows_of(monitor.findings()) == [("a", at(0), at(250), 250.0)]
 
 
+@pytest.mark.usefixtures("short_memory")
 def test_sustained_alerts_across_disordered_batches(spark, tmp_path, job, awkward_tables, awkward_dir):
-    monitor = monitors.SustainedAlerts(spark, job, lateness_seconds=120)
+    monitor = monitors.SustainedAlerts(spark, job)
     batches = slightly_disordered(awkward_tables["metric_samples"], 4, cuts=(-1830, -500, 720))
     Feed(spark, tmp_path / "samples", schemas.SAMPLE).run(monitor, *batches)
     assert_settles(monitor, streams.stream_sustained_alerts, awkward_dir)
 
 
+@pytest.mark.usefixtures("short_memory")
 def test_a_firing_outlasts_its_minutes_and_empty_ones(spark, tmp_path, job):
     def minutes(**loads):
         return [(0, "a", "cpu_usage", load, at(60 * int(minute[1:]))) for minute, load in loads.items()]
 
-    monitor, feed = monitors.SustainedAlerts(spark, job, lateness_seconds=0), Feed(
-        spark, tmp_path / "samples", schemas.SAMPLE
-    )
+    monitor, feed = monitors.SustainedAlerts(spark, job), Feed(spark, tmp_path / "samples", schemas.SAMPLE)
     feed.run(monitor, minutes(m0=90.0, m1=90.0), minutes(m2=90.0, m20=80.0))
     assert rows_of(monitor.findings()) == [("a", at(180), None)]
     feed.run(monitor, minutes(m21=90.0, m22=90.0, m23=90.0, m30=75.0))
     assert rows_of(monitor.findings()) == [("a", at(180), at(1860))]
 
 
+@pytest.mark.usefixtures("short_memory")
 def test_throttle_keeps_its_waiting_times_across_restarts(spark, feed, job, awkward_tables, awkward_dir):
     alerts = sorted(awkward_tables["metric_alerts"], key=lambda record: (record[2], record[:2]))
-    monitor = monitors.Throttle(spark, job, lateness_seconds=0)
+    monitor = monitors.Throttle(spark, job)
     feed.run(monitor, alerts[:150], alerts[150:320], alerts[320:])
     assert_settles(monitor, streams.stream_alert_throttle, awkward_dir)
     assert rows_of(monitor.notifications()) == rows_of(monitor.findings().drop("held_count"))
 
 
+@pytest.mark.usefixtures("short_memory")
 def test_recoveries_across_disordered_batches_of_both_streams(spark, tmp_path, job, awkward_tables, awkward_dir):
-    monitor = monitors.Recoveries(spark, job, lateness_seconds=120)
+    monitor = monitors.Recoveries(spark, job)
     feeds = {name: Feed(spark, tmp_path / name) for name in ("metric_alerts", "analyzed_metrics")}
     for number in range(3):
         for name, feed in feeds.items():
