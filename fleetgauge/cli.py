@@ -9,7 +9,8 @@ import sys
 import threading
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import wraps
@@ -25,12 +26,16 @@ from fleetgauge.operators import line_files, maintenance, panels
 from fleetgauge.operators.encoding import sample_messages
 from fleetgauge.plans.catalog import all_queries
 from fleetgauge.session import build_session
-from fleetgauge.sources.logs import KAFKA_PREFIX, RecordLog, open_log
+from fleetgauge.sources.logs import KAFKA_PREFIX, FolderLog, RecordLog, open_log
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import InfluxSender, dry_run
+from fleetgauge.sources.tables import BATCH_BYTES_SETTING, stream_parquet
 from fleetgauge.streaming import monitors
 from fleetgauge.streaming.analysis import Analysis
+from fleetgauge.streaming.copies import RemoveCopies
+from fleetgauge.streaming.grace import WindowTotals
 from fleetgauge.streaming.runner import Job
+from fleetgauge.streaming.statistics import MovingStats, TumblingStats
 from fleetgauge.streaming.storing import DeliverPoints, LatestStatus, StorePoints
 
 # How long a stopping job may take to finish its batch. An unfinished one is redone on restart.
@@ -44,6 +49,15 @@ WATCHERS = {
     "incidents": (monitors.Incidents, ["alerts"], monitors.Monitor.findings),
     "notifications": (monitors.Throttle, ["alerts"], monitors.Monitor.findings),
     "recoveries": (monitors.Recoveries, ["alerts", "summaries"], monitors.Monitor.findings),
+    "sustained": (monitors.SustainedAlerts, ["samples"], monitors.Monitor.findings),
+    "tumbling": (TumblingStats, ["raw"], TumblingStats.windows),
+    "moving": (MovingStats, ["samples"], MovingStats.windows),
+}
+# For each job that sets rows aside: a job that can read its ledger, and how to get those rows.
+REJECTS = {
+    "analyze": (WindowTotals, WindowTotals.quarantine),
+    **dict.fromkeys(["store", "deliver", "status"], (LatestStatus, LatestStatus.skipped)),
+    "tumbling": (TumblingStats, TumblingStats.late_totals),
 }
 
 _DEFAULT_HELP = "(default: %(default)s)"
@@ -70,12 +84,12 @@ class Commands:
         job = self._job(self._rules().commit_seconds)
         store = self._store(may_be_new=True) if self.options.points else None
         analysis = Analysis(self.spark, job, self._log("summaries"), self._log("alerts"), store, self._rules())
-        run_until_stopped(analysis.start(self._log("raw").stream()))
+        run_until_stopped(analysis.start(self._stream("raw")))
 
     def store(self) -> None:
         """Store summaries as points."""
-        storing = StorePoints(self.spark, self._job(trigger_seconds=0), self._store(may_be_new=True))
-        run_until_stopped(storing.start(self._log("summaries").stream()))
+        storing = StorePoints(self.spark, self._job(FLUSH_SECONDS), self._store(may_be_new=True))
+        run_until_stopped(storing.start(self._stream("summaries")))
 
     def deliver(self) -> None:
         """Send summaries as points to the database that the INFLUXDB_* variables name."""
@@ -86,20 +100,42 @@ class Commands:
         # A dry run has its own position, so that the real job still sends what the dry run has seen.
         job = self._job(FLUSH_SECONDS, "dry-run" if is_dry else None)
         delivery = DeliverPoints(self.spark, job, dry_run if is_dry else sender, keep_bodies=is_dry)
-        run_until_stopped(delivery.start(self._log("summaries").stream()))
+        run_until_stopped(delivery.start(self._stream("summaries")))
 
     def watch(self) -> None:
         """Keep one kind of finding up to date, and give the findings on stopping."""
         job_class, logs, findings = WATCHERS[self.options.kind]
-        watcher = job_class(self.spark, self._job(WATCH_SECONDS, self.options.kind))
-        run_until_stopped(watcher.start(*[self._log(log).stream() for log in logs]))
+        rules = {"rules": self._rules()} if job_class in (monitors.SustainedAlerts, TumblingStats) else {}
+        watcher = job_class(self.spark, self._job(WATCH_SECONDS, self.options.kind), **rules)
+        run_until_stopped(watcher.start(*map(self._stream, logs)))
         self._present(findings(watcher))
 
+    def dedupe(self) -> None:
+        """Copy the raw log to a folder, without the records that were delivered more than once."""
+        cleaning = RemoveCopies(self.spark, self._job(FLUSH_SECONDS), FolderLog(self.spark, self.options.cleaned))
+        run_until_stopped(cleaning.start(self._stream("raw")))
+
+    def rejects(self) -> None:
+        """List what a running or stopped job has set aside: unusable records, or totals that came too late."""
+        job_class, rejected = REJECTS[self.options.job]
+        reader = job_class(self.spark, Job(self._state_of(self.options.job)))
+        if not reader.ledger.batch_count():
+            sys.exit(f"fleetgauge: no batch has been processed in {reader.job.path}")
+        self._present(rejected(reader))
+
     def dashboard(self) -> None:
-        """Compute the six dashboard panels from a point store."""
-        now, chart_seconds = self.options.now or datetime.now(UTC), self.options.range_seconds
-        dates = TimeRange.before(now, max(chart_seconds, panels.RECENT_SECONDS)).dates()
-        self._present(panels.refresh(self._store().points(dates), now, chart_seconds, self.options.period_seconds))
+        """Compute the six dashboard panels from a point store, once or again and again."""
+        options, store = self.options, self._store()
+        if options.refresh_seconds and options.output:
+            sys.exit("fleetgauge: a refreshing dashboard is printed, so it takes no --output")
+        period = options.period_seconds or max(options.range_seconds * panels.PERIOD_SECONDS // panels.CHART_SECONDS, 1)
+        with _stop_request() as asked_to_stop:
+            while True:
+                now = options.now or datetime.now(UTC)
+                dates = TimeRange.before(now, max(options.range_seconds, panels.RECENT_SECONDS)).dates()
+                self._present(panels.refresh(store.points(dates), now, options.range_seconds, period))
+                if not options.refresh_seconds or asked_to_stop.wait(options.refresh_seconds):
+                    return
 
     def upsert(self) -> None:
         """Merge a Parquet table of writes into a point store."""
@@ -112,8 +148,10 @@ class Commands:
         maintenance.backfill(self._store(), self._log("raw").read(), time_range, self._rules())
 
     def retire(self) -> None:
-        """Replace the points before a date by daily aggregates."""
-        maintenance.Retention(self._store(), self.options.daily).retire(self.options.before)
+        """Replace the points before a date by daily aggregates, and list the folders that can now be removed."""
+        retention = maintenance.Retention(self._store(), self.options.daily)
+        retention.retire(self.options.before)
+        print(*retention.store.superseded_folders(), *retention.daily.superseded_folders(), sep="\n")
 
     def compact(self) -> None:
         """Rewrite a point store's scattered dates, and list the folders that it no longer needs."""
@@ -133,6 +171,15 @@ class Commands:
         given = vars(self.options)
         return open_log(self.spark, given[option], self.settings.bootstrap_servers, given.get("batch_records"))
 
+    def _stream(self, option: str) -> DataFrame:
+        if self.options.batch_bytes:
+            self.spark.conf.set(BATCH_BYTES_SETTING, self.options.batch_bytes)
+        if option != "samples":
+            return self._log(option).stream()
+        if not self.options.samples:
+            sys.exit(f"fleetgauge: watching {self.options.kind} needs --samples")
+        return stream_parquet(self.spark, self.options.samples, schemas.SAMPLE)
+
     def _store(self, may_be_new: bool = False) -> PointStore:
         store = PointStore(self.spark, self.options.points)
         if not may_be_new and not store.folders():
@@ -144,9 +191,10 @@ class Commands:
         return replace(self.settings.rules, window_seconds=options.window_seconds, threshold=options.threshold)
 
     def _job(self, trigger_seconds: int, kind: str | None = None) -> Job:
-        options = self.options
-        path = f"{options.state}/{options.name}/{kind or options.command}"
-        return Job(path, None if options.catch_up else trigger_seconds)
+        return Job(self._state_of(kind or self.options.command), None if self.options.catch_up else trigger_seconds)
+
+    def _state_of(self, kind: str) -> str:
+        return f"{self.options.state}/{self.options.name}/{kind}"
 
     def _present(self, result: DataFrame) -> None:
         if self.options.output:
@@ -157,14 +205,21 @@ class Commands:
 
 def run_until_stopped(query: StreamingQuery) -> None:
     """Wait for a job. On SIGINT or SIGTERM, let it finish its batch and then stop it."""
-    asked_to_stop = threading.Event()
-    signals = (signal.SIGINT, signal.SIGTERM)
-    earlier_handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
-    try:
+    with _stop_request() as asked_to_stop:
         while not query.awaitTermination(1):
             if asked_to_stop.is_set():
                 _finish_batch(query)
                 query.stop()
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that SIGINT and SIGTERM set, for as long as the block runs."""
+    asked_to_stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    earlier_handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
+    try:
+        yield asked_to_stop
     except (Py4JError, ConnectionError):
         # A signal to the whole process group ends the JVM at once. The next start redoes its batch.
         if not asked_to_stop.is_set():
@@ -208,10 +263,16 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     deliver.add_argument("--dry-run", action="store_true", help="keep the requests with the state, and send nothing")
     watch = command(Commands.watch, "raw", "summaries", "alerts")
     watch.add_argument("kind", choices=WATCHERS)
+    _add_option(watch, "--samples", help="a Parquet folder of typed samples, for sustained and moving")
+    dedupe = command(Commands.dedupe, "raw")
+    dedupe.add_argument("--cleaned", required=True, help="the folder of the log to append to")
+    rejects = command(Commands.rejects)
+    rejects.add_argument("job", choices=REJECTS)
     dashboard = command(Commands.dashboard, has_store=True)
     _add_option(dashboard, "--now", read=iso_time, help="an ISO time, in UTC unless it says otherwise")
     _add_option(dashboard, "--range-seconds", panels.CHART_SECONDS, positive_number, help=_DEFAULT_HELP)
-    _add_option(dashboard, "--period-seconds", panels.PERIOD_SECONDS, positive_number, help=_DEFAULT_HELP)
+    _add_option(dashboard, "--period-seconds", read=positive_number, help="(default: 80 for every 900 of the range)")
+    _add_option(dashboard, "--refresh-seconds", read=positive_number, help="repeat after this pause, until stopped")
     command(Commands.upsert, has_store=True).add_argument("writes")
     backfill = command(Commands.backfill, "raw", has_store=True)
     backfill.add_argument("start", type=iso_time)
@@ -225,15 +286,17 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
 
-    for options in (analyze, store, deliver, watch):
+    for options in (analyze, store, deliver, watch, dedupe, rejects):
         options.add_argument("--state", required=True, help="a shared folder for positions and state")
-        options.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is done")
         _add_option(options, "--name", settings.application_id, help="the deployment whose state this is")
+    for options in (analyze, store, deliver, watch, dedupe):
+        options.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is done")
         _add_option(options, "--batch-records", read=positive_number, help="the most Kafka records in one batch")
-    for options in (analyze, backfill):
+        _add_option(options, "--batch-bytes", read=positive_number, help="the most bytes of files in one batch")
+    for options in (analyze, watch, backfill):
         _add_option(options, "--window-seconds", settings.rules.window_seconds, positive_number, help=_DEFAULT_HELP)
         _add_option(options, "--threshold", settings.rules.threshold, float, help=_DEFAULT_HELP)
-    for options in (watch, dashboard, query):
+    for options in (watch, rejects, dashboard, query):
         _add_option(options, "--output", help="write the whole result to this new Parquet folder")
         _add_option(options, "--rows", 20, positive_number, help="else print this many rows")
     return parser

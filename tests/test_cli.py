@@ -15,7 +15,7 @@ from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.tables import stream_table
 from fleetgauge.sources.workspace import new_folder, shared_folder
 from fleetgauge.streaming.runner import Job
-from tests.support import at, frame, rows_of, samples_of
+from tests.support import at, frame, raw_records, rows_of, samples_of
 
 
 def test_blank_variables_count_as_unset():
@@ -91,6 +91,43 @@ def test_from_samples_to_the_dashboard_and_through_maintenance(spark, tmp_path,
 
     run("retire 2026-03-11 --points ~/points --daily ~/daily")
     assert stored() == []
+    assert capsys.readouterr().out.count("date=2026-03-10") == 3
+
+
+def test_a_job_logs_its_counts_and_lists_its_rejects(spark, tmp_path, caplog):
+    def run(command: str) -> None:
+        main(f"{command} --state ~/state".replace("~", str(tmp_path)).split())
+
+    # The last payload is deliberately broken.
+    records = [*raw_records([(70, 99), (70, 99), (5, 1)]), (0, 3, at(71), "a", "not JSON")]
+    frame(spark, records, schemas.RECORD).write.parquet(f"{tmp_path}/raw")
+    run("dedupe --raw ~/raw --cleaned ~/cleaned --catch-up")
+    run("analyze --raw ~/cleaned --summaries ~/summaries --alerts ~/alerts --catch-up")
+    counts = ["1 copies", "3 records, 1 rejected, 1 late", "1 summaries, 1 alerts"]
+    assert [line for line in caplog.messages if line.startswith("Batch 0:")] == [f"Batch 0: {text}" for text in counts]
+    run("rejects analyze --output ~/rejects")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "record_offset", "cause") == [(3, "not_a_json_object")]
+    with pytest.raises(SystemExit, match="no batch"):
+        run("rejects store")
+
+    samples_of(spark, [("a", 1, 50)]).write.parquet(f"{tmp_path}/samples")
+    run("watch moving --samples ~/samples --catch-up --output ~/moving")
+    assert spark.read.parquet(f"{tmp_path}/moving").count() == 5
+
+
+def test_the_dashboard_refreshes_until_a_signal_with_a_period_that_fits_its_range(spark, tmp_path, monkeypatch):
+    periods = []
+
+    def refresh(points, now, range_seconds, period_seconds):
+        periods.append(period_seconds)
+        if len(periods) == 2:
+            os.kill(os.getpid(), signal.SIGINT)
+        return points
+
+    monkeypatch.setattr("fleetgauge.operators.panels.refresh", refresh)
+    PointStore.create(frame(spark, [("m", "a", "NORMAL", at(0), 1.0, 1.0, 1.0, 1)], schemas.POINT), str(tmp_path))
+    main(["dashboard", "--points", str(tmp_path), "--range-seconds", "9000", "--refresh-seconds", "1"])
+    assert periods == [800, 800]
 
 
 def test_a_query_prints_its_first_rows(spark, data_dir, capsys):
