@@ -10,7 +10,7 @@ import pytest
 from fleetgauge.operators import similarity
 from fleetgauge.plans import inputs, sketches
 from tests.awkward import write_cpu_samples, write_folder
-from tests.support import at, rows_of, sample_rows
+from tests.support import at, frame, rows_of, sample_rows
 
 
 def test_percentiles_from_stored_sketches_are_within_half_a_percent_of_rank(spark, tmp_path, awkward_tables):
