@@ -1,7 +1,8 @@
 """Cumulative-link ordinal regression on sparse rows.
 
 One weight vector gives each row a score, and ordered thresholds cut the score into grades:
-``P(grade > k) = sigmoid(score - thresholds[k])``.
+``P(grade > k) = sigmoid(score - thresholds[k])``. No weight is negative. So a row with no known
+feature gets the lowest score, and padding a text with harmless words never earns it credit.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ class OrdinalModel:
 
 
 def fit(features: SparseRows, grades: np.ndarray, width: int, grade_count: int, l1: float) -> OrdinalModel:
-    """Maximise the likelihood less ``l1`` times the weights' absolute sum, by proximal AdaGrad.
+    """Maximise the likelihood less ``l1`` times the weights' sum, by proximal AdaGrad.
 
     The thresholds are held as the first one and the logarithms of the gaps, which keeps them in
     order. They start at the grades' frequencies, so without rows all weight is on grade 0.
@@ -47,14 +48,13 @@ def fit(features: SparseRows, grades: np.ndarray, width: int, grade_count: int,
     below = np.cumsum(seen)[:-1] / seen.sum()
     start = np.log(below / (1 - below))
     parameters = np.r_[np.zeros(width), start[0], np.log(np.diff(start))]
-    penalties = np.r_[np.full(width, l1), np.zeros(grade_count - 1)]
     squares = np.ones_like(parameters)
     for _ in range(_STEPS):
         gradient = _gradient(_model_of(parameters, width), features, grades)
         squares += gradient**2
         rates = _STEP_SIZE / np.sqrt(squares)
-        moved = parameters - rates * gradient
-        parameters = np.sign(moved) * np.maximum(np.abs(moved) - rates * penalties, 0)
+        parameters -= rates * gradient
+        parameters[:width] = np.maximum(parameters[:width] - rates[:width] * l1, 0)
     return _model_of(parameters, width)
 
 

@@ -17,7 +17,7 @@ from fleetgauge.sources.workspace import staged
 
 # A word's first bytes are features too, so that an insult is known in inflections that no label shows.
 STEM_BYTES = (4, 6)
-# Feature hashes leave these bits free, for the number of a row within its piece.
+# Feature hashes leave these bits free, for the number of a row within its piece or for its grade.
 _ROW_BITS = np.uint64(PIECE_ROWS - 1)
 _SKETCH_WORDS = 5
 _GRADING = "struct<severity: double, toxic_probability: double, grade: int, toxic: boolean>"
@@ -34,7 +34,7 @@ class Training:
     """The scale of grades, from 0 for clean upwards, and the bounds of the fit.
 
     At most ``max_labelled`` labels are used, drawn by a hash of their id. Spark keeps the
-    ``max_features`` features that vary most clearly with the grade, and only those cells of the
+    ``max_features`` features that rise most clearly with the grade, and only those cells of the
     sample are collected for the fit. Copies and close variants of a text count once.
     """
 
@@ -44,8 +44,8 @@ class Training:
     l1: float = 0.25
 
     def __post_init__(self):
-        if self.grade_count < 2:
-            raise ValueError("an ordinal scale needs at least two grades")
+        if not 2 <= self.grade_count <= PIECE_ROWS:
+            raise ValueError(f"the scale needs between 2 and {PIECE_ROWS} grades")
 
 
 def train(docs: DataFrame, grades: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -102,7 +102,7 @@ def _training_rows(
     docs: DataFrame, grades: DataFrame, training: Training
 ) -> tuple[HashSet, ordinal.SparseRows, np.ndarray]:
     sample = _labelled_sample(docs, grades, training.grade_count, training.max_labelled)
-    vocabulary = _telling_features(sample, training.max_features)
+    vocabulary = _telling_features(sample, training.grade_count, training.max_features)
 
     def cells_of(texts: pa.Array) -> pa.Array:
         matrix = _feature_rows(texts, vocabulary)
@@ -142,25 +142,33 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return pa.array(smallest)
 
 
-def _telling_features(sample: DataFrame, limit: int) -> HashSet:
-    """The features with the strongest trend over the grades, by the Cochran-Armitage statistic."""
+def _telling_features(sample: DataFrame, grade_count: int, limit: int) -> HashSet:
+    """The features that are most significantly commoner above some threshold than below it."""
+    thresholds = range(grade_count - 1)
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
                 rows, features = _features(Words.folded(batch["text"][piece]))
                 cells = distinct(features | rows.view(np.uint64))
-                features, grades = cells & ~_ROW_BITS, batch["grade"][piece].to_numpy()[cells & _ROW_BITS]
-                firsts = np.flatnonzero(run_starts(features))
-                counts = np.diff(firsts, append=len(cells)), np.add.reduceat(grades, firsts, dtype=np.int64)
-                yield pa.record_batch([features[firsts].view(np.int64), *counts], ["feature", "docs", "grades"])
-
-    size, mean = sample.agg(F.count("*"), F.coalesce(F.avg("grade"), F.lit(0.0))).first()
-    parts = sample.select("text", "grade").mapInArrow(count_features, "feature long, docs long, grades long")
-    totals = parts.groupBy("feature").agg(F.sum("docs").alias("docs"), F.sum("grades").alias("grades"))
-    docs = F.col("docs")
-    trend = F.abs(F.col("grades") - docs * mean) / F.sqrt(docs * (size + 1 - docs))
-    chosen = totals.where(docs > 1).orderBy(trend.desc(), "feature").limit(limit).select("feature").toArrow()
+                grades = batch["grade"][piece].to_numpy().astype(np.uint64)[cells & _ROW_BITS]
+                graded, docs = np.unique(cells & ~_ROW_BITS | grades, return_counts=True)
+                columns = [(graded & mask).view(np.int64) for mask in (~_ROW_BITS, _ROW_BITS)]
+                yield pa.record_batch([*columns, docs], ["feature", "grade", "docs"])
+
+    by_grade = dict(sample.groupBy("grade").count().collect())
+    size, docs = sum(by_grade.values()), F.sum("docs")
+
+    def excess_above(threshold: int) -> Column:
+        """In standard deviations of what chance would give."""
+        share = sum(count for grade, count in by_grade.items() if grade > threshold) / max(size, 1)
+        excess = F.sum(F.when(F.col("grade") > threshold, F.col("docs")).otherwise(0)) - docs * share
+        return F.try_divide(excess, F.sqrt(docs * (1 - docs / (size + 1)) * share * (1 - share)))
+
+    parts = sample.select("text", "grade").mapInArrow(count_features, "feature long, grade long, docs long")
+    evidence = F.greatest(F.lit(0.0), *map(excess_above, thresholds))
+    totals = parts.groupBy("feature").agg(docs.alias("seen"), evidence.alias("evidence"))
+    chosen = totals.where("seen > 1 AND evidence > 0").orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
     return HashSet(chosen["feature"].to_numpy().view(np.uint64))
 
 

@@ -23,7 +23,7 @@ def model(spark):
 
 def test_regression_recovers_the_weights_and_thresholds_that_made_the_grades():
     draw = np.random.default_rng(1)
-    values, weights, thresholds = draw.normal(size=(6_000, 3)), np.array([1.5, -1.0, 0.0]), np.array([-1.0, 0.5, 2.0])
+    values, weights, thresholds = draw.normal(size=(6_000, 3)), np.array([1.5, 0.7, 0.0]), np.array([-1.0, 0.5, 2.0])
     grades = np.searchsorted(thresholds, values @ weights + draw.logistic(size=len(values)))
     features = ordinal.SparseRows(len(values), *np.indices(values.shape).reshape(2, -1), values.ravel())
     fitted = ordinal.fit(features, grades, width=3, grade_count=4, l1=0.1)
