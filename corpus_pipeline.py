@@ -7,10 +7,14 @@ a null text counts as empty, texts are read whole, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm import decontamination, exact_dedup, mixing, simhash, toxicity
 from fleetgauge.llm.queries import labelled_toxicity_model, read_corpus_table, standard_mix_targets
+from fleetgauge.session import build_session
 from fleetgauge.sources.workspace import staged
 
 
@@ -54,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the mix")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

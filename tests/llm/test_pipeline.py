@@ -44,7 +44,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, stag
     assert assert_columns_survive(mixed.dropna(subset="source"), docs) == sorted(named * 2, key=repr)
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_from_the_command_line(spark, tmp_path):
     docs = frame(spark, [], DOCS)
-    result = corpus_pipeline.run(spark, write_tables(tmp_path, docs))
+    corpus_pipeline.main([write_tables(tmp_path, docs), str(tmp_path / "mix")])
+    result = spark.read.parquet(str(tmp_path / "mix"))
     assert result.columns == docs.columns and result.count() == 0
