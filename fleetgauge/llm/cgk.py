@@ -43,7 +43,9 @@ class Embedding:
             np.minimum(progress[step - 1] + moves, longest, out=progress[step])
         return progress
 
-    def keys(self, words: np.ndarray, starts: np.ndarray, progress: np.ndarray, chosen: np.ndarray, length: int):
+    def keys(
+        self, words: np.ndarray, starts: np.ndarray, progress: np.ndarray, chosen: np.ndarray, length: int
+    ) -> np.ndarray:
         """The keys of the windows of ``length`` words at the ``chosen`` starts, by repetition and window."""
         repetitions = np.arange(self.repetitions)
         keys = (repetitions * (MAX_PASSAGE_WORDS + 1) + length).view(np.uint64)[:, None]
@@ -87,10 +89,12 @@ class PassageIndex:
         """Rows of (start, passage, edit distance) for the windows of ``words`` that hold a passage.
 
         ``words`` needs twice ``MAX_PASSAGE_WORDS`` of padding before, between and after documents.
+        A window is embedded unless it has too few of the passages' word pairs to be any of them.
         """
         found = [np.zeros((0, 3), np.int64)]
         known = np.zeros(len(words), np.uint8)
         known[1 + self._word_pairs.find(chain(words[:-1], words[1:]))[0]] = 1
+        # The sums wrap around, but their differences over a window don't.
         tally = np.cumsum(known, dtype=np.uint8)
         count = len(words) - MAX_PASSAGE_WORDS
         possible = np.zeros(count, bool)
@@ -104,7 +108,7 @@ class PassageIndex:
                 found.append(np.c_[start, passage, distance][distance <= self._allowed(self.lengths[passage])])
         return np.concatenate(found)
 
-    def _allowed(self, lengths):
+    def _allowed(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64)
 
     def _pairs_needed(self, length: int) -> int:
@@ -121,8 +125,8 @@ class PassageIndex:
                 hits, keys = self._keys.find(self.embedding.keys(words, starts, progress, chosen, length).ravel())
                 hit, place = expand(self._posting_bounds[keys + 1] - self._posting_bounds[keys])
                 passages = self._postings[self._posting_bounds[keys[hit]] + place]
-                pairs.append(starts[chosen[hits[hit] % len(chosen)]] * len(self.passages) + passages)
-        return distinct(np.concatenate(pairs))
+                pairs.append(distinct(starts[chosen[hits[hit] % len(chosen)]] * len(self.passages) + passages))
+        return np.concatenate(pairs)
 
     def _edit_distances(self, words: np.ndarray, starts: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """The fewest edits that turn each passage into any stretch of words in or around its window."""
