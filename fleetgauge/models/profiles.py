@@ -5,8 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,24 +153,17 @@ def _measure(hosts: DataFrame, rule: Column, earlier: Column | None = None) -> _
 
 
 def _nearest(means: Means) -> Column:
-    clusters, centres = np.array(list(means)), np.array(list(means.values()))
-
-    @F.pandas_udf("int")
-    def nearest(profiles: pd.Series) -> pd.Series:
-        offsets = np.stack(profiles.to_numpy())[:, None] - centres
-        return pd.Series(clusters[(offsets**2).sum(axis=2).argmin(axis=1)])
-
-    return nearest("profile")
+    options = [F.struct(_squared_distance(F.lit(mean)), F.lit(number).alias("id")) for number, mean in means.items()]
+    return F.array_min(F.array(*options))["id"] if options else F.lit(0)
 
 
 def _distance(cluster: Column, means: Means) -> Column:
-    centres = np.array([means.get(number, [0.0] * HOURS) for number in range(CLUSTERS)])
+    centres = F.array(*[F.lit(means.get(number, [0.0] * HOURS)) for number in range(CLUSTERS)])
+    return F.sqrt(_squared_distance(centres[cluster]))
 
-    @F.pandas_udf("double")
-    def distance(profiles: pd.Series, clusters: pd.Series) -> pd.Series:
-        return pd.Series(np.linalg.norm(np.stack(profiles.to_numpy()) - centres[clusters], axis=1))
 
-    return distance("profile", cluster)
+def _squared_distance(centre: Column) -> Column:
+    return _total(F.zip_with("profile", centre, lambda load, mean: (load - mean) * (load - mean)))
 
 
 def _total(values: Column) -> Column:

@@ -10,6 +10,9 @@ from fleetgauge.functions.clock import bucket_number
 from fleetgauge.functions.numbers import DECIMAL
 from fleetgauge.functions.text import if_matches, is_blank, strip
 
+# The distinct settings are collected, so there may be only this many.
+MAX_CANDIDATES = 10_000
+
 
 def check_settings(settings: DataFrame, defaults: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``window_size`` and ``threshold`` that each deployment's text asks for, if both are valid."""
@@ -33,7 +36,12 @@ def backtest(settings: DataFrame, samples: DataFrame, defaults: Rules = DEFAULT_
     deployments with the same window size share its aggregation.
     """
     checked = check_settings(settings, defaults)
-    candidates = dict(checked.where("is_valid").groupBy("window_size").agg(F.collect_set("threshold")).collect())
+    pairs = checked.where("is_valid").select("window_size", "threshold").distinct().take(MAX_CANDIDATES + 1)
+    if len(pairs) > MAX_CANDIDATES:
+        raise ValueError(f"a backtest compares at most {MAX_CANDIDATES} distinct settings at a time")
+    candidates: dict[int, list[float]] = {}
+    for size, threshold in pairs:
+        candidates.setdefault(size, []).append(threshold)
     candidates = candidates or {defaults.window_seconds: [float(defaults.threshold)]}
     thresholds_by_size = F.map_from_arrays(F.lit(list(candidates)), F.lit(list(candidates.values())))
 
