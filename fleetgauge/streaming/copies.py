@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.clock import HOUR, bucket_number
+from fleetgauge.functions.clock import HOUR, bucket_number, start_of, utc_date
 from fleetgauge.functions.messages import record_digest
 from fleetgauge.schemas import POSITION
+from fleetgauge.sources.dated_table import DatedTable
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.streaming.ledger import Entry, LedgerJob
 from fleetgauge.streaming.runner import Batch, Job
 
 # A batch that touches more hours than this is compared with all digests.
 LISTED_HOURS = 1_000
+BATCHES_PER_MERGE = 120
+
+_DIGEST = "hour_start timestamp, hour bigint, digest binary, batch bigint"
+# Times that are missing, before 1970 or after this hour in the year 9955 are filed at either end.
+_LAST_HOUR = 70_000_000
 
 
 class RemoveCopies(LedgerJob):
@@ -24,20 +30,27 @@ class RemoveCopies(LedgerJob):
     """
 
     def __init__(self, spark: SparkSession, job: Job, cleaned: FolderLog):
-        super().__init__(spark, job)
+        super().__init__(spark, job, ("originals",))
         self.cleaned = cleaned
+        self._digests = DatedTable(spark, job.folder("digests"), _DIGEST, "hour_start")
 
     def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
-        records = batch.rows.withColumn("hour", F.coalesce(bucket_number("record_time", HOUR), F.lit(0)))
-        firsts = records.groupBy("hour", record_digest().alias("digest")).agg(F.min(F.struct(*POSITION)).alias("first"))
+        hour = F.least(F.greatest(bucket_number("record_time", HOUR), F.lit(0)), F.lit(_LAST_HOUR))
+        records = batch.rows.withColumns({"hour": hour, "hour_start": start_of(hour, HOUR), "digest": record_digest()})
+        firsts = records.groupBy("hour_start", "hour", "digest").agg(F.min(F.struct(*POSITION)).alias("first"))
         if previous:
-            firsts = firsts.join(self._digests_for(records), ["hour", "digest"], "left_anti")
-        originals = entry.save("digests", firsts.sortWithinPartitions("hour")).select("first.*")
-        copies = entry.save("copies", records.select(*POSITION).join(originals, list(POSITION), "left_anti"))
-        self.cleaned.add_records(batch.rows.join(copies, list(POSITION), "left_anti"), batch.label)
+            # A batch that is replayed may have added its own digests already.
+            earlier = self._digests_for(records).where(F.col("batch") < batch.number)
+            firsts = firsts.join(earlier, "digest", "left_anti")
+        originals, position = entry.save("originals", firsts), list(POSITION)
+        copies = entry.save("copies", records.select(position).join(originals.select("first.*"), position, "left_anti"))
+        self.cleaned.add_records(batch.rows.join(copies, position, "left_anti"), batch.label)
+        self._digests.add(originals.drop("first").withColumn("batch", F.lit(batch.number).cast("long")), batch.label)
+        self._digests.merge_additions(BATCHES_PER_MERGE, lambda digests: digests)
         batch.report(copies=copies.count)
 
     def _digests_for(self, records: DataFrame) -> DataFrame:
-        digests = self.ledger.read("hour bigint, digest binary", "digests")
-        hours = [row.hour for row in records.select("hour").distinct().take(LISTED_HOURS + 1)]
-        return digests.where(F.col("hour").isin(hours)) if len(hours) <= LISTED_HOURS else digests
+        touched = dict(records.select("hour", utc_date("hour_start")).distinct().take(LISTED_HOURS + 1))
+        if len(touched) > LISTED_HOURS:
+            return self._digests.read()
+        return self._digests.read(set(touched.values())).where(F.col("hour").isin(list(touched)))

@@ -264,8 +264,11 @@ class SustainedAlerts(Monitor):
     """Watches typed samples: fires after three breaching CPU minutes in a row, and resolves at OK."""
 
     TIME = "sample_time"
-    # A row is a host's minute, with the firing that was in force in it and the end of the host's next minute.
-    ROW = "host string, minute_end timestamp, count bigint, sum double, fired_at timestamp, next_end timestamp"
+    # A row is a host's minute, with the firing in force in it, and the ends of the last calm minute and of the next.
+    ROW = (
+        "host string, minute_end timestamp, count bigint, sum double, fired_at timestamp, calm_end timestamp, "
+        "next_end timestamp"
+    )
     RUN_MINUTES = 3
     RUN_UP_SECONDS = (RUN_MINUTES - 1) * MINUTE
 
@@ -277,33 +280,42 @@ class SustainedAlerts(Monitor):
         return timed_samples(rows, CPU).select("host", self.TIME, "metric_value")
 
     def _fold(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
-        in_order = Window.partitionBy("host").orderBy("second")
+        in_order, calms, end = Window.partitionBy("host").orderBy("second"), self._calms(), F.col("minute_end")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        # A change reaches up to the next calm minute that is itself unchanged. All other minutes keep
+        # their verdict, as the rows that led to it may be settled.
+        changed_at = F.max(F.when(F.col("is_changed"), end)).over(in_order)
+        shielded_from = F.max(F.when(calms & ~F.col("is_changed"), end)).over(earlier)
+        is_kept = changed_at.isNull() | F.coalesce(changed_at < shielded_from, F.lit(False))
+        minutes = self._minutes(events, carried).withColumn("is_kept", is_kept)
+
         breaches = F.count_if(F.col("sum") / F.col("count") > self.rules.threshold)
         fires = breaches.over(in_order.rangeBetween(-self.RUN_UP_SECONDS, 0)) == self.RUN_MINUTES
-        # Minutes before the first changed one keep their verdict, as their own run-up may be settled.
-        reason = F.when(~F.max("is_changed").over(in_order), F.col("fired_at")).when(fires, F.col("minute_end"))
-        spell = F.count_if(self._calms()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        minutes = self._minutes(events, carried).withColumn("second", F.unix_seconds("minute_end"))
-        next_end = F.lead("minute_end").over(in_order)
-        minutes = minutes.withColumns({"reason": reason, "spell": spell, "next_end": next_end})
+        known_calm = F.max(F.when(F.col("is_kept"), F.col("calm_end"))).over(in_order)
+        judged = {
+            "reason": F.when(F.col("is_kept"), F.col("fired_at")).when(fires, end),
+            "calm_end": F.greatest(F.max(F.when(calms, end)).over(earlier), known_calm),
+            "next_end": F.least(F.lead(end).over(in_order), "next_end"),
+        }
         # Up to each calm minute, only the first reason to fire counts.
-        in_spell = Window.partitionBy("host", "spell").orderBy("second")
-        return minutes.withColumn("fired_at", F.min("reason").over(in_spell))
+        in_spell = Window.partitionBy("host", "calm_end").orderBy("second")
+        return minutes.withColumns(judged).withColumn("fired_at", F.min("reason").over(in_spell))
 
     def _minutes(self, events: DataFrame, carried: DataFrame | None) -> DataFrame:
-        part = {"count": F.lit(1), "sum": F.col("metric_value"), "fired_at": _no_time(), "is_changed": F.lit(True)}
-        parts = events.withColumns({"minute_end": bucket_end(self.TIME, MINUTE), **part})
+        sums = {"count": F.lit(1), "sum": F.col("metric_value")}
+        marks = {**dict.fromkeys(["fired_at", "calm_end", "next_end"], _no_time()), "is_changed": F.lit(True)}
+        parts = events.withColumns({"minute_end": bucket_end(self.TIME, MINUTE), **sums, **marks})
         if carried is not None:
             parts = parts.unionByName(carried.withColumn("is_changed", F.lit(False)), allowMissingColumns=True)
-        merges = zip((F.sum, F.sum, F.max, F.max), part)
-        return parts.groupBy("host", "minute_end").agg(*[merge(name).alias(name) for merge, name in merges])
+        merged = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in marks]
+        return parts.groupBy("host", "minute_end").agg(*merged).withColumn("second", F.unix_seconds("minute_end"))
 
     def _calms(self) -> Column:
         return F.col("sum") / F.col("count") <= min(self.rules.warning_above, self.rules.threshold)
 
     def _reach(self) -> tuple[Column, Column]:
         needed_until = F.greatest("next_end", plus_seconds("minute_end", self.RUN_UP_SECONDS))
-        return _no_time(), F.when(F.col("next_end").isNotNull(), needed_until)
+        return plus_seconds("calm_end", -MINUTE), F.when(F.col("next_end").isNotNull(), needed_until)
 
     def _findings(self, rows: DataFrame) -> DataFrame:
         last_minutes = rows.dropna(subset="fired_at").where(self._calms() | F.col("next_end").isNull())

@@ -43,7 +43,9 @@ def check_in_batches(request, spark, folder: Path, files: dict[str, list[list[tu
 
     def check(name: str) -> None:
         query = all_queries()[name]
-        assert_matches_sql(query(spark, str(folder), output=str(folder / name)), query, whole)
+        # The second run finds nothing new, and must change nothing.
+        for _ in range(2):
+            assert_matches_sql(query(spark, str(folder), output=str(folder / name)), query, whole)
         assert (folder / name / "position/commits/2").exists()
 
     spark.conf.set(BATCH_BYTES_SETTING, 1)

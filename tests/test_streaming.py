@@ -1,5 +1,6 @@
 """Streams must give the same result however their input is cut up, restarted or interrupted."""
 
+import random
 import time
 from collections import Counter
 from pathlib import Path
@@ -17,12 +18,13 @@ from fleetgauge.sources.folders import CommitFolder, Folder
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import dry_run
-from fleetgauge.sources.tables import stream_parquet
+from fleetgauge.sources.tables import TABLE_SCHEMAS, stream_parquet
 from fleetgauge.streaming import grace, ledger, monitors, statistics, storing
 from fleetgauge.streaming.analysis import Analysis
 from fleetgauge.streaming.copies import RemoveCopies
 from fleetgauge.streaming.runner import Batch, Job
-from tests.support import arrow_table, assert_matches_sql, at, frame, raw_records, rows_of
+from tests.awkward import write_folder
+from tests.support import arrow_table, assert_matches_sql, at, frame, raw_records, rows_of, sample_rows
 
 
 class Feed:
@@ -290,7 +292,7 @@ def test_tumbling_windows_take_a_whole_backlog_and_close_only_once_live(spark, f
     assert rows_of(live.late_totals(), "window_start", "sum_value") == [(at(0), 7.0)]
 
 
-def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awkward_tables, tmp_path):
+def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awkward_tables, tmp_path, monkeypatch):
     lookalikes = [
         (5, 1, at(0), "a b", "c"), (5, 2, at(0), "a", "b c"), (5, 3, at(0), None, "a"), (5, 4, at(0), "a", None)
     ]
@@ -298,7 +300,12 @@ def test_copies_are_recognised_across_batches_and_restarts(spark, feed, job, awk
     resent = [(6, offset, *record[2:]) for offset, record in enumerate([far_ahead, *awkward_tables["raw_metrics"][:9]])]
     records = [far_ahead, *awkward_tables["raw_metrics"], *lookalikes, long_ago, *resent]
     cleaned = FolderLog(spark, job.folder("records"))
-    feed.run(RemoveCopies(spark, job, cleaned), records[:1000], records[1000:])
+    cleaning = RemoveCopies(spark, job, cleaned)
+    feed.run(cleaning, records[:1000])
+    fail_once(monkeypatch, "ledger")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        feed.run(cleaning, records[1000:])
+    feed.run(cleaning)
     kept = rows_of(cleaned.read())
     assert set(kept) <= set(records)
     assert Counter(record[2:] for record in kept) == Counter({record[2:] for record in records})
@@ -381,6 +388,25 @@ def test_a_firing_outlasts_its_minutes_and_empty_ones(spark, tmp_path, job):
     assert rows_of(monitor.findings()) == [("a", at(180), at(1860))]
 
 
+@pytest.mark.usefixtures("short_memory")
+@pytest.mark.parametrize("query", [streams.stream_sustained_alerts, streams.stream_silent_hosts])
+def test_stray_old_events_recall_only_their_surroundings(spark, tmp_path, query):
+    chance, hosts = random.Random(1), [f"host-{number}" for number in range(150)]
+    loads = [60, 80, 86, 86, 90, 90, 90]
+    history = [(host, 60 * minute, chance.choice(loads)) for host in hosts for minute in chance.sample(range(80), 55)]
+    strays = [[(host, chance.randrange(-300, 5_000), chance.choice([50, 130])) for host in hosts] for _ in range(2)]
+    samples = sample_rows(history + strays[0] + strays[1])
+    tables = {"metric_samples": samples, "raw_metrics": [(0, row[0], row[4], row[1], "") for row in samples]}
+    feeds = {name: Feed(spark, tmp_path / f"{name}.parquet", TABLE_SCHEMAS[name]) for name in tables}
+    for part in (slice(0, -300), slice(-300, -150), slice(-150, None)):
+        for name, feed in feeds.items():
+            feed.add(tables[name][part])
+        findings = query(spark, str(tmp_path), output=str(tmp_path / "job"))
+    assert_matches_sql(findings, query, write_folder(tmp_path / "job", tables))
+    book = ledger.Ledger(spark, str(tmp_path / "job/ledger"))
+    assert 0 < book.read("host string", "recalled").count() < book.read("host string", "settled").count() / 3
+
+
 @pytest.mark.usefixtures("short_memory")
 def test_throttle_keeps_its_waiting_times_across_restarts(spark, feed, job, awkward_tables, awkward_dir):
     alerts = sorted(awkward_tables["metric_alerts"], key=lambda record: (record[2], record[:2]))
