@@ -55,8 +55,13 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> Words:
-        """Words without ASCII punctuation, and in lower case in every script."""
-        return cls(utf8_lower(texts), ALPHANUMERIC)
+        """Words without ASCII punctuation, and in lower case in every script. Broken UTF-8 is mended."""
+        try:
+            lowered = utf8_lower(texts)
+        except pa.ArrowInvalid:
+            raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+            lowered = utf8_lower(pa.array([text.decode(errors="replace") for text in raw]))
+        return cls(lowered, ALPHANUMERIC)
 
     def __len__(self) -> int:
         return len(self.starts)
