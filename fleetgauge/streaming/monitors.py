@@ -78,7 +78,9 @@ class Monitor(LedgerJob):
         """The rows of these tables that haven't been recalled since."""
         batches = self.ledger.batch_count()
         rows = self.ledger.read(f"{self.ROW}, since bigint, until bigint, {_ROW_ID}", *tables, batches=batches)
-        return rows.join(self.ledger.read(_ROW_ID, "recalled", batches=batches), "row_id", "left_anti")
+        # With ``until`` in the join, a filter on it prunes both scans.
+        recalled = self.ledger.read(f"until bigint, {_ROW_ID}", "recalled", batches=batches)
+        return rows.join(recalled, ["row_id", "until"], "left_anti")
 
     def _settled_for(self, delayed: DataFrame, oldest: int) -> DataFrame:
         """The settled rows whose range overlaps that of their host's delayed events."""
