@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import HashSet, distinct, lists_by_row, run_starts
+from fleetgauge.llm.arrays import HashSet, distinct, lists_by_row
 from fleetgauge.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from fleetgauge.llm.words import ALPHANUMERIC, Words, per_text, pieces, text_or_empty
 
