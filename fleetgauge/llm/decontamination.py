@@ -88,18 +88,19 @@ def _leaks(items: DataFrame, matching: Matching) -> Column:
     owners, passages, lengths = _passages(Words.folded(table["text"].combine_chunks()), matching.min_words)
     if not len(owners):
         return F.array().cast(_LEAKS)
-    indexed = PassageIndex(passages, lengths, matching.edit_rate, matching.target_recall, matching.seed)
-    block = items.sparkSession.sparkContext.broadcast((indexed, owners, table["item_id"].combine_chunks()))
+    # The index travels inside the function, which Spark broadcasts. Unlike an explicit broadcast, that
+    # needs no copy of this package on the executors.
+    index = PassageIndex(passages, lengths, matching.edit_rate, matching.target_recall, matching.seed)
+    item_ids = table["item_id"].combine_chunks()
 
     def search(texts: pa.Array) -> pa.Array:
-        index, item_of_passage, item_ids = block.value
         words, gap = Words.folded(texts), 2 * MAX_PASSAGE_WORDS
         origins = words.bounds + gap * np.arange(1, len(texts) + 2)
         spaced = np.full(origins[-1], PADDING)
         spaced[np.arange(len(words)) + gap * (words.rows() + 1)] = words.hashes()
 
         start, passage, distance = index.search(spaced).T
-        row, item = np.searchsorted(origins, start, "right") - 1, item_of_passage[passage]
+        row, item = np.searchsorted(origins, start, "right") - 1, owners[passage]
         order = np.lexsort((start, distance, item, row))
         best = order[run_starts(row[order], item[order])]
         return lists_by_row(
