@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,10 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import chain, scramble
 from fleetgauge.sources.workspace import staged
 
-# The cascade is broadcast, so building fails beyond this size. That takes some 50 million listed keys.
+# The cascade is broadcast, so building fails beyond this size. That takes some 30 million listed keys.
 MAX_BYTES = 128 * 2**20
-# A level with k probes lets one in 2**k strangers through. The first meets the whole universe.
-FIRST_PROBES = 10
-LATER_PROBES = 3
+# A level with k probes lets one in 2**k strangers through.
+MIN_PROBES = 3
 MAX_LEVELS = 64
 
 
@@ -31,31 +31,45 @@ def hashed(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("high"), F.xxhash64(F.lit(1), key).alias("low"))
 
 
+@dataclass(frozen=True)
+class Level:
+    """One Bloom filter of ``size`` words. Its ``depth`` seeds its hashes."""
+
+    depth: int
+    probes: int
+    size: int
+
+    def bits(self, high: np.ndarray, low: np.ndarray, probe: int) -> np.ndarray:
+        return scramble(chain(scramble(high + self.depth), low) + probe) % (64 * self.size)
+
+
 class BloomCascade:
-    """Each level is an array of 64-bit words."""
+    """Its levels, each with its array of 64-bit words."""
 
-    def __init__(self, spark: SparkSession, levels: Sequence[np.ndarray]):
+    def __init__(self, spark: SparkSession, levels: Sequence[tuple[Level, np.ndarray]]):
         self.levels = list(levels)
-        self._shared = spark.sparkContext.broadcast(self.levels)
+        self.nbytes = sum(words.nbytes for _, words in levels)
+        self._shared = spark.sparkContext.broadcast([words for _, words in levels])
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame) -> BloomCascade:
+    def build(cls, listed: DataFrame, universe: DataFrame, universe_size: int) -> BloomCascade:
         """Build from two tables of hashed keys in ``key``. The universe is read once, and may repeat keys.
 
         Only its keys that pass the first level are shuffled, to learn which of them are mistakes.
+        That level is made so strict, going by ``universe_size``, that they are no more than the listed keys.
         """
         spark = listed.sparkSession
         held = staged(listed.distinct(), "listed-keys")
-        cascade, others = cls(spark, []), universe
+        cascade, others, other_count = cls(spark, []), universe, universe_size
         while count := held.count():
-            depth = len(cascade.levels)
-            words = math.ceil(count * _probes(depth) / math.log(2) / 64)
-            if depth == MAX_LEVELS or 8 * (words + sum(map(len, cascade.levels))) > MAX_BYTES:
+            depth, probes = len(cascade.levels), max((other_count // count).bit_length(), MIN_PROBES)
+            level = Level(depth, probes, size=math.ceil(count * probes / math.log(2) / 64))
+            if depth == MAX_LEVELS or cascade.nbytes + 8 * level.size > MAX_BYTES:
                 raise ValueError(f"the cascade would exceed {MAX_LEVELS} levels or {MAX_BYTES} bytes")
-            cascade = cls(spark, [*cascade.levels, _level_of(held, depth, words)])
+            cascade = cls(spark, [*cascade.levels, (level, _words_of(held, level))])
             mistakes = others.where(cascade._levels_passed(F.array("key"))[0] > depth).distinct()
             mistakes = mistakes if depth else mistakes.join(held, "key", "left_anti")
-            held, others = staged(mistakes, "false-positives"), held
+            held, others, other_count = staged(mistakes, "false-positives"), held, count
         return cascade
 
     def contains(self, keys: Column) -> Column:
@@ -63,45 +77,37 @@ class BloomCascade:
         return F.transform(self._levels_passed(keys), lambda passed: passed % 2 == 1)
 
     def _levels_passed(self, keys: Column) -> Column:
-        shared = self._shared
+        levels, shared = [level for level, _ in self.levels], self._shared
 
         @F.arrow_udf("array<int>")
         def count_levels(lists: pa.Array) -> pa.Array:
             high, low = _halves(lists.flatten())
             passed, going = np.zeros(len(high), np.int32), np.arange(len(high))
-            for depth, level in enumerate(shared.value):
-                bits = _probed_bits(high[going], low[going], depth, len(level))
-                going = going[(level[bits // 64] >> bits % 64 & 1).all(axis=1)]
+            for level, words in zip(levels, shared.value):
+                for probe in range(level.probes):
+                    bits = level.bits(high[going], low[going], probe)
+                    going = going[words[bits // 64] >> bits % 64 & 1 == 1]
                 passed[going] += 1
             return pa.ListArray.from_arrays(np.r_[0, np.cumsum(lists.value_lengths())], passed)
 
         return count_levels.asNondeterministic()(keys)
 
 
-def _level_of(keys: DataFrame, depth: int, words: int) -> np.ndarray:
+def _words_of(keys: DataFrame, level: Level) -> np.ndarray:
     """Spark combines the keys' bits, and only the finished words are collected."""
 
     @F.arrow_udf("array<long>")
     def bits_of(batch: pa.Array) -> pa.Array:
-        bits = _probed_bits(*_halves(batch), depth, words)
-        return pa.ListArray.from_arrays(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel().view(np.int64))
+        bits = np.column_stack([level.bits(*_halves(batch), probe) for probe in range(level.probes)])
+        return pa.ListArray.from_arrays(np.arange(len(bits) + 1) * level.probes, bits.ravel().view(np.int64))
 
     bits = keys.select(F.explode(bits_of("key")).alias("bit"))
     ones = F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("ones")
     filled = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(ones).toArrow()
-    level = np.zeros(words, np.uint64)
-    level[filled["word"].to_numpy()] = filled["ones"].to_numpy().view(np.uint64)
-    return level
-
-
-def _probes(depth: int) -> int:
-    return LATER_PROBES if depth else FIRST_PROBES
+    words = np.zeros(level.size, np.uint64)
+    words[filled["word"].to_numpy()] = filled["ones"].to_numpy().view(np.uint64)
+    return words
 
 
 def _halves(keys: pa.StructArray) -> list[np.ndarray]:
     return [half.to_numpy().view(np.uint64) for half in keys.flatten()]
-
-
-def _probed_bits(high: np.ndarray, low: np.ndarray, depth: int, words: int) -> np.ndarray:
-    probes = np.arange(_probes(depth), dtype=np.uint64)
-    return scramble(chain(scramble(high + depth), low)[:, None] + probes) % (64 * words)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.bloom_cascade import BloomCascade, hashed
@@ -35,10 +35,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _AFTER_SCHEME, part) for part in (1, 2))
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
-    urls = urls.withColumn("candidates", _candidates(rules)).withColumn("keys", F.transform("candidates", hashed))
+    shapes = _shapes(rules)
+    urls = urls.withColumn("candidates", _candidates(shapes)).withColumn("keys", F.transform("candidates", hashed))
 
     listed = rules.select(hashed(_rule(F.col("host"), F.col("path"), F.col("verdict"))).alias("key"))
-    cascade = BloomCascade.build(listed, urls.select(F.explode("keys").alias("key")))
+    most_keys = pages.count() * sum(len(shape.lengths) for shape in shapes)
+    cascade = BloomCascade.build(listed, urls.select(F.explode("keys").alias("key")), most_keys)
     fitting = F.zip_with("candidates", cascade.contains(F.col("keys")), lambda rule, is_listed: F.when(is_listed, rule))
     judged = urls.withColumn("best", F.array_max(fitting))
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
@@ -56,20 +58,32 @@ def _rule(host: Column, path: Column, verdict: Column) -> Column:
     return F.struct(*lengths, verdict.alias("verdict"), rule.alias("rule"))
 
 
-def _candidates(rules: DataFrame) -> Column:
-    """The rules that would fit ``host`` and ``path``, in each shape that a real rule has.
+def _label_count() -> Column:
+    return F.size(F.split("host", r"\."))
 
-    A shape is a number of host labels, a path length and a verdict. So the longest rule bounds
-    their number, however many rules there are.
+
+def _shapes(rules: DataFrame) -> list[Row]:
+    """The path ``lengths`` that rules have, for each ``verdict`` and number of host ``labels``.
+
+    The longest rule bounds what is collected, however many rules there are.
     """
     sound = (F.col("host") != "") & ~F.col("host").contains("/") & F.col("path").rlike(r"^(/|\z)")
-    sound = F.coalesce(sound & F.col("verdict").isin(*VERDICTS), F.lit(False))
-    shape = F.when(sound, F.struct(F.size(F.split("host", r"\.")), F.length("path"), "verdict"))
-    shapes = [row[0] for row in rules.select(shape).distinct().collect()]
-    if None in shapes:
+    verdict = F.when(sound & F.col("verdict").isin(*VERDICTS), F.col("verdict"))
+    kinds = rules.groupBy(verdict.alias("verdict"), _label_count().alias("labels"))
+    shapes = kinds.agg(F.collect_set(F.length("path")).alias("lengths")).collect()
+    if any(shape.verdict is None for shape in shapes):
         raise ValueError(f"each rule needs a host, a path that is empty or starts with /, and a verdict in {VERDICTS}")
-    candidates = [
-        _rule(F.substring_index("host", ".", -labels), F.substring("path", 1, length), F.lit(verdict))
-        for labels, length, verdict in shapes
-    ]
-    return F.array(*candidates).cast("array<struct<length: int, host_length: int, verdict: string, rule: string>>")
+    return shapes
+
+
+def _candidates(shapes: list[Row]) -> Column:
+    """The rules that would fit ``host`` and ``path``, in each shape that a real rule has."""
+
+    def of_shape(shape: Row) -> Column:
+        domain, verdict = F.substring_index("host", ".", -shape.labels), F.lit(shape.verdict)
+        lengths = F.filter(F.lit(shape.lengths), lambda length: length <= F.length("path"))
+        fitting = F.transform(lengths, lambda length: _rule(domain, F.left(F.col("path"), length), verdict))
+        return F.when(_label_count() >= shape.labels, fitting).otherwise(F.array())
+
+    nothing = F.array().cast("array<struct<length: int, host_length: int, verdict: string, rule: string>>")
+    return F.concat(nothing, *map(of_shape, shapes))

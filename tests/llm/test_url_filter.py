@@ -15,12 +15,11 @@ PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
 
 
-def test_cascade_is_exact_on_its_universe_although_its_levels_are_not(spark, monkeypatch):
-    monkeypatch.setattr(bloom_cascade, "FIRST_PROBES", 5)
+def test_cascade_is_exact_on_its_universe_although_its_levels_are_not(spark):
     universe = spark.range(10_000, numPartitions=2).select("id", hashed(F.col("id")).alias("key"))
-    cascade = BloomCascade.build(universe.where("id % 25 = 0").select("key"), universe.select("key"))
+    cascade = BloomCascade.build(universe.where("id % 25 = 0").select("key"), universe.select("key"), 10_000)
     assert len(cascade.levels) > 2
-    assert sum(level.nbytes for level in cascade.levels) < 2 * 400
+    assert cascade.nbytes < 2 * 400
     members = universe.where(cascade.contains(F.array("key"))[0])
     assert rows_of(members, "id") == [(number,) for number in range(0, 10_000, 25)]
 
@@ -29,7 +28,7 @@ def test_a_cascade_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(bloom_cascade, "MAX_BYTES", 16)
     keys = spark.range(100).select(hashed(F.col("id")).alias("key"))
     with pytest.raises(ValueError, match="would exceed"):
-        BloomCascade.build(keys, keys)
+        BloomCascade.build(keys, keys, 100)
 
 
 def test_hand_worked_urls_are_judged_without_a_join(spark):
