@@ -36,10 +36,9 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     Other columns are carried along, but for ``symbol``.
     """
     carried = [name for name in symbols.columns if name != "symbol"]
-    settled, is_hot = _rank_by_doubling(symbols)
-    tie_order = F.xxhash64("sequence")
+    settled, tie_order = _rank_by_doubling(symbols), F.xxhash64("sequence")
     among_ties = [tie_order, "sequence", "position"]
-    slotted = _weight_before(settled, F.lit(1), among_ties, _block_of_hash(tie_order) if is_hot else None)
+    slotted = _weight_before(settled, F.lit(1), among_ties, _block_of_hash(tie_order))
     array = staged(slotted.withColumn("slot", F.col("rank") + F.col("before")), "suffix-array")
     return _with_lcp(array).select(*carried, "slot", "lcp")
 
@@ -67,36 +66,38 @@ def _running_max(rows: DataFrame, order: str, value: str) -> DataFrame:
     return rows.join(carry, "block").withColumn(value, F.greatest(within, "carry"))
 
 
-def _rank_by_doubling(symbols: DataFrame) -> tuple[DataFrame, bool]:
-    """The suffixes with their final ``rank``, and whether any group of ties is hot.
+def _rank_by_doubling(symbols: DataFrame) -> DataFrame:
+    """The suffixes with their ``length`` and final ``rank``.
 
     ``split_at`` is the prefix length that was sorted when a rank was set apart from the one before
-    it, so the two share at least that many symbols, and fewer than twice as many.
+    it, so the two share at least that many symbols, and fewer than twice as many. After the first
+    pass, ``symbol`` and the ``preceding`` one are just their ranks, which keeps the shuffles narrow.
     """
-    total = symbols.count()
-    position = F.col("position")
+    total, position = symbols.count(), F.col("position")
     is_last = ~F.lead(position).over(in_sequence()).eqNullSafe(position + 1)
     end = F.min(F.when(F.col("is_last"), position + 1)).over(Window.partitionBy("sequence").orderBy(position.desc()))
-    preceding = F.when(F.lag(position).over(in_sequence()) == position - 1, F.lag("symbol").over(in_sequence()))
-    rows = symbols.withColumns({"is_last": is_last, "preceding": preceding}).withColumn("length", end - position)
-    rows = rows.drop("is_last").withColumns({"rank": F.lit(0).cast("long"), "split_at": F.lit(0), "tied": F.lit(True)})
+    rows = symbols.withColumn("is_last", is_last).withColumn("length", end - position).drop("is_last")
+    unsorted = {"rank": F.lit(0).cast("long"), "split_at": F.lit(0), "tied": F.lit(True)}
+    block = _block_of_hash(F.xxhash64("key")) if total > skew.HOT_ROWS else None
+    rows = _refine(rows.withColumnRenamed("symbol", "key").withColumns(unsorted), 0, [F.xxhash64("key"), "key"], block)
+    rows = rows.withColumns({"symbol": F.col("rank"), "preceding": F.lit(None).cast("long")})
 
-    rows, sorted_to, is_hot = rows.withColumn("key", F.col("symbol")), 0, False
-    order, block, largest = [F.xxhash64("key"), "key"], _block_of_hash(F.xxhash64("key")), total
-    settled = []
+    settled, sorted_to = [], 1
     while True:
-        rows = staged(_refine(rows, sorted_to, order, block if largest > skew.HOT_ROWS else None), "suffix-ranks")
+        rows = staged(rows, "suffix-ranks")
         settled.append(rows.where("ties IS NOT NULL AND NOT tied").drop("ties", "tied"))
-        sorted_to = max(2 * sorted_to, 1)
-        most, largest = rows.agg(F.max("ties"), F.max(F.when(F.col("tied"), F.col("ties")))).first()
-        is_hot |= (most or 0) > skew.HOT_ROWS
+        largest = rows.where("tied").agg(F.max("ties")).first()[0]
         if largest is None:
-            return reduce(DataFrame.unionByName, settled), is_hot
+            return reduce(DataFrame.unionByName, settled)
 
+        if sorted_to == 1:
+            is_adjacent = F.lag(position).over(in_sequence()) == position - 1
+            rows = rows.withColumn("preceding", F.when(is_adjacent, F.lag("symbol").over(in_sequence())))
         following = F.when(F.col("length") > sorted_to, F.lead("rank", sorted_to).over(in_sequence())).otherwise(-1)
         rows = rows.withColumns({"key": following, "needed": F.max("tied").over(in_sequence())})
-        rows = rows.where("needed").drop("needed", "ties")
-        order, block = ["key"], F.shiftright("key", max(total.bit_length() - BLOCK_BITS, 0))
+        block = F.shiftright("key", max(total.bit_length() - BLOCK_BITS, 0)) if largest > skew.HOT_ROWS else None
+        rows = _refine(rows.where("needed").drop("needed", "ties"), sorted_to, ["key"], block)
+        sorted_to *= 2
 
 
 def _refine(rows: DataFrame, sorted_to: int, order: Sequence[Column | str], block: Column | None) -> DataFrame:
