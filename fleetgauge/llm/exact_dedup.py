@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import quotient_filter
 from fleetgauge.llm.arrays import run_starts
-from fleetgauge.llm.joins import join_back, salted, split_by_ids, summarize
+from fleetgauge.llm.joins import is_small, join_back, salted, split_by_ids, summarize
 from fleetgauge.llm.quotient_filter import QuotientFilter
 from fleetgauge.llm.words import SPACE_PATTERN, text_or_empty
-from fleetgauge.operators.skew import join_per_group
+from fleetgauge.operators.skew import find_hot_groups
 from fleetgauge.sources.workspace import staged
 
 FINGERPRINT_BITS = 60
@@ -72,11 +72,16 @@ def _suspect_ids(digests: DataFrame, bits: int) -> DataFrame:
     prints = digests.select("doc_id", F.shiftright(leading, FINGERPRINT_BITS - bits).alias("fingerprint"))
     shards = max(digests.count() // SHARD_ROWS, digests.sparkSession.sparkContext.defaultParallelism)
     repeated = _repeated_fingerprints(prints.select("fingerprint"), max(bits - shards.bit_length(), 1))
-    return staged(join_per_group(prints, repeated, ["fingerprint"]).select("doc_id").distinct(), "suspects")
+    if is_small(repeated):
+        suspects = prints.join(F.broadcast(repeated), "fingerprint")
+    else:
+        hot = find_hot_groups(repeated, ["fingerprint"], weight="count")
+        suspects = hot.join(prints, repeated) if hot else prints.join(repeated, "fingerprint")
+    return staged(suspects.select("doc_id").distinct(), "suspects")
 
 
 def _repeated_fingerprints(prints: DataFrame, stored_bits: int) -> DataFrame:
-    """The filters hold a fingerprint's low ``stored_bits``; the bits above them name its shard."""
+    """Each with its ``count``. Filters hold a fingerprint's low ``stored_bits``; those above name its shard."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while parts := [batch["fingerprint"].to_numpy() for batch in islice(batches, BATCHES_PER_FILTER)]:
@@ -90,10 +95,11 @@ def _repeated_fingerprints(prints: DataFrame, stored_bits: int) -> DataFrame:
     def merge(filters: pa.Table) -> pa.Table:
         parts = [QuotientFilter(**fields) for fields in filters.drop_columns("shard").to_pylist()]
         stored, counts = QuotientFilter.merged(parts).entries()
-        return pa.table({"fingerprint": filters["shard"][0].as_py() << stored_bits | stored[counts > 1]})
+        fingerprints = filters["shard"][0].as_py() << stored_bits | stored
+        return pa.table({"fingerprint": fingerprints, "count": counts}).filter(counts > 1)
 
     filters = prints.mapInArrow(build, f"shard long, {quotient_filter.SCHEMA}")
-    return filters.groupBy("shard").applyInArrow(merge, "fingerprint long")
+    return staged(filters.groupBy("shard").applyInArrow(merge, "fingerprint long, count long"), "repeated-fingerprints")
 
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def test_a_filter_stores_remainders_only_and_a_hot_count_takes_one_slot():
     assert len(filter_of({5: 10**9}, 60).slots) == 2 * len(filter_of({5: 1}, 60).slots)
 
 
-@pytest.mark.parametrize("bits", [60, 5], ids=["real fingerprints", "colliding fingerprints"])
-def test_equals_brute_force(spark, small_limits, monkeypatch, bits):
+@pytest.mark.parametrize("bits, broadcast_rows", [(60, 1_000), (5, 0)], ids=["real", "colliding and shuffled"])
+def test_equals_brute_force(spark, small_limits, monkeypatch, bits, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(exact_dedup, "BATCHES_PER_FILTER", 1)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ab", "a b", "a\tb", " a b", "A b", "a\u00a0b", "𝒳𝒳 ", "𝒳  𝒳"]
     texts += [*["hot copy"] * 100, *(prose(seed % 40, 5) for seed in range(50))]
