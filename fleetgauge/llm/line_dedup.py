@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.joins import join_back, salted, summarize
 from fleetgauge.llm.suffix_array import in_sequence, lcp_intervals, suffix_array
-from fleetgauge.llm.words import WORD_PATTERN, text_or_empty
+from fleetgauge.llm.words import text_or_empty
 from fleetgauge.sources.workspace import staged
 
 
@@ -28,16 +30,18 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     if min_lines < 1:
         raise ValueError("a run needs at least one line")
     doc_id, text = F.col("doc_id").cast("long"), text_or_empty()
-    sequence = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("version"))
-    rows = docs.select(sequence.alias("sequence"), text.alias("text"))
-    array = staged(suffix_array(_repeated_lines(rows)), "line-suffixes")
+    document = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("version"))
+    rows = docs.select(document.alias("document"), text.alias("text"))
+    repeated = _repeated_lines(rows)
+    array = suffix_array(repeated).join(repeated.drop("symbol"), ["sequence", "position"])
+    deletions = _later_copies(staged(array, "line-suffixes"), min_lines)
 
     lines, removed = F.col("lines"), F.col("removed_lines")
-    joined = rows.join(_later_copies(array, min_lines).hint("shuffle_hash"), "sequence", "left")
+    joined = rows.join(deletions.hint("shuffle_hash"), "document", "left")
     joined = joined.withColumns({"lines": _lines(), "removed_lines": F.coalesce(removed, F.array())})
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda line: lines[line])
     return joined.select(
-        "sequence.doc_id",
+        "document.doc_id",
         F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
         F.size(removed).cast("long").alias("n_removed"),
@@ -50,15 +54,21 @@ def _lines() -> Column:
 
 
 def _repeated_lines(rows: DataFrame) -> DataFrame:
-    """The line ids of each document. A line that occurs once is in no repeat, so a gap stands for it."""
+    """Each document's sequence of line ids. A line that occurs once is in no repeat, so a gap stands for it.
+
+    Sequences and lines are named by serial numbers, which storing fixes, as those sort fastest.
+    """
     numbered = F.transform(_lines(), lambda text, line: F.struct(line.alias("line"), text.alias("text")))
-    filled = F.filter(numbered, lambda entry: entry["text"].rlike(WORD_PATTERN))
-    lines = rows.select("sequence", F.posexplode(filled).alias("position", "entry"))
-    line_id = F.struct(F.xxhash64("entry.text").alias("high"), F.xxhash64(F.lit(1), "entry.text").alias("low"))
-    ids = lines.select("sequence", "position", "entry.line", line_id.alias("symbol"))
-    ids = salted(staged(ids, "line-ids"), "sequence", "position")
-    repeated = summarize(ids, ["symbol"], F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return staged(join_back(ids, repeated, ["symbol"]).drop("_salt").distinct(), "repeated-lines")
+    filled = F.filter(numbered, lambda entry: F.ltrim(entry["text"], F.lit(string.whitespace)) != "")
+    serial = F.monotonically_increasing_id
+    lines = rows.withColumn("sequence", serial()).select("*", F.posexplode(filled).alias("position", "entry"))
+    digest = F.xxhash64("entry.text").alias("high"), F.xxhash64(F.lit(1), "entry.text").alias("low")
+    hashed = lines.select("document", "sequence", "position", "entry.line", *digest, serial().alias("serial"))
+    hashed = salted(staged(hashed, "line-hashes"), "serial")
+    ids = summarize(hashed, ["high", "low"], F.min("serial").alias("symbol"), F.count("*").alias("copies"))
+    repeated = join_back(hashed, ids.where("copies > 1"), ["high", "low"])
+    once = repeated.groupBy("document", "position", "line", "symbol").agg(F.min("sequence").alias("sequence"))
+    return staged(once, "repeated-lines")
 
 
 def _later_copies(array: DataFrame, min_lines: int) -> DataFrame:
@@ -68,7 +78,7 @@ def _later_copies(array: DataFrame, min_lines: int) -> DataFrame:
     prefix. The earliest is the original, and the others are its later copies.
     """
     members = salted(lcp_intervals(array, min_lines), "slot")
-    place = F.struct("sequence", "position")
+    place = F.struct("document", "position")
     run_length = F.min(F.when(F.col("slot") > F.col("interval"), F.col("lcp")))
     runs = summarize(members, ["interval"], run_length.alias("run_length"), F.min(place).alias("original"))
     copies = join_back(members, runs.where("run_length IS NOT NULL"), ["interval"], "left")
@@ -76,4 +86,5 @@ def _later_copies(array: DataFrame, min_lines: int) -> DataFrame:
     run_end = F.when(place != F.col("original"), F.col("position") + F.col("run_length"))
     reach = F.max(run_end).over(in_sequence())
     covered = copies.withColumn("reach", reach).where("position < reach")
-    return covered.groupBy("sequence").agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
+    removed_lines = F.sort_array(F.collect_list("line")).alias("removed_lines")
+    return covered.groupBy("sequence", "document").agg(removed_lines).drop("sequence")

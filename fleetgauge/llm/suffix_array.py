@@ -31,16 +31,14 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """Sort the suffixes of a stored table of ``sequence``, ``position`` and ``symbol``, and compare neighbours.
 
     A suffix ends at the first gap in its sequence's positions. Symbols are ordered by their hash,
-    and equal suffixes by that of their sequence. Each row comes back with its ``slot`` in the array,
-    from zero, and ``lcp``, the length of the prefix that it shares with the suffix in the slot before.
-    Other columns are carried along, but for ``symbol``.
+    and equal suffixes by that of their sequence. Each sequence and position gets its ``slot`` in the
+    array, from zero, and ``lcp``, the length of the prefix that it shares with the slot before.
     """
-    carried = [name for name in symbols.columns if name != "symbol"]
-    settled, tie_order = _rank_by_doubling(symbols), F.xxhash64("sequence")
+    settled, tie_order = _rank_by_doubling(symbols.select("sequence", "position", "symbol")), F.xxhash64("sequence")
     among_ties = [tie_order, "sequence", "position"]
     slotted = _weight_before(settled, F.lit(1), among_ties, _block_of_hash(tie_order))
     array = staged(slotted.withColumn("slot", F.col("rank") + F.col("before")), "suffix-array")
-    return _with_lcp(array).select(*carried, "slot", "lcp")
+    return _with_lcp(array).select("sequence", "position", "slot", "lcp")
 
 
 def lcp_intervals(array: DataFrame, depth: int) -> DataFrame:
@@ -118,7 +116,7 @@ def _refine(rows: DataFrame, sorted_to: int, order: Sequence[Column | str], bloc
 def _weight_before(rows: DataFrame, weight: Column, order: Sequence[Column | str], block: Column | None) -> DataFrame:
     """Add ``before``, the weight of the earlier rows of the same rank. ``block`` splits hot ranks in order."""
 
-    def earlier(*keys: str, by: Sequence[Column | str]):
+    def earlier(*keys: str, by: Sequence[Column | str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     if block is None:
