@@ -13,6 +13,8 @@ import numpy as np
 
 _STEPS = 400
 _STEP_SIZE = 2.0
+# A feature that has no weight after this many steps is left out of the remaining ones.
+_STEPS_TO_QUALIFY = 100
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,11 @@ class SparseRows:
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
+    def only(self, wanted: np.ndarray) -> SparseRows:
+        """The same matrix with zeros outside the ``wanted`` columns."""
+        kept = wanted[self.columns]
+        return SparseRows(self.height, self.rows[kept], self.columns[kept], self.values[kept])
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -49,7 +56,9 @@ def fit(features: SparseRows, grades: np.ndarray, width: int, grade_count: int,
     start = np.log(below / (1 - below))
     parameters = np.r_[np.zeros(width), start[0], np.log(np.diff(start))]
     squares = np.ones_like(parameters)
-    for _ in range(_STEPS):
+    for step in range(_STEPS):
+        if step == _STEPS_TO_QUALIFY:
+            features = features.only(parameters[:width] > 0)
         gradient = _gradient(_model_of(parameters, width), features, grades)
         squares += gradient**2
         rates = _STEP_SIZE / np.sqrt(squares)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import ordinal
-from fleetgauge.llm.arrays import HashSet, distinct, lists_by_row, run_starts, window_hashes
+from fleetgauge.llm.arrays import HashSet, distinct, lists_by_row, window_hashes
 from fleetgauge.llm.words import PIECE_ROWS, Words, per_text, pieces, text_or_empty
 from fleetgauge.sources.workspace import staged
 
@@ -115,7 +115,7 @@ def _training_rows(
     table = rows.orderBy("sketch", "grade").limit(training.max_labelled).toArrow()
     lists = table["cells"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
-    features = ordinal.SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns, values)
+    features = ordinal.SparseRows(len(table), lists.value_parent_indices().to_numpy(), columns.astype(int), values)
     return vocabulary, features, table["grade"].to_numpy()
 
 
