@@ -29,6 +29,8 @@ _NEXT_SCALAR = (
     rf'(?:"({_STRING_CONTENT})"|({NUMBER}|true|false|null))'
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+# How a marked value of each type begins. Any other is a number.
+_TYPE_BY_START = {"|": "string", "t": "boolean", "f": "boolean", "n": "null", "{": "object", "[": "array"}
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,15 @@ class JsonLayout:
     fields: Mapping[str, str]
     usual_tail: str = ""
 
+    @property
+    def compact_start(self) -> str:
+        """A pattern for a compact payload up to its tail, with a group for each value."""
+        members = [
+            f'"{name}": ?"({pattern})"' if pattern == TEXT else f'"{name}": ?({pattern})'
+            for name, pattern in self.fields.items()
+        ]
+        return r"\{" + ", ?".join(members)
+
 
 class PayloadReader:
     """Parses the column ``payload``, and adds the fields of the struct that ``interpret`` builds.
@@ -100,12 +111,8 @@ class PayloadReader:
     @cached_property
     def _parts(self) -> Column:
         """The values of a compact payload and its closing brace. Other payloads give no brace."""
-        members = [
-            f'"{name}": ?"({pattern})"' if pattern == TEXT else f'"{name}": ?({pattern})'
-            for name, pattern in self.layout.fields.items()
-        ]
-        compact = r"\{" + ", ?".join(members) + rf"(?:{self.layout.usual_tail})?(\}})\z"
-        groups = '"'.join(f"${group}" for group in range(1, len(members) + 2))
+        compact = rf"{self.layout.compact_start}(?:{self.layout.usual_tail})?(\}})\z"
+        groups = '"'.join(f"${group}" for group in range(1, len(self.layout.fields) + 2))
         return F.split(F.regexp_replace("payload", rf"\A(?:{compact}|(?s:.+))", groups), '"')
 
     @cached_property
@@ -125,10 +132,47 @@ class PayloadReader:
             return self.interpret(JsonMessage(fields, is_object, _is_one_value(F.col("_other"))))
 
         schema = ", ".join(f"`{name}` string" for name in [*self.layout.fields, "_bad"])
-        parsed = F.from_json(F.regexp_replace("_other", _NEXT_SCALAR, '$1"$3|$2"'), schema, _STRICT)
+        parsed = F.from_json(_with_marked_scalars(F.col("_other")), schema, _STRICT)
         return F.transform(F.array(parsed), interpret_marked)
 
 
+def outline(payload: Column, layout: JsonLayout) -> Column:
+    """A compact payload with blank values of the same types, so that all of one shape are equal. Else null."""
+    blanks = [f'"{name}":""' if pattern == TEXT else f'"{name}":0' for name, pattern in layout.fields.items()]
+    compact = rf"\A{layout.compact_start}((?:{layout.usual_tail})?\}})\z"
+    ending = F.nullif(F.regexp_extract(payload, compact, len(blanks) + 1), F.lit(""))
+    return F.concat(F.lit("{" + ",".join(blanks)), ending)
+
+
+def typed_field(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
+def field_types(payload: Column) -> Column:
+    """A ``typed_field`` for each top-level name, in order of name. Null unless the payload is one JSON object.
+
+    Types go by syntax alone, and the last of repeated names wins.
+    """
+
+    def numbered(member: Column, place: Column) -> Column:
+        types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_START.items() for text in pair])
+        json_type = F.coalesce(F.try_element_at(types, F.substring(member["value"], 1, 1)), F.lit("number"))
+        return F.struct(member["key"].alias("name"), place.alias("place"), json_type.alias("type"))
+
+    def last_of_each_name(members: Column) -> Column:
+        last = F.filter(members, lambda member, place: ~member["name"].eqNullSafe(F.get(members, place + 1)["name"]))
+        return F.transform(last, lambda member: typed_field(member["name"], member["type"]))
+
+    parsed = F.from_json(_with_marked_scalars(payload), "map<string, string>", _STRICT)
+    by_name = F.sort_array(F.transform(F.map_entries(parsed), numbered))
+    is_object = payload.rlike(r"\A\s*\{") & _is_one_value(payload)
+    return F.when(is_object, F.transform(F.array(by_name), last_of_each_name)[0])
+
+
+def _with_marked_scalars(text: Column) -> Column:
+    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"')
+
+
 def _marked_field(text: Column) -> JsonField:
     is_string, is_literal = text.startswith("|"), text.endswith("|")
     return JsonField(

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import audits, decoding, lateness
+from fleetgauge.functions.messages import ALERT_LAYOUT, SAMPLE_LAYOUT, SUMMARY_LAYOUT
+from fleetgauge.operators import audits, decoding, drift, lateness
 from fleetgauge.operators.encoding import sample_messages
 from fleetgauge.operators.samples import valid_samples
 from fleetgauge.operators.shaping import use_idle_cores
@@ -20,6 +21,7 @@ from fleetgauge.sources.tables import read_table
 from fleetgauge.sources.workspace import new_folder
 
 _SAMPLE_FIELDS = ("host", "metric_name", "metric_value", "payload_ts")
+_LOG_LAYOUTS = {"raw_metrics": SAMPLE_LAYOUT, "analyzed_metrics": SUMMARY_LAYOUT, "metric_alerts": ALERT_LAYOUT}
 
 
 def publish_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -66,13 +68,16 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and partition: its positions, the holes in its offsets and its disorder in time."""
-    logs = [
-        read_table(spark, data_dir, name).withColumn("log_name", F.lit(name))
-        for name in ("raw_metrics", "analyzed_metrics", "metric_alerts")
-    ]
+    logs = [read_table(spark, data_dir, name).withColumn("log_name", F.lit(name)) for name in _LOG_LAYOUTS]
     return audits.offset_audit(reduce(DataFrame.unionByName, logs), ("log_name", "record_partition"))
 
 
 def clock_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts whose payload clock disagrees with the time on their records."""
     return audits.clock_skew(inputs.good(spark, data_dir))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fields that senders add, drop or retype in the three logs, which the jobs would pass over."""
+    logs = {name: (inputs.records(spark, data_dir, name), layout) for name, layout in _LOG_LAYOUTS.items()}
+    return drift.field_census(logs)
