@@ -31,12 +31,13 @@ from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import InfluxSender, dry_run
 from fleetgauge.sources.tables import BATCH_BYTES_SETTING, stream_parquet
 from fleetgauge.streaming import monitors
-from fleetgauge.streaming.analysis import Analysis
 from fleetgauge.streaming.copies import RemoveCopies
+from fleetgauge.streaming.dashboard import REFRESH_SECONDS, LiveDashboard, running_clock
+from fleetgauge.streaming.events import EventLog, LoggedAnalysis, LoggedStore
 from fleetgauge.streaming.grace import WindowTotals
 from fleetgauge.streaming.runner import Job
 from fleetgauge.streaming.statistics import MovingStats, TumblingStats
-from fleetgauge.streaming.storing import DeliverPoints, LatestStatus, StorePoints
+from fleetgauge.streaming.storing import DeliverPoints, LatestStatus
 
 # How long a stopping job may take to finish its batch. An unfinished one is redone on restart.
 STOP_SECONDS = MINUTE
@@ -59,6 +60,7 @@ REJECTS = {
     **dict.fromkeys(["store", "deliver", "status"], (LatestStatus, LatestStatus.skipped)),
     "tumbling": (TumblingStats, TumblingStats.late_totals),
 }
+EVENT_VIEWS = {"all": EventLog.events, "standing": EventLog.standing_events, "counts": EventLog.counts}
 
 _DEFAULT_HELP = "(default: %(default)s)"
 _LOG_HELP = f"a folder, or {KAFKA_PREFIX}TOPIC {_DEFAULT_HELP}"
@@ -83,12 +85,12 @@ class Commands:
         """Turn raw records into summaries and alerts and, with --points, into stored points too."""
         job = self._job(self._rules().commit_seconds)
         store = self._store(may_be_new=True) if self.options.points else None
-        analysis = Analysis(self.spark, job, self._log("summaries"), self._log("alerts"), store, self._rules())
+        analysis = LoggedAnalysis(self.spark, job, self._log("summaries"), self._log("alerts"), store, self._rules())
         run_until_stopped(analysis.start(self._stream("raw")))
 
     def store(self) -> None:
         """Store summaries as points."""
-        storing = StorePoints(self.spark, self._job(FLUSH_SECONDS), self._store(may_be_new=True))
+        storing = LoggedStore(self.spark, self._job(FLUSH_SECONDS), self._store(may_be_new=True))
         run_until_stopped(storing.start(self._stream("summaries")))
 
     def deliver(self) -> None:
@@ -123,6 +125,26 @@ class Commands:
             sys.exit(f"fleetgauge: no batch has been processed in {reader.job.path}")
         self._present(rejected(reader))
 
+    def events(self) -> None:
+        """List what a running or stopped analysis or store job has rejected, dropped as late and raised alarms for."""
+        log = EventLog(self.spark, Job(self._state_of(self.options.job)))
+        if not log.batches:
+            sys.exit(f"fleetgauge: no batch has been processed in {self._state_of(self.options.job)}")
+        self._present(EVENT_VIEWS[self.options.show](log))
+
+    def live(self) -> None:
+        """Merge arriving writes into a copy of a point store, and publish the six panels at every interval."""
+        options, clock = self.options, running_clock(self.options.now)
+        job = self._job(options.refresh_seconds)
+        board = LiveDashboard(self.spark, job, options.range_seconds, options.refresh_seconds)
+        merging = board.start(self._store().points(), self._stream("writes"))
+        with _stop_request() as asked_to_stop:
+            board.keep_current(merging, clock, until=asked_to_stop.is_set)
+            _finish_batch(merging)
+            merging.stop()
+            board.refresh(clock())
+            self._present(board.latest())
+
     def dashboard(self) -> None:
         """Compute the six dashboard panels from a point store, once or again and again."""
         options, store = self.options, self._store()
@@ -174,6 +196,8 @@ class Commands:
     def _stream(self, option: str) -> DataFrame:
         if self.options.batch_bytes:
             self.spark.conf.set(BATCH_BYTES_SETTING, self.options.batch_bytes)
+        if option == "writes":
+            return stream_parquet(self.spark, self.options.writes, schemas.POINT_WRITE)
         if option != "samples":
             return self._log(option).stream()
         if not self.options.samples:
@@ -268,6 +292,14 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     dedupe.add_argument("--cleaned", required=True, help="the folder of the log to append to")
     rejects = command(Commands.rejects)
     rejects.add_argument("job", choices=REJECTS)
+    events = command(Commands.events)
+    events.add_argument("job", choices=["analyze", "store"])
+    _add_option(events, "--show", "all", choices=EVENT_VIEWS, help="standing leaves out the alarms of earlier updates")
+    live = command(Commands.live, has_store=True)
+    live.add_argument("writes", help="a Parquet folder of writes, which is followed as it grows")
+    _add_option(live, "--now", read=iso_time, help="an ISO time from which the clock runs (default: the wall clock)")
+    _add_option(live, "--range-seconds", panels.CHART_SECONDS, positive_number, help=f"in 60 periods {_DEFAULT_HELP}")
+    _add_option(live, "--refresh-seconds", REFRESH_SECONDS, positive_number, help=_DEFAULT_HELP)
     dashboard = command(Commands.dashboard, has_store=True)
     _add_option(dashboard, "--now", read=iso_time, help="an ISO time, in UTC unless it says otherwise")
     _add_option(dashboard, "--range-seconds", panels.CHART_SECONDS, positive_number, help=_DEFAULT_HELP)
@@ -286,17 +318,17 @@ def build_parser(settings: Settings) -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
 
-    for options in (analyze, store, deliver, watch, dedupe, rejects):
+    for options in (analyze, store, deliver, watch, dedupe, live, rejects, events):
         options.add_argument("--state", required=True, help="a shared folder for positions and state")
         _add_option(options, "--name", settings.application_id, help="the deployment whose state this is")
-    for options in (analyze, store, deliver, watch, dedupe):
+    for options in (analyze, store, deliver, watch, dedupe, live):
         options.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is done")
         _add_option(options, "--batch-records", read=positive_number, help="the most Kafka records in one batch")
         _add_option(options, "--batch-bytes", read=positive_number, help="the most bytes of files in one batch")
     for options in (analyze, watch, backfill):
         _add_option(options, "--window-seconds", settings.rules.window_seconds, positive_number, help=_DEFAULT_HELP)
         _add_option(options, "--threshold", settings.rules.threshold, float, help=_DEFAULT_HELP)
-    for options in (watch, rejects, dashboard, query):
+    for options in (watch, rejects, events, live, dashboard, query):
         _add_option(options, "--output", help="write the whole result to this new Parquet folder")
         _add_option(options, "--rows", 20, positive_number, help="else print this many rows")
     return parser

@@ -80,15 +80,15 @@ def window_closings(good: DataFrame, rules: Rules, clocks: DataFrame | None = No
     )
 
 
-def accepted_by(closings: DataFrame, good: DataFrame, rules: Rules) -> DataFrame:
-    """The accepted records, without sorting them. This suits records that are cheap to read twice."""
+def accepted_and_late(closings: DataFrame, good: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The accepted records and the late ones, without sorting. This suits records that are cheap to read twice."""
     keys = ["record_partition", "window_start"]
     records = good.withColumn("window_start", bucket_start("record_time", rules.window_seconds))
     limits = closings.select(*keys, "closing_offset")
     hot = find_hot_groups(closings, keys, weight="records")
     judged = hot.join(records, limits) if hot else records.join(limits, keys)
     is_in_time = F.col("closing_offset").isNull() | (F.col("record_offset") < F.col("closing_offset"))
-    return judged.where(is_in_time).drop("closing_offset")
+    return judged.where(is_in_time).drop("closing_offset"), judged.where(~is_in_time).drop("closing_offset")
 
 
 def clocks_after(closings: DataFrame, clocks: DataFrame | None = None) -> DataFrame:

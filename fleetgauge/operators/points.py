@@ -12,6 +12,9 @@ from fleetgauge.functions.clock import TimeRange, cut_to_millis
 from fleetgauge.functions.numbers import double_to_long, finite_or_null, is_finite
 from fleetgauge.schemas import POINT_FIELDS, POINT_KEY
 
+# For each field, the column with the ``write_seq`` that gave its value.
+FIELD_VERSIONS = {column: f"{name}_seq" for name, column in POINT_FIELDS.items()}
+
 
 def present(column: str) -> Column:
     """A field's value, or null where the point lacks it. Non-finite values count as lacking."""
@@ -95,3 +98,23 @@ def merge_writes(stored: DataFrame, writes: DataFrame) -> DataFrame:
         .groupBy(*POINT_KEY)
         .agg(*map(settled, POINT_FIELDS.values()), change_kind.alias("change_kind"))
     )
+
+
+def versioned_fields(writes: DataFrame) -> DataFrame:
+    """Each write with a version for every field that it sets, and nulls for the other fields."""
+    versions = [
+        F.when(present(column).isNotNull(), F.col("write_seq")).alias(version)
+        for column, version in FIELD_VERSIONS.items()
+    ]
+    return writes.select(*POINT_KEY, *[present(column).alias(column) for column in FIELD_VERSIONS], *versions)
+
+
+def newest_fields(versions: DataFrame) -> DataFrame:
+    """One row per point with the newest version of each field. A value without a version is the oldest.
+
+    Unlike ``merge_writes``, this keeps the versions, so its results can be merged again in any order.
+    """
+    return versions.groupBy(*POINT_KEY).agg(
+        *[F.coalesce(F.max_by(column, seq), F.max(column)).alias(column) for column, seq in FIELD_VERSIONS.items()],
+        *[F.max(seq).alias(seq) for seq in FIELD_VERSIONS.values()],
+    )

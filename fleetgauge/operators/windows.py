@@ -71,23 +71,27 @@ def labelled_sample_windows(samples: DataFrame, seconds: int) -> DataFrame:
     return parts.groupBy(*WINDOW_KEY).agg(*merged_totals(), F.min_by("metric_name", "first_id").alias("metric"))
 
 
-def record_windows(records: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("host",)) -> DataFrame:
-    """Totals of good records per key and window of their record time.
+def record_windows(
+    records: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("host",), extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Totals of good records per key and window of their record time, and any ``extra`` aggregates.
 
     ``update_time`` is the window's newest record time, and ``first_offset`` its least offset.
     """
     return records.groupBy(*keys, bucket_start("record_time", rules.window_seconds).alias("window_start")).agg(
-        *totals_of(), F.max("record_time").alias("update_time"), F.min("record_offset").alias("first_offset")
+        *totals_of(), F.max("record_time").alias("update_time"), F.min("record_offset").alias("first_offset"), *extra
     )
 
 
-def window_parts(records: DataFrame, rules: Rules, labels: Sequence[str] = ("metric_name",)) -> DataFrame:
+def window_parts(
+    records: DataFrame, rules: Rules, labels: Sequence[str] = ("metric_name",), extra: Sequence[Column] = ()
+) -> DataFrame:
     """Totals per host, window, partition and labels, each with the ``first`` record's position and labels.
 
     Picking a label while aggregating would make Spark sort all records. This way it can hash them,
     and ``merge_parts`` sorts only the parts.
     """
-    parts = record_windows(records, rules, ["host", "record_partition", *labels])
+    parts = record_windows(records, rules, ["host", "record_partition", *labels], extra)
     first = F.struct("record_partition", F.col("first_offset").alias("record_offset"), *labels)
     return parts.withColumn("first", first).drop("first_offset", *labels)
 

@@ -16,22 +16,26 @@ from pyspark.sql import functions as F
 from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import bucket_start
 from fleetgauge.operators.lateness import cuts_at, split_by
+from fleetgauge.operators.panels import CHART_SECONDS
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY
 from fleetgauge.plans import inputs
-from fleetgauge.schemas import POINT_COLUMNS
+from fleetgauge.schemas import POINT_COLUMNS, RECORD_COLUMNS
 from fleetgauge.sources.folders import CommitFolder, save_parquet
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import Sender, dry_run
 from fleetgauge.sources.tables import read_table, stream_table
-from fleetgauge.sources.workspace import new_folder
+from fleetgauge.sources.workspace import new_folder, run_together
 from fleetgauge.streaming import grace, monitors, statistics, storing
 from fleetgauge.streaming.analysis import Analysis
 from fleetgauge.streaming.copies import RemoveCopies
+from fleetgauge.streaming.dashboard import REFRESH_SECONDS, LiveDashboard, running_clock
+from fleetgauge.streaming.events import EventLog, LoggedAnalysis, LoggedStore
 from fleetgauge.streaming.runner import Job
 
 # Half a minute into a window, so that the restart has open totals to carry over.
 _RESTART_AT = inputs.start_of_day(inputs.AS_OF) + timedelta(seconds=30)
+_LAST_REFRESH_AT = inputs.AS_OF + timedelta(minutes=10)
 
 
 def source_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -146,6 +150,42 @@ def remote_store_delivery(
     return delivery.receipts()
 
 
+def stream_operator_log(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """Run the analysis and store jobs, and list what they rejected, dropped as late and last raised alarms for."""
+    both = _job(spark, output)
+    summaries, alerts = FolderLog(spark, both.folder("summaries")), FolderLog(spark, both.folder("alerts"))
+    readers = {
+        "raw_metrics": LoggedAnalysis(spark, both, summaries, alerts, rules=rules),
+        "analyzed_metrics": LoggedStore(spark, Job(both.folder("store")), PointStore(spark, both.folder("points"))),
+    }
+    running = [reader.start(stream_table(spark, data_dir, log)) for log, reader in readers.items()]
+    run_together(spark, *[query.awaitTermination for query in running])
+    of_analysis, of_store = (
+        EventLog(spark, reader.job).standing_events().withColumn("log_name", F.lit(log))
+        for log, reader in readers.items()
+    )
+    return of_analysis.unionByName(of_store).select("log_name", *RECORD_COLUMNS, "event_kind", "detail")
+
+
+def stream_live_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    first_now: datetime = inputs.AS_OF,
+    last_now: datetime = _LAST_REFRESH_AT,
+    range_seconds: int = CHART_SECONDS,
+    refresh_seconds: float = REFRESH_SECONDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep the six panels current while writes are merged into the points; show the refresh after the last."""
+    board, clock = LiveDashboard(spark, _job(spark, output), range_seconds, refresh_seconds), running_clock(first_now)
+    merging = board.start(inputs.points(spark, data_dir), stream_table(spark, data_dir, "point_writes"))
+    board.keep_current(merging, lambda: min(clock(), last_now))
+    board.refresh(last_now)
+    return board.latest()
+
+
 def stream_latest_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of each host's newest summary up to date from the summary stream."""
     board = storing.LatestStatus(spark, _job(spark, output))

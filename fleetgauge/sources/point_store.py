@@ -1,4 +1,4 @@
-"""The table of time-series points that the dashboard reads."""
+"""The tables of time-series points that the dashboard reads."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import schemas
-from fleetgauge.operators.points import latest_points
+from fleetgauge.operators.points import FIELD_VERSIONS, latest_points, newest_fields, versioned_fields
 from fleetgauge.sources.dated_table import DatedTable
 from fleetgauge.sources.folders import read_parquet
 
 STORED_POINT = f"{schemas.POINT}, write_order array<bigint>"
 # With a write every five seconds, this is once an hour.
 COMMITS_PER_COMPACTION = 720
+# A table that is read as often as it's written merges sooner, which leaves a day the fewest folders to list.
+COMMITS_PER_LIVE_MERGE = 120
 
 
 class PointStore(DatedTable):
@@ -59,3 +61,30 @@ class PointStore(DatedTable):
         dates = [day for day, folders in self.folders().items() if len(folders) > 1]
         if dates:
             self.replace(self.read(dates), "compaction", dates)
+
+
+class CorrectablePoints(DatedTable):
+    """Points that take a stream of writes to single fields: each field keeps its last finite write.
+
+    A batch is appended, not joined to the table, and every field remembers the write that set it.
+    So a write costs as much as its batch, and may come late, twice or out of order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        versions = ", ".join(f"{version} bigint" for version in FIELD_VERSIONS.values())
+        super().__init__(spark, path, f"{schemas.POINT}, {versions}", "point_time")
+
+    def start_from(self, points: DataFrame) -> None:
+        """Copy the points that were there before any write. Only the first call does anything."""
+        # As a replacement, the copy is never rewritten when the additions are merged.
+        if not self._root.latest():
+            self.replace(points.select(*schemas.POINT_COLUMNS), "initial")
+
+    def write(self, writes: DataFrame, label: str) -> None:
+        """Merge in a batch of writes. A repeated batch writes nothing."""
+        self.add(newest_fields(versioned_fields(writes)), label)
+        self.merge_additions(COMMITS_PER_LIVE_MERGE, newest_fields)
+
+    def points(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The merged points. Filters on their time and tags reach the scan."""
+        return newest_fields(self.read(dates)).select(*schemas.POINT_COLUMNS)

@@ -18,7 +18,13 @@ from fleetgauge.config import DEFAULT_RULES, Rules
 from fleetgauge.functions.clock import MICROS, MINUTE
 from fleetgauge.operators.changelog import running_updates_per_partition
 from fleetgauge.operators.decoding import decode_samples, rejected_records
-from fleetgauge.operators.lateness import AGGREGATED_COLUMNS, accepted_by, clocks_after, is_closed, window_closings
+from fleetgauge.operators.lateness import (
+    AGGREGATED_COLUMNS,
+    accepted_and_late,
+    clocks_after,
+    is_closed,
+    window_closings,
+)
 from fleetgauge.operators.shaping import use_idle_cores
 from fleetgauge.operators.windows import TOTALS, WINDOW_KEY, alerts_for, merge_parts, window_parts, with_verdict
 from fleetgauge.sources.workspace import cached, run_together
@@ -42,32 +48,40 @@ class OffsetOrderError(RuntimeError):
 class GraceJob(LedgerJob):
     """Decodes raw records, sets the bad ones aside, drops the late ones and folds in the rest."""
 
+    # Whether good records keep their payload, and each window its ``last`` record by position.
+    KEEPS_LAST_RECORD = False
+
     def __init__(self, spark: SparkSession, job: Job, rules: Rules = DEFAULT_RULES):
         layout = f"windows of {rules.window_seconds} seconds with {rules.grace_seconds} of grace"
+        layout += ", each with its last record" if self.KEEPS_LAST_RECORD else ""
         super().__init__(spark, job, ("closings", "clocks", "offsets", "open"), layout)
         self.rules = rules
 
     def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
         clocks = previous and previous.read("clocks")
         is_good = F.col("reason").isNull()
-        # Only rejected records need their payload, which keeps the cache small.
+        # Dropping the payloads that nothing will quote keeps the cache small.
         decoded = (
             decode_samples(use_idle_cores(batch.rows, *schemas.POSITION))
-            .withColumn("payload", F.when(~is_good, F.col("payload")))
+            .withColumn("payload", F.when(~is_good | F.lit(self.KEEPS_LAST_RECORD), F.col("payload")))
             .drop("host", "payload_ts")
         )
         with cached(decoded):
-            good = decoded.where(is_good).withColumnRenamed("record_key", "host").select(*AGGREGATED_COLUMNS)
+            quoted = ["record_key", "payload"] if self.KEEPS_LAST_RECORD else []
+            good = decoded.where(is_good).withColumn("host", F.col("record_key")).select(*AGGREGATED_COLUMNS, *quoted)
             closings = entry.save("closings", window_closings(good, self.rules, clocks))
-            accepted, rejected, _, _ = run_together(
+            (accepted, late), *_ = run_together(
                 decoded.sparkSession,
-                lambda: accepted_by(closings, good, self.rules),
+                lambda: accepted_and_late(closings, good, self.rules),
                 lambda: entry.save("quarantine", rejected_records(decoded, "cause")),
                 lambda: entry.save("clocks", clocks_after(closings, clocks)),
                 lambda: _advance_offsets(decoded, previous, entry),
             )
             self._fold(accepted, previous, entry)
-            batch.report(records=decoded.count, rejected=rejected.count, late=lambda: good.count() - accepted.count())
+            self._report(batch, entry, decoded, late)
+
+    def _report(self, batch: Batch, entry: Entry, records: DataFrame, late: DataFrame) -> None:
+        batch.report(records=records.count, rejected=lambda: entry.read("quarantine").count(), late=late.count)
 
     def quarantine(self) -> DataFrame:
         """Every record that couldn't be aggregated, with its payload, ``reason`` and any ``cause``."""
@@ -83,11 +97,13 @@ class GraceJob(LedgerJob):
 
     def _add_up(self, accepted: DataFrame, earlier: DataFrame | None, keys: Sequence[str]) -> DataFrame:
         """The totals of each window after this batch. ``is_changed`` marks those that it touched."""
-        columns = [*keys, *TOTALS, "update_time", "first"]
-        parts = window_parts(accepted, self.rules).select(*columns, F.lit(True).alias("is_changed"))
+        greatest = {"last": F.struct(*schemas.RECORD_COLUMNS)} if self.KEEPS_LAST_RECORD else {}
+        columns = [*keys, *TOTALS, "update_time", "first", *greatest]
+        parts = window_parts(accepted, self.rules, extra=[F.max(value).alias(name) for name, value in greatest.items()])
+        parts = parts.select(*columns, F.lit(True).alias("is_changed"))
         if earlier is not None:
             parts = parts.unionByName(earlier.select(*columns, F.lit(False).alias("is_changed")))
-        return merge_parts(parts, keys, F.max("is_changed").alias("is_changed"))
+        return merge_parts(parts, keys, *[F.max(name).alias(name) for name in ("is_changed", *greatest)])
 
     def _add_up_per_partition(self, accepted: DataFrame, previous: Entry | None, entry: Entry) -> DataFrame:
         """Totals that keep partitions apart, each with its partition's ``stream_time``."""
@@ -108,7 +124,8 @@ class WindowTotals(GraceJob):
 
     def totals(self, batches: int | None = None) -> DataFrame:
         """The latest totals of every window so far, or as they stood after the first ``batches``."""
-        return _latest_versions(self.ledger.read(_WINDOW, "updates", batches=batches))
+        schema = f"{_WINDOW}, last struct<{schemas.RECORD}>" if self.KEEPS_LAST_RECORD else _WINDOW
+        return _latest_versions(self.ledger.read(schema, "updates", batches=batches))
 
     def updates_of(self, batch: Batch) -> DataFrame:
         """The windows that a processed batch changed, with their verdict."""

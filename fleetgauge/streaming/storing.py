@@ -37,10 +37,13 @@ class SummaryJob(LedgerJob):
     def _apply(self, batch: Batch, previous: Entry | None, entry: Entry) -> None:
         decoded = decode_points(use_idle_cores(batch.rows, *schemas.POSITION))
         with cached(decoded):
-            skipped = entry.save("skipped", rejected_records(decoded))
+            entry.save("skipped", rejected_records(decoded))
             order = F.array(F.col("record_partition").cast("long"), "record_offset")
             self._store(good_points(decoded).withColumn("write_order", order), batch, previous, entry)
-            batch.report(records=decoded.count, rejected=skipped.count)
+            self._report(batch, entry, decoded)
+
+    def _report(self, batch: Batch, entry: Entry, records: DataFrame) -> None:
+        batch.report(records=records.count, rejected=lambda: entry.read("skipped").count())
 
     def skipped(self) -> DataFrame:
         """Every record that gave no point, with its position, payload and ``reason``."""

@@ -1,11 +1,9 @@
 """Streams must give the same result however their input is cut up, restarted or interrupted."""
 
 import random
-import time
 from collections import Counter
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,40 +12,18 @@ from fleetgauge import schemas
 from fleetgauge.config import Rules
 from fleetgauge.operators import line_files, panels
 from fleetgauge.plans import ingest, inputs, streams
-from fleetgauge.sources.folders import CommitFolder, Folder
+from fleetgauge.sources.folders import CommitFolder
 from fleetgauge.sources.logs import FolderLog
 from fleetgauge.sources.point_store import PointStore
 from fleetgauge.sources.remote import dry_run
-from fleetgauge.sources.tables import TABLE_SCHEMAS, stream_parquet
+from fleetgauge.sources.tables import TABLE_SCHEMAS
 from fleetgauge.streaming import grace, ledger, monitors, statistics, storing
 from fleetgauge.streaming.analysis import Analysis
 from fleetgauge.streaming.copies import RemoveCopies
 from fleetgauge.streaming.runner import Batch, Job
 from tests.awkward import write_folder
-from tests.support import arrow_table, assert_matches_sql, at, frame, raw_records, rows_of, sample_rows
-
-
-class Feed:
-    """A folder that a test adds files to. Each file is one batch."""
-
-    def __init__(self, spark, folder: Path, schema: str = schemas.RECORD):
-        self.spark, self.folder, self.schema = spark, folder, schema
-        folder.mkdir()
-
-    def add(self, rows) -> None:
-        hidden = self.folder / "_incoming"
-        pq.write_table(arrow_table(rows, self.schema), hidden)
-        hidden.rename(self.folder / f"{time.monotonic_ns()}.parquet")
-
-    def stream(self):
-        return stream_parquet(self.spark, str(self.folder), self.schema, files_per_batch=1)
-
-    def run(self, job, *batches) -> None:
-        """Restart the job for each batch, or once if there is none."""
-        for rows in batches or [None]:
-            if rows is not None:
-                self.add(rows)
-            job.start(self.stream()).awaitTermination()
+from tests.feeds import Feed, fail_once, out_of_step
+from tests.support import assert_matches_sql, at, frame, raw_records, rows_of, sample_rows
 
 
 @pytest.fixture
@@ -71,17 +47,6 @@ def short_memory(monkeypatch):
     monkeypatch.setattr(monitors, "CARRY_SECONDS", 0)
 
 
-def out_of_step(records: list[tuple]) -> list[list[tuple]]:
-    """Three batches in offset order, with one partition far ahead and one that turns up last."""
-    cuts = {0: (0.3, 0.6), 1: (0.31, 0.62), 2: (0.9, 0.9), 7: (0, 0)}
-    batches = [[], [], []]
-    for partition, shares in cuts.items():
-        rows = sorted(record for record in records if record[0] == partition)
-        for place, record in enumerate(rows):
-            batches[sum(place >= share * len(rows) for share in shares)].append(record)
-    return batches
-
-
 def slightly_disordered(rows: list[tuple], time_place: int, cuts=(-500, 700)) -> list[list[tuple]]:
     """Batches by time, in which every third row comes two minutes late."""
     batches = [[] for _ in range(len(cuts) + 1)]
@@ -96,17 +61,6 @@ def entries_of(job: Job) -> list[Path]:
     return [path for path in Path(job.folder("ledger")).iterdir() if path.name != "_index"]
 
 
-def fail_once(monkeypatch, folder_name: str) -> None:
-    rename, failures = Folder.rename, [OSError("made-up failure")]
-
-    def rename_or_fail(folder, name, new_name):
-        if folder.path.endswith(folder_name) and failures:
-            raise failures.pop()
-        rename(folder, name, new_name)
-
-    monkeypatch.setattr(Folder, "rename", rename_or_fail)
-
-
 def test_analysis_across_batches_restarts_and_a_failed_write(
     spark, feed, analysis, awkward_tables, awkward_dir, monkeypatch, tmp_path
 ):

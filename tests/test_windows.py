@@ -90,7 +90,9 @@ def test_both_forms_of_the_grace_rule_agree_with_a_replay_by_hand(spark, small_l
     decoded = good(spark, records)
     assert rows_of(lateness.accepted_records(decoded, rules), "record_offset") == expected
     closings = lateness.window_closings(decoded, rules)
-    assert rows_of(lateness.accepted_by(closings, decoded, rules), "record_offset") == expected
+    in_time, too_late = lateness.accepted_and_late(closings, decoded, rules)
+    assert rows_of(in_time, "record_offset") == expected
+    assert sorted(expected + rows_of(too_late, "record_offset")) == rows_of(decoded, "record_offset")
 
 
 @pytest.fixture
