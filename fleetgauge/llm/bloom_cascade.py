@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import chain, scramble
 from fleetgauge.sources.workspace import staged
 
-# The cascade is broadcast, so building fails beyond this size. That takes some 30 million listed keys.
+# The cascade is broadcast, so building fails beyond this size.
 MAX_BYTES = 128 * 2**20
+# This many listed keys fit into that size, however large the universe. Longer lists take several cascades.
+KEYS_PER_CASCADE = 8_000_000
 # A level with k probes lets one in 2**k strangers through.
 MIN_PROBES = 3
 MAX_LEVELS = 64

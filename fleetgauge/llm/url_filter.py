@@ -7,10 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.bloom_cascade import BloomCascade, hashed
+from fleetgauge.llm.bloom_cascade import KEYS_PER_CASCADE, BloomCascade, hashed
+from fleetgauge.sources.workspace import staged
 
 VERDICTS = ("allow", "block")
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)"
+_RULE = "struct<length: int, host_length: int, verdict: string, rule: string>"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -22,7 +24,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Every rule that could fit a url is a key. A Bloom cascade is built over the keys of all pages, so
     it says exactly which of them are rules. Each input row gets a row with ``page_id``, ``host``,
-    ``path``, ``rule`` (host and path together, or null) and ``verdict``.
+    ``path``, ``rule`` (host and path together, or null) and ``verdict``. Rules that are too many for
+    one broadcast are dealt to several cascades, with a pass over the urls for each and the same result.
 
     A url that is null or lacks ``://`` has an empty host and path, and no rule fits it. Null ids and
     repeated rows are judged like any other, other columns are ignored, and no rows give no rows. A
@@ -36,17 +39,27 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     host, path = (F.regexp_extract(url, _AFTER_SCHEME, part) for part in (1, 2))
     urls = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
     shapes = _shapes(rules)
-    urls = urls.withColumn("candidates", _candidates(shapes)).withColumn("keys", F.transform("candidates", hashed))
-
+    candidates = _candidates(shapes)
     listed = rules.select(hashed(_rule(F.col("host"), F.col("path"), F.col("verdict"))).alias("key"))
     most_keys = pages.count() * sum(len(shape.lengths) for shape in shapes)
-    cascade = BloomCascade.build(listed, urls.select(F.explode("keys").alias("key")), most_keys)
-    fitting = F.zip_with("candidates", cascade.contains(F.col("keys")), lambda rule, is_listed: F.when(is_listed, rule))
-    judged = urls.withColumn("best", F.array_max(fitting))
+
+    judged, parts = urls.withColumn("best", F.lit(None).cast(_RULE)), 1 + rules.count() // KEYS_PER_CASCADE
+    for part in range(parts):
+        so_far = staged(judged, "judged-urls") if part else judged
+        share = listed.where(F.pmod("key.low", F.lit(parts)) == part)
+        judged = _with_better_rule(so_far.withColumn("candidates", candidates), share, most_keys)
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     return judged.select("page_id", "host", "path", "best.rule", verdict)
 
 
+def _with_better_rule(urls: DataFrame, listed: DataFrame, most_keys: int) -> DataFrame:
+    """Replace ``best`` where one of the ``candidates`` is listed and takes precedence."""
+    keyed = urls.withColumn("keys", F.transform("candidates", hashed))
+    cascade = BloomCascade.build(listed, keyed.select(F.explode("keys").alias("key")), most_keys)
+    fitting = F.zip_with("candidates", cascade.contains(F.col("keys")), lambda rule, is_listed: F.when(is_listed, rule))
+    return keyed.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("candidates", "keys")
+
+
 def _lower(host: Column) -> Column:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -85,5 +98,4 @@ def _candidates(shapes: list[Row]) -> Column:
         fitting = F.transform(lengths, lambda length: _rule(domain, F.left(F.col("path"), length), verdict))
         return F.when(_label_count() >= shape.labels, fitting).otherwise(F.array())
 
-    nothing = F.array().cast("array<struct<length: int, host_length: int, verdict: string, rule: string>>")
-    return F.concat(nothing, *map(of_shape, shapes))
+    return F.concat(F.array().cast(f"array<{_RULE}>"), *map(of_shape, shapes))

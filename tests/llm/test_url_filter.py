@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import bloom_cascade
+from fleetgauge.llm import bloom_cascade, url_filter
 from fleetgauge.llm.bloom_cascade import BloomCascade, hashed
 from fleetgauge.llm.queries import URL_RULES
 from fleetgauge.llm.url_filter import judge_urls
@@ -53,7 +53,9 @@ def test_hand_worked_urls_are_judged_without_a_join(spark):
     assert not re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())
 
 
-def test_many_overlapping_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("keys_per_cascade", [bloom_cascade.KEYS_PER_CASCADE, 30])
+def test_many_overlapping_rules_equal_brute_force(spark, monkeypatch, keys_per_cascade):
+    monkeypatch.setattr(url_filter, "KEYS_PER_CASCADE", keys_per_cascade)
     draw = random.Random(1)
 
     def place():
