@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import HashSet, expand, lists_by_row, run_starts, scramble, window_hashes
 from fleetgauge.llm.words import VERBATIM, Words, text_or_empty
+from fleetgauge.sources.workspace import staged
 
 # The text that a home holds on average. A task works on one home or one bucket at a time.
 HOME_BYTES = 4 * 2**20
@@ -50,9 +51,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, seed_words
     while lengths[-1] < window_words:
         lengths.append(min(2 * lengths[-1], window_words))
 
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    count = 1 + (rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0) // HOME_BYTES
-    homes = rows.withColumn("home", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).groupBy("home")
+    housed, count = _with_homes(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    homes = housed.groupBy("home")
 
     def answers_at(level: int) -> GroupedData:
         """What each home is told at a level. It's all one plan, so the homes' shuffle is reused."""
@@ -78,6 +78,21 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, seed_words
     return homes.cogroup(answers_at(len(lengths) - 1)).applyInArrow(cut, _RESULT)
 
 
+def _with_homes(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each row with its ``home``, and the number of homes.
+
+    Repeated rows hash alike. If they could overfill a home, the rows are first stored with serial
+    numbers, which tell them apart and stay the same when a task is retried.
+    """
+    size = F.sum(F.octet_length("text") + _BYTES_PER_ROW)
+    ids = rows.groupBy("doc_id").agg(size.alias("size"), F.when(F.count("*") > 1, size).alias("shared"))
+    total, most_shared = (figure or 0 for figure in ids.agg(F.sum("size"), F.max("shared")).first())
+    if most_shared > HOME_BYTES:
+        rows = staged(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered-texts")
+    count = 1 + total // HOME_BYTES
+    return rows.select("doc_id", "text", F.pmod(F.xxhash64(*rows.columns), F.lit(count)).alias("home")), count
+
+
 class _Windows:
     """The full-length windows of a home's documents, named by the word at which they start."""
 

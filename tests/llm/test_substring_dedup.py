@@ -52,6 +52,15 @@ def test_equals_brute_force_on_spliced_and_odd_texts(spark, monkeypatch, window,
     assert outcome(result) == brute_force(docs, window)
 
 
+@pytest.mark.parametrize("doc_id", [500, None])
+def test_a_row_that_repeats_very_often_is_spread_over_the_homes(spark, monkeypatch, doc_id):
+    monkeypatch.setattr(substring_dedup, "HOME_BYTES", 10_000)
+    docs = [(seed, prose(seed, 60)) for seed in range(200)] + [(doc_id, prose(1, 60) + " end")] * 200
+    housed, count = substring_dedup._with_homes(frame(spark, docs, DOCS))
+    assert max(rows_of(housed.groupBy("home").count(), "count"))[0] < 2 * len(docs) / count < 100
+    assert outcome(remove_repeated_passages(frame(spark, docs, DOCS))) == brute_force(docs, 50)
+
+
 def test_white_space_outside_the_removed_words_is_kept(spark):
     docs = corpus(spark, ["b c d", " a\tb  c\nd \n e\r\nf ", "b c d\n", "x y x y x y x y"])
     assert rows_of(remove_repeated_passages(docs, window_words=3), "doc_id", "text") == [
