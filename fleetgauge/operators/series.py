@@ -21,6 +21,8 @@ from fleetgauge.operators.spans import held_time
 # weight is still a normal double, while the weight of anything older than three eras is zero.
 _ERA_TIME_CONSTANTS = 256
 _ERAS_REMEMBERED = 3
+# In one minute of a host, a task pairs about this many metrics with all the others.
+METRICS_PER_BLOCK = 64
 
 
 def decimate(samples: DataFrame, period_seconds: int = 10 * MINUTE) -> DataFrame:
@@ -158,20 +160,24 @@ def correlations(samples: DataFrame, min_shared_minutes: int = 10) -> DataFrame:
     """Pearson's coefficient between the minute means of each two of a host's metrics.
 
     It is null where either metric is constant. Metrics with too few minutes to qualify are left
-    out before pairing, so stray names cost nothing.
+    out before pairing, so stray names cost nothing. A host with very many metrics is paired in blocks.
     """
     means = minute_means(samples, SERIES).withColumn("minutes", F.count("*").over(Window.partitionBy(*SERIES)))
+    blocks = F.ceil(F.count("*").over(Window.partitionBy("host", "minute")) / METRICS_PER_BLOCK)
+    means = means.where(F.col("minutes") >= min_shared_minutes).withColumn("blocks", blocks)
 
-    def side(name: str) -> DataFrame:
-        return means.where(F.col("minutes") >= min_shared_minutes).select(
-            "host", "minute", F.col("metric_name").alias(f"metric_{name}"), F.col("avg_value").alias(name)
-        )
+    def side(name: str, block: Column) -> DataFrame:
+        metric, mean = F.col("metric_name").alias(f"metric_{name}"), F.col("avg_value").alias(name)
+        return means.select("host", "minute", block.alias("block"), metric, mean)
 
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    pairs = side("a").join(side("b"), ["host", "minute"]).where(F.col("metric_a") < F.col("metric_b"))
+    own_block = F.pmod(F.xxhash64("metric_name"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pairs = side("a", own_block).join(side("b", every_block), ["host", "minute", "block"])
     return (
-        pairs.groupBy("host", "metric_a", "metric_b")
+        pairs.where(F.col("metric_a") < F.col("metric_b"))
+        .groupBy("host", "metric_a", "metric_b")
         .agg(
             F.count("*").alias("shared_minutes"),
             F.when(both_vary, zero_if_tiny(clamp(coefficient, -1.0, 1.0))).alias("correlation"),

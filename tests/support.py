@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetgauge import schemas
-from fleetgauge.operators import ordered, skew
+from fleetgauge.operators import ordered, series, skew
 from fleetgauge.plans.catalog import sql_of
 from fleetgauge.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -28,6 +28,7 @@ def lower_limits(monkeypatch) -> None:
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(skew, "SALTS", 3)
     monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 3)
+    monkeypatch.setattr(series, "METRICS_PER_BLOCK", 1)
 
 
 def arrow_table(rows, schema: str) -> pa.Table:
