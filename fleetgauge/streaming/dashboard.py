@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgauge.functions.clock import TimeRange
 from fleetgauge.operators import panels
 from fleetgauge.operators.points import select_points
-from fleetgauge.sources.folders import Commit, CommitFolder, read_parquet
+from fleetgauge.sources.folders import Commit, CommitFolder, read_parquet, save_parquet
 from fleetgauge.sources.point_store import CorrectablePoints
-from fleetgauge.sources.workspace import cached
 from fleetgauge.streaming.runner import Job
 
 _log = logging.getLogger(__name__)
@@ -94,11 +93,13 @@ class LiveDashboard:
     def refresh(self, now: datetime) -> None:
         """Publish all six panels at once, from one reading of the points that are in range."""
         in_view = TimeRange.before(now, max(self.range_seconds, panels.RECENT_SECONDS))
-        points = select_points(self.store.points(in_view.dates()), in_view)
         commit = self._refreshes.next_commit("refresh")
-        with cached(points), self._refreshes.publishing(commit) as draft:
+        with self._refreshes.publishing(commit) as draft:
+            # A cache would keep every shuffle partition, however empty, and each panel would run a task on it.
+            points = save_parquet(select_points(self.store.points(in_view.dates()), in_view), draft / "points")
             panels.refresh(points, now, self.range_seconds, self.period_seconds).write.parquet(draft / "panels")
-        self._refreshes.remove_if_own(f"{Commit(commit.number - REFRESHES_KEPT, commit.label).name}/panels")
+        for table in ("panels", "points"):
+            self._refreshes.remove_if_own(f"{Commit(commit.number - REFRESHES_KEPT, commit.label).name}/{table}")
         _log.info("The panels for %s are in %s/panels", now.isoformat(), self._refreshes / commit.name)
 
     def latest(self) -> DataFrame:
