@@ -14,56 +14,62 @@ from fleetgauge.sources.workspace import staged
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# How many seeds each source chooses from. The best misses its target by about a tenth of what one does.
+SEED_CHOICES = 16
 # Spark's increasing ids hold the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
 
-def source_targets(docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 4) -> DataFrame:
-    """Share ``budget`` times the corpus's words among its sources, by weight.
+def source_targets(
+    docs: DataFrame,
+    weights: Weights,
+    budget: float = 1.0,
+    max_repeats: int = 4,
+    seeds: Sequence[int] = range(SEED_CHOICES),
+) -> DataFrame:
+    """Share ``budget`` times the corpus's words among its sources, by weight. The texts are read once.
 
     ``weights`` maps sources to weights, where others weigh nothing, or is a sequence that is dealt
     out in turn to the sources in code point order. A null source is a source, and comes last. No
     target exceeds ``max_repeats`` times its source; the excess is shared again among the others.
 
-    Each source gets a row with ``source``, ``source_size``, ``weight``, ``target`` and ``rate``
-    (target over size; zero for a source without words). The sources are never collected.
+    Each source gets a row with ``source``, ``source_size``, ``weight``, ``target``, ``rate`` (target
+    over size; zero for a source without words) and ``seed``. The sources are never collected.
+
+    One draw can miss the target of a source of few or very uneven documents by far. So its ``seed``
+    is the one of ``seeds`` with which ``draw_copies`` comes nearest, the first on a tie. That choice
+    sways the odds of a document that is a large part of its source; give one seed to rule that out.
     """
-    by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
-    sizes = staged(by_source.agg(F.sum(_size()).alias("source_size")), "source-sizes")
+    if not seeds:
+        raise ValueError("give at least one seed")
+    measures = F.col("source").cast("string").alias("source"), _size().alias("size"), _identity().alias("identity")
+    measured = staged(docs.select(*measures), "document-sizes")
+    sizes = staged(measured.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     sources = staged(_weighted(sizes, weights), "source-weights")
     ceiling = F.col("source_size").cast("double") * max_repeats
     target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, budget, ceiling))
     rate = F.coalesce(F.try_divide(target, F.col("source_size")), F.lit(0.0))
-    return sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    targets = sources.select("source", "source_size", "weight", target.alias("target"), rate.alias("rate"))
+    return staged(_with_best_seed(targets, measured, seeds), "source-targets")
 
 
-def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def draw_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Decide how often each row is taken: the whole part of its source's rate, and perhaps once more.
 
-    The extra copy has the probability of the rate's fraction, and is drawn from a hash of ``seed``
-    and the id, or the text where the id is null. So reruns agree, and so do repeated rows.
+    The extra copy has the probability of the rate's fraction, and is drawn from a hash of the source's
+    seed and the id, or the text where the id is null. So reruns agree, and so do repeated rows.
 
     Each input row comes back whole as the struct ``row``, beside ``size`` (its words; none in a
     null text), ``copies`` and the figures of its source. A source that ``targets`` lacks gets no copies.
     """
-    # A digest stands in for the source, so that the number of rates bounds their size.
-    key = F.coalesce(F.unhex(F.sha2(F.col("source").cast("string"), 256)), F.lit(b"")).alias("source_key")
-    draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), text_or_empty()))
-    luck = F.shiftrightunsigned(draw, 11) / 2**53
-    rows = docs.select(F.struct("*").alias("row"), key, _size().alias("size"), luck.alias("luck"))
-    rates = targets.select(key, "source_size", "target", "rate")
-    if is_small(rates):
-        rated = rows.join(F.broadcast(rates), "source_key", "left")
-    else:
-        rated = join_per_group(rows, rates, ["source_key"], "left")
-    whole = F.floor("rate")
-    copies = F.coalesce(whole + (F.col("luck") < F.col("rate") - whole).cast("long"), F.lit(0))
-    return rated.select("row", "size", copies.alias("copies"), "source_size", "target", "rate")
+    rows = docs.select(F.struct("*").alias("row"), "source", _size().alias("size"), _identity().alias("identity"))
+    copies = F.coalesce(_copies(F.col("seed")), F.lit(0))
+    return _with_targets(rows, targets).select("row", "size", copies.alias("copies"), "source_size", "target", "rate")
 
 
-def mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Each row as often as ``draw_copies`` says, with all its columns unchanged. No rows give no rows."""
-    drawn = draw_copies(docs, targets, seed)
+    drawn = draw_copies(docs, targets)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -71,6 +77,33 @@ def _size() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("long")
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), text_or_empty()))
+
+
+def _copies(seed: Column) -> Column:
+    luck, whole = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "identity"), 11) / 2**53, F.floor("rate")
+    return whole + (luck < F.col("rate") - whole).cast("long")
+
+
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    # A digest stands in for the source, so that the number of rates bounds their size.
+    key = F.coalesce(F.unhex(F.sha2(F.col("source").cast("string"), 256)), F.lit(b""))
+    rows, rates = rows.withColumn("source_key", key), targets.withColumn("source_key", key).drop("source")
+    if is_small(rates):
+        return rows.join(F.broadcast(rates), "source_key", "left")
+    return join_per_group(rows, rates, ["source_key"], "left")
+
+
+def _with_best_seed(targets: DataFrame, measured: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Try all seeds in one pass over the documents' sizes. Their sums are exact, so reruns choose alike."""
+    taken = F.array(*[F.sum(F.col("size") * _copies(F.lit(seed))) for seed in seeds])
+    tried = _with_targets(measured, targets).groupBy(*targets.columns).agg(taken.alias("taken"))
+    misses = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    best = F.lit(list(seeds))[F.array_position(misses, F.array_min(misses)) - 1]
+    return tried.select(*targets.columns, best.cast("long").alias("seed"))
+
+
 def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -15,7 +16,7 @@ def test_weights_are_dealt_by_code_point_and_the_excess_is_shared_again(spark):
     docs = frame(spark, [(0, "word\n" * size, source) for source, size in sizes.items()], DOCS)
     # Of 1,500 words, B is full at once. That fills 𝒳 and a, and the null source takes the rest.
     assert_same_rows(
-        rows_of(mixing.source_targets(docs, (5, 2, 1), budget=1.5, max_repeats=2)),
+        rows_of(mixing.source_targets(docs, (5, 2, 1), budget=1.5, max_repeats=2).drop("seed")),
         [
             ("B", 10, 5.0, 20.0, 2.0),
             ("a", 140, 2.0, 280.0, 2.0),
@@ -34,11 +35,29 @@ def test_copies_follow_the_rates_however_the_rows_are_spread(spark, small_limits
     assert Counter(source for source, _ in mixed) == pytest.approx({"hot": 1_200, "small": 2_800}, rel=0.05)
     repeats = {(source, copies) for (source, _), copies in Counter(mixed).items()}
     assert repeats == {("hot", 1), ("small", 1), ("small", 2)}
-    assert rows_of(mixing.mix(docs, targets, seed=1), "source", "doc_id") != mixed
+    reseeded = mixing.source_targets(docs, {"hot": 3, "small": 7}, budget=0.5, seeds=[2**40])
+    assert rows_of(mixing.mix(docs, reseeded), "source", "doc_id") != mixed
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert rows_of(mixing.source_targets(docs.repartition(3), {"hot": 3, "small": 7}, budget=0.5)) == rows_of(targets)
     assert rows_of(mixing.mix(docs.repartition(3), targets), "source", "doc_id") == mixed
 
 
+def test_each_source_takes_the_seed_that_comes_nearest_its_target(spark):
+    draw = random.Random(1)
+    rows = [(number, "word " * int(draw.lognormvariate(5, 1)), "abcdef"[number % 6]) for number in range(300)]
+    docs = frame(spark, rows, DOCS)
+    targets = mixing.source_targets(docs, [1], budget=0.7)
+
+    def misses(seed):
+        drawn = mixing.draw_copies(docs, targets.withColumn("seed", seed))
+        miss = F.abs(F.sum(F.col("size") * F.col("copies")) / F.col("target") - 1)
+        return [row[-1] for row in rows_of(drawn.groupBy("row.source", "target").agg(miss))]
+
+    chosen, by_seed = misses(F.col("seed")), [misses(F.lit(seed)) for seed in range(mixing.SEED_CHOICES)]
+    assert chosen == list(map(min, zip(*by_seed)))
+    assert max(chosen) < 0.05 < max(by_seed[0])
+
+
 def test_odd_rows_are_repeated_whole(spark):
     rows = [(None, "x", None), (1, "x", ""), (1, "x", ""), *((2, text, "odd") for text in ODD_TEXTS)]
     docs = with_clashes(frame(spark, [*rows, (3, None, "wordless")], DOCS))
