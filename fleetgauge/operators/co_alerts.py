@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,19 +114,23 @@ def _place(seed: int, node: str) -> Column:
 def _local_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Link each node of a batch straight to the first node of its component within that batch."""
     for edges in batches:
-        parents: dict[tuple, tuple] = {}
-        for ends in zip(zip(edges["a_place"], edges["a"]), zip(edges["b_place"], edges["b"])):
-            first, second = sorted(_root(parents, end) for end in ends)
-            parents[second] = first
-        links = [(node[1], _root(parents, node)[1]) for node in parents if parents[node] != node]
-        yield pd.DataFrame(links, columns=["a", "b"])
-
-
-def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while parents.setdefault(node, node) != node:
-        parents[node] = parents[parents[node]]
-        node = parents[node]
-    return node
+        nodes, places = (np.concatenate([edges[f"{end}{suffix}"] for end in "ab"]) for suffix in ("", "_place"))
+        order, ends = np.argsort(places), np.empty(len(nodes), np.int64)
+        ends[order], names = pd.factorize(nodes[order])
+        roots = _first_reachable(ends.reshape(2, -1), len(names))
+        members = np.flatnonzero(roots != np.arange(len(names)))
+        yield pd.DataFrame({"a": names[members], "b": names[roots[members]]})
+
+
+def _first_reachable(links: np.ndarray, node_count: int) -> np.ndarray:
+    """Hook the larger end of each link under the smaller and shorten all paths, until no link is left."""
+    roots = np.arange(node_count)
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+        links = roots[links]
+    return roots
 
 
 def _both_ways(edges: DataFrame, one: str, other: str) -> DataFrame:

@@ -33,6 +33,8 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
     which are samples or runs of them. Dense five-minute blocks are first merged in parallel. A
     block is judged by its own samples alone, so no host's segments depend on another host.
     """
+    if not 0 <= 2 * max_error < np.inf:
+        raise ValueError("the error must be finite and not negative")
     # Two decimal readings that are exactly this far apart may be a hair further as doubles.
     width = 2 * max_error + 1e-9
     time = F.unix_micros("sample_time")
@@ -72,15 +74,30 @@ def compress(samples: DataFrame, max_error: float = 2.5) -> DataFrame:
 
 def _segment_starts(pieces: pd.DataFrame, width: float) -> np.ndarray:
     """Which pieces start a segment when each segment takes pieces until it would be too wide."""
-    starts = key_changes(pieces, ["host", "part"]) | pieces["must_start"].to_numpy()
-    bottom = top = 0.0
-    for row, (forced, low, high) in enumerate(zip(starts.tolist(), pieces["low"].tolist(), pieces["high"].tolist())):
-        if forced or high - bottom > width or top - low > width:
-            starts[row] = True
-            bottom, top = low, high
-        elif low < bottom or high > top:
-            bottom, top = min(bottom, low), max(top, high)
-    return starts
+    forced = key_changes(pieces, ["host", "part"]) | pieces["must_start"].to_numpy()
+    jumps = np.r_[_segment_stops(pieces["low"].to_numpy(), pieces["high"].to_numpy(), forced, width), len(pieces)]
+    # Each step doubles both the known starts and the number of segments that a jump skips.
+    reached = np.zeros(1, np.int64)
+    while reached[-1] < len(pieces):
+        reached, jumps = np.r_[reached, jumps[reached]], jumps[jumps]
+    return np.bincount(reached)[:-1] > 0
+
+
+def _segment_stops(low: np.ndarray, high: np.ndarray, forced: np.ndarray, width: float) -> np.ndarray:
+    """For each piece, the first one that a segment which starts there couldn't take."""
+    # Level k has the extremes of the 2**k pieces from each one on. A forced start, like the end, is infinitely wide.
+    levels, lows, highs = [], np.r_[np.where(forced, -np.inf, low), -np.inf], np.r_[high, np.inf]
+    with np.errstate(over="ignore"):
+        while (highs - lows <= width).any():
+            ahead = np.minimum(np.arange(len(lows)) + 2 ** len(levels), len(low))
+            levels.append((lows, highs))
+            lows, highs = np.minimum(lows, lows[ahead]), np.maximum(highs, highs[ahead])
+        stops = np.arange(1, len(low) + 1)
+        for level, (lows, highs) in reversed(list(enumerate(levels))):
+            bottom, top = np.minimum(low, lows[stops]), np.maximum(high, highs[stops])
+            fits = top - bottom <= width
+            low, high, stops = np.where(fits, bottom, low), np.where(fits, top, high), stops + fits * 2**level
+    return stops
 
 
 def _join_pieces(pieces: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:

@@ -4,7 +4,10 @@ from collections import defaultdict
 from fractions import Fraction
 from statistics import fmean, mean, pstdev
 
+import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import segments, skew
@@ -31,6 +34,21 @@ def fewest_segments(values: list[float]) -> int:
     return count
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 2), st.integers(0, 15)), min_size=1, max_size=70),
+    st.sampled_from([2.0, 5.0, 8.0]),
+)
+def test_jumping_from_cut_to_cut_equals_a_walk_over_every_piece(shapes, width):
+    rows = [("a", "main", luck == 15, float(low), float(low + spread)) for low, spread, luck in shapes]
+    expected, values = [], []
+    for _, _, must_start, *extremes in rows:
+        expected.append(must_start or not values or max(values + extremes) - min(values + extremes) > width)
+        values = extremes if expected[-1] else values + extremes
+    pieces = pd.DataFrame(rows, columns=["host", "part", "must_start", "low", "high"])
+    assert segments._segment_starts(pieces, width).tolist() == expected
+
+
 def test_compression_covers_every_sample_with_nearly_the_fewest_segments(spark, tmp_path, either_size, session_option):
     session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 333)
     chance, steps = random.Random(1), range(2000)
