@@ -10,7 +10,7 @@ from fleetgauge.functions.clock import bucket_start, floor_div
 from fleetgauge.functions.messages import record_digest
 from fleetgauge.operators.decoding import MALFORMED, decode_samples
 from fleetgauge.operators.lateness import is_closed, with_stream_time
-from fleetgauge.operators.ordered import Total, in_blocks, offset_block, with_running_totals
+from fleetgauge.operators.ordered import Total, in_blocks, offset_block, span_of, with_running_totals
 from fleetgauge.operators.percentiles import exact_percentiles
 from fleetgauge.schemas import POSITION
 from fleetgauge.sources.workspace import staged
@@ -51,36 +51,37 @@ def sender_quality(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def offset_audit(records: DataFrame, keys: tuple[str, ...] = ("record_partition",)) -> DataFrame:
     """Per partition: its range of offsets, the holes in it, and how far time runs backwards."""
     positions = records.select(*keys, "record_offset", "record_time", offset_block().alias("block"))
-    blocks = in_blocks(positions, [*keys, "block"])
-    timed = with_running_totals(blocks, keys, ["block"], ["record_offset"], {"newest": Total.max("record_time")})
+    blocks, newest = in_blocks(positions, [*keys, "block"]), {"newest": Total.max("record_time")}
+    timed = with_running_totals(blocks, keys, ["block"], ["record_offset"], newest, in_spans=True)
 
-    in_block = Window.partitionBy(*keys, "block").orderBy("record_offset")
     lag = F.unix_micros("newest") - F.unix_micros("record_time")
-    per_block = (
-        timed.withColumn("follows_hole", F.lag("record_offset").over(in_block) + 1 < F.col("record_offset"))
-        .groupBy(*keys, "block")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("record_offset").alias("first"),
-            F.max("record_offset").alias("last"),
-            F.count_if("follows_hole").alias("holes"),
-            F.count_if(lag > 0).alias("lagging"),
-            F.max(lag).alias("lag"),
-        )
+    ends = dict.fromkeys(["first_offset", "last_offset"], F.col("record_offset"))
+    counts = {"record_count": F.lit(1), "hole_count": F.lit(0), "out_of_order_count": (lag > 0).cast("int")}
+    ranges = timed.withColumns({**ends, **counts, "lag": lag, "span": span_of("block")})
+    for within in (["span", "block"], ["span"], []):
+        ranges = _merged_ranges(ranges, [*keys, *within])
+    return ranges.select(
+        *keys,
+        "record_count",
+        *ends,
+        "hole_count",
+        (F.col("last_offset") - F.col("first_offset") - (F.col("record_count") - 1)).alias("missing_offsets"),
+        "out_of_order_count",
+        floor_div(F.col("lag"), 1000).alias("max_lag_ms"),
     )
-    across_blocks = Window.partitionBy(*keys).orderBy("block")
-    return (
-        per_block.withColumn("follows_hole", F.lag("last").over(across_blocks) + 1 < F.col("first"))
-        .groupBy(*keys)
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.min("first").alias("first_offset"),
-            F.max("last").alias("last_offset"),
-            (F.sum("holes") + F.count_if("follows_hole")).alias("hole_count"),
-            (F.max("last") - F.min("first") - (F.sum("records") - 1)).alias("missing_offsets"),
-            F.sum("lagging").alias("out_of_order_count"),
-            floor_div(F.max("lag"), 1000).alias("max_lag_ms"),
-        )
+
+
+def _merged_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each key's ranges of offsets into one, and count the holes between them too."""
+    previous = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
+    marked = ranges.withColumn("follows_hole", previous + 1 < F.col("first_offset"))
+    return marked.groupBy(*keys).agg(
+        F.sum("record_count").alias("record_count"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.sum("hole_count") + F.count_if("follows_hole")).alias("hole_count"),
+        F.sum("out_of_order_count").alias("out_of_order_count"),
+        F.max("lag").alias("lag"),
     )
 
 

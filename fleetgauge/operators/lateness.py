@@ -30,7 +30,7 @@ def with_stream_time(records: DataFrame, rules: Rules, time: Column | str = "rec
     """
     blocks = in_blocks(records.withColumn("block", offset_block()), ["record_partition", "block"])
     clock = {"stream_time": Total.max(time)}
-    timed = with_running_totals(blocks, ["record_partition"], ["block"], ["record_offset"], clock)
+    timed = with_running_totals(blocks, ["record_partition"], ["block"], ["record_offset"], clock, in_spans=True)
     return timed.drop("block").withColumn("window_start", bucket_start("record_time", rules.window_seconds))
 
 

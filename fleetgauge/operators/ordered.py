@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.clock import MINUTE, bucket_number
@@ -18,6 +18,8 @@ from fleetgauge.operators.skew import find_hot_groups
 
 # Offsets are unique within a partition, so a block of them holds at most 2**15 records.
 OFFSET_BLOCK_BITS = 15
+# Where a key can have very many blocks, their summaries first meet in spans of 2**16 block numbers.
+SPAN_BITS = 16
 # A block of time that turns out to be hot is cut further, into seconds.
 TIME_BLOCK_SECONDS = 5 * MINUTE
 
@@ -26,6 +28,10 @@ def offset_block() -> Column:
     return F.shiftright("record_offset", OFFSET_BLOCK_BITS)
 
 
+def span_of(block: str) -> Column:
+    return F.shiftright(block, SPAN_BITS)
+
+
 def per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
     """One row per key and instant, in blocks of time. A ``block`` is named by its first epoch second.
 
@@ -91,11 +97,15 @@ def with_running_totals(
     totals: Mapping[str, Total],
     start: DataFrame | None = None,
     backwards: bool = False,
+    in_spans: bool = False,
 ) -> DataFrame:
     """Add each total over the key's rows up to and including the current one.
 
     Rows are ordered by ``block``, then ``order``. They are read twice, so they should be cached or
     come from ``in_blocks`` or ``per_instant``. ``start`` has one row per key to continue from.
+
+    ``in_spans`` is for keys whose blocks are too many for one task, such as a log partition with
+    sparse offsets. It shuffles the blocks' summaries twice more, and gives the same result.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_first
     so_far = Window.partitionBy(*keys, *block).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
@@ -107,13 +117,44 @@ def with_running_totals(
     if start is not None:
         # Its null block sorts before all others.
         blocks = blocks.unionByName(start.select(*keys, *totals), allowMissingColumns=True)
-    earlier = Window.partitionBy(*keys).orderBy(*map(direction, block)).rowsBetween(Window.unboundedPreceding, -1)
-    carried = blocks.select(
+    carry = _carried_through_spans if in_spans else _carried
+    return within.join(carry(blocks, keys, block, totals, direction), [*keys, *block]).select(
+        *rows.columns, *[total.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, total in totals.items()]
+    )
+
+
+def _earlier_blocks(group: Sequence[Column | str], block: Sequence[str], direction: Callable) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*map(direction, block)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _carried(
+    blocks: DataFrame, keys: Sequence[str], block: Sequence[str], totals: Mapping[str, Total], direction: Callable
+) -> DataFrame:
+    """For each block, every total over its key's earlier blocks, as ``_<name>``."""
+    earlier = _earlier_blocks(keys, block, direction)
+    return blocks.select(
         *keys, *block, *[total.aggregate(name).over(earlier).alias(f"_{name}") for name, total in totals.items()]
     )
-    return within.join(carried, [*keys, *block]).select(
-        *rows.columns, *[total.combine(F.col(f"_{name}"), F.col(name)).alias(name) for name, total in totals.items()]
+
+
+def _carried_through_spans(
+    blocks: DataFrame, keys: Sequence[str], block: Sequence[str], totals: Mapping[str, Total], direction: Callable
+) -> DataFrame:
+    """Like ``_carried``, but only the first block of each span meets the others, and brings their totals back."""
+    earlier = _earlier_blocks([*keys, "_span"], block, direction)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = blocks.withColumn("_span", F.struct(*block[:-1], span_of(block[-1]))).select(
+        *keys,
+        *block,
+        "_span",
+        F.when(F.count("*").over(earlier) > 0, F.col("_span")).alias("_stays_in"),
+        *[total.aggregate(name).over(earlier).alias(f"_{name}") for name, total in totals.items()],
+        *[total.aggregate(name).over(whole).alias(name) for name, total in totals.items()],
     )
+    earlier_spans = _earlier_blocks([*keys, "_stays_in"], block, direction)
+    met = spans.withColumns({name: total.aggregate(name).over(earlier_spans) for name, total in totals.items()})
+    both = {f"_{name}": total.combine(F.first(name).over(whole), F.col(f"_{name}")) for name, total in totals.items()}
+    return met.withColumns(both).select(*keys, *block, *both)
 
 
 def with_previous(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

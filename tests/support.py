@@ -28,6 +28,7 @@ def lower_limits(monkeypatch) -> None:
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(skew, "SALTS", 3)
     monkeypatch.setattr(ordered, "OFFSET_BLOCK_BITS", 3)
+    monkeypatch.setattr(ordered, "SPAN_BITS", 2)
     monkeypatch.setattr(series, "METRICS_PER_BLOCK", 1)
 
 

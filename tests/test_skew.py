@@ -46,6 +46,20 @@ def test_running_totals_and_neighbours_equal_plain_window_functions(spark, monke
         assert rows_of(with_neighbour(instants, ["host"], "time").drop("block")) == plainly(step("time"), step("value"))
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_totals_over_sparse_offsets_are_carried_through_spans(spark, backwards):
+    chance = random.Random(4)
+    offsets = {chance.randrange(-(2**bits), 2**bits) for bits in (16, 33, 62) for _ in range(150)}
+    records = [(chance.randrange(2), offset, chance.choice([None, chance.randint(-99, 99)])) for offset in offsets]
+    rows = frame(spark, records, "key int, record_offset bigint, value int").withColumn("block", ordered.offset_block())
+    totals = {"sum": Total.sum("value"), "max": Total.max("value")}
+    running = ordered.with_running_totals(
+        rows, ["key"], ["block"], ["record_offset"], totals, backwards=backwards, in_spans=True
+    )
+    whole = Window.partitionBy("key").orderBy((F.desc if backwards else F.asc)("record_offset"))
+    assert rows_of(running) == rows_of(rows.select("*", F.sum("value").over(whole), F.max("value").over(whole)))
+
+
 def test_a_hot_key_is_joined_in_several_tasks(spark, hot_joins, session_option):
     session_option("spark.sql.autoBroadcastJoinThreshold", -1)
     session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
