@@ -8,8 +8,10 @@ much is carried decides what a batch costs, but the findings are always those of
 
 from __future__ import annotations
 
+import operator
 from abc import abstractmethod
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +62,7 @@ class Monitor(LedgerJob):
             oldest, progress = events.agg(F.min(time), F.percentile_approx(time, _PROGRESS_SHARE)).first()
             carried = previous and previous.read("open")
             if None not in (oldest, horizon) and oldest <= horizon:
-                recalled = entry.save("recalled", self._settled_for(events.where(time <= horizon), oldest))
+                recalled = entry.save("recalled", self._settled_for(events.where(time <= horizon), oldest, horizon))
                 carried = carried.unionByName(recalled)
                 batch.report(recalled=recalled.count)
 
@@ -82,12 +84,19 @@ class Monitor(LedgerJob):
         recalled = self.ledger.read(f"until bigint, {_ROW_ID}", "recalled", batches=batches)
         return rows.join(recalled, ["row_id", "until"], "left_anti")
 
-    def _settled_for(self, delayed: DataFrame, oldest: int) -> DataFrame:
-        """The settled rows whose range overlaps that of their host's delayed events."""
+    def _settled_for(self, delayed: DataFrame, oldest: int, horizon: int) -> DataFrame:
+        """The settled rows whose range overlaps that of their host's delayed events.
+
+        Hosts whose delays are within a factor of two share one range in the scan's filter. That makes
+        at most 65, and a host with a clock that is decades off doesn't cause a scan of all that lies between.
+        """
         time = F.unix_micros(self.TIME)
         ranges = delayed.groupBy("host").agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
-        rows = join_per_group(self._current("settled").where(F.col("until") >= oldest), ranges, ["host"])
-        return rows.where("until >= earliest AND (since IS NULL OR since <= latest)").drop("earliest", "latest")
+        magnitude = F.floor(F.log2(horizon - F.col("earliest").cast("double") + 1))
+        shared = ranges.groupBy(magnitude).agg(F.min("earliest"), F.max("latest")).collect()
+        is_near = reduce(operator.or_, [_overlaps(earliest, latest) for _, earliest, latest in shared])
+        rows = join_per_group(self._current("settled").where(is_near & (F.col("until") >= oldest)), ranges, ["host"])
+        return rows.where(_overlaps(F.col("earliest"), F.col("latest"))).drop("earliest", "latest")
 
     @abstractmethod
     def _events(self, rows: DataFrame) -> DataFrame:
@@ -324,5 +333,9 @@ class SustainedAlerts(Monitor):
         return last_minutes.select("host", "fired_at", F.when(self._calms(), F.col("minute_end")).alias("resolved_at"))
 
 
+def _overlaps(earliest: Column | int, latest: Column | int) -> Column:
+    return (F.col("until") >= earliest) & (F.col("since").isNull() | (F.col("since") <= latest))
+
+
 def _no_time() -> Column:
     return F.lit(None).cast("timestamp")

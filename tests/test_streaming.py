@@ -300,6 +300,16 @@ def test_a_long_delayed_alert_joins_two_settled_incidents_and_recalls_no_others(
     assert rows_of(monitor.ledger.read("first_time timestamp", "recalled")) == [(at(0),), (at(500),)]
 
 
+def test_the_scan_for_a_very_old_alert_is_bounded_at_both_ends(spark, feed, job, capsys, session_option):
+    session_option("spark.sql.maxMetadataStringLength", 2000)
+    monitor = monitors.Incidents(spark, job)
+    feed.run(monitor, alert_records(0, 9_000, 90_000))
+    stray = spark.sql("SELECT 'a' AS host, timestamp_micros(7) AS alert_time")
+    recalled = monitor._settled_for(stray, oldest=7, horizon=2**51)
+    recalled.explain()
+    assert "LessThanOrEqual(since,7)" in capsys.readouterr().out and recalled.isEmpty()
+
+
 def test_a_delayed_alert_revises_the_throttle_but_no_notification_is_repeated_or_withdrawn(spark, feed, job):
     monitor = monitors.Throttle(spark, job)
     feed.run(monitor, alert_records(200, 210), alert_records(100), alert_records(0))
