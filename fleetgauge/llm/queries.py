@@ -74,8 +74,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of two or more lines that the corpus has had before."""
-    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir)).drop("removed_lines")
+    """Every document without the non-blank lines that the corpus has had before, alone or in runs."""
+    return line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir), min_lines=1).drop("removed_lines")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

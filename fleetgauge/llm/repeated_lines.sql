@@ -2,17 +2,11 @@ WITH split AS (
     SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
 ), lines AS (
     SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split
-), pairs AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY place) AS next_line
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-), copies AS (
-    SELECT *, next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1
-        AS is_copy
-    FROM pairs
 ), judged AS (
-    SELECT doc_id, place, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 1 PRECEDING) AS is_removed
-    FROM copies
+    SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]')
+        AND row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS is_removed
+    FROM lines
 )
-SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_removed IS NOT TRUE), '') AS text,
+SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_removed), '') AS text,
     count(*) AS n_lines, count(*) FILTER (is_removed) AS n_removed
-FROM lines LEFT JOIN judged USING (doc_id, place) GROUP BY doc_id
+FROM judged GROUP BY doc_id

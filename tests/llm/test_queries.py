@@ -53,6 +53,19 @@ def test_equals_its_sql(results, corpus_dir, name):
     assert_same_rows(rows_of(results[name].result()), rows_of(expected))
 
 
+def test_a_line_that_repeats_alone_keeps_only_its_first_copy(spark, tmp_path):
+    # Made-up pages for the test.
+    texts = ["a\nShare this\nb", "c\nShare this\n\nd", "Share this", "e\n\nf\ne\n \n "]
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    expected = [(0, texts[0], 3, 0), (1, "c\n\nd", 4, 1), (2, "", 1, 1), (3, "e\n\nf\n \n ", 6, 1)]
+    with duckdb.connect() as database:
+        database.register("documents", documents)
+        stated = database.sql(queries.sql_of(queries.repeated_lines)).to_arrow_table()
+    assert rows_of(queries.repeated_lines(spark, str(tmp_path))) == expected
+    assert rows_of(stated) == expected
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, corpus_dir, texts):
     groups = rows_of(queries.simhash_groups(spark, corpus_dir), "doc_id", "fingerprint")
     assert groups == [(doc_id, f"{simhash(text):016x}") for doc_id, text in texts.items()]
