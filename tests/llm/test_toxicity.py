@@ -31,6 +31,15 @@ def test_regression_recovers_the_weights_and_thresholds_that_made_the_grades():
     assert fitted.thresholds == pytest.approx(thresholds, abs=0.1)
 
 
+def test_a_feature_that_a_proxy_hides_early_in_the_fit_still_earns_weight():
+    draw = np.random.default_rng(2)
+    strong, weak, noise = draw.random((3, 1_000))
+    values = np.c_[strong, strong + 0.5 * weak + 0.1 * noise, weak]
+    grades = (4 * strong + 0.3 * weak + draw.logistic(size=len(values)) > 2).astype(int)
+    features = ordinal.SparseRows(len(values), *np.indices(values.shape).reshape(2, -1), values.ravel())
+    assert ordinal.fit(features, grades, width=3, grade_count=2, l1=0.25).weights[2] > 0.05
+
+
 def test_unseen_texts_get_their_grade_and_a_rising_severity(spark, model):
     texts = [f"{INSULTS[grade].upper()}! {prose(1_000 + grade, 40, vocabulary=60)}" for grade in range(4)]
     rows = sorted(toxicity.grade_documents(corpus(spark, texts), model).collect())
