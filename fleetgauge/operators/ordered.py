@@ -6,6 +6,7 @@ its order. Each block is sorted on its own, and only a summary of each block is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,8 @@ OFFSET_BLOCK_BITS = 15
 SPAN_BITS = 16
 # A block of time that turns out to be hot is cut further, into seconds.
 TIME_BLOCK_SECONDS = 5 * MINUTE
+# Spark sizes tasks by compressed bytes, but a short row takes twenty times those once it's grouped and sorted.
+ROWS_PER_TASK = 500_000
 
 
 def offset_block() -> Column:
@@ -35,16 +38,20 @@ def span_of(block: str) -> Column:
 def per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
     """One row per key and instant, in blocks of time. A ``block`` is named by its first epoch second.
 
-    Blocks are counted first. If none is hot, the shuffle into blocks is the only one needed.
+    Rows are counted first, so that more of them make more tasks and not larger ones. They are shuffled
+    once, into blocks. Only those of hot blocks are combined before that, as they may all share an instant.
     """
     second, block = bucket_number(time, 1), [*keys, "block"]
     coarse = rows.withColumn("block", second - F.pmod(second, F.lit(TIME_BLOCK_SECONDS)))
+    coarse = _without_nulls(coarse, [*block, time])
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     hot = find_hot_groups(coarse, block)
+    crowded, others = hot.split(coarse) if hot else (None, coarse)
+    instants = others.repartition(tasks, *block).groupBy(*block, time).agg(*aggregates)
     if hot is None:
-        return _without_nulls(coarse, [*block, time]).repartition(*block).groupBy(*block, time).agg(*aggregates)
-    instants = hot.flag(coarse.groupBy(*block, time).agg(*aggregates))
-    fine = instants.withColumn("block", F.when(F.col("_is_hot"), second).otherwise(F.col("block")))
-    return in_blocks(fine.drop("_is_hot"), block)
+        return instants
+    fine = crowded.withColumn("block", second).groupBy(*block, time).agg(*aggregates)
+    return instants.unionByName(fine.repartition(tasks, *block))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -46,6 +47,18 @@ def test_running_totals_and_neighbours_equal_plain_window_functions(spark, monke
         assert rows_of(with_neighbour(instants, ["host"], "time").drop("block")) == plainly(step("time"), step("value"))
 
 
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_more_instants_make_more_tasks_and_not_larger_ones(spark, monkeypatch, small_limits, copies):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
+    for count in (2000, 8000):
+        readings = [(f"host-{number % 50}", at(number * 40), number) for number in range(count)]
+        rows = frame(spark, readings + readings[:1] * copies, "host string, time timestamp, value int")
+        instants = ordered.per_instant(rows, ["host"], "time", F.max("value").alias("value"))
+        placed = rows_of(instants.select("host", "time", "value", F.spark_partition_id()))
+        assert sorted(row[:3] for row in placed) == sorted(readings)
+        assert max(Counter(row[3] for row in placed).values()) <= 300
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_totals_over_sparse_offsets_are_carried_through_spans(spark, backwards):
     chance = random.Random(4)
