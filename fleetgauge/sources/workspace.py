@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.sources.folders import save_parquet
@@ -46,8 +46,12 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several actions read them. Lost blocks are recomputed."""
-    rows.persist()
+    """Keep ``rows`` cached while several actions read them. Lost blocks are recomputed.
+
+    Each task's rows form one block, and plain ones are many times the size of the Parquet they came
+    from. So blocks are kept serialized, which PySpark compresses unless ``spark.rdd.compress`` is off.
+    """
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

@@ -59,6 +59,22 @@ def test_an_alarm_quotes_the_last_record_even_of_a_window_that_was_normal_and_fo
     assert rows_of(log.events(), "batch_number", "record_key") == [(0, "b"), (1, "a")]
 
 
+def test_a_batch_is_cached_in_less_than_half_the_size_of_its_payloads(spark, feed, analysis, monkeypatch):
+    def cache_sizes() -> dict[int, int]:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return {cache.id(): cache.memSize() + cache.diskSize() for cache in context.getRDDStorageInfo()}
+
+    earlier, in_batch, report = cache_sizes(), {}, analysis._report
+    monkeypatch.setattr(analysis, "_report", lambda *given: in_batch.update(cache_sizes()) or report(*given))
+    records = raw_records([(number / 100, 90 + number % 7) for number in range(6000)])
+    feed.run(analysis, records)
+
+    cached_bytes = sum(size for cache, size in in_batch.items() if cache not in earlier)
+    assert 0 < cached_bytes < sum(len(payload) for *_, payload in records) / 2
+    assert rows_of(EventLog(spark, analysis.job).standing_events(), *schemas.RECORD_COLUMNS) == records[-1:]
+
+
 def test_the_command_lists_the_events_and_counts_of_the_store_job(spark, tmp_path):
     def run(command: str) -> None:
         main(f"{command} --state ~/state".replace("~", str(tmp_path)).split())
