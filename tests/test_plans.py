@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from fleetgauge import schemas
+from fleetgauge.operators import breaches, ordered
 from fleetgauge.plans import dashboard, ingest, series, windows
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture
@@ -52,6 +55,18 @@ def test_ordered_series_are_scanned_once_and_sorted_in_blocks(plan_of, query):
     assert plan.count("FileScan") == 1 and re.search(r"hashpartitioning\(host#\d+, block", plan)
 
 
+def test_status_changes_are_counted_in_as_many_tasks_as_the_points_need(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 4)
+    hours = 3 * spark.sparkContext.defaultParallelism
+    rows = [("server_metrics", "a", ("NORMAL", "BREACH")[step % 2], at(900 * step)) for step in range(4 * hours)]
+    points = frame(spark, [(*row, None, None, None, None) for row in rows], schemas.POINT)
+
+    plan = plan_of(lambda *_: breaches.flapping(points))
+    assert set(re.findall(r"hashpartitioning\(host#\d+, block#\d+L, (\d+)\)", plan)) == {str(hours)}
+    later_hours = [("a", at(3600 * hour), 4, 2, 2, True) for hour in range(1, hours)]
+    assert rows_of(breaches.flapping(points)) == [("a", at(0), 4, 2, 1, False), *later_hours]
+
+
 def test_window_statistics_shuffle_once_after_a_partial_aggregation(plan_of):
     plan = plan_of(windows.breach_severity)
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "SortAggregate" not in plan
