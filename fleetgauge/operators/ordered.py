@@ -40,11 +40,12 @@ def per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Co
 
     Rows are counted first, so that more of them make more tasks and not larger ones. They are shuffled
     once, into blocks. Only those of hot blocks are combined before that, as they may all share an instant.
+    The number of ``tasks`` stays in the metadata of ``block``, for steps that shuffle the blocks again.
     """
     second, block = bucket_number(time, 1), [*keys, "block"]
     coarse = rows.withColumn("block", second - F.pmod(second, F.lit(TIME_BLOCK_SECONDS)))
-    coarse = _without_nulls(coarse, [*block, time])
     tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    coarse = _without_nulls(coarse.withMetadata("block", {"tasks": tasks}), [*block, time])
     hot = find_hot_groups(coarse, block)
     crowded, others = hot.split(coarse) if hot else (None, coarse)
     instants = others.repartition(tasks, *block).groupBy(*block, time).agg(*aggregates)
@@ -186,6 +187,8 @@ def _with_neighbour(
         *[near(name, instants[time]).alias(name) for name in columns],
         *[far(name, instants[time]).alias(f"{prefix}_{name}") for name in columns],
     )
+    # Sparse series have nearly as many blocks as rows, so their ends need as many tasks.
+    ends = ends.repartition(instants.schema["block"].metadata["tasks"], *keys)
     across_blocks = Window.partitionBy(*keys).orderBy("block")
     outer = ends.withColumns({f"{prefix}_{name}": step(f"{prefix}_{name}").over(across_blocks) for name in columns})
     return inner.where(F.col(f"{prefix}_{time}").isNotNull()).unionByName(outer)

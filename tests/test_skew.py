@@ -59,6 +59,22 @@ def test_more_instants_make_more_tasks_and_not_larger_ones(spark, monkeypatch, s
         assert max(Counter(row[3] for row in placed).values()) <= 300
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_more_block_ends_make_more_tasks_and_not_larger_ones(spark, monkeypatch, small_limits, copies):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
+    for count in (1000, 4000):
+        # Each instant is alone in its block, so every neighbour comes from another block.
+        readings = [(f"host-{number // 4}", at(number % 4 * 600), number) for number in range(count)]
+        rows = frame(spark, readings + readings[:1] * copies, "host string, time timestamp, value int")
+        instants = ordered.per_instant(rows, ["host"], "time", F.max("value").alias("value"))
+        for with_neighbour, prefix, step in ((ordered.with_previous, "previous", -1), (ordered.with_next, "next", 1)):
+            linked = with_neighbour(instants, ["host"], "time")
+            placed = rows_of(linked.select("value", f"{prefix}_value", F.spark_partition_id()))
+            pairs = [(number, number + step if 0 <= number % 4 + step < 4 else None) for number in range(count)]
+            assert sorted(row[:2] for row in placed) == pairs
+            assert max(Counter(row[2] for row in placed).values()) <= 300
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_totals_over_sparse_offsets_are_carried_through_spans(spark, backwards):
     chance = random.Random(4)
